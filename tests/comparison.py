@@ -66,4 +66,4 @@ def _assert_same(actual: pa.Table, expected: pa.Table) -> None:
             [row[0] for row in db.execute(f"SELECT {name} FROM {table} ORDER BY {exact}").fetchall()]
             for table in ("actual", "expected")
         )
-        assert got == pytest.approx(wanted, rel=1e-9), name
+        assert got == [None if value is None else pytest.approx(value, rel=1e-9) for value in wanted], name
