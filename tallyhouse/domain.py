@@ -3,8 +3,7 @@
 from datetime import timedelta
 
 # The values that well-behaved clients send.
-FUNNEL_STEPS = ("view", "click", "add_to_cart", "purchase")
-EVENT_NAMES = (*FUNNEL_STEPS, "signup")
+EVENT_NAMES = ("view", "click", "add_to_cart", "purchase", "signup")
 PLATFORMS = ("web", "ios", "android")
 REGIONS = ("msk", "spb", "kzn", "nsk", "ekb")
 DEFAULT_CURRENCY = "RUB"
@@ -17,13 +16,14 @@ UNKNOWN = "unknown"
 NO_SESSION = "no_session"
 NO_ITEM = -1
 
-# The funnel mart's column for each step.
+# The steps of the funnel in order, each with its column in the funnel mart.
 FUNNEL_COLUMNS = {
     "view": "users_view",
     "click": "users_click",
     "add_to_cart": "users_cart",
     "purchase": "users_purchase",
 }
+FUNNEL_STEPS = tuple(FUNNEL_COLUMNS)
 
 # How far back the marts reach, and how recent an event must be to show that the flow is alive.
 DAYS_BACK = 30

@@ -41,6 +41,11 @@ def micros(value: timedelta | datetime) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """The instant that lies so many microseconds after the epoch."""
+    return EPOCH + timedelta(microseconds=since_epoch)
+
+
 def instant(moment: datetime | None) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(moment and micros(moment)).cast("bigint"))
@@ -49,7 +54,7 @@ def instant(moment: datetime | None) -> Column:
 def fetch_instant(rows: DataFrame, aggregate: Column) -> datetime | None:
     """The value of one timestamp aggregate, in UTC rather than in this machine's local time."""
     value = rows.agg(F.unix_micros(aggregate)).first()[0]
-    return None if value is None else EPOCH + timedelta(microseconds=value)
+    return None if value is None else from_micros(value)
 
 
 def utc_date_sql(column: str) -> str:

@@ -3,7 +3,7 @@
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRICE = "decimal(12,2)"
@@ -11,6 +11,9 @@ DAILY_AMOUNT = "decimal(14,2)"
 AMOUNT = "decimal(22,2)"
 RATE = "decimal(10,6)"
 
+# A folded table stands for a larger one: this column says how many rows each of its own stands for.
+FOLDED_ROWS = "folded_rows"
+
 
 def strict_cast(value: str, dtype: str) -> Column:
     """Cast a SQL expression, failing the query on overflow whether or not ANSI mode is on."""
@@ -52,6 +55,17 @@ def to_price(value: Column) -> Column:
     return value.try_cast(PRICE)
 
 
+def total(count: Column | str, where: Column | None = None) -> Column:
+    """The sum of a count over all rows or those that meet a condition; 0 if there are none."""
+    count = F.col(count) if isinstance(count, str) else count
+    return F.coalesce(F.sum(count if where is None else F.when(where, count)), F.lit(0))
+
+
+def row_weight(table: DataFrame) -> Column:
+    """How many rows each row of a table stands for: one, unless the table is folded."""
+    return F.col(FOLDED_ROWS) if FOLDED_ROWS in table.columns else F.lit(1)
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return [F.sum(column).alias(column) for column in columns]

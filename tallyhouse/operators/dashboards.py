@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import DAYS_BACK, FUNNEL_COLUMNS
 from tallyhouse.functions.instants import utc, utc_date
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import ratio, row_weight, total
 from tallyhouse.operators.marts import KPI_COLUMNS, STEP_RATIOS
 from tallyhouse.operators.quality import counters_by_rule
 
@@ -121,7 +121,7 @@ def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
         day = F.col(column) if dtype == "date" else utc_date(column)
         return table.agg(
             F.lit(name).alias("relation"),
-            F.count("*").alias("row_count"),
+            total(row_weight(table)).alias("row_count"),
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
         )

@@ -5,13 +5,14 @@ is a distinct value, and nulls never fail. Values are compared exactly.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import row_weight, total
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.inputs import literal_rows, no_rows
 from tallyhouse.sources.schemas import TEST_RULES
@@ -65,10 +66,21 @@ def list_failures(tests: Iterable[DataTest], tables: Mapping[str, DataFrame]) ->
     return reduce(DataFrame.unionByName, map(labelled, tests))
 
 
+def tested_values(tests: Sequence[DataTest], table: str) -> list[Column]:
+    """All that some tests can tell about a table's row: a column's value, or only whether it has one.
+
+    A table that is folded by these columns gives the same results in ``run_tests`` as the table itself.
+    """
+    compared = {test.column for test in tests if test.table == table and test.kind != NOT_NULL}
+    return [
+        F.col(column) if column in compared else F.when(F.isnotnull(column), True).alias(column)
+        for column in dict.fromkeys(test.column for test in tests if test.table == table)
+    ]
+
+
 def run_tests(spark: SparkSession, tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of failures and the status of each test. All tests of a table share one scan."""
-    rows = [(no, test.table, test.column, test.kind, test.accepted, test.store_failures) for no, test in enumerate(tests)]
-    rules = literal_rows(spark, rows, TEST_RULES)
+    rules = literal_rows(spark, [(rule_id, *astuple(test)) for rule_id, test in enumerate(tests)], TEST_RULES)
     suspects = _suspect_values(spark, {(test.table, test.column, test.kind) for test in tests}, tables)
     # The rules were declared in code, so their size does not depend on the data.
     failing = suspects.join(F.broadcast(rules), _TESTED).where(_value_fails())
@@ -146,10 +158,10 @@ def _suspect_values(
         ]
         if cells:
             suspects = suspects.unionByName(
-                table.select(F.inline(F.array(*cells)))
+                table.select(F.inline(F.array(*cells)), row_weight(table).alias("weight"))
                 .where(F.isnotnull("column_name"))
                 .groupBy("column_name", "value")
-                .agg(F.count("*").alias("n_records"))
+                .agg(F.sum("weight").alias("n_records"))
                 .where(F.expr("value IS NULL OR n_records > 1") | F.col("column_name").isin(columns[ACCEPTED_VALUES]))
                 .withColumn("table_name", F.lit(name))
             )
@@ -168,7 +180,7 @@ def _value_fails() -> Column:
 def _tally(rules: DataFrame, failing: DataFrame, *labels: str) -> DataFrame:
     """Count the failures of each rule. Every rule adds an empty row, so that passing ones appear too."""
     keys = ["rule_id", "test_kind", *labels]
-    failing_rows = F.coalesce(F.sum("n_records"), F.lit(0))
+    failing_rows = total("n_records")
     return (
         failing.select(*keys, "n_records")
         .unionByName(rules.select(*keys), allowMissingColumns=True)

@@ -13,12 +13,15 @@ from tallyhouse.functions.instants import (
     DAY,
     HOUR,
     MINUTE,
+    Dates,
     instant,
     micros,
     period_index,
     period_start,
     seconds_between,
+    utc,
 )
+from tallyhouse.functions.numbers import total
 from tallyhouse.operators.quality import no_blocking_faults
 from tallyhouse.operators.running import previous, running_sum, totals_at, with_running
 from tallyhouse.operators.skew import calendar_slices
@@ -44,6 +47,19 @@ def snapshot(cleaned: DataFrame, as_of: datetime, error_window: timedelta | None
     return counters.select(instant(as_of).alias("check_ts"), "*", _verdict())
 
 
+def snapshot_from_counters(counters: DataFrame, cleaned: DataFrame, as_of: datetime) -> DataFrame:
+    """The same row as ``snapshot``, given the ``daily_counters`` of all dates. Only fresh events are read."""
+    fresh_from = utc(as_of) - FRESHNESS
+    fresh = Dates(first=fresh_from.date()).select(cleaned).where(F.col("event_time") >= instant(fresh_from))
+    totals = (
+        first_copies(fresh)
+        .select(F.lit(1).alias("events_last_10m"))
+        .unionByName(counters, allowMissingColumns=True)
+        .agg(*(total(name).alias(name) for name in ("events_last_10m", *map(counter_name, SNAPSHOT_RULES))))
+    )
+    return totals.select(instant(as_of).alias("check_ts"), "*", _verdict())
+
+
 def _verdict() -> Column:
     return ((F.col("events_last_10m") > 0) & no_blocking_faults()).alias("overall_pass")
 

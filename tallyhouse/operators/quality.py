@@ -14,12 +14,19 @@ from tallyhouse.functions.instants import instant
 from tallyhouse.functions.numbers import exceeds, ratio, sums, wide
 from tallyhouse.operators.staging import stage
 
+COUNTER_COLUMNS = ("rows_total", *map(counter_name, QUALITY_RULES))
 BASELINE_DAYS = 7
 
 
-def daily_counters(staged: DataFrame) -> DataFrame:
-    """For each date, its rows and how many of them break each quality rule."""
-    return staged.groupBy(F.col("event_date").alias("dt")).agg(F.count("*").alias("rows_total"), *rule_counters())
+def daily_counters(staged: DataFrame, *details: Column) -> DataFrame:
+    """For each date, its rows and how many of them break each quality rule; ``details`` subdivide the dates."""
+    groups = staged.groupBy(F.col("event_date").alias("dt"), *details)
+    return groups.agg(F.count("*").alias("rows_total"), *rule_counters())
+
+
+def whole_days(counters: DataFrame) -> DataFrame:
+    """Subdivided ``daily_counters`` summed up per date."""
+    return counters.groupBy("dt").agg(*sums(*COUNTER_COLUMNS))
 
 
 def no_blocking_faults() -> Column:
@@ -27,9 +34,9 @@ def no_blocking_faults() -> Column:
     return (F.col("invalid_event_name_cnt") == 0) & (F.col("negative_price_cnt") == 0)
 
 
-def daily_quality(staged: DataFrame, as_of: datetime) -> DataFrame:
+def daily_quality(counters: DataFrame, as_of: datetime) -> DataFrame:
     """The daily counters with a verdict for each day."""
-    return daily_counters(staged).withColumns({"day_pass": no_blocking_faults(), "updated_at": instant(as_of)})
+    return counters.withColumns({"day_pass": no_blocking_faults(), "updated_at": instant(as_of)})
 
 
 def counters_by_rule(counters: DataFrame, kept: Sequence[str] = ("dt", "rows_total")) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.instants import HOUR, MINUTE, period_index, period_start
 from tallyhouse.functions.numbers import sums
 from tallyhouse.operators.skew import Slices, calendar_slices, lookup_join
+from tallyhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -117,12 +118,13 @@ def totals_at(changes: DataFrame, checks: DataFrame) -> DataFrame:
         .when(F.col("at") <= F.col("last_check"), F.col("at"))
         .otherwise(period_start(F.col("minute") + 1, MINUTE))
     )
-    moments = (
+    moments = materialize(
         lookup_join(changes.withColumn("minute", period_index("at", MINUTE)), minutes, ["minute"], "left")
         .select(moved.alias("check_ts"), F.lit(False).alias("is_check"), *counters)
         .unionByName(checks.select("check_ts", F.lit(True).alias("is_check")), allowMissingColumns=True)
         .groupBy("check_ts")
-        .agg(F.bool_or("is_check").alias("is_check"), *sums(*counters))
+        .agg(F.bool_or("is_check").alias("is_check"), *sums(*counters)),
+        "moments",
     )
     totals = {f"total_{name}": running_sum(F.col(name)) for name in counters}
     return (

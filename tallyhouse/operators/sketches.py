@@ -24,6 +24,10 @@ HLL_BITS = 14
 # The rank of an estimated quantile is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2000
 
+# A sketch of the whole log is merged in one task from one sketch per scan task. Scanning in at most
+# this many tasks keeps that merge from growing with the log.
+MAX_SCAN_TASKS = 8192
+
 
 def _sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, HLL_BITS)
@@ -80,6 +84,7 @@ def estimated_delay_quantiles(raw: DataFrame, percentages: Sequence[int] = (50,
     quantiles = F.percentile_approx("delay", [pct / 100 for pct in percentages], QUANTILE_ACCURACY)
     return (
         raw.select(cleaned_value("platform"), ingestion_delay().alias("delay"))
+        .coalesce(MAX_SCAN_TASKS)
         .rollup("platform")
         .agg(F.count("*").alias("row_count"), F.lit(list(percentages)).alias("pct"), quantiles.alias("delay_us"))
         .select("platform", "row_count", F.inline(F.arrays_zip("pct", "delay_us")))
@@ -100,7 +105,9 @@ def heavy_keys(
     lists = [F.expr(f"approx_top_k({column}, {tracked}, {tracked})").alias(column) for column in columns]
     as_text = [F.col(column).cast("array<struct<key_value: string, estimated_rows: bigint>>") for column in columns]
     return (
-        raw.agg(F.count("*").alias("rows_total"), *lists)
+        raw.select(*columns)
+        .coalesce(MAX_SCAN_TASKS)
+        .agg(F.count("*").alias("rows_total"), *lists)
         .select("rows_total", *as_text)
         .unpivot("rows_total", list(columns), "column_name", "keys")
         .select("rows_total", "column_name", F.inline("keys"))

@@ -23,6 +23,7 @@ MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
 _DEFAULTS = {MIN_SLICE_ROWS: 20_000, MAX_BROADCAST_BYTES: 32 * 2**20}
 
 _SLICES_PER_PARTITION = 8
+_MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
 
@@ -92,20 +93,31 @@ def salted_join(
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that is cheap to measure: by broadcast if it is small, else with salting."""
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= _setting(rows, MAX_BROADCAST_BYTES):
+    if fits_broadcast(lookup, size):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
+def fits_broadcast(table: DataFrame, size_in_bytes: int) -> bool:
+    """Whether a table of a measured size may be sent to every executor."""
+    return size_in_bytes <= _setting(table, MAX_BROADCAST_BYTES)
+
+
+def on_all_cores(scanned: DataFrame, unique_column: str) -> DataFrame:
+    """Spread a scan that has fewer parts than there are cores, ahead of work that costs much per row."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores, unique_column)
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
 def _sample(rows: DataFrame, numbers: Sequence[str]) -> list[tuple[int, ...]]:
-    """A few numbers from each of some rows. The shuffle partitions, not the data, bound how many."""
+    """A few numbers from each of some rows: about ``_SAMPLES_PER_SLICE`` rows for each slice worth making."""
     total = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, total // _setting(rows, MIN_SLICE_ROWS))
+    slices = min(partitions * _SLICES_PER_PARTITION, total // _setting(rows, MIN_SLICE_ROWS), _MAX_SLICES)
     if slices < 2:
         return []
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / total)

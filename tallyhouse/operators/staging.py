@@ -52,6 +52,11 @@ def copy_key() -> list[Column]:
     return [F.expr(sql).alias(name) for name, sql in COPY_KEY.items()]
 
 
+def with_copy_key(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows that have all columns of their copy key."""
+    return cleaned.withColumns({name: F.expr(sql) for name, sql in COPY_KEY.items() if sql != name})
+
+
 def seen_at(raw: DataFrame, as_of: datetime) -> DataFrame:
     """The log as it was at a past moment: the rows ingested by then."""
     return raw.where(F.col("ingested_at") <= instant(as_of))
@@ -77,6 +82,20 @@ def first_copies(cleaned: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Da
     return cleaned.withColumn("copy_no", F.expr(_copy_number(order))).where("copy_no = 1").drop("copy_no")
 
 
+def new_first_copies(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
+    """The first copies that further rows bring to rows staged earlier.
+
+    They are either new events, or copies that arrived before the staged one, which ``replaced_id`` names.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    return (
+        with_copy_key(first_copies(cleaned))
+        .join(staged.select(*copy_key(), arrival.alias("staged_arrival")), list(COPY_KEY), "left")
+        .where(F.isnull("staged_arrival") | (arrival < F.col("staged_arrival")))
+        .select(*cleaned.columns, F.col("staged_arrival.event_id").alias("replaced_id"))
+    )
+
+
 def stage(raw: DataFrame, *carried: str) -> DataFrame:
     """Cleaned rows without copies, each with the ``event_id`` and ``carried`` columns of the kept copy."""
     return first_copies(clean(raw, *carried))

@@ -60,13 +60,21 @@ def store_failures(tests: Iterable[DataTest], tables: Mapping[str, DataFrame], w
     run_together(warehouse.spark, writes)
 
 
-def run_suite(tables: Mapping[str, DataFrame], warehouse: Warehouse, tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
-    """Run all tests, store their results and marked failures, and return the results. Failures raise nothing."""
+def run_suite(
+    tables: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    tests: Sequence[DataTest] = DECLARED_TESTS,
+    folded: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Run all tests, store their results and marked failures, and return the results. Failures raise nothing.
+
+    Where a table has already been ``folded`` by its ``tested_values``, failures are counted in that instead.
+    """
     results = warehouse.table(TEST_RESULTS)
     run_together(
         warehouse.spark,
         [
-            lambda: results.replace(run_tests(warehouse.spark, tests, tables)),
+            lambda: results.replace(run_tests(warehouse.spark, tests, {**tables, **(folded or {})})),
             lambda: store_failures(tests, tables, warehouse),
         ],
     )

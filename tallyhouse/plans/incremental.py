@@ -5,21 +5,45 @@ and summed up alone, and a late row changes no date but its own.
 """
 
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import DAYS_BACK
-from tallyhouse.functions.instants import EPOCH, Dates, instant, utc, utc_date
-from tallyhouse.operators.staging import ARRIVAL_ORDER, COPY_KEY, copy_key, first_copies, stage
-from tallyhouse.plans import models
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.functions.instants import Dates, from_micros, instant, utc, utc_date
+from tallyhouse.operators.health import snapshot_from_counters
+from tallyhouse.operators.skew import fits_broadcast
+from tallyhouse.operators.staging import clean, first_copies, new_first_copies
+from tallyhouse.plans import models, monitoring
+from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.tables import DatedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 REFRESH_STATE = "incremental_refresh_state"
 STAGED_EVENTS = "staged_events"
 
+# What one instant takes in a broadcast hash table.
+_BYTES_PER_INSTANT = 48
+
+
+class Arrivals(NamedTuple):
+    """The event dates of newly ingested rows, and the mark to store once they have been dealt with."""
+
+    dates: list[date]
+    high_water: str | None
+
+
+def arrivals_since(raw: DataFrame, high_water: str | None, overlap: timedelta = timedelta(0)) -> Arrivals:
+    """What was ingested after a high-water mark, or everything if there is none yet.
+
+    If the log's writers can commit out of order, set ``overlap`` to the longest time that one of them takes.
+    """
+    new = raw.where(F.col("ingested_at") > instant(utc(high_water) - overlap)) if high_water else raw
+    # One row per calendar date.
+    latest = dict(new.groupBy(utc_date("event_time")).agg(F.unix_micros(F.max("ingested_at"))).collect())
+    return Arrivals(sorted(latest), from_micros(max(latest.values())).isoformat() if latest else high_water)
+
 
 def upsert_window(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, days_back: int = DAYS_BACK) -> None:
     """Merge the dates of the window into both marts. Dates that have left it stay as history."""
@@ -38,28 +62,30 @@ def refresh_touched(
 ) -> list[date]:
     """Rebuild, in all daily tables, the dates for which rows were ingested since the last run; return them.
 
-    Rows get the number of the run as ``written_by_run``. The high-water mark moves only once all
-    tables are written, so a run that stops is simply done again. If the log's writers can commit out
-    of order, set ``overlap`` to the longest time that one of them takes.
+    The high-water mark moves only once all tables are written, so a run that stops is simply done again.
     """
     state = warehouse.table(REFRESH_STATE)
-    run, high_water = state.mark("runs", 0) + 1, state.mark("high_water")
-    new = raw.where(F.col("ingested_at") > instant(utc(high_water) - overlap)) if high_water else raw
-    # One row per calendar date.
-    arrivals = dict(new.groupBy(utc_date("event_time")).agg(F.unix_micros(F.max("ingested_at"))).collect())
-    if not arrivals and run > 1:
-        return []
+    arrivals = arrivals_since(raw, state.mark("high_water"), overlap)
+    if arrivals.dates or not state.current().version:
+        models.rebuild_dates(raw, warehouse, Dates.of(arrivals.dates), utc(as_of))
+        state.set_marks(high_water=arrivals.high_water)
+    return arrivals.dates
 
-    touched = Dates.of(arrivals)
 
-    def store(table: Table, rows: DataFrame) -> None:
-        table.replace_where(touched.hold("dt"), rows.withColumn("written_by_run", F.lit(run)))
+def take_snapshot(
+    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, overlap: timedelta = timedelta(0)
+) -> Table:
+    """Add a health snapshot to the history without reading all of the log, and return the history.
 
-    models.build(raw, warehouse, touched, utc(as_of), store)
-    if arrivals:
-        high_water = (EPOCH + timedelta(microseconds=max(arrivals.values()))).isoformat()
-    state.set_marks(runs=run, high_water=high_water)
-    return sorted(arrivals)
+    The snapshot's all-time counts are sums of stored per-date counters, of which only the dates that
+    got rows since the last run are counted anew.
+    """
+    counters = warehouse.table(monitoring.DAILY_COUNTERS)
+    arrivals = arrivals_since(raw, counters.mark("high_water"), overlap)
+    if arrivals.dates or not counters.exists():
+        monitoring.keep_counters(raw, warehouse, Dates.of(arrivals.dates))
+        counters.set_marks(high_water=arrivals.high_water)
+    return models.store_snapshots(snapshot_from_counters(counters.read(), clean(raw), utc(as_of)), warehouse)
 
 
 def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int) -> None:
@@ -69,24 +95,25 @@ def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int) -> None
     are appended to, and a date is rewritten only if one of its events is replaced. Rows keep the
     number of the ``delivery`` that wrote them.
     """
-    incoming = stage(raw).withColumn("delivery", F.lit(delivery))
+    incoming = clean(raw).withColumn("delivery", F.lit(delivery))
     if not table.exists():
-        table.append(incoming)
+        table.append(first_copies(incoming))
         return
 
-    dates = [row[0] for row in raw.select(utc_date("event_time")).distinct().collect()]
-    arrival = F.struct(*ARRIVAL_ORDER)
-    stored = table.read_dates(dates).select(*copy_key(), arrival.alias("stored_arrival"))
-    changes = materialize(
-        incoming.withColumns(dict(zip(COPY_KEY, copy_key())))
-        .join(stored, list(COPY_KEY), "left")
-        .where(F.isnull("stored_arrival") | (arrival < F.col("stored_arrival")))
-        .select(*incoming.columns, F.isnotnull("stored_arrival").alias("replaces")),
-        "changes",
-    )
-    changed_dates = dict(changes.groupBy("event_date").agg(F.bool_or("replaces")).collect())
-    if changed_dates:
-        rewritten = [day for day, replaces in changed_dates.items() if replaces]
-        in_rewritten, changes = Dates.of(rewritten).hold("event_date"), changes.drop("replaces")
-        merged = first_copies(table.read_dates(rewritten).unionByName(changes.where(in_rewritten)))
-        table.replace_dates(rewritten, merged.unionByName(changes.where(~in_rewritten)))
+    with Workspace(table.spark) as work:
+        changes = work.materialize(new_first_copies(incoming, _possible_copies(table, incoming)))
+        replacements = dict(changes.groupBy("event_date").agg(F.count("replaced_id")).collect())
+        if replacements:
+            rewritten = [day for day, count in replacements.items() if count]
+            replaced = changes.select(F.col("replaced_id").alias("event_id")).dropna()
+            kept = table.read_dates(rewritten).join(replaced, "event_id", "left_anti")
+            table.replace_dates(rewritten, kept.unionByName(changes.drop("replaced_id")))
+
+
+def _possible_copies(table: DatedTable, incoming: DataFrame) -> DataFrame:
+    """The stored rows of the incoming rows' dates; if those rows are few, only of their very instants."""
+    rows_per_date = dict(incoming.groupBy("event_date").count().collect())
+    stored, instants = table.read_dates(rows_per_date), incoming.select("event_time")
+    if fits_broadcast(instants, sum(rows_per_date.values()) * _BYTES_PER_INSTANT):
+        return stored.join(F.broadcast(instants), "event_time", "left_semi")
+    return stored

@@ -5,16 +5,15 @@ one commit. A message or line that is already in the log or was already refused
 every job can be rerun after a stop. A repaired message must therefore come with a new id.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import fetch_instant, instant
+from tallyhouse.functions.instants import fetch_instant, instant, utc_date
 from tallyhouse.operators import event_lines, messages
 from tallyhouse.operators.event_ids import assign_event_ids
+from tallyhouse.operators.skew import on_all_cores
 from tallyhouse.sources.raw_log import RawLog
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -23,21 +22,18 @@ QUARANTINED_LINES = "quarantined_lines"
 
 
 def land_batches(deliveries: DataFrame, warehouse: Warehouse) -> None:
-    """Append the live messages, each batch whole or not at all, as ingested when their batch began."""
-    log, rejects = warehouse.raw_log, warehouse.table(REJECTED_MESSAGES)
-    judged = materialize(messages.judge_in_batches(messages.in_mode(deliveries, messages.LIVE)), "judged")
-    new = _not_in(judged, "message_id", log.table, rejects)
-    rejects.append(messages.refused(new))
-    _write_events(log, messages.as_events(new, F.col("batch_sent_at")), "message_id")
+    """Append the live messages, each batch whole or not at all, as ingested when their batch began.
+
+    A batch is judged by the messages that this run is given, so the deliveries must hold whole batches.
+    """
+    judged = messages.judge_in_batches(messages.in_mode(deliveries, messages.LIVE))
+    _land_live(judged, warehouse, ingested_at=F.col("batch_sent_at"))
 
 
 def land_messages(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Append the live messages one by one, as ingested when they were sent; a fault affects no other."""
-    log, rejects = warehouse.raw_log, warehouse.table(REJECTED_MESSAGES)
-    judged = materialize(messages.judge_singly(messages.in_mode(deliveries, messages.LIVE)), "judged")
-    new = _not_in(judged, "message_id", log.table, rejects)
-    rejects.append(messages.refused(new))
-    _write_events(log, messages.as_events(new, F.col("sent_at")), "message_id")
+    judged = messages.judge_singly(messages.in_mode(deliveries, messages.LIVE))
+    _land_live(judged, warehouse, ingested_at=F.col("sent_at"))
 
 
 def load_backfill(deliveries: DataFrame, warehouse: Warehouse, clear: bool = False) -> None:
@@ -46,12 +42,13 @@ def load_backfill(deliveries: DataFrame, warehouse: Warehouse, clear: bool = Fal
     With ``clear`` they take the place of everything in the log in that same commit, so no reader
     sees an empty log, and event ids start again from 1.
     """
-    log, rejects = warehouse.raw_log, warehouse.table(REJECTED_MESSAGES)
-    judged = materialize(messages.judge_singly(messages.in_mode(deliveries, messages.BACKFILL)), "judged")
-    began = fetch_instant(judged, F.min("sent_at"))
-    rejects.insert_missing(messages.refused(judged), ["message_id"])
-    new = judged if clear else _not_in(judged, "message_id", log.table)
-    _write_events(log, messages.as_events(new, instant(began)), "message_id", clear)
+    log = warehouse.raw_log
+    with Workspace(warehouse.spark) as work:
+        judged = work.materialize(messages.judge_singly(messages.in_mode(deliveries, messages.BACKFILL)))
+        began = fetch_instant(judged, F.min("sent_at"))
+        warehouse.table(REJECTED_MESSAGES).insert_missing(messages.refused(judged), ["message_id"])
+        new = judged if clear else _unseen(judged, "message_id", work, log)
+        _write_events(log, messages.as_events(new, instant(began)), "message_id", clear)
 
 
 def record_rejects(deliveries: DataFrame, warehouse: Warehouse) -> Table:
@@ -63,11 +60,12 @@ def record_rejects(deliveries: DataFrame, warehouse: Warehouse) -> Table:
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Append the acceptable JSON lines, as ingested when their file arrived, and quarantine the others."""
     log, quarantine = warehouse.raw_log, warehouse.table(QUARANTINED_LINES)
-    # Only a refused line needs its text any longer.
-    judged = event_lines.judge_lines(lines).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
-    new = _not_in(materialize(judged, "judged"), "line_id", log.table, quarantine)
-    quarantine.append(event_lines.quarantined(new))
-    _write_events(log, event_lines.as_events(new), "line_id")
+    text_if_refused = F.when(F.isnotnull("reason"), F.col("body"))
+    judged = event_lines.judge_lines(on_all_cores(lines, "line_id")).withColumn("body", text_if_refused)
+    with Workspace(warehouse.spark) as work:
+        new = _unseen(work.materialize(judged), "line_id", work, log, quarantine)
+        quarantine.append(event_lines.quarantined(new))
+        _write_events(log, event_lines.as_events(new), "line_id")
 
 
 def store_by_date(raw: DataFrame, warehouse: Warehouse) -> None:
@@ -76,14 +74,30 @@ def store_by_date(raw: DataFrame, warehouse: Warehouse) -> None:
     warehouse.raw_log.write(raw, last_id or 0, clear=True)
 
 
-def _not_in(rows: DataFrame, key: str, *tables: Table) -> DataFrame:
-    """The rows whose key none of the tables holds. Only keys within the rows' own range are read."""
-    stored = [table.read() for table in tables if table.exists()]
-    if not stored:
-        return rows
-    least, greatest = rows.agg(F.min(key), F.max(key)).first()
-    known = reduce(DataFrame.union, (table.select(key) for table in stored)).where(F.col(key).between(least, greatest))
-    return rows if known.isEmpty() else materialize(rows.join(known, key, "left_anti"), "new")
+def _land_live(judged: DataFrame, warehouse: Warehouse, ingested_at: Column) -> None:
+    log, rejects = warehouse.raw_log, warehouse.table(REJECTED_MESSAGES)
+    with Workspace(warehouse.spark) as work:
+        new = _unseen(work.materialize(judged), "message_id", work, log, rejects)
+        rejects.append(messages.refused(new))
+        _write_events(log, messages.as_events(new, ingested_at), "message_id")
+
+
+def _unseen(judged: DataFrame, key: str, work: Workspace, log: RawLog, refused: Table | None = None) -> DataFrame:
+    """The judged rows whose key has neither landed nor been refused before.
+
+    A row that has landed lies under its own date, so only the dates of these rows are looked at,
+    and within them only the range of their keys.
+    """
+    any_refused = refused is not None and refused.exists()
+    if not log.table.exists() and not any_refused:
+        return judged
+    landing_date = F.when(F.isnull("reason"), utc_date("event_time"))
+    least, greatest, dates = judged.agg(F.min(key), F.max(key), F.collect_set(landing_date)).first()
+    known = log.landed(dates).select(key)
+    if any_refused:
+        known = known.union(refused.read().select(key))
+    known = known.where(F.col(key).between(least, greatest))
+    return judged if known.isEmpty() else work.materialize(judged.join(known, key, "left_anti"))
 
 
 def _write_events(log: RawLog, events: DataFrame, order: str, clear: bool = False) -> None:

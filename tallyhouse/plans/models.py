@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.instants import Dates
 from tallyhouse.operators.dashboards import side_by_side
 from tallyhouse.operators.marts import daily_metrics, funnel_daily
-from tallyhouse.operators.quality import daily_quality
+from tallyhouse.operators.quality import daily_counters, daily_quality
 from tallyhouse.operators.staging import clean, first_copies, staging_view_sql
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import ParquetLog
@@ -28,7 +28,7 @@ SNAPSHOTS = "dq_status_snapshots"
 DAILY_MODELS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {
     METRICS: daily_metrics,
     FUNNEL: funnel_daily,
-    QUALITY: lambda cleaned, as_of: daily_quality(first_copies(cleaned), as_of),
+    QUALITY: lambda cleaned, as_of: daily_quality(daily_counters(first_copies(cleaned)), as_of),
 }
 MARTS = (METRICS, FUNNEL)
 
@@ -57,7 +57,11 @@ def build(
     names: Iterable[str] = DAILY_MODELS,
 ) -> None:
     """Compute daily tables for some dates, side by side, and ``store`` each; by default as the whole table."""
-    run_together(warehouse.spark, [partial(store, warehouse.table(name), compute(name, raw, dates, as_of)) for name in names])
+
+    def build_one(name: str) -> None:
+        store(warehouse.table(name), compute(name, raw, dates, as_of))
+
+    run_together(warehouse.spark, [partial(build_one, name) for name in names])
 
 
 def rebuild_dates(raw: DataFrame, warehouse: Warehouse, dates: Dates, as_of: datetime) -> None:

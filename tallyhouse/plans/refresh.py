@@ -1,6 +1,6 @@
 """The refresh cycle: all models in dependency order, then all data tests."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import DAYS_BACK
 from tallyhouse.functions.instants import Dates, instant, utc
-from tallyhouse.functions.numbers import amount
+from tallyhouse.functions.numbers import FOLDED_ROWS, amount, total
 from tallyhouse.operators.dashboards import table_extents
-from tallyhouse.operators.health import snapshot
+from tallyhouse.operators.data_tests import DataTest, tested_values
+from tallyhouse.operators.health import snapshot_from_counters
+from tallyhouse.operators.quality import daily_counters, daily_quality, whole_days
 from tallyhouse.operators.staging import clean, seen_at, staging_view
 from tallyhouse.plans import models
-from tallyhouse.plans.data_tests import TEST_RESULTS, run_suite
-from tallyhouse.plans.models import DAILY_MODELS, METRICS, RAW, SNAPSHOTS, STAGING
+from tallyhouse.plans.data_tests import DECLARED_TESTS, TEST_RESULTS, run_suite
+from tallyhouse.plans.models import DAILY_MODELS, MARTS, METRICS, QUALITY, RAW, SNAPSHOTS, STAGING
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import ParquetLog
 from tallyhouse.sources.raw_log import RawLog
 from tallyhouse.sources.warehouse import Warehouse
 
+CENSUS = "stg_census"
 JOURNAL = "refresh_journal"
 
 _KINDS = {RAW: "source", STAGING: "view", **dict.fromkeys(DAILY_MODELS, "table"), SNAPSHOTS: "incremental"}
@@ -31,6 +34,9 @@ class RefreshCycle:
     All steps share one ``as_of`` (by default now) and one listing of the log, so the tables agree
     with each other even while rows arrive. Every step can be repeated. With ``replay``, rows that
     were ingested after ``as_of`` are ignored, so the cycle gives the same tables whenever it runs.
+
+    Removing copies is the only step that shuffles the whole log, and it is done once. It yields a
+    small census of the staged rows, from which both quality tables and the staging tests follow.
     """
 
     def __init__(
@@ -39,25 +45,41 @@ class RefreshCycle:
         warehouse: Warehouse,
         as_of: datetime | None = None,
         days_back: int = DAYS_BACK,
+        tests: Sequence[DataTest] = DECLARED_TESTS,
         replay: bool = False,
     ) -> None:
-        self.log, self.warehouse, self.as_of = log, warehouse, utc(as_of)
+        self.log, self.warehouse, self.as_of, self.tests = log, warehouse, utc(as_of), tests
         self._window = Dates.window(self.as_of, days_back)
         self._raw = seen_at(log.read(), self.as_of) if replay else log.read()
 
     def run(self) -> DataFrame:
         """Do the whole cycle and return the test results. Failed tests neither stop it nor undo a table."""
         models.publish_staging_view(self.log)
-        run_together(self.warehouse.spark, [self.build_daily_tables, self.take_snapshot])
-        return run_suite(self._relations(), self.warehouse)
+        run_together(self.warehouse.spark, [self.build_quality_tables, self.build_marts])
+        return self.run_tests()
+
+    def build_marts(self) -> None:
+        """Replace both marts with the dates of the window."""
+        models.build(self._raw, self.warehouse, self._window, self.as_of, names=MARTS)
+
+    def build_quality_tables(self) -> None:
+        """Take the census, replace the daily quality table and merge this cycle's snapshot into the history."""
+        counted = daily_counters(staging_view(self._raw), *tested_values(self.tests, STAGING))
+        census = self.warehouse.table(CENSUS).replace(counted.withColumn(FOLDED_ROWS, F.col("rows_total"))).read()
+
+        def store_days() -> None:
+            days = whole_days(census.where(self._window.hold("dt")))
+            self.warehouse.table(QUALITY).replace(daily_quality(days, self.as_of))
+
+        def store_snapshot() -> None:
+            models.store_snapshots(snapshot_from_counters(census, clean(self._raw), self.as_of), self.warehouse)
 
-    def build_daily_tables(self, names: Iterable[str] = DAILY_MODELS) -> None:
-        """Replace the marts and the daily quality table with the dates of the window."""
-        models.build(self._raw, self.warehouse, self._window, self.as_of, names=names)
+        run_together(self.warehouse.spark, [store_days, store_snapshot])
 
-    def take_snapshot(self) -> None:
-        """Merge this cycle's health snapshot into the history."""
-        models.store_snapshots(snapshot(clean(self._raw), self.as_of), self.warehouse)
+    def run_tests(self) -> DataFrame:
+        """Test the log and the models that have been built, and return the results."""
+        tables = {RAW: self._raw, STAGING: staging_view(self._raw), **self._stored_models()}
+        return run_suite(tables, self.warehouse, self.tests, folded={STAGING: self.warehouse.read(CENSUS)})
 
     def summary(self) -> DataFrame:
         """After ``run``: each relation's kind, size and dates, and how many of its tests ran and failed."""
@@ -68,15 +90,15 @@ class RefreshCycle:
         )
         kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
         return (
-            table_extents(self._relations())
-            .join(tests, "relation")
+            table_extents({RAW: self._raw, STAGING: self.warehouse.read(CENSUS), **self._stored_models()})
+            .join(tests, "relation", "left")
+            .fillna(0)
             .withColumn("kind", kinds[F.col("relation")])
             .select("relation", "kind", "row_count", "first_date", "last_date", "tests_run", "tests_failed")
         )
 
-    def _relations(self) -> dict[str, DataFrame]:
-        stored = {name: self.warehouse.read(name) for name in (*DAILY_MODELS, SNAPSHOTS)}
-        return {RAW: self._raw, STAGING: staging_view(self._raw), **stored}
+    def _stored_models(self) -> dict[str, DataFrame]:
+        return {name: self.warehouse.read(name) for name in (*DAILY_MODELS, SNAPSHOTS)}
 
 
 class JournaledRefresh:
@@ -116,7 +138,7 @@ class JournaledRefresh:
             instant(as_of).alias("check_ts"),
             F.count("*").alias("mart_days"),
             F.min("dt").alias("first_dt"),
-            F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+            total("orders").alias("orders"),
             amount("revenue").alias("revenue"),
         )
         self._journal.upsert(entry, ["check_ts"], begun=None, completed=as_of.isoformat())

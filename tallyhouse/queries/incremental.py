@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.domain import FUNNEL_COLUMNS
-from tallyhouse.functions.instants import Dates, utc
+from tallyhouse.functions.instants import Dates, instant, utc
 from tallyhouse.operators.marts import KPI_COLUMNS
 from tallyhouse.operators.staging import seen_at
 from tallyhouse.plans import incremental, models
@@ -29,11 +30,25 @@ def upsert_mart_window(spark: SparkSession, data_dir: str, runs: Sequence[dateti
 def refresh_touched_dates(
     spark: SparkSession, data_dir: str, previous: datetime = PREVIOUS_REFRESH, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Build the daily tables, then rebuild only the dates that got rows since; return the funnel mart."""
+    """Build the daily tables, then rebuild only the dates that got rows since; return the funnel mart.
+
+    ``written_by_run`` tells by a row's ``updated_at`` which of the two runs wrote it.
+    """
     raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
     incremental.refresh_touched(seen_at(raw, previous), warehouse, previous)
     incremental.refresh_touched(raw, warehouse, as_of)
-    return warehouse.read(models.FUNNEL).drop("updated_at")
+    run = F.when(F.col("updated_at") == instant(as_of), 2).otherwise(1)
+    return warehouse.read(models.FUNNEL).withColumn("written_by_run", run).drop("updated_at")
+
+
+def incremental_health_snapshots(
+    spark: SparkSession, data_dir: str, runs: Sequence[datetime] = (PREVIOUS_REFRESH, AS_OF)
+) -> DataFrame:
+    """Take each run's health snapshot from stored per-date counters, recounting only the dates that got rows."""
+    raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
+    for as_of in runs:
+        incremental.take_snapshot(seen_at(raw, as_of), warehouse, as_of)
+    return warehouse.read(models.SNAPSHOTS)
 
 
 def backfill_date_range(

@@ -1,6 +1,8 @@
 """The results of ``incremental``, stated in DuckDB SQL."""
 
-from tallyhouse.queries.shared_sql import AS_OF, KPIS, MODELS, STEP_RATIOS, STEP_USERS, per_date, staged_at
+from tallyhouse.queries.shared_sql import AS_OF, KPIS, MODELS, STEP_RATIOS, STEP_USERS, per_date, snapshot, staged_at
+
+_PREVIOUS_REFRESH = "TIMESTAMPTZ '2024-02-10 00:00:00+00'"
 
 _RUNS = " UNION ALL ".join(
     f"SELECT dt, {KPIS}, {as_of} AS updated_at FROM {per_date(staged_at(as_of))} WHERE dt >= {as_of}::DATE - 30"
@@ -10,10 +12,14 @@ _RUNS = " UNION ALL ".join(
 UPSERT_MART_WINDOW = f"FROM ({_RUNS}) QUALIFY updated_at = max(updated_at) OVER (PARTITION BY dt)"
 
 REFRESH_TOUCHED_DATES = f"""{MODELS},
-    touched AS (SELECT event_time::DATE FROM raw_events WHERE ingested_at > TIMESTAMPTZ '2024-02-10 00:00:00+00')
+    touched AS (SELECT event_time::DATE FROM raw_events WHERE ingested_at > {_PREVIOUS_REFRESH})
 SELECT dt, {STEP_USERS}, {STEP_RATIOS}, if(dt IN (FROM touched), 2, 1) AS written_by_run FROM all_dates
 """
 
+INCREMENTAL_HEALTH_SNAPSHOTS = " UNION ALL ".join(
+    f"FROM {snapshot(as_of, staged_at(as_of))}" for as_of in (_PREVIOUS_REFRESH, AS_OF)
+)
+
 BACKFILL_DATE_RANGE = f"""{MODELS},
     builds AS (
         SELECT *, false AS backfilled FROM {per_date(staged_at("TIMESTAMPTZ '2024-01-22 00:00:00+00'"))}

@@ -55,7 +55,7 @@ def scheduled_refresh_restart(spark: SparkSession, data_dir: str, cycles: Sequen
     log, warehouse = Dataset(spark, data_dir).log(), Warehouse.scratch(spark)
     stopping = JournaledRefresh(log, warehouse)
     stopping.run(cycles[:1])
-    stopping.begin(cycles[1]).build_daily_tables(models.MARTS)
+    stopping.begin(cycles[1]).build_marts()
 
     restarted = JournaledRefresh(log, warehouse)
     restarted.run(cycles)

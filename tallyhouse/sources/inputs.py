@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import Folder
 
+# A stream works through a backlog in steps of this size, so that a stop costs at most one step.
+BYTES_PER_BATCH = 512 * 2**30
+
 
 def read_table(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
     """A Parquet file or folder, read with a declared schema."""
@@ -19,16 +22,17 @@ def read_table(spark: SparkSession, path: str, schema: Mapping[str, str]) -> Dat
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: Mapping[str, str], bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """A Parquet folder as a stream of the files that appear in it, or one file as a stream."""
+    """A Parquet folder as a stream of the files that appear in it, or one file as a stream.
+
+    A micro-batch takes files up to ``bytes_per_batch``, but always at least one.
+    """
     parent, name = split(path.rstrip("/"))
     if Folder(spark, parent or ".").has_file(name):
         # Spark streams folders and patterns only, so a single file is named by a pattern.
         path = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schemas.ddl(schema))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.ddl(schema)).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path).selectExpr(*schema)
 
 

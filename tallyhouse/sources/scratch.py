@@ -1,10 +1,13 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 from tempfile import mkdtemp
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
@@ -25,9 +28,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
     The result survives the loss of any executor, has no lineage, and has a true size for the
-    planner to choose joins by.
+    planner to choose joins by. Its files stay, as the caller may read it at any later time.
+    """
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+class Workspace(Folder):
+    """A new folder for what a job needs only until it has stored its results.
+
+    The folder is made for this one job and is removed at the end of the ``with`` block, so a job
+    that runs every few minutes leaves nothing behind.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, scratch_path(spark, "work"))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._fs.delete(self._hadoop_path(self.path), True)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and read them back. The result is good until the ``with`` block ends."""
+        return _written(rows, f"{self.path}/{uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -113,6 +113,11 @@ class Table:
             rows = rows.unionByName(kept).hint("rebalance")
         return self._rewrite(base, rows, marks)
 
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite the table if it is scattered over more than ``max_writes`` writes."""
+        if len(self.current().folders) > max_writes:
+            self.replace(self.read().hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. Ask while no job is writing the table."""
         live = {folder.partition("/")[0] for folder in self.current().folders}
@@ -177,13 +182,12 @@ class DatedTable(Table):
         earlier = json.loads(self._folder.read_text(_commit_file(version)))["folders"] if version else []
         return {_date_of(folder) for folder in set(earlier) ^ set(self.current().folders)}
 
-    def compact(self, max_writes: int = 1) -> list[date]:
-        """Rewrite the dates that are scattered over more than ``max_writes`` writes, and name them."""
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite the dates that are scattered over more than ``max_writes`` writes."""
         writes = Counter(_date_of(folder) for folder in self.current().folders)
-        scattered = sorted(day for day, count in writes.items() if count > max_writes)
+        scattered = [day for day, count in writes.items() if count > max_writes]
         if scattered:
             self.replace_dates(scattered, self.read_dates(scattered))
-        return scattered
 
     def _write(self, rows: DataFrame) -> list[str]:
         order = ["event_date", *self._cluster_by]

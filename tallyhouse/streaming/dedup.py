@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.domain import SEGMENT_COLUMNS
 from tallyhouse.functions.instants import DAY, HOUR, micros
 from tallyhouse.operators.latency import ingestion_delay
-from tallyhouse.operators.staging import COPY_KEY, clean, copy_key
+from tallyhouse.operators.staging import COPY_KEY, clean, with_copy_key
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.lifecycle import start, state_on_disk
 
@@ -33,8 +33,7 @@ def start_feed(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = N
     Every key is remembered for good, so the state grows with the log.
     """
     unique = _keyed(raw).dropDuplicates(list(COPY_KEY))
-    with state_on_disk(raw.sparkSession):
-        return start(unique.writeStream.format("parquet").option("path", warehouse.path(UNIQUE_EVENTS)), warehouse, UNIQUE_EVENTS, every)
+    return _append_to(UNIQUE_EVENTS, unique, warehouse, every)
 
 
 def start_expiring_feed(
@@ -66,10 +65,14 @@ def start_expiring_feed(
         .dropDuplicatesWithinWatermark([*COPY_KEY, "refused_id"])
         .drop("refused_id")
     )
-    writer = judged.writeStream.format("parquet").option("path", warehouse.path(RECENT_UNIQUE_EVENTS))
-    with state_on_disk(raw.sparkSession):
-        return start(writer, warehouse, RECENT_UNIQUE_EVENTS, every)
+    return _append_to(RECENT_UNIQUE_EVENTS, judged, warehouse, every)
 
 
 def _keyed(raw: DataFrame) -> DataFrame:
-    return clean(raw).withColumns(dict(zip(COPY_KEY, copy_key()))).select(*FEED_COLUMNS)
+    return with_copy_key(clean(raw)).select(*FEED_COLUMNS)
+
+
+def _append_to(name: str, feed: DataFrame, warehouse: Warehouse, every: timedelta | None) -> StreamingQuery:
+    writer = feed.writeStream.format("parquet").option("path", warehouse.path(name))
+    with state_on_disk(feed.sparkSession):
+        return start(writer, warehouse, name, every)
