@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import DAYS_BACK, FUNNEL_COLUMNS
 from tallyhouse.functions.instants import utc, utc_date
-from tallyhouse.functions.numbers import ratio, row_weight, total
+from tallyhouse.functions.numbers import ratio, row_weight
 from tallyhouse.operators.marts import KPI_COLUMNS, STEP_RATIOS
 from tallyhouse.operators.quality import counters_by_rule
 
@@ -116,17 +116,18 @@ def status_cards(snapshots: DataFrame, quality: DataFrame, as_of: datetime) -> D
 def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's number of rows, and the first and last UTC date in its first column of times or dates."""
 
-    def extent(name: str, table: DataFrame) -> DataFrame:
+    def dated(name: str, table: DataFrame) -> DataFrame:
         column, dtype = next(field for field in table.dtypes if field[1] in ("date", "timestamp"))
-        day = F.col(column) if dtype == "date" else utc_date(column)
-        return table.agg(
-            F.lit(name).alias("relation"),
-            total(row_weight(table)).alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
+        return table.select(F.lit(name), F.col(column) if dtype == "date" else utc_date(column), row_weight(table))
 
-    return reduce(DataFrame.unionByName, (extent(name, table) for name, table in tables.items()))
+    # A row of no weight for each table keeps the empty ones in the result.
+    names = next(iter(tables.values())).sparkSession.sql(
+        "SELECT explode(:names) AS relation, date(NULL) AS day, 0L AS weight", {"names": list(tables)}
+    )
+    rows = reduce(DataFrame.union, (dated(name, table) for name, table in tables.items()), names)
+    return rows.groupBy("relation").agg(
+        F.sum("weight").alias("row_count"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    )
 
 
 def _today(as_of: datetime) -> Column:

@@ -4,7 +4,7 @@ A test passes when it finds no failure. For ``not_null`` a failure is a row; for
 is a distinct value, and nulls never fail. Values are compared exactly.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import or_
@@ -47,23 +47,22 @@ class DataTest:
         value = F.col(self.column)
         if self.kind == NOT_NULL:
             return table.where(value.isNull())
-        filled, n_records = table.where(value.isNotNull()), F.count("*").alias("n_records")
+        filled, n_records = table.where(value.isNotNull()), F.sum(row_weight(table)).alias("n_records")
         if self.kind == UNIQUE:
             return filled.groupBy(value.alias("unique_field")).agg(n_records).where("n_records > 1")
         return filled.where(~value.isin(*self.accepted)).groupBy(value.alias("value_field")).agg(n_records)
 
 
-def list_failures(tests: Iterable[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
+def list_failures(failures: Mapping[DataTest, DataFrame]) -> DataFrame:
     """The failures of tests of one kind, after their ``table_name`` and ``column_name``; values are text."""
 
-    def labelled(test: DataTest) -> DataFrame:
-        found = test.failures(tables[test.table])
+    def labelled(test: DataTest, found: DataFrame) -> DataFrame:
         if test.kind != NOT_NULL:
             name, dtype = found.dtypes[0]
-            found = found.withColumn(name, _as_text(name, dtype))
+            found = found.withColumn(name, F.expr(_as_text(name, dtype)))
         return found.select(F.lit(test.table).alias("table_name"), F.lit(test.column).alias("column_name"), "*")
 
-    return reduce(DataFrame.unionByName, map(labelled, tests))
+    return reduce(DataFrame.unionByName, (labelled(test, found) for test, found in failures.items()))
 
 
 def tested_values(tests: Sequence[DataTest], table: str) -> list[Column]:
@@ -132,40 +131,47 @@ def can_run(tables: Mapping[str, DataFrame]) -> Column:
     return runnable.eqNullSafe(True)
 
 
-def _as_text(column: str, dtype: str) -> Column:
-    """A value as text. Timestamps are shown in UTC, as local times repeat when clocks go back."""
+def _as_text(column: str, dtype: str) -> str:
+    """SQL for a value as text. Timestamps are shown in UTC, as local times repeat when clocks go back."""
     if dtype == "timestamp":
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return F.timestamp_add("MICROSECOND", F.unix_micros(column), epoch).cast("string")
-    return F.col(column).cast("string")
+        return f"string(timestampadd(MICROSECOND, unix_micros(`{column}`), TIMESTAMP_NTZ '1970-01-01'))"
+    return f"string(`{column}`)"
 
 
 def _suspect_values(
     spark: SparkSession, asked: Collection[tuple[str, str, str]], tables: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Every value that could fail one of the ``asked`` (table, column, kind), with its number of rows."""
-    suspects = no_rows(spark, _SUSPECTS)
-    for name, table in tables.items():
-        columns = {kind: [c for c in table.columns if (name, c, kind) in asked] for kind in KINDS}
-        counted = {*columns[UNIQUE], *columns[ACCEPTED_VALUES]}
-        nothing = F.lit(None).cast("string")
-        cells = [
-            F.struct(F.lit(column).alias("column_name"), _as_text(column, dtype).alias("value"))
-            if column in counted
-            else F.when(F.isnull(column), F.struct(F.lit(column).alias("column_name"), nothing.alias("value")))
-            for column, dtype in table.dtypes
-            if column in counted or column in columns[NOT_NULL]
-        ]
-        if cells:
-            suspects = suspects.unionByName(
-                table.select(F.inline(F.array(*cells)), row_weight(table).alias("weight"))
-                .where(F.isnotnull("column_name"))
-                .groupBy("column_name", "value")
-                .agg(F.sum("weight").alias("n_records"))
-                .where(F.expr("value IS NULL OR n_records > 1") | F.col("column_name").isin(columns[ACCEPTED_VALUES]))
-                .withColumn("table_name", F.lit(name))
-            )
-    return suspects
+    """Every value that could fail one of the ``asked`` (table, column, kind), with its number of rows.
+
+    Each table is scanned once, and all share one shuffle in which a tested column goes by a number.
+    """
+    if not asked:
+        return no_rows(spark, _SUSPECTS)
+    numbers = {column: number for number, column in enumerate(sorted({test[:2] for test in asked}))}
+    compared = {test[:2] for test in asked if test[2] != NOT_NULL}
+    compared_numbers = [numbers[column] for column in sorted(compared)]
+
+    def cells(name: str) -> DataFrame:
+        table, types = tables[name], dict(tables[name].dtypes)
+        values = {
+            number: _as_text(column, types[column]) if (name, column) in compared else f"nvl2(`{column}`, '', NULL)"
+            for (owner, column), number in numbers.items()
+            if owner == name
+        }
+        pairs = ", ".join(f"named_struct('tested', {number}, 'value', {value})" for number, value in values.items())
+        return table.select(F.expr(f"inline(array({pairs}))"), row_weight(table).alias("weight"))
+
+    tested = F.col("tested")
+    with_list = sorted(numbers[test[:2]] for test in asked if test[2] == ACCEPTED_VALUES)
+    labels = [F.lit(list(names))[tested].alias(label) for label, names in zip(_TESTED, zip(*numbers))]
+    return (
+        reduce(DataFrame.union, map(cells, sorted({name for name, _ in numbers})))
+        .where(F.isnull("value") | tested.isin(compared_numbers))
+        .groupBy(tested, "value")
+        .agg(F.sum("weight").alias("n_records"))
+        .where(F.expr("value IS NULL OR n_records > 1") | tested.isin(with_list))
+        .select(*labels, "value", "n_records")
+    )
 
 
 def _value_fails() -> Column:

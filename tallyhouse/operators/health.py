@@ -37,29 +37,37 @@ def snapshot(cleaned: DataFrame, as_of: datetime, error_window: timedelta | None
     ``error_window`` only faults that recent count. Only fresh events, purchases and invalid names
     can move a counter, so copies are removed among those alone.
     """
-    fresh = F.col("event_time") >= instant(as_of - FRESHNESS)
     judged = F.lit(True) if error_window is None else F.col("event_time") >= instant(as_of - error_window)
-    relevant = first_copies(cleaned.where(fresh | (judged & (named("purchase") | breaks("invalid_event_name")))))
-    counters = relevant.agg(
-        F.count_if(fresh).alias("events_last_10m"),
+    relevant = _is_fresh(as_of) | (judged & (named("purchase") | breaks("invalid_event_name")))
+    counters = first_copies(cleaned.where(relevant)).agg(
+        fresh_counter(as_of),
         *(F.count_if(judged & breaks(rule)).alias(counter_name(rule)) for rule in SNAPSHOT_RULES),
     )
     return counters.select(instant(as_of).alias("check_ts"), "*", _verdict())
 
 
-def snapshot_from_counters(counters: DataFrame, cleaned: DataFrame, as_of: datetime) -> DataFrame:
-    """The same row as ``snapshot``, given the ``daily_counters`` of all dates. Only fresh events are read."""
-    fresh_from = utc(as_of) - FRESHNESS
-    fresh = Dates(first=fresh_from.date()).select(cleaned).where(F.col("event_time") >= instant(fresh_from))
-    totals = (
-        first_copies(fresh)
-        .select(F.lit(1).alias("events_last_10m"))
-        .unionByName(counters, allowMissingColumns=True)
-        .agg(*(total(name).alias(name) for name in ("events_last_10m", *map(counter_name, SNAPSHOT_RULES))))
-    )
+def fresh_counter(as_of: datetime) -> Column:
+    """The aggregate ``events_last_10m``: staged rows from shortly before ``as_of`` on, future ones included."""
+    return F.count_if(_is_fresh(as_of)).alias("events_last_10m")
+
+
+def count_fresh(cleaned: DataFrame, as_of: datetime) -> DataFrame:
+    """One row with the ``fresh_counter``, for which only the newest dates are read."""
+    newest = Dates(first=(utc(as_of) - FRESHNESS).date()).select(cleaned)
+    return first_copies(newest.where(_is_fresh(as_of))).agg(fresh_counter(as_of))
+
+
+def snapshot_from_counters(counters: DataFrame, as_of: datetime) -> DataFrame:
+    """The same row as ``snapshot``, from rows whose quality counters and ``fresh_counter`` add up to the whole log's."""
+    names = ("events_last_10m", *map(counter_name, SNAPSHOT_RULES))
+    totals = counters.agg(*(total(name).alias(name) for name in names))
     return totals.select(instant(as_of).alias("check_ts"), "*", _verdict())
 
 
+def _is_fresh(as_of: datetime) -> Column:
+    return F.col("event_time") >= instant(as_of - FRESHNESS)
+
+
 def _verdict() -> Column:
     return ((F.col("events_last_10m") > 0) & no_blocking_faults()).alias("overall_pass")
 

@@ -1,7 +1,13 @@
-"""The product marts: daily KPIs and the daily funnel."""
+"""The product marts: daily KPIs and the daily funnel.
+
+Both are read off *daily facts*, a row of sums for each date. The facts are added up from parts that
+each read only the columns they need. Copies cannot add a user or a session, so those parts skip
+the costly removal of copies.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import FUNNEL_COLUMNS, NO_SESSION, SEGMENT_COLUMNS
 from tallyhouse.functions.events import named, sales
 from tallyhouse.functions.instants import instant
-from tallyhouse.functions.numbers import DAILY_AMOUNT, ratio, strict_cast, sums
+from tallyhouse.functions.numbers import DAILY_AMOUNT, ratio, strict_cast, sums, total
 from tallyhouse.operators.staging import ARRIVAL_ORDER, first_copies
 
 KPI_COLUMNS = ("dau", "sessions", "orders", "revenue", "conversion_rate")
@@ -22,47 +28,52 @@ STEP_RATIOS = {
 }
 
 
-def daily_metrics(cleaned: DataFrame, as_of: datetime, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Active users, sessions, orders, revenue and orders per session for each date.
+def user_days(cleaned: DataFrame) -> DataFrame:
+    """A part of the facts: each user counts 1 for a date's ``dau`` and for every funnel step they took on it."""
+    steps = [F.max(named(step).cast("int")).alias(column) for step, column in FUNNEL_COLUMNS.items()]
+    users = cleaned.groupBy(F.col("event_date").alias("dt"), "user_id")
+    return users.agg(F.lit(1).alias("dau"), *steps).drop("user_id")
+
+
+def session_days(cleaned: DataFrame) -> DataFrame:
+    """A part of the facts: each session counts 1 per date, except one that is literally called ``no_session``."""
+    sessions = cleaned.where(_has_real_session()).select("event_date", "session_id").distinct()
+    return sessions.select(F.col("event_date").alias("dt"), F.lit(1).alias("real_sessions"))
 
-    Copies cannot add a user or a session, so those are counted straight from narrow scans. Only two
-    kinds of rows pay for removing copies: purchases, and rows without a session, where the kept
-    copy decides between no session and a session that is literally called ``no_session``.
+
+def staged_kpi_totals() -> list[Column]:
+    """The aggregates of staged rows that the KPIs need, where it matters which copy of an event is kept.
+
+    The kept copy has the price, and it decides between no session and the one called ``no_session``.
     """
-    has_real_session = F.coalesce(F.col("session_id") != NO_SESSION, F.lit(False))
-    users = cleaned.select("event_date", "user_id").distinct()
-    sessions = cleaned.where(has_real_session).select("event_date", "session_id").distinct()
-    decided = first_copies(cleaned.where(named("purchase") | ~has_real_session), order).select(
-        "event_date", "event_name", "price", (F.col("session_id") == NO_SESSION).alias("in_placeholder")
-    )
-    return (
-        users.unionByName(sessions, allowMissingColumns=True)
-        .unionByName(decided, allowMissingColumns=True)
-        .groupBy(F.col("event_date").alias("dt"))
-        .agg(
-            F.count("user_id").alias("dau"),
-            (F.count("session_id") + F.least(F.count_if("in_placeholder"), F.lit(1))).alias("sessions"),
-            *sales(),
-        )
-        .select("dt", *_kpis(), instant(as_of).alias("updated_at"))
-    )
+    return [*sales(), F.count_if(F.col("session_id") == NO_SESSION).alias("placeholder_rows")]
 
 
-def funnel_daily(cleaned: DataFrame, as_of: datetime) -> DataFrame:
+def sales_days(cleaned: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """A part of the facts: the ``staged_kpi_totals``, for which only the few rows that move them are staged."""
+    staged = first_copies(cleaned.where(named("purchase") | ~_has_real_session()), order)
+    return staged.groupBy(F.col("event_date").alias("dt")).agg(*staged_kpi_totals())
+
+
+def add_up(*parts: DataFrame) -> DataFrame:
+    """Daily facts: the sum of every column of the parts per ``dt``."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy("dt").agg(*(total(name).alias(name) for name in rows.columns if name != "dt"))
+
+
+def daily_metrics(facts: DataFrame, as_of: datetime) -> DataFrame:
+    """Active users, sessions, orders, revenue and orders per session for each date."""
+    counted = facts.withColumn("sessions", F.expr("real_sessions + least(placeholder_rows, 1)"))
+    return counted.select("dt", *_kpis(), instant(as_of).alias("updated_at"))
+
+
+def funnel_daily(facts: DataFrame, as_of: datetime) -> DataFrame:
     """Users per funnel step and date, with the ratio of each step to the one before.
 
-    Steps are counted independently, so a ratio may exceed 1. Copies cannot add a user to a step
-    and are left in.
+    Steps are counted independently, so a ratio may exceed 1.
     """
-    user_days = cleaned.groupBy(F.col("event_date").alias("dt"), "user_id").agg(
-        *(F.bool_or(named(step)).alias(step) for step in FUNNEL_COLUMNS)
-    )
-    return (
-        user_days.groupBy("dt")
-        .agg(*(F.count_if(step).alias(column) for step, column in FUNNEL_COLUMNS.items()))
-        .withColumns({name: ratio(*counts) for name, counts in STEP_RATIOS.items()})
-        .withColumn("updated_at", instant(as_of))
-    )
+    ratios = [ratio(*counts).alias(name) for name, counts in STEP_RATIOS.items()]
+    return facts.select("dt", *FUNNEL_COLUMNS.values(), *ratios, instant(as_of).alias("updated_at"))
 
 
 def metrics_by_segment(staged: DataFrame) -> DataFrame:
@@ -92,6 +103,10 @@ def metrics_by_segment(staged: DataFrame) -> DataFrame:
     )
 
 
+def _has_real_session() -> Column:
+    return F.coalesce(F.col("session_id") != NO_SESSION, F.lit(False))
+
+
 def _kpis() -> list[Column | str]:
     return [
         "dau",

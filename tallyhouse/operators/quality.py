@@ -18,15 +18,14 @@ COUNTER_COLUMNS = ("rows_total", *map(counter_name, QUALITY_RULES))
 BASELINE_DAYS = 7
 
 
-def daily_counters(staged: DataFrame, *details: Column) -> DataFrame:
-    """For each date, its rows and how many of them break each quality rule; ``details`` subdivide the dates."""
-    groups = staged.groupBy(F.col("event_date").alias("dt"), *details)
-    return groups.agg(F.count("*").alias("rows_total"), *rule_counters())
+def quality_counters() -> list[Column]:
+    """The aggregates ``COUNTER_COLUMNS``: all staged rows, and those that break each quality rule."""
+    return [F.count("*").alias("rows_total"), *rule_counters()]
 
 
-def whole_days(counters: DataFrame) -> DataFrame:
-    """Subdivided ``daily_counters`` summed up per date."""
-    return counters.groupBy("dt").agg(*sums(*COUNTER_COLUMNS))
+def daily_counters(staged: DataFrame, *further: Column) -> DataFrame:
+    """The ``quality_counters`` and any ``further`` aggregates for each date."""
+    return staged.groupBy(F.col("event_date").alias("dt")).agg(*quality_counters(), *further)
 
 
 def no_blocking_faults() -> Column:
@@ -36,7 +35,8 @@ def no_blocking_faults() -> Column:
 
 def daily_quality(counters: DataFrame, as_of: datetime) -> DataFrame:
     """The daily counters with a verdict for each day."""
-    return counters.withColumns({"day_pass": no_blocking_faults(), "updated_at": instant(as_of)})
+    verdict = no_blocking_faults().alias("day_pass")
+    return counters.select("dt", *COUNTER_COLUMNS, verdict, instant(as_of).alias("updated_at"))
 
 
 def counters_by_rule(counters: DataFrame, kept: Sequence[str] = ("dt", "rows_total")) -> DataFrame:

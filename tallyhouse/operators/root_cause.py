@@ -2,24 +2,24 @@
 
 A segment is a combination of conditions on the time of day, platform, region and source, and on
 at most one payload field. For each day on which a rule's error rate jumped, segments are scored
-with Kulldorff's scan statistic: how much likelier the day's errors are if the rate rose more inside
-the segment than outside it, than if it rose evenly. Each segment is held against its own rate of
-the week before, so traffic that is always dirty explains nothing.
+with Kulldorff's scan statistic: how much likelier the day's errors are if a new fault hit the segment
+harder than the rest, than if it hit all traffic alike. The fault comes on top of each segment's own
+rate of the week before, so traffic that is always dirty explains nothing.
 """
 
 from functools import reduce
 from itertools import combinations
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import SEGMENT_COLUMNS
-from tallyhouse.functions.events import QUALITY_RULES, counter_name, rule_counters
 from tallyhouse.functions.instants import HOUR, period_index
 from tallyhouse.functions.json_values import parse_object
 from tallyhouse.functions.numbers import ratio, sums
-from tallyhouse.operators.quality import counters_by_rule, rate_jumps, with_baseline
+from tallyhouse.operators.quality import COUNTER_COLUMNS, counters_by_rule, quality_counters, rate_jumps, with_baseline
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import materialize
 
@@ -27,11 +27,19 @@ ALL_TRAFFIC = "all traffic"
 MAX_CONDITIONS = 3
 
 _DIMENSIONS = ("hours", *SEGMENT_COLUMNS)
-_COUNTS = ("rows_total", *map(counter_name, QUALITY_RULES))
 _JUMP = ["dt", "rule_name"]
 _HOURS_PER_BLOCK = 3
-# A segment's past rate is pulled towards the overall one with the weight of this many errors.
-_PRIOR_ERRORS = 5
+# A segment's past rate is pulled towards the overall one with the weight of this many rows.
+_PRIOR_ROWS = 10
+
+
+class _Traffic(NamedTuple):
+    """The rows and errors of some traffic, on the day of a jump and in the week before."""
+
+    rows: Column
+    errors: Column
+    past_rows: Column
+    past_errors: Column
 
 
 def explain_jumps(staged: DataFrame, k: int = 3, min_share: float = 0.1, factor: float = 2, min_count: int = 5) -> DataFrame:
@@ -43,26 +51,25 @@ def explain_jumps(staged: DataFrame, k: int = 3, min_share: float = 0.1, factor:
     first_hour = F.pmod(period_index("event_time", _HOURS_PER_BLOCK * HOUR) * _HOURS_PER_BLOCK, F.lit(24))
     cells = materialize(
         staged.groupBy(F.col("event_date").alias("dt"), first_hour.alias("hours"), *SEGMENT_COLUMNS, "payload")
-        .agg(F.count("*").alias("rows_total"), *rule_counters())
+        .agg(*quality_counters())
         .withColumn("fields", _payload_conditions())
         .drop("payload"),
         "cells",
     )
-    jumps = materialize(rate_jumps(cells.groupBy("dt").agg(*sums(*_COUNTS)), factor, min_count), "jumps")
+    jumps = materialize(rate_jumps(cells.groupBy("dt").agg(*sums(*COUNTER_COLUMNS)), factor, min_count), "jumps")
     day_totals = jumps.select(*_JUMP, *(F.col(name).alias(f"day_{name}") for name in jumps.columns if name not in _JUMP))
     holds_enough = F.col("cnt") >= min_share * F.col("day_cnt")
 
     # A payload condition that holds too few errors by itself does so in any combination, so only the
     # others go into the cube. That keeps free text and ids in payloads from blowing it up.
     by_field = cells.withColumn("field", F.explode("fields")).drop("fields")
-    faulty = by_field.where(reduce(or_, (F.col(name) > 0 for name in _COUNTS[1:])))
-    field_errors = counters_by_rule(faulty.groupBy("dt", "field").agg(*sums(*_COUNTS)), ["dt", "field"])
+    faulty = by_field.where(reduce(or_, (F.col(name) > 0 for name in COUNTER_COLUMNS[1:])))
+    field_errors = counters_by_rule(faulty.groupBy("dt", "field").agg(*sums(*COUNTER_COLUMNS)), ["dt", "field"])
     telling = lookup_join(field_errors, day_totals, _JUMP).where(holds_enough).select("field").distinct()
-    candidates = cells.drop("fields").unionByName(
-        lookup_join(by_field, materialize(telling, "fields"), ["field"]), allowMissingColumns=True
-    )
+    with_field = _cube(lookup_join(by_field, materialize(telling, "fields"), ["field"]), "field")
+    cube = _cube(cells).unionByName(with_field, allowMissingColumns=True)
 
-    segments = lookup_join(_segment_history(candidates), day_totals, _JUMP).where(holds_enough)
+    segments = lookup_join(_segment_history(cube), day_totals, _JUMP).where(holds_enough)
     scored = materialize(segments.withColumn("score", _scan_score()).where(F.col("score") >= 0), "segments")
     return _report(_unbeaten(scored), k)
 
@@ -85,16 +92,16 @@ def _payload_conditions() -> Column:
     return F.array_distinct(F.array_compact(conditions(parse_object("payload"), F.lit("payload"), depth=2)))
 
 
-def _segment_history(cells: DataFrame) -> DataFrame:
+def _cube(cells: DataFrame, *always: str) -> DataFrame:
+    """The daily counts of every segment that has a condition on the ``always`` columns; null means no condition."""
+    sizes = range(MAX_CONDITIONS - len(always) + 1)
+    subsets = [["dt", *always, *subset] for size in sizes for subset in combinations(_DIMENSIONS, size)]
+    finest = ["dt", *always, *_DIMENSIONS]
+    return cells.groupBy(*finest).agg(*sums(*COUNTER_COLUMNS)).groupingSets(subsets, *finest).agg(*sums(*COUNTER_COLUMNS))
+
+
+def _segment_history(cube: DataFrame) -> DataFrame:
     """Each segment's rows and errors per day and rule, with their sums over the week before."""
-    attributes = [*_DIMENSIONS, "field"]
-    subsets = [["dt", *subset] for size in range(MAX_CONDITIONS + 1) for subset in combinations(attributes, size)]
-    cube = (
-        cells.groupBy("dt", *attributes)
-        .agg(*sums(*_COUNTS))
-        .groupingSets(subsets, "dt", *attributes)
-        .agg(*sums(*_COUNTS))
-    )
     hours = F.format_string("hours=%02d-%02d", "hours", F.col("hours") + _HOURS_PER_BLOCK)
     conditions = F.array(
         F.when(F.isnotnull("hours"), hours), *(F.concat(F.lit(f"{name}="), name) for name in SEGMENT_COLUMNS), "field"
@@ -102,7 +109,7 @@ def _segment_history(cells: DataFrame) -> DataFrame:
     # That platforms are unknown where the platform is unknown is true, but no explanation.
     circular = reduce(or_, ((F.col("rule_name") == f"unknown_{name}") & F.isnotnull(name) for name in SEGMENT_COLUMNS))
     history = (
-        counters_by_rule(cube, ["dt", *attributes, "rows_total"])
+        counters_by_rule(cube, ["dt", *_DIMENSIONS, "field", "rows_total"])
         .where(~circular)
         .select(*_JUMP, F.array_compact(conditions).alias("conditions"), "rows_total", "cnt")
     )
@@ -111,27 +118,29 @@ def _segment_history(cells: DataFrame) -> DataFrame:
 
 def _scan_score() -> Column:
     """The log likelihood ratio, less the logarithm of the day's rows for each condition as the price of searching."""
-    day_rate = (F.col("day_baseline_cnt") + 0.5) / (F.col("day_baseline_rows") + 1)
+    counts = ("rows_total", "cnt", "baseline_rows", "baseline_cnt")
+    inside = _Traffic(*map(F.col, counts))
+    outside = _Traffic(*(F.col(f"day_{name}") - F.col(name) for name in counts))
+    overall_rate = (F.col("day_baseline_cnt") + 0.5) / (F.col("day_baseline_rows") + 1)
 
-    def expected(rows: Column, past_errors: Column, past_rows: Column) -> Column:
-        return rows * (past_errors + _PRIOR_ERRORS) / (past_rows + _PRIOR_ERRORS / day_rate)
+    def usually_sound(part: _Traffic) -> Column:
+        return part.rows * (1 - (part.past_errors + _PRIOR_ROWS * overall_rate) / (part.past_rows + _PRIOR_ROWS))
 
-    def log_likelihood(errors: Column, expected_errors: Column) -> Column:
-        return F.coalesce(errors * F.log(F.try_divide(errors, expected_errors)), F.lit(0.0))
+    # A fault that is everywhere spares the same share of the usually sound rows, inside and outside.
+    spared = F.least(F.expr("day_rows_total - day_cnt") / (usually_sound(inside) + usually_sound(outside)), F.lit(1))
 
-    def outside(name: str) -> Column:
-        return F.col(f"day_{name}") - F.col(name)
+    def surprise(part: _Traffic) -> Column:
+        sound = spared * usually_sound(part)
+        return _log_ratio(part.rows - part.errors, sound) + _log_ratio(part.errors, part.rows - sound)
 
-    counts = ("rows_total", "baseline_cnt", "baseline_rows")
-    expected_in, expected_out = expected(*map(F.col, counts)), expected(*map(outside, counts))
-    gain = (
-        log_likelihood(F.col("cnt"), expected_in)
-        + log_likelihood(outside("cnt"), expected_out)
-        - log_likelihood(F.col("day_cnt"), expected_in + expected_out)
-    )
-    rose_more = F.col("cnt") * expected_out > outside("cnt") * expected_in
+    hit_harder = inside.rows - inside.errors < spared * usually_sound(inside)
     size = F.array_size("conditions")
-    return F.when(size == 0, 0.0).when(rose_more, gain - size * F.log("day_rows_total"))
+    score = surprise(inside) + surprise(outside) - size * F.log("day_rows_total")
+    return F.when(size == 0, 0.0).when(hit_harder, score)
+
+
+def _log_ratio(observed: Column, expected: Column) -> Column:
+    return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
 
 def _unbeaten(scored: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Estimates from summaries of fixed size, for logs on which exact answers cost too much.
 
-Each of these is one scan whose shuffle carries sketches instead of rows. Copies cannot change a
-distinct count, so none are removed.
+Each of these is one aggregate whose shuffle carries sketches instead of rows.
 """
 
 from collections.abc import Sequence
@@ -33,12 +32,15 @@ def _sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, HLL_BITS)
 
 
-def estimated_funnel(cleaned: DataFrame) -> DataFrame:
-    """Estimated active users and users per funnel step, by date and platform; null means all platforms."""
+def estimated_funnel(staged: DataFrame) -> DataFrame:
+    """Estimated active users and users per funnel step, by date and platform; null means all platforms.
+
+    It takes staged rows because copies of an event may name different platforms.
+    """
     users = {"dau": F.col("user_id")}
     users |= {column: F.when(named(step), F.col("user_id")) for step, column in FUNNEL_COLUMNS.items()}
     return (
-        cleaned.groupBy(F.col("event_date").alias("dt"), "platform")
+        staged.groupBy(F.col("event_date").alias("dt"), "platform")
         .agg(*(_sketch(user).alias(name) for name, user in users.items()))
         .groupingSets([["dt", "platform"], ["dt"]], "dt", "platform")
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in users))

@@ -17,6 +17,7 @@ from tallyhouse.operators.data_tests import (
     run_tests,
 )
 from tallyhouse.operators.marts import KPI_COLUMNS, STEP_RATIOS
+from tallyhouse.operators.staging import staging_view
 from tallyhouse.plans.models import FUNNEL, METRICS, QUALITY, RAW, SNAPSHOTS, STAGING
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
@@ -45,19 +46,31 @@ DECLARED_TESTS = (
 )
 
 
+def event_tables(raw: DataFrame) -> dict[str, DataFrame]:
+    """The log and its staging view, under the names by which tests refer to them."""
+    return {RAW: raw, STAGING: staging_view(raw)}
+
+
 def failures_table(test: DataTest) -> str:
     """The name of the table in which a test's failures are kept."""
     return f"test_failures/{test.name}"
 
 
-def store_failures(tests: Iterable[DataTest], tables: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
-    """Replace the stored failures of the tests that keep theirs. A passing test leaves an empty table."""
-    writes = [
-        partial(warehouse.table(failures_table(test)).replace, test.failures(tables[test.table]))
-        for test in tests
-        if test.store_failures
-    ]
-    run_together(warehouse.spark, writes)
+def find_failures(
+    tests: Sequence[DataTest],
+    tables: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    folded: Mapping[str, DataFrame] | None = None,
+) -> dict[DataTest, DataFrame]:
+    """Each test's failures. Those of tests that keep theirs replace the stored ones, also if there are none.
+
+    Where a table has already been ``folded`` by its ``tested_values``, failing values come from that instead.
+    """
+    values = {**tables, **(folded or {})}
+    found = {test: test.failures((tables if test.kind == NOT_NULL else values)[test.table]) for test in tests}
+    kept = {test: warehouse.table(failures_table(test)) for test in tests if test.store_failures}
+    run_together(warehouse.spark, [partial(table.replace, found[test]) for test, table in kept.items()])
+    return found | {test: table.read() for test, table in kept.items()}
 
 
 def run_suite(
@@ -75,7 +88,7 @@ def run_suite(
         warehouse.spark,
         [
             lambda: results.replace(run_tests(warehouse.spark, tests, {**tables, **(folded or {})})),
-            lambda: store_failures(tests, tables, warehouse),
+            lambda: find_failures([test for test in tests if test.store_failures], tables, warehouse, folded),
         ],
     )
     return results.read()

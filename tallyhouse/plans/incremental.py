@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import DAYS_BACK
 from tallyhouse.functions.instants import Dates, from_micros, instant, utc, utc_date
-from tallyhouse.operators.health import snapshot_from_counters
+from tallyhouse.operators.health import count_fresh, snapshot_from_counters
 from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.operators.staging import clean, first_copies, new_first_copies
-from tallyhouse.plans import models, monitoring
+from tallyhouse.plans import models
 from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.tables import DatedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
-REFRESH_STATE = "incremental_refresh_state"
 STAGED_EVENTS = "staged_events"
 
 # What one instant takes in a broadcast hash table.
@@ -62,30 +61,33 @@ def refresh_touched(
 ) -> list[date]:
     """Rebuild, in all daily tables, the dates for which rows were ingested since the last run; return them.
 
-    The high-water mark moves only once all tables are written, so a run that stops is simply done again.
+    Each table stores the high-water mark in the same step as its rows, and a run starts from the least
+    of them, so one that stops halfway is made up for by the next. Tables without a mark are built whole.
     """
-    state = warehouse.table(REFRESH_STATE)
-    arrivals = arrivals_since(raw, state.mark("high_water"), overlap)
-    if arrivals.dates or not state.current().version:
-        models.rebuild_dates(raw, warehouse, Dates.of(arrivals.dates), utc(as_of))
-        state.set_marks(high_water=arrivals.high_water)
+    high_water = _high_water(warehouse)
+    arrivals = arrivals_since(raw, high_water, overlap)
+    if arrivals.dates or not high_water:
+        touched = Dates.of(arrivals.dates) if high_water else Dates()
+        models.rebuild_dates(raw, warehouse, touched, utc(as_of), high_water=arrivals.high_water)
     return arrivals.dates
 
 
-def take_snapshot(
-    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, overlap: timedelta = timedelta(0)
-) -> Table:
-    """Add a health snapshot to the history without reading all of the log, and return the history.
+def take_snapshot(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> Table:
+    """After ``refresh_touched``: add a health snapshot to the history, and return the history.
 
-    The snapshot's all-time counts are sums of stored per-date counters, of which only the dates that
-    got rows since the last run are counted anew.
+    The all-time counts are sums over the daily quality table, so only the newest events are read.
     """
-    counters = warehouse.table(monitoring.DAILY_COUNTERS)
-    arrivals = arrivals_since(raw, counters.mark("high_water"), overlap)
-    if arrivals.dates or not counters.exists():
-        monitoring.keep_counters(raw, warehouse, Dates.of(arrivals.dates))
-        counters.set_marks(high_water=arrivals.high_water)
-    return models.store_snapshots(snapshot_from_counters(counters.read(), clean(raw), utc(as_of)), warehouse)
+    quality = warehouse.table(models.QUALITY)
+    if "high_water" not in quality.current().marks:
+        raise ValueError(f"{quality.path} may lack old dates, as refresh_touched did not write it")
+    as_of = utc(as_of)
+    counted = quality.read().unionByName(count_fresh(clean(raw), as_of), allowMissingColumns=True)
+    return models.store_snapshots(snapshot_from_counters(counted, as_of), warehouse)
+
+
+def _high_water(warehouse: Warehouse) -> str | None:
+    marks = [warehouse.table(name).mark("high_water") for name in models.DAILY_MODELS]
+    return min(marks, key=utc) if all(marks) else None
 
 
 def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int) -> None:

@@ -5,6 +5,8 @@ one commit. A message or line that is already in the log or was already refused
 every job can be rerun after a stop. A repaired message must therefore come with a new id.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 REJECTED_MESSAGES = "rejected_messages"
 QUARANTINED_LINES = "quarantined_lines"
 
@@ -104,3 +108,4 @@ def _write_events(log: RawLog, events: DataFrame, order: str, clear: bool = Fals
     numbered = assign_event_ids(events, order, 0 if clear else log.last_event_id())
     if numbered.row_count or clear:
         log.write(numbered.rows, numbered.last_id, clear)
+    logger.info("landed %d rows", numbered.row_count)

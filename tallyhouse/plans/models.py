@@ -1,19 +1,19 @@
 """The staging view and the tables built from it, and the ways in which they are stored."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.instants import Dates
+from tallyhouse.operators import marts
 from tallyhouse.operators.dashboards import side_by_side
-from tallyhouse.operators.marts import daily_metrics, funnel_daily
 from tallyhouse.operators.quality import daily_counters, daily_quality
-from tallyhouse.operators.staging import clean, first_copies, staging_view_sql
+from tallyhouse.operators.staging import ARRIVAL_ORDER, clean, first_copies, staging_view_sql
 from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import ParquetLog
-from tallyhouse.sources.raw_log import RawLog
+from tallyhouse.sources.raw_log import Log
+from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -24,28 +24,47 @@ FUNNEL = "mart_funnel_daily"
 QUALITY = "dq_daily"
 SNAPSHOTS = "dq_status_snapshots"
 
-# The tables with one row per date, each as a function of cleaned rows and the time of the run.
+# The tables with one row per date, each as a function of the daily facts and the time of the run.
 DAILY_MODELS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {
-    METRICS: daily_metrics,
-    FUNNEL: funnel_daily,
-    QUALITY: lambda cleaned, as_of: daily_quality(daily_counters(first_copies(cleaned)), as_of),
+    METRICS: marts.daily_metrics,
+    FUNNEL: marts.funnel_daily,
+    QUALITY: daily_quality,
 }
 MARTS = (METRICS, FUNNEL)
 
+# How a table takes in newly computed rows.
+Store = Callable[[Table, DataFrame], object]
 
-def publish_staging_view(log: ParquetLog | RawLog, name: str = STAGING) -> DataFrame:
+
+def publish_staging_view(log: Log, name: str = STAGING) -> DataFrame:
     """Publish the staged rows as a view of the session. Each query of it sees the log as it is then."""
     log.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {staging_view_sql(log.relation())}")
     return log.spark.table(name)
 
 
+def daily_facts(
+    cleaned: DataFrame, names: Collection[str] = DAILY_MODELS, order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
+    """The daily facts that some of the daily tables need. Work that several of them share is done once."""
+    parts = []
+    if METRICS in names or FUNNEL in names:
+        parts.append(marts.user_days(cleaned))
+    if METRICS in names:
+        parts.append(marts.session_days(cleaned))
+    if QUALITY in names:
+        parts.append(daily_counters(first_copies(cleaned, order), *marts.staged_kpi_totals()))
+    elif METRICS in names:
+        parts.append(marts.sales_days(cleaned, order))
+    return marts.add_up(*parts)
+
+
 def compute(name: str, raw: DataFrame, dates: Dates, as_of: datetime) -> DataFrame:
     """The rows of one daily table for some dates.
 
     Copies of an event share its time, so a date needs only its own raw rows. The dates are chosen
     before anything else, which lets the filter reach the scan.
     """
-    return DAILY_MODELS[name](dates.select(clean(raw)), as_of)
+    return DAILY_MODELS[name](daily_facts(dates.select(clean(raw)), [name]), as_of)
 
 
 def build(
@@ -53,20 +72,30 @@ def build(
     warehouse: Warehouse,
     dates: Dates,
     as_of: datetime,
-    store: Callable[[Table, DataFrame], object] = Table.replace,
-    names: Iterable[str] = DAILY_MODELS,
+    store: Store = Table.replace,
+    names: Collection[str] = DAILY_MODELS,
 ) -> None:
-    """Compute daily tables for some dates, side by side, and ``store`` each; by default as the whole table."""
+    """Compute daily tables for some dates and ``store`` each; by default as the whole table."""
+    store_daily_tables(daily_facts(dates.select(clean(raw)), names), warehouse, as_of, store, names)
 
-    def build_one(name: str) -> None:
-        store(warehouse.table(name), compute(name, raw, dates, as_of))
 
-    run_together(warehouse.spark, [partial(build_one, name) for name in names])
+def store_daily_tables(
+    facts: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+    store: Store = Table.replace,
+    names: Collection[str] = DAILY_MODELS,
+) -> None:
+    """Read daily tables off their facts and ``store`` them side by side."""
+    with Workspace(warehouse.spark) as work:
+        computed = work.materialize(facts)
+        writes = [partial(store, warehouse.table(name), DAILY_MODELS[name](computed, as_of)) for name in names]
+        run_together(warehouse.spark, writes)
 
 
-def rebuild_dates(raw: DataFrame, warehouse: Warehouse, dates: Dates, as_of: datetime) -> None:
+def rebuild_dates(raw: DataFrame, warehouse: Warehouse, dates: Dates, as_of: datetime, **marks) -> None:
     """Recompute some dates in all daily tables, and leave the rows of other dates as they are."""
-    build(raw, warehouse, dates, as_of, lambda table, rows: table.replace_where(dates.hold("dt"), rows))
+    build(raw, warehouse, dates, as_of, lambda table, rows: table.replace_where(dates.hold("dt"), rows, **marks))
 
 
 def store_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> Table:

@@ -1,28 +1,27 @@
 """The refresh cycle: all models in dependency order, then all data tests."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import DAYS_BACK
-from tallyhouse.functions.instants import Dates, instant, utc
+from tallyhouse.functions.instants import Dates, instant, utc, utc_date
 from tallyhouse.functions.numbers import FOLDED_ROWS, amount, total
+from tallyhouse.operators import marts
 from tallyhouse.operators.dashboards import table_extents
 from tallyhouse.operators.data_tests import DataTest, tested_values
-from tallyhouse.operators.health import snapshot_from_counters
-from tallyhouse.operators.quality import daily_counters, daily_quality, whole_days
+from tallyhouse.operators.health import fresh_counter, snapshot_from_counters
+from tallyhouse.operators.quality import quality_counters
 from tallyhouse.operators.staging import clean, seen_at, staging_view
 from tallyhouse.plans import models
 from tallyhouse.plans.data_tests import DECLARED_TESTS, TEST_RESULTS, run_suite
-from tallyhouse.plans.models import DAILY_MODELS, MARTS, METRICS, QUALITY, RAW, SNAPSHOTS, STAGING
+from tallyhouse.plans.models import DAILY_MODELS, METRICS, RAW, SNAPSHOTS, STAGING
 from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import ParquetLog
-from tallyhouse.sources.raw_log import RawLog
+from tallyhouse.sources.raw_log import Log
 from tallyhouse.sources.warehouse import Warehouse
 
-CENSUS = "stg_census"
 JOURNAL = "refresh_journal"
 
 _KINDS = {RAW: "source", STAGING: "view", **dict.fromkeys(DAILY_MODELS, "table"), SNAPSHOTS: "incremental"}
@@ -32,54 +31,61 @@ class RefreshCycle:
     """One refresh of a warehouse from a log.
 
     All steps share one ``as_of`` (by default now) and one listing of the log, so the tables agree
-    with each other even while rows arrive. Every step can be repeated. With ``replay``, rows that
-    were ingested after ``as_of`` are ignored, so the cycle gives the same tables whenever it runs.
+    with each other even while rows arrive. Every step can be repeated.
 
     Removing copies is the only step that shuffles the whole log, and it is done once. It yields a
-    small census of the staged rows, from which both quality tables and the staging tests follow.
+    small census: the staged rows counted by date and by all that the data tests look at. Sales,
+    both quality tables and the tests follow from that and from a like census of the raw rows.
+
+    With ``replay``, rows ingested after ``as_of`` are ignored. The cycle then gives the same tables
+    whenever it runs, so it picks up the census that an interrupted attempt has left.
     """
 
     def __init__(
         self,
-        log: ParquetLog | RawLog,
+        log: Log,
         warehouse: Warehouse,
         as_of: datetime | None = None,
         days_back: int = DAYS_BACK,
         tests: Sequence[DataTest] = DECLARED_TESTS,
         replay: bool = False,
     ) -> None:
-        self.log, self.warehouse, self.as_of, self.tests = log, warehouse, utc(as_of), tests
+        self.log, self.warehouse, self.as_of, self.tests, self.replay = log, warehouse, utc(as_of), tests, replay
         self._window = Dates.window(self.as_of, days_back)
         self._raw = seen_at(log.read(), self.as_of) if replay else log.read()
+        self._staged = staging_view(self._raw)
+        self._census: dict[str, DataFrame] = {}
 
     def run(self) -> DataFrame:
         """Do the whole cycle and return the test results. Failed tests neither stop it nor undo a table."""
-        models.publish_staging_view(self.log)
-        run_together(self.warehouse.spark, [self.build_quality_tables, self.build_marts])
+        self._together(lambda: models.publish_staging_view(self.log), self.take_census)
+        self._together(self.build_daily_tables, self.take_snapshot)
         return self.run_tests()
 
-    def build_marts(self) -> None:
-        """Replace both marts with the dates of the window."""
-        models.build(self._raw, self.warehouse, self._window, self.as_of, names=MARTS)
-
-    def build_quality_tables(self) -> None:
-        """Take the census, replace the daily quality table and merge this cycle's snapshot into the history."""
-        counted = daily_counters(staging_view(self._raw), *tested_values(self.tests, STAGING))
-        census = self.warehouse.table(CENSUS).replace(counted.withColumn(FOLDED_ROWS, F.col("rows_total"))).read()
-
-        def store_days() -> None:
-            days = whole_days(census.where(self._window.hold("dt")))
-            self.warehouse.table(QUALITY).replace(daily_quality(days, self.as_of))
+    def take_census(self) -> None:
+        """Count the raw and the staged rows. All other steps need this one."""
+        rows = F.count("*").alias(FOLDED_ROWS)
+        raw = self._raw.groupBy(utc_date("event_time").alias("dt"), *tested_values(self.tests, RAW)).agg(rows)
+        staged = self._staged.groupBy(F.col("event_date").alias("dt"), *tested_values(self.tests, STAGING)).agg(
+            rows, *quality_counters(), *marts.staged_kpi_totals(), fresh_counter(self.as_of)
+        )
+        self._together(lambda: self._keep_census(STAGING, staged), lambda: self._keep_census(RAW, raw))
 
-        def store_snapshot() -> None:
-            models.store_snapshots(snapshot_from_counters(census, clean(self._raw), self.as_of), self.warehouse)
+    def build_daily_tables(self) -> None:
+        """Replace both marts and the daily quality table with the dates of the window."""
+        cleaned = self._window.select(clean(self._raw))
+        counted = self._census[STAGING].where(self._window.hold("dt")).drop(*self._staged.columns)
+        facts = marts.add_up(marts.user_days(cleaned), marts.session_days(cleaned), counted)
+        models.store_daily_tables(facts, self.warehouse, self.as_of)
 
-        run_together(self.warehouse.spark, [store_days, store_snapshot])
+    def take_snapshot(self) -> None:
+        """Merge this cycle's health snapshot into the history."""
+        models.store_snapshots(snapshot_from_counters(self._census[STAGING], self.as_of), self.warehouse)
 
     def run_tests(self) -> DataFrame:
         """Test the log and the models that have been built, and return the results."""
-        tables = {RAW: self._raw, STAGING: staging_view(self._raw), **self._stored_models()}
-        return run_suite(tables, self.warehouse, self.tests, folded={STAGING: self.warehouse.read(CENSUS)})
+        tables = {RAW: self._raw, STAGING: self._staged, **self._stored_models()}
+        return run_suite(tables, self.warehouse, self.tests, folded=self._census)
 
     def summary(self) -> DataFrame:
         """After ``run``: each relation's kind, size and dates, and how many of its tests ran and failed."""
@@ -90,13 +96,23 @@ class RefreshCycle:
         )
         kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
         return (
-            table_extents({RAW: self._raw, STAGING: self.warehouse.read(CENSUS), **self._stored_models()})
+            table_extents({**self._census, **self._stored_models()})
             .join(tests, "relation", "left")
             .fillna(0)
             .withColumn("kind", kinds[F.col("relation")])
             .select("relation", "kind", "row_count", "first_date", "last_date", "tests_run", "tests_failed")
         )
 
+    def _keep_census(self, relation: str, counted: DataFrame) -> None:
+        table = self.warehouse.table(f"census/{relation}")
+        replayed = self.as_of.isoformat() if self.replay else None
+        if not (replayed and table.mark("replayed") == replayed and table.current().schema == dict(counted.dtypes)):
+            table.replace(counted, replayed=replayed)
+        self._census[relation] = table.read()
+
+    def _together(self, *steps: Callable[[], object]) -> None:
+        run_together(self.warehouse.spark, steps)
+
     def _stored_models(self) -> dict[str, DataFrame]:
         return {name: self.warehouse.read(name) for name in (*DAILY_MODELS, SNAPSHOTS)}
 
@@ -108,7 +124,7 @@ class JournaledRefresh:
     cycle is done again with its own ``as_of``, so each cycle leaves exactly one snapshot.
     """
 
-    def __init__(self, log: ParquetLog | RawLog, warehouse: Warehouse, days_back: int = DAYS_BACK) -> None:
+    def __init__(self, log: Log, warehouse: Warehouse, days_back: int = DAYS_BACK) -> None:
         self.log, self.warehouse, self.days_back = log, warehouse, days_back
         self._journal = warehouse.table(JOURNAL)
 

@@ -8,14 +8,15 @@ from tallyhouse.functions.instants import Dates
 from tallyhouse.operators import dashboards
 from tallyhouse.operators.marts import metrics_by_segment
 from tallyhouse.operators.staging import first_copies
-from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, METRICS, QUALITY, RAW, compute
+from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, METRICS, QUALITY, RAW, compute, daily_facts
 from tallyhouse.queries.dataset import AS_OF, Dataset
 from tallyhouse.queries.models import dq_status_snapshots
+from tallyhouse.sources.scratch import materialize
 
 
 def product_overview_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each day's KPIs and funnel side by side, with its quality verdict."""
-    return dashboards.product_overview(*(_model(spark, data_dir, name, as_of) for name in DAILY_MODELS), as_of)
+    return dashboards.product_overview(*_all_models(spark, data_dir, as_of).values(), as_of)
 
 
 def kpi_latest_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -56,9 +57,13 @@ def snapshots_last5(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def table_row_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rows and dates of the log and of each daily table, as a quick check that data has come through."""
-    daily = {name: _model(spark, data_dir, name, as_of) for name in DAILY_MODELS}
-    return dashboards.table_extents({RAW: Dataset(spark, data_dir).raw(), **daily})
+    return dashboards.table_extents({RAW: Dataset(spark, data_dir).raw(), **_all_models(spark, data_dir, as_of)})
 
 
 def _model(spark: SparkSession, data_dir: str, name: str, as_of: datetime) -> DataFrame:
     return compute(name, Dataset(spark, data_dir).raw(), Dates.window(as_of), as_of)
+
+
+def _all_models(spark: SparkSession, data_dir: str, as_of: datetime) -> dict[str, DataFrame]:
+    facts = materialize(daily_facts(Dates.window(as_of).select(Dataset(spark, data_dir).cleaned())), "daily-facts")
+    return {name: model(facts, as_of) for name, model in DAILY_MODELS.items()}

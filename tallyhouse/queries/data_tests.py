@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.data_tests import ACCEPTED_VALUES, NOT_NULL, UNIQUE, DataTest, list_failures
-from tallyhouse.operators.staging import staging_view
-from tallyhouse.plans.data_tests import DECLARED_TESTS, run_rules, store_failures
-from tallyhouse.plans.models import RAW, STAGING
+from tallyhouse.plans.data_tests import DECLARED_TESTS, event_tables, find_failures, run_rules
+from tallyhouse.plans.models import RAW
 from tallyhouse.plans.refresh import RefreshCycle
 from tallyhouse.queries.dataset import AS_OF, Dataset
 from tallyhouse.sources.warehouse import Warehouse
@@ -40,21 +39,14 @@ def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated event ids, session ids and message ids, and how often each occurs."""
     data = Dataset(spark, data_dir)
-    return list_failures(UNIQUENESS_TESTS, {test.table: data.table(test.table) for test in UNIQUENESS_TESTS})
+    return list_failures({test: test.failures(data.table(test.table)) for test in UNIQUENESS_TESTS})
 
 
 def rule_driven_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tests that analysts keep in the rule table; a broken rule is reported, not fatal."""
     data = Dataset(spark, data_dir)
-    return run_rules(data.table("test_rules"), _event_tables(data), Warehouse.scratch(spark))
-
-
-def _event_tables(data: Dataset) -> dict[str, DataFrame]:
-    raw = data.raw()
-    return {RAW: raw, STAGING: staging_view(raw)}
+    return run_rules(data.table("test_rules"), event_tables(data.raw()), Warehouse.scratch(spark))
 
 
 def _stored_and_listed(data: Dataset, tests: list[DataTest]) -> DataFrame:
-    tables = _event_tables(data)
-    store_failures(tests, tables, Warehouse.scratch(data.spark))
-    return list_failures(tests, tables)
+    return list_failures(find_failures(tests, event_tables(data.raw()), Warehouse.scratch(data.spark)))

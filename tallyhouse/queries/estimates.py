@@ -17,7 +17,7 @@ FIRST_PREDICTED_DAY = date(2024, 2, 3)
 
 def approx_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated daily funnel for every platform and overall."""
-    return sketches.estimated_funnel(Dataset(spark, data_dir).cleaned())
+    return sketches.estimated_funnel(Dataset(spark, data_dir).staged())
 
 
 def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,10 @@ def refresh_touched_dates(
 def incremental_health_snapshots(
     spark: SparkSession, data_dir: str, runs: Sequence[datetime] = (PREVIOUS_REFRESH, AS_OF)
 ) -> DataFrame:
-    """Take each run's health snapshot from stored per-date counters, recounting only the dates that got rows."""
+    """Refresh only the dates that got rows, and take each run's health snapshot from the stored daily counters."""
     raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
     for as_of in runs:
+        incremental.refresh_touched(seen_at(raw, as_of), warehouse, as_of)
         incremental.take_snapshot(seen_at(raw, as_of), warehouse, as_of)
     return warehouse.read(models.SNAPSHOTS)
 

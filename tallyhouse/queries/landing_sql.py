@@ -50,11 +50,6 @@ LINES = r"""WITH
         FROM typed
     )"""
 
-# Everything but the event ids, which may be any that rise with the message id.
-LANDED_LIVE_MESSAGES = f"""{MESSAGES}
-SELECT message_id, {EVENT_FIELDS}, NULL::VARCHAR AS experiment_id, NULL::VARCHAR AS payload, ingested_at FROM live
-"""
-
 RELOAD_RAW_BACKFILL = f"""{MESSAGES}
 SELECT event_time::DATE AS dt, count(*) AS row_count, count(*) AS distinct_ids, count(DISTINCT user_id) AS users,
        coalesce(sum(price), 0) AS price_sum, ingested_at

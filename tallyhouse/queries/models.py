@@ -55,7 +55,9 @@ def scheduled_refresh_restart(spark: SparkSession, data_dir: str, cycles: Sequen
     log, warehouse = Dataset(spark, data_dir).log(), Warehouse.scratch(spark)
     stopping = JournaledRefresh(log, warehouse)
     stopping.run(cycles[:1])
-    stopping.begin(cycles[1]).build_marts()
+    abandoned = stopping.begin(cycles[1])
+    abandoned.take_census()
+    abandoned.take_snapshot()
 
     restarted = JournaledRefresh(log, warehouse)
     restarted.run(cycles)

@@ -1,6 +1,6 @@
 """The final results of ``streams``, stated in DuckDB SQL."""
 
-from tallyhouse.queries.landing_sql import EVENT_FIELDS, LINES, MESSAGES
+from tallyhouse.queries.landing_sql import EVENT_FIELDS, LINES
 from tallyhouse.queries.shared_sql import (
     AFTER_LANDING,
     INVALID_NAMES,
@@ -18,11 +18,6 @@ STREAM_REFRESH_MARTS = f"""{MODELS}
 SELECT dt, {KPIS}, {STEP_USERS}, rows_total, invalid_event_name_cnt, day_pass FROM windowed
 """
 
-# Everything but the event ids, which need only be unique.
-STREAMED_MESSAGES = f"""{MESSAGES}
-SELECT message_id, {EVENT_FIELDS}, sent_at AS ingested_at FROM messages WHERE load_mode = 'live' AND fault IS NULL
-"""
-
 STREAM_FILES_TO_METRICS = f"""{LINES},
     log AS (
         SELECT [0, event_id] AS event_id, {EVENT_FIELDS}, ingested_at FROM raw_events

@@ -29,11 +29,11 @@ class Folder:
         """Whether the folder holds a plain file of that name."""
         return self._fs.isFile(self._entry(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The names in the folder or one of its subfolders, sorted; none if it does not exist."""
-        if not self.has(subfolder):
+    def subfolders(self, within: str = "") -> list[str]:
+        """The names of the folders in this one or ``within`` one of them, sorted; none if it does not exist."""
+        if not self.has(within):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._entry(subfolder)))
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry(within)) if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

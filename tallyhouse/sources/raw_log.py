@@ -76,3 +76,7 @@ class RawLog:
         self.read().createOrReplaceTempView(_VIEW)
         self._has_view = True
         return _VIEW
+
+
+# A log that jobs can read: another system's, or a warehouse's own.
+Log = ParquetLog | RawLog

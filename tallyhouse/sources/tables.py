@@ -15,6 +15,7 @@ deleted: ``unused_folders`` tells a retention job what may go.
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,8 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import no_rows
 from tallyhouse.sources.schemas import ddl
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -78,8 +81,8 @@ class Table:
         return self._scan(base, base.folders)
 
     def replace(self, rows: DataFrame, **marks) -> Table:
-        """Make the given rows the whole table."""
-        return self._rewrite(self.current(), rows, marks)
+        """Make the given rows the whole table. Earlier marks go with the rows that they described."""
+        return self._rewrite(Commit(self.current().version), rows, marks)
 
     def append(self, rows: DataFrame, **marks) -> Table:
         """Add rows, leaving the stored files as they are."""
@@ -115,13 +118,14 @@ class Table:
 
     def compact(self, max_writes: int = 1) -> None:
         """Rewrite the table if it is scattered over more than ``max_writes`` writes."""
-        if len(self.current().folders) > max_writes:
-            self.replace(self.read().hint("rebalance"))
+        base = self.current()
+        if len(base.folders) > max_writes:
+            self._rewrite(base, self._scan(base, base.folders).hint("rebalance"), {})
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. Ask while no job is writing the table."""
         live = {folder.partition("/")[0] for folder in self.current().folders}
-        return [self._data_path(name) for name in self._folder.names("data") if name not in live]
+        return [self._data_path(name) for name in self._folder.subfolders("data") if name not in live]
 
     def _data_path(self, folder: str = "") -> str:
         return f"{self.path}/data/{folder}"
@@ -151,6 +155,7 @@ class Table:
         commit = Commit(base.version + 1, schema, folders, {**base.marks, **marks})
         self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._seen = commit
+        logger.info("%s is at version %d", self.path, commit.version)
 
 
 class DatedTable(Table):
@@ -194,10 +199,16 @@ class DatedTable(Table):
         spread = rows.repartitionByRange(*order) if self._cluster_by else rows.hint("rebalance", "event_date")
         folder = _new_folder()
         spread.sortWithinPartitions(*order).write.partitionBy("event_date").parquet(self._data_path(folder))
-        names = self._folder.names(f"data/{folder}")
+        names = self._folder.subfolders(f"data/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith("event_date=")]
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at a path, as the kind of table that its folders show it to be."""
+    table = Table(spark, path)
+    return DatedTable(spark, path) if any("/event_date=" in folder for folder in table.current().folders) else table
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 

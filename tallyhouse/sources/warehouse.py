@@ -6,9 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.raw_log import RawLog
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.tables import DatedTable, Table
+from tallyhouse.sources.tables import DatedTable, Table, open_table
+
+_LOG = "raw_events"
 
 
 class Warehouse:
@@ -39,7 +42,15 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def tables(self) -> dict[str, Table]:
+        """All tables that have been written, those in groups such as ``test_failures/`` included."""
+        root, found = Folder(self.spark, self.root), {}
+        for entry in root.subfolders():
+            names = [entry] if self.table(entry).exists() else [f"{entry}/{name}" for name in root.subfolders(entry)]
+            found |= {name: open_table(self.spark, self.path(name)) for name in names}
+        return {name: table for name, table in (found | {_LOG: self.raw_log.table}).items() if table.exists()}
+
     @cached_property
     def raw_log(self) -> RawLog:
         """The warehouse's own raw event log."""
-        return RawLog(self.spark, self.path("raw_events"))
+        return RawLog(self.spark, self.path(_LOG))

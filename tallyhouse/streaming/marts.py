@@ -68,7 +68,8 @@ def start_lines_to_metrics(
         window = Dates.window(now, days_back)
         dates = Dates.of([day for day in touched if day >= window.first]) if mart.mark("follows_lines") else window
         cleaned = dates.select(clean(log.read(dates.listed), "line_id"))
-        mart.replace_where(dates.hold("dt"), daily_metrics(cleaned, now, _LINE_ORDER), follows_lines=True)
+        facts = models.daily_facts(cleaned, [models.METRICS], _LINE_ORDER)
+        mart.replace_where(dates.hold("dt"), daily_metrics(facts, now), follows_lines=True)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         load_lines(batch, warehouse)
