@@ -60,7 +60,9 @@ def deliver(folder: Path, table: str, rows: Sequence[Mapping]) -> str:
     """Add one Parquet file of rows to a table's folder, and return that folder's path."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), path / f"part-{next(_serial):06d}.parquet")
+    # Written under a hidden name first, as a running stream must never see half a file.
+    pq.write_table(_arrow(table, rows), path / "_draft")
+    (path / "_draft").rename(path / f"part-{next(_serial):06d}.parquet")
     return str(path)
 
 

@@ -1,5 +1,7 @@
-"""Holding Spark results against DuckDB's."""
+"""Looking at Spark results and holding them against DuckDB's."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,13 @@ def column_of(frame: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows_of(frame, *(order or [name]))]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Check that a DataFrame has the columns and, in any order, the rows of a SQL statement."""
     _assert_same(frame.toArrow(), connect(data_dir).sql(sql).to_arrow_table())

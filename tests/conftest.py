@@ -41,7 +41,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(name, str(value))
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -90,3 +90,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Input tables without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """In turn: usual tables, awkward tables that are treated as if they were large, and empty tables."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)

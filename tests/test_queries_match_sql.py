@@ -1,12 +1,13 @@
 """Every query that SQL can state gives the rows of its statement."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from tallyhouse.queries import estimates
 from tallyhouse.queries.catalog import find_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 QUERIES = find_queries()
 STATEMENTS = {
@@ -18,16 +19,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_usual_tables(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), medium_dir, STATEMENTS[name])
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+def test_query_matches_its_statement_without_pairing_all_rows(spark, any_dir, name):
+    result = QUERIES[name](spark, any_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, any_dir, STATEMENTS[name])
