@@ -44,15 +44,15 @@ _OPTIONS = {
     "tables": {"required": True, "help": "a folder that holds each input table as <name>.parquet"},
     "url": {"required": True, "help": "the database's JDBC address"},
     "table": {"required": True, "help": "the log's table in the database"},
-    "properties": {"type": properties_file, "default": {}, "help": "a file of key=value lines, such as user and password"},
+    "properties": {"type": properties_file, "default": {}, "help": "a file of key=value lines, such as the password"},
     "as_of": {"type": utc, "help": "the time of the run in ISO 8601, UTC unless it has a zone (default: now)"},
-    "days_back": {"type": int, "default": DAYS_BACK, "help": "how far the daily tables reach back (default: %(default)s)"},
+    "days_back": {"type": int, "default": DAYS_BACK, "help": "how far the marts reach back (default: %(default)s)"},
     "first": {"type": date.fromisoformat, "required": True, "help": "the first date"},
     "last": {"type": date.fromisoformat, "required": True, "help": "the last date, included"},
     "overlap": {"type": seconds, "default": "0", "help": "seconds by which the log's writers may commit out of order"},
     "delivery": {"type": int, "required": True, "help": "a number that is stored with the rows this delivery writes"},
-    "every": {"type": seconds, "help": "keep running, a micro-batch every so many seconds (default: catch up and stop)"},
-    "max_writes": {"type": int, "default": 16, "help": "leave what lies in at most so many writes (default: %(default)s)"},
+    "every": {"type": seconds, "help": "seconds between micro-batches (default: catch up and stop)"},
+    "max_writes": {"type": int, "default": 16, "help": "rewrite what lies in more writes (default: %(default)s)"},
     "live_only": {"action": "store_true", "help": "keep the log's rows and ignore the backfill"},
     "clear": {"action": "store_true", "help": "replace everything in the log instead of appending"},
 }
@@ -78,7 +78,7 @@ def build_parser() -> ArgumentParser:
                 subcommand.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
         if signature(command).return_annotation is DataFrame:
             subcommand.add_argument("--output", help="write the whole result to this new Parquet folder")
-            subcommand.add_argument("--show", type=int, default=50, help="else print so many rows (default: %(default)s)")
+            subcommand.add_argument("--show", type=int, default=50, help="rows to print (default: %(default)s)")
     return parser
 
 

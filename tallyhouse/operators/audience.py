@@ -1,10 +1,10 @@
 """Who uses the shop: active users over time, signup cohorts and experiment arms."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.events import named, sales
-from tallyhouse.functions.numbers import amount, ratio
+from tallyhouse.functions.numbers import amount, ratio, total
 from tallyhouse.operators.staging import first_copies
 
 # The number of calendar days, the current one included, over which each count of users is taken.
@@ -27,20 +27,16 @@ def active_users(cleaned: DataFrame) -> DataFrame:
         .groupBy("event_date", "pause", "is_new")
         .agg(F.count("*").alias("users"))
     )
-
-    def users_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("users")).otherwise(0))
-
     days_ago = F.col("days_ago")
     return (
         returns.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
         .groupBy(F.date_add("event_date", days_ago).alias("dt"))
         .agg(
             *(
-                users_where((days_ago < days) & (days_ago + F.col("pause") >= days)).alias(name)
+                total("users", (days_ago < days) & (days_ago + F.col("pause") >= days)).alias(name)
                 for name, days in ACTIVITY_WINDOWS.items()
             ),
-            users_where((days_ago == 0) & F.col("is_new")).alias("new_users"),
+            total("users", (days_ago == 0) & F.col("is_new")).alias("new_users"),
         )
         .where(F.col("dau") > 0)
         .withColumn("stickiness", ratio("dau", "mau"))

@@ -113,7 +113,8 @@ def restatements(cleaned: DataFrame) -> DataFrame:
     A user was known at the close if any copy of any of their events was, so users are counted
     without removing copies.
     """
-    dated = cleaned.withColumns({"dt": F.col("event_date"), "days_late": F.datediff(utc_date("ingested_at"), "event_date")})
+    days_late = F.datediff(utc_date("ingested_at"), "event_date")
+    dated = cleaned.withColumns({"dt": F.col("event_date"), "days_late": days_late})
     in_time = F.col("days_late") <= 0
     users = (
         dated.groupBy("dt", "user_id")

@@ -36,14 +36,14 @@ class ProducerBounds:
 
 def rule_violations(staged: DataFrame, bounds: ProducerBounds = ProducerBounds()) -> DataFrame:
     """For each of the producer's rules, the rows that it applies to and those that break it."""
-    priced, with_item = F.isnotnull("price"), F.isnotnull("item_id")
+    price, priced, with_item = F.col("price"), F.isnotnull("price"), F.isnotnull("item_id")
     # Each rule: where it applies, and what must hold there.
     rules = {
         "signup_bare": (named("signup"), ~with_item & ~priced),
         "purchase_complete": (named("purchase"), with_item & priced),
         "price_needs_item": (priced, with_item),
-        "purchase_price_range": (priced & named("purchase"), F.col("price").between(*bounds.purchase_price)),
-        "other_price_range": (priced & named("view", "click", "add_to_cart"), F.col("price").between(*bounds.other_price)),
+        "purchase_price_range": (priced & named("purchase"), price.between(*bounds.purchase_price)),
+        "other_price_range": (priced & named("view", "click", "add_to_cart"), price.between(*bounds.other_price)),
         "user_range": (F.lit(True), F.col("user_id").between(*bounds.user_id)),
         "item_range": (with_item, F.col("item_id").between(*bounds.item_id)),
     }
@@ -77,7 +77,8 @@ def category_drift(staged: DataFrame, expected: Mapping[str, Mapping[str, str]]
         staged.groupBy(F.col("event_date").alias("dt"))
         .agg(F.count("*").alias("rows_total"), F.array(*tallies).alias("tallies"))
         .select("dt", "rows_total", F.inline("tallies"))
-        .select("dt", "dimension", "category", "cnt", ratio("cnt", "rows_total").alias("observed_share"), "expected_share")
+        .withColumn("observed_share", ratio("cnt", "rows_total"))
+        .select("dt", "dimension", "category", "cnt", "observed_share", "expected_share")
         .withColumn("abs_diff", F.abs(F.col("observed_share") - F.col("expected_share")).cast(RATE))
     )
 

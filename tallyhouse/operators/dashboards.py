@@ -102,7 +102,8 @@ def error_trends(quality: DataFrame) -> DataFrame:
 def latest_snapshots(snapshots: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` latest health snapshots, numbered by ``recency``."""
     newest_first = F.desc("check_ts")
-    return snapshots.orderBy(newest_first).limit(k).withColumn("recency", F.row_number().over(Window.orderBy(newest_first)))
+    recency = F.row_number().over(Window.orderBy(newest_first))
+    return snapshots.orderBy(newest_first).limit(k).withColumn("recency", recency)
 
 
 def status_cards(snapshots: DataFrame, quality: DataFrame, as_of: datetime) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import DEFAULT_CURRENCY, SEGMENT_COLUMNS
 from tallyhouse.functions.json_values import as_instant, as_integer, as_price, is_given, parse_object, within_calendar
+from tallyhouse.functions.numbers import total
 
 MALFORMED, BAD_VALUE, NULL_EVENT_TIME = REASONS = ("malformed", "bad_value", "null_event_time")
 
@@ -71,8 +72,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
     outcomes = {"accepted": accepted, **{reason: F.col("reason") == reason for reason in REASONS}}
     return judged.groupBy("file_name").agg(
         F.sum("lines").alias("line_count"),
-        *(F.sum(F.when(outcome, F.col("lines")).otherwise(0)).alias(name) for name, outcome in outcomes.items()),
-        F.sum(F.when(accepted, F.col("repeats")).otherwise(0)).alias("repeated"),
+        *(total("lines", outcome).alias(name) for name, outcome in outcomes.items()),
+        total("repeats", accepted).alias("repeated"),
         F.min(F.when(accepted, F.col("event_time"))).alias("first_event_time"),
         F.max(F.when(accepted, F.col("event_time"))).alias("last_event_time"),
         F.max("received_at").alias("received_at"),

@@ -58,7 +58,7 @@ def count_fresh(cleaned: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def snapshot_from_counters(counters: DataFrame, as_of: datetime) -> DataFrame:
-    """The same row as ``snapshot``, from rows whose quality counters and ``fresh_counter`` add up to the whole log's."""
+    """The same row as ``snapshot``, from quality counters and a ``fresh_counter`` that add up to the log's."""
     names = ("events_last_10m", *map(counter_name, SNAPSHOT_RULES))
     totals = counters.agg(*(total(name).alias(name) for name in names))
     return totals.select(instant(as_of).alias("check_ts"), "*", _verdict())

@@ -84,7 +84,7 @@ def _best_reachable(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFr
     """For each node, the node of least priority among those that a single chunk of edges connects it to."""
 
     # Nested, so that Spark ships the code with the task and executors need not have this package.
-    def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def merge_chunk(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, priority_a, priority_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
         priorities, first, ranks = np.unique(np.r_[priority_a, priority_b], return_index=True, return_inverse=True)
         nodes, root = np.r_[a, b][first], np.arange(len(first))
@@ -96,22 +96,22 @@ def _best_reachable(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFr
             left, right = root[left], root[right]
         return pa.record_batch({"node": nodes, "root": nodes[root], "priority": priorities[root]})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, edges_per_chunk):
                 chunk.append(batch.slice(start, edges_per_chunk))
                 size += chunk[-1].num_rows
                 if size >= edges_per_chunk:
-                    yield contract(chunk)
+                    yield merge_chunk(chunk)
                     chunk, size = [], 0
         if chunk:
-            yield contract(chunk)
+            yield merge_chunk(chunk)
 
     # For a given seed, xxhash64 maps 64-bit integers one to one, so no two nodes share a priority.
     return (
         edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"priority_{end}") for end in ("a", "b")))
-        .mapInArrow(contract_chunks, "node bigint, root bigint, priority bigint")
+        .mapInArrow(merge_chunks, "node bigint, root bigint, priority bigint")
         .groupBy("node")
         .agg(F.min_by("root", "priority").alias("component"))
     )

@@ -1,6 +1,6 @@
 """How long events take to reach the log, and from there the marts."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tallyhouse.functions.instants import (
     seconds_between,
     utc_date,
 )
+from tallyhouse.functions.numbers import total
 from tallyhouse.operators.health import successful_checks
 from tallyhouse.operators.running import running_min, with_running
 from tallyhouse.operators.skew import Slices, lookup_join
@@ -105,9 +106,6 @@ def visibility_waits(raw: DataFrame, runs: DataFrame, goal: timedelta = 5 * MINU
     minutes_backwards = Slices(-period_index("at", MINUTE), F.lit(True))
     shown = with_running(timeline, [], ["latest_first"], minutes_backwards, shown_at=running_min(F.col("finished_at")))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("arrivals")).otherwise(0))
-
     wait = micros_between("at", "shown_at")
     total_wait = F.sum(wait.cast("decimal(19,0)") * F.col("arrivals")).cast("double")
     return (
@@ -115,9 +113,9 @@ def visibility_waits(raw: DataFrame, runs: DataFrame, goal: timedelta = 5 * MINU
         .groupBy(utc_date("at").alias("ingest_date"))
         .agg(
             F.sum("arrivals").alias("row_count"),
-            rows_where(wait.isNull()).alias("pending_rows"),
-            rows_where(wait <= micros(goal)).alias("on_time_rows"),
-            (F.try_divide(total_wait, rows_where(wait.isNotNull())) / micros(SECOND)).alias("avg_wait_seconds"),
+            total("arrivals", wait.isNull()).alias("pending_rows"),
+            total("arrivals", wait <= micros(goal)).alias("on_time_rows"),
+            (F.try_divide(total_wait, total("arrivals", wait.isNotNull())) / micros(SECOND)).alias("avg_wait_seconds"),
             (F.max(wait) / micros(SECOND)).alias("max_wait_seconds"),
         )
     )
@@ -144,7 +142,7 @@ def mart_lag(raw: DataFrame, runs: DataFrame) -> DataFrame:
             F.max(F.when(in_mart & ~is_future, F.col("dt"))).alias("last_mart_dt"),
             F.count_if(in_mart & is_future).alias("future_dates"),
             F.max("last_ingested_at").alias("last_ingested_at"),
-            F.coalesce(F.sum("pending_rows"), F.lit(0)).alias("pending_rows"),
+            total("pending_rows").alias("pending_rows"),
         )
         .select(
             instant(built_at).alias("built_at"),

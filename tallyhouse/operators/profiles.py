@@ -20,7 +20,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def _profile_column(table: DataFrame, name: str, dtype: str) -> DataFrame:
-    is_text = dtype == "string"
+    blanks, longest = "coalesce(sum(n) FILTER (WHERE trim(value) = ''), 0)", "max(length(value))"
+    if dtype != "string":
+        blanks = longest = "NULL"
     return (
         table.groupBy(F.col(name).alias("value"))
         .agg(F.count("*").alias("n"))
@@ -29,8 +31,8 @@ def _profile_column(table: DataFrame, name: str, dtype: str) -> DataFrame:
             "coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS null_cnt",
             "count(value) AS distinct_cnt",
             "coalesce(max(n) FILTER (WHERE value IS NOT NULL), 0) AS top_value_cnt",
-            "coalesce(sum(n) FILTER (WHERE trim(value) = ''), 0) AS blank_cnt" if is_text else "bigint(NULL) AS blank_cnt",
-            "max(length(value)) AS max_length" if is_text else "int(NULL) AS max_length",
+            f"bigint({blanks}) AS blank_cnt",
+            f"int({longest}) AS max_length",
         )
         .select(F.lit(name).alias("column_name"), "*")
     )

@@ -61,9 +61,9 @@ def fit_model(examples: DataFrame) -> PropensityModel:
     # Features are small counts, so most users share theirs with many others. Folding those into
     # one weighted row makes each pass of the optimiser cheap.
     weighted = (
-        examples.groupBy(*FEATURES, "purchased")
+        examples.groupBy(*FEATURES, F.col("purchased").cast("double").alias("label"))
         .count()
-        .select(*(_scaled(name).alias(name) for name in FEATURES), F.col("purchased").cast("double").alias("label"), "count")
+        .withColumns({name: _scaled(name) for name in FEATURES})
     )
     training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(weighted)
     fitted = LogisticRegression(regParam=_RIDGE, weightCol="count").fit(training)

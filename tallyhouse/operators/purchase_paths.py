@@ -3,11 +3,12 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import FUNNEL_STEPS
 from tallyhouse.functions.events import funnel_step, named
+from tallyhouse.functions.numbers import total
 from tallyhouse.operators.running import previous, running_sum, with_running
 from tallyhouse.operators.skew import balanced_slices
 from tallyhouse.operators.staging import first_copies
@@ -43,14 +44,11 @@ def count_moves(cleaned: DataFrame) -> DataFrame:
     ).where(F.col("purchases") == is_purchase)
     pairs = walked.groupBy("platform", "came_from", "event_name").count()
 
-    def events_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     moves = {}
     for start in OPEN_STEPS:
         leaving = F.col("came_from") == start
-        moves |= {_move(start, end): events_where(leaving & named(end)) for end in FUNNEL_STEPS}
-        moves[_move(start, EXIT)] = events_where(named(start)) - events_where(leaving)
+        moves |= {_move(start, end): total("count", leaving & named(end)) for end in FUNNEL_STEPS}
+        moves[_move(start, EXIT)] = total("count", named(start)) - total("count", leaving)
     return pairs.groupBy("platform").agg(*(count.alias(name) for name, count in moves.items()))
 
 
@@ -76,7 +74,7 @@ def solve_chain(moves: DataFrame) -> DataFrame:
                     passed_on[_move(start, end)] = F.col(_move(start, end)) + share * F.col(_move(step, end))
         chain = chain.withColumns(passed_on)
 
-    def outcome(step: str):
+    def outcome(step: str) -> Column:
         stopping = F.col(_move(step, PURCHASE)) + F.col(_move(step, EXIT))
         return F.struct(
             F.lit(step).alias("step"),

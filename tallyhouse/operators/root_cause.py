@@ -42,7 +42,9 @@ class _Traffic(NamedTuple):
     past_errors: Column
 
 
-def explain_jumps(staged: DataFrame, k: int = 3, min_share: float = 0.1, factor: float = 2, min_count: int = 5) -> DataFrame:
+def explain_jumps(
+    staged: DataFrame, k: int = 3, min_share: float = 0.1, factor: float = 2, min_count: int = 5
+) -> DataFrame:
     """Up to ``k`` segments for each of the ``rate_jumps``, from staged rows that carry ``payload``.
 
     A segment must hold ``min_share`` of the day's errors and score higher than every simpler segment
@@ -57,7 +59,7 @@ def explain_jumps(staged: DataFrame, k: int = 3, min_share: float = 0.1, factor:
         "cells",
     )
     jumps = materialize(rate_jumps(cells.groupBy("dt").agg(*sums(*COUNTER_COLUMNS)), factor, min_count), "jumps")
-    day_totals = jumps.select(*_JUMP, *(F.col(name).alias(f"day_{name}") for name in jumps.columns if name not in _JUMP))
+    day_totals = jumps.withColumnsRenamed({name: f"day_{name}" for name in jumps.columns if name not in _JUMP})
     holds_enough = F.col("cnt") >= min_share * F.col("day_cnt")
 
     # A payload condition that holds too few errors by itself does so in any combination, so only the
@@ -96,8 +98,8 @@ def _cube(cells: DataFrame, *always: str) -> DataFrame:
     """The daily counts of every segment that has a condition on the ``always`` columns; null means no condition."""
     sizes = range(MAX_CONDITIONS - len(always) + 1)
     subsets = [["dt", *always, *subset] for size in sizes for subset in combinations(_DIMENSIONS, size)]
-    finest = ["dt", *always, *_DIMENSIONS]
-    return cells.groupBy(*finest).agg(*sums(*COUNTER_COLUMNS)).groupingSets(subsets, *finest).agg(*sums(*COUNTER_COLUMNS))
+    finest, totals = ["dt", *always, *_DIMENSIONS], sums(*COUNTER_COLUMNS)
+    return cells.groupBy(*finest).agg(*totals).groupingSets(subsets, *finest).agg(*totals)
 
 
 def _segment_history(cube: DataFrame) -> DataFrame:

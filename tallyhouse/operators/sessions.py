@@ -62,8 +62,12 @@ def visits(staged: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """
     if gap < SECOND:
         raise ValueError(f"the gap between visits must be at least a second, not {gap}")
-    merged = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums("event_cnt", "orders")]
-    merged.append(amount("revenue").alias("revenue"))
+    merged = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *sums("event_cnt", "orders"),
+        amount("revenue").alias("revenue"),
+    ]
 
     session_cells = staged.groupBy("user_id", "session_id", period_index("event_time", gap).alias("cell")).agg(
         F.min("event_time").alias("started_at"),

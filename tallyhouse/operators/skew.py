@@ -7,10 +7,12 @@ go; no result depends on it.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +105,24 @@ def fits_broadcast(table: DataFrame, size_in_bytes: int) -> bool:
     return size_in_bytes <= _setting(table, MAX_BROADCAST_BYTES)
 
 
+def thin_out(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Without a shuffle, keep the first row of each key in every batch of some thousand rows.
+
+    Unlike its batch counterpart, ``dropDuplicates`` on a stream shuffles all rows as they are. Put
+    before it, this keeps a row that is sent a billion times from swamping the task that owns its key.
+    """
+    names = list(keys)
+
+    # Nested, so that Spark ships the code with the task and executors need not have this package.
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("place", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def on_all_cores(scanned: DataFrame, unique_column: str) -> DataFrame:
     """Spread a scan that has fewer parts than there are cores, ahead of work that costs much per row."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

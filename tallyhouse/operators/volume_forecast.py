@@ -39,10 +39,11 @@ def forecast_volumes(cleaned: DataFrame, first_day: date, training_days: int = 2
     same_hour = Window.partitionBy("platform", F.pmod(period_index("hour_start", HOUR), F.lit(DAY // HOUR)))
     share = F.when(in_training, F.try_divide("actual", "weekday_total"))
     trimean = F.expr("(quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4")
+    expected = F.coalesce(trimean * F.col("weekday_total"), F.lit(0.0))
     return (
         volumes.withColumn("day_total", F.sum(F.when(in_training, F.col("actual"))).over(Window.partitionBy(day)))
         .withColumn("weekday_total", F.median("day_total").over(Window.partitionBy(F.weekday(day))))
         .withColumn("quartiles", F.percentile(share, [0.25, 0.5, 0.75]).over(same_hour))
         .where(~in_training)
-        .select("platform", "hour_start", "actual", F.coalesce(trimean * F.col("weekday_total"), F.lit(0.0)).alias("expected"))
+        .select("platform", "hour_start", "actual", expected.alias("expected"))
     )

@@ -44,7 +44,9 @@ def arrivals_since(raw: DataFrame, high_water: str | None, overlap: timedelta =
     return Arrivals(sorted(latest), from_micros(max(latest.values())).isoformat() if latest else high_water)
 
 
-def upsert_window(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, days_back: int = DAYS_BACK) -> None:
+def upsert_window(
+    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, days_back: int = DAYS_BACK
+) -> None:
     """Merge the dates of the window into both marts. Dates that have left it stay as history."""
     as_of = utc(as_of)
     window = Dates.window(as_of, days_back)
@@ -53,7 +55,8 @@ def upsert_window(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None =
 
 def backfill(raw: DataFrame, warehouse: Warehouse, first: date, last: date, as_of: datetime | None = None) -> None:
     """Recompute the dates from ``first`` to ``last`` in all daily tables, and leave the others alone."""
-    models.rebuild_dates(raw, warehouse, Dates(first, last), utc(as_of))
+    dates = Dates(first, last)
+    models.build(raw, warehouse, dates, utc(as_of), models.replacing(dates))
 
 
 def refresh_touched(
@@ -68,7 +71,7 @@ def refresh_touched(
     arrivals = arrivals_since(raw, high_water, overlap)
     if arrivals.dates or not high_water:
         touched = Dates.of(arrivals.dates) if high_water else Dates()
-        models.rebuild_dates(raw, warehouse, touched, utc(as_of), high_water=arrivals.high_water)
+        models.build(raw, warehouse, touched, utc(as_of), models.replacing(touched, high_water=arrivals.high_water))
     return arrivals.dates
 
 
@@ -90,14 +93,14 @@ def _high_water(warehouse: Warehouse) -> str | None:
     return min(marks, key=utc) if all(marks) else None
 
 
-def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int) -> None:
-    """Merge raw rows into a stored staging table; deliveries may come in any order or twice.
+def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int, dates: Dates = Dates()) -> None:
+    """Merge raw rows of some dates into a stored staging table; deliveries may come in any order or twice.
 
     A stored event is replaced only by a copy that arrived before it. Dates that merely gain events
     are appended to, and a date is rewritten only if one of its events is replaced. Rows keep the
     number of the ``delivery`` that wrote them.
     """
-    incoming = clean(raw).withColumn("delivery", F.lit(delivery))
+    incoming = dates.select(clean(raw)).withColumn("delivery", F.lit(delivery))
     if not table.exists():
         table.append(first_copies(incoming))
         return

@@ -29,8 +29,9 @@ def land_batches(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Append the live messages, each batch whole or not at all, as ingested when their batch began.
 
     A batch is judged by the messages that this run is given, so the deliveries must hold whole batches.
+    Messages of an unknown mode, which no job would land, are refused here too.
     """
-    judged = messages.judge_in_batches(messages.in_mode(deliveries, messages.LIVE))
+    judged = messages.judge_in_batches(deliveries.where(F.col("load_mode") != messages.BACKFILL))
     _land_live(judged, warehouse, ingested_at=F.col("batch_sent_at"))
 
 
@@ -56,7 +57,7 @@ def load_backfill(deliveries: DataFrame, warehouse: Warehouse, clear: bool = Fal
 
 
 def record_rejects(deliveries: DataFrame, warehouse: Warehouse) -> Table:
-    """Store every message that the landing jobs would refuse or pass over, without landing any."""
+    """Store every message that the landing jobs would refuse, without landing any."""
     refused = messages.refused(messages.judge_in_batches(deliveries))
     return warehouse.table(REJECTED_MESSAGES).insert_missing(refused, ["message_id"])
 

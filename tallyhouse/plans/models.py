@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.instants import Dates
+from tallyhouse.functions.instants import Dates, utc
 from tallyhouse.operators import marts
 from tallyhouse.operators.dashboards import side_by_side
 from tallyhouse.operators.quality import daily_counters, daily_quality
@@ -58,6 +58,12 @@ def daily_facts(
     return marts.add_up(*parts)
 
 
+def staged_daily_facts(staged: DataFrame) -> DataFrame:
+    """The daily facts for all daily tables, from stored rows that have no copies among them."""
+    counters = daily_counters(staged, *marts.staged_kpi_totals())
+    return marts.add_up(marts.user_days(staged), marts.session_days(staged), counters)
+
+
 def compute(name: str, raw: DataFrame, dates: Dates, as_of: datetime) -> DataFrame:
     """The rows of one daily table for some dates.
 
@@ -67,6 +73,13 @@ def compute(name: str, raw: DataFrame, dates: Dates, as_of: datetime) -> DataFra
     return DAILY_MODELS[name](daily_facts(dates.select(clean(raw)), [name]), as_of)
 
 
+def latest_dates(raw: DataFrame, as_of: datetime, count: int) -> Dates:
+    """The last ``count`` dates that the daily tables have up to that of ``as_of``, found by a narrow scan."""
+    so_far = Dates(Dates.window(as_of).first, utc(as_of).date())
+    dates = so_far.select(clean(raw)).select("event_date").distinct().orderBy("event_date", ascending=False)
+    return Dates.of([row.event_date for row in dates.take(count)])
+
+
 def build(
     raw: DataFrame,
     warehouse: Warehouse,
@@ -93,9 +106,9 @@ def store_daily_tables(
         run_together(warehouse.spark, writes)
 
 
-def rebuild_dates(raw: DataFrame, warehouse: Warehouse, dates: Dates, as_of: datetime, **marks) -> None:
-    """Recompute some dates in all daily tables, and leave the rows of other dates as they are."""
-    build(raw, warehouse, dates, as_of, lambda table, rows: table.replace_where(dates.hold("dt"), rows, **marks))
+def replacing(dates: Dates, **marks) -> Store:
+    """Store rows in place of those of some dates, and leave the rows of other dates as they are."""
+    return lambda table, rows: table.replace_where(dates.hold("dt"), rows, **marks)
 
 
 def store_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> Table:

@@ -8,7 +8,7 @@ from tallyhouse.functions.instants import Dates
 from tallyhouse.operators import dashboards
 from tallyhouse.operators.marts import metrics_by_segment
 from tallyhouse.operators.staging import first_copies
-from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, METRICS, QUALITY, RAW, compute, daily_facts
+from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, METRICS, QUALITY, RAW, compute, daily_facts, latest_dates
 from tallyhouse.queries.dataset import AS_OF, Dataset
 from tallyhouse.queries.models import dq_status_snapshots
 from tallyhouse.sources.scratch import materialize
@@ -21,7 +21,7 @@ def product_overview_table(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def kpi_latest_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The KPI cards: the latest day's five figures against the day before."""
-    return dashboards.latest_kpis(_model(spark, data_dir, METRICS, as_of), as_of)
+    return dashboards.latest_kpis(_latest_days(spark, data_dir, METRICS, as_of, days=2), as_of)
 
 
 def kpi_trend_long(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -42,7 +42,7 @@ def funnel_steps_long(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def dq_status_cards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The quality cards: fresh events, the overall verdict and the latest day's problem counters."""
     snapshots = dq_status_snapshots(spark, data_dir, as_of)
-    return dashboards.status_cards(snapshots, _model(spark, data_dir, QUALITY, as_of), as_of)
+    return dashboards.status_cards(snapshots, _latest_days(spark, data_dir, QUALITY, as_of, days=1), as_of)
 
 
 def dq_errors_long(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -64,6 +64,11 @@ def _model(spark: SparkSession, data_dir: str, name: str, as_of: datetime) -> Da
     return compute(name, Dataset(spark, data_dir).raw(), Dates.window(as_of), as_of)
 
 
+def _latest_days(spark: SparkSession, data_dir: str, name: str, as_of: datetime, days: int) -> DataFrame:
+    raw = Dataset(spark, data_dir).raw()
+    return compute(name, raw, latest_dates(raw, as_of, days), as_of)
+
+
 def _all_models(spark: SparkSession, data_dir: str, as_of: datetime) -> dict[str, DataFrame]:
     facts = materialize(daily_facts(Dates.window(as_of).select(Dataset(spark, data_dir).cleaned())), "daily-facts")
     return {name: model(facts, as_of) for name, model in DAILY_MODELS.items()}

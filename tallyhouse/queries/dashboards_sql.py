@@ -66,7 +66,9 @@ FROM (FROM snapshots ORDER BY check_ts DESC LIMIT 1) POSITIONAL JOIN (
 """
 
 DQ_ERRORS_LONG = f"""{MODELS},
-    errors AS (SELECT dt, rows_total, counter[:-5] AS rule_name, cnt FROM windowed UNPIVOT (cnt FOR counter IN ({COUNTERS})))
+    errors AS (
+        SELECT dt, rows_total, counter[:-5] AS rule_name, cnt FROM windowed UNPIVOT (cnt FOR counter IN ({COUNTERS}))
+    )
 SELECT day.dt, day.rule_name, day.cnt, {ratio("day.cnt", "day.rows_total")} AS rate, day.cnt - eve.cnt AS cnt_change
 FROM errors AS day LEFT JOIN errors AS eve ON eve.rule_name = day.rule_name AND eve.dt = day.dt - 1
 """

@@ -82,7 +82,8 @@ RULE_DRIVEN_TESTS = f"""{STAGED},
     ),
     runnable AS (
         FROM test_rules JOIN known USING (table_name, column_name)
-        WHERE test_kind IN ('not_null', 'unique') OR (test_kind = 'accepted_values' AND is_text AND accepted IS NOT NULL)
+        WHERE test_kind IN ('not_null', 'unique')
+           OR (test_kind = 'accepted_values' AND is_text AND accepted IS NOT NULL)
     ),
     judged AS (
         SELECT rule_id, test_kind, n,

@@ -41,6 +41,8 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str, first_day: date =
     return forecast_volumes(Dataset(spark, data_dir).cleaned(), first_day)
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = midnight(FIRST_PREDICTED_DAY)) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, cutoff: datetime = midnight(FIRST_PREDICTED_DAY)
+) -> DataFrame:
     """Each known user's probability of purchasing in the week from ``cutoff``."""
     return score_users(Dataset(spark, data_dir).cleaned(), cutoff)

@@ -37,7 +37,9 @@ def reload_raw_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cold_start_to_marts(spark: SparkSession, data_dir: str, as_of: datetime = AFTER_LANDING, live_only: bool = False) -> DataFrame:
+def cold_start_to_marts(
+    spark: SparkSession, data_dir: str, as_of: datetime = AFTER_LANDING, live_only: bool = False
+) -> DataFrame:
     """Go from the producer's messages to tested marts, and return the daily tables side by side."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_with_log()

@@ -12,7 +12,8 @@ MESSAGES = """WITH
         SELECT * REPLACE (cents AS price), 'RUB' AS currency,
                CASE WHEN load_mode NOT IN ('live', 'backfill') THEN 'unknown_mode'
                     WHEN event_time IS NULL THEN 'null_event_time'
-                    WHEN price IS NOT NULL AND (cents IS NULL OR abs(cents::DOUBLE) >= 1e10) THEN 'bad_price' END AS fault
+                    WHEN price IS NOT NULL AND (cents IS NULL OR abs(cents::DOUBLE) >= 1e10) THEN 'bad_price'
+               END AS fault
         FROM priced
     ),
     live AS (
@@ -30,7 +31,8 @@ LINES = r"""WITH
     ),
     typed AS (
         SELECT *, received_at AS ingested_at,
-               CASE WHEN regexp_full_match(doc ->> 'event_time', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+               CASE WHEN regexp_full_match(doc ->> 'event_time',
+                                           '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
                     THEN TRY_CAST(doc ->> 'event_time' AS TIMESTAMPTZ) END AS event_time,
                if(regexp_full_match(doc -> 'user_id', '-?\d+'), TRY_CAST(doc ->> 'user_id' AS BIGINT), NULL) AS user_id,
                if(regexp_full_match(doc -> 'item_id', '-?\d+'), TRY_CAST(doc ->> 'item_id' AS BIGINT), NULL) AS item_id,
@@ -45,7 +47,8 @@ LINES = r"""WITH
                        WHEN (event_time IS NULL AND (doc ->> 'event_time') IS NOT NULL)
                          OR (user_id IS NULL AND (doc ->> 'user_id') IS NOT NULL)
                          OR (item_id IS NULL AND (doc ->> 'item_id') IS NOT NULL)
-                         OR (price IS NULL AND (doc ->> 'price') IS NOT NULL) OR abs(price::DOUBLE) >= 1e10 THEN 'bad_value'
+                         OR (price IS NULL AND (doc ->> 'price') IS NOT NULL)
+                         OR abs(price::DOUBLE) >= 1e10 THEN 'bad_value'
                        WHEN event_time IS NULL THEN 'null_event_time' END AS reason
         FROM typed
     )"""

@@ -21,12 +21,16 @@ def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.publish_staging_view(Dataset(spark, data_dir).log())
 
 
-def mart_daily_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = DAYS_BACK) -> DataFrame:
+def mart_daily_metrics(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = DAYS_BACK
+) -> DataFrame:
     """Rebuild the table of daily active users, sessions, orders, revenue and conversion."""
     return _rebuilt(Dataset(spark, data_dir), models.METRICS, as_of, days_back)
 
 
-def mart_funnel_daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = DAYS_BACK) -> DataFrame:
+def mart_funnel_daily(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_back: int = DAYS_BACK
+) -> DataFrame:
     """Rebuild the table of daily users per funnel step."""
     return _rebuilt(Dataset(spark, data_dir), models.FUNNEL, as_of, days_back)
 

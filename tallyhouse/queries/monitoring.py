@@ -13,7 +13,9 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def dq_recent_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, error_window: timedelta = FRESHNESS) -> DataFrame:
+def dq_recent_status(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, error_window: timedelta = FRESHNESS
+) -> DataFrame:
     """A health snapshot that counts only recent faults, so that it passes again once they stop."""
     return health.snapshot(Dataset(spark, data_dir).cleaned(), as_of, error_window)
 

@@ -28,7 +28,8 @@ SNAPSHOT_REPLAY_WINDOWED = f"""{_CHECKS}
 SELECT check_ts, window_minutes, count(event_id) AS event_cnt, {INVALID_NAMES} AS invalid_event_name_cnt,
        {UNPRICED_PURCHASES} AS purchase_without_price_cnt, event_cnt > 0 AND invalid_event_name_cnt = 0 AS overall_pass
 FROM (SELECT check_ts, unnest([10, 30]) AS window_minutes FROM checks)
-LEFT JOIN staged ON greatest(ingested_at, event_time) <= check_ts AND event_time >= check_ts - to_minutes(window_minutes)
+LEFT JOIN staged ON greatest(ingested_at, event_time) <= check_ts
+                AND event_time >= check_ts - to_minutes(window_minutes)
 GROUP BY check_ts, window_minutes
 """
 
@@ -52,7 +53,9 @@ FROM snapshot_history WINDOW history AS (ORDER BY check_ts) QUALIFY lag(overall_
 """
 
 DQ_RATE_ALERTS = f"""{MODELS},
-    errors AS (SELECT dt, rows_total, counter[:-5] AS rule_name, cnt FROM all_dates UNPIVOT (cnt FOR counter IN ({COUNTERS})))
+    errors AS (
+        SELECT dt, rows_total, counter[:-5] AS rule_name, cnt FROM all_dates UNPIVOT (cnt FOR counter IN ({COUNTERS}))
+    )
 SELECT day.dt, day.rule_name, day.cnt, day.rows_total,
        sum(past.cnt)::BIGINT AS baseline_cnt, sum(past.rows_total)::BIGINT AS baseline_rows
 FROM errors AS day JOIN errors AS past ON past.rule_name = day.rule_name AND past.dt BETWEEN day.dt - 7 AND day.dt - 1

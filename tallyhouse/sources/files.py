@@ -33,7 +33,8 @@ class Folder:
         """The names of the folders in this one or ``within`` one of them, sorted; none if it does not exist."""
         if not self.has(within):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._entry(within)) if entry.isDirectory())
+        entries = self._fs.listStatus(self._entry(within))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

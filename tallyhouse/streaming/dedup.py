@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.domain import SEGMENT_COLUMNS
 from tallyhouse.functions.instants import DAY, HOUR, micros
 from tallyhouse.operators.latency import ingestion_delay
+from tallyhouse.operators.skew import thin_out
 from tallyhouse.operators.staging import COPY_KEY, clean, with_copy_key
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.lifecycle import start, state_on_disk
@@ -32,7 +33,7 @@ def start_feed(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = N
 
     Every key is remembered for good, so the state grows with the log.
     """
-    unique = _keyed(raw).dropDuplicates(list(COPY_KEY))
+    unique = thin_out(_keyed(raw), COPY_KEY).dropDuplicates(list(COPY_KEY))
     return _append_to(UNIQUE_EVENTS, unique, warehouse, every)
 
 
@@ -56,16 +57,16 @@ def start_expiring_feed(
     """
     delay = ingestion_delay()
     outcome = F.when(delay > micros(max_delay), TOO_LATE).when(delay < -micros(max_lead), TOO_EARLY).otherwise(EMITTED)
-    judged = (
-        _keyed(raw)
-        .withColumn("outcome", outcome)
-        # A refused row gets a key of its own, so that it neither hides another row nor is hidden.
-        .withColumn("refused_id", F.when(F.col("outcome") != EMITTED, F.col("event_id")))
+    # A refused row gets a key of its own, so that it neither hides another row nor is hidden.
+    keys = [*COPY_KEY, "refused_id"]
+    judged = _keyed(raw).withColumns({"outcome": outcome, "refused_id": F.when(outcome != EMITTED, F.col("event_id"))})
+    unique = (
+        thin_out(judged, keys)
         .withWatermark("ingested_at", f"{micros(max_delay + max_lead)} microseconds")
-        .dropDuplicatesWithinWatermark([*COPY_KEY, "refused_id"])
+        .dropDuplicatesWithinWatermark(keys)
         .drop("refused_id")
     )
-    return _append_to(RECENT_UNIQUE_EVENTS, judged, warehouse, every)
+    return _append_to(RECENT_UNIQUE_EVENTS, unique, warehouse, every)
 
 
 def _keyed(raw: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyhouse.functions.instants import Dates, utc
 from tallyhouse.operators.marts import daily_metrics
 from tallyhouse.operators.staging import clean
 from tallyhouse.plans import models
+from tallyhouse.plans.incremental import merge_into_staging
 from tallyhouse.plans.landing import load_lines
 from tallyhouse.sources.tables import DatedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -37,15 +38,18 @@ def start_daily_tables(
 ) -> StreamingQuery:
     """Keep both marts and the daily quality table current from a stream of raw rows.
 
+    Rows are merged into a stored staging table, so a rebuild need not look for copies again.
     Without a fixed ``as_of`` the window moves with the clock, and dates that leave it stay as history.
     """
-    events = warehouse.dated_table(STREAMED_EVENTS)
+    staged = warehouse.dated_table(STREAMED_EVENTS)
+
+    def rebuild(touched: set[date]) -> None:
+        facts = models.staged_daily_facts(staged.read_dates(touched))
+        models.store_daily_tables(facts, warehouse, utc(as_of), models.replacing(Dates.of(touched)))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        now = utc(as_of)
-        if batch_id > events.mark("last_batch", -1):
-            events.append(Dates.window(now, days_back).select(clean(batch)), last_batch=batch_id)
-        _catch_up(events, lambda dates: models.rebuild_dates(events.read_dates(dates), warehouse, Dates.of(dates), now))
+        merge_into_staging(batch, staged, batch_id, Dates.window(utc(as_of), days_back))
+        _catch_up(staged, rebuild)
 
     return start(raw.writeStream.foreachBatch(refresh), warehouse, "daily_tables", every)
 

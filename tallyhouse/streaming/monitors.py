@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.events import named, rule_counters
 from tallyhouse.operators.health import platform_alerts, platform_hours
 from tallyhouse.operators.sketches import live_daily_kpis
-from tallyhouse.operators.staging import clean, copy_key
+from tallyhouse.operators.skew import thin_out
+from tallyhouse.operators.staging import COPY_KEY, clean, copy_key
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.lifecycle import keep_current, state_on_disk
@@ -27,8 +28,7 @@ PLATFORM_ALERTS = "platform_alerts"
 def start_event_rate(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Count events, each once, in ten-minute windows that start every five minutes."""
     windows = (
-        clean(raw)
-        .select(*copy_key())
+        thin_out(clean(raw).select(*copy_key()), COPY_KEY)
         .dropDuplicates()
         .groupBy(F.window("event_time", "10 minutes", "5 minutes"))
         .agg(
@@ -59,4 +59,5 @@ def start_platform_alerts(raw: DataFrame, warehouse: Warehouse, every: timedelta
     def derive_alerts(hours: Table) -> None:
         alerts.replace(platform_alerts(hours.read()))
 
-    return keep_current(platform_hours(raw), warehouse, PLATFORM_HOURS, ["platform", "hour_start"], every, derive_alerts)
+    keys = ["platform", "hour_start"]
+    return keep_current(platform_hours(raw), warehouse, PLATFORM_HOURS, keys, every, derive_alerts)

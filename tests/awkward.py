@@ -38,7 +38,8 @@ VALUES = {
 PRICES = [None, None, "0", "-0.50", "98.99", "99", "199", "15999", "15999.01", "9999999999.99"]
 PAYLOADS = [
     *(None, None, None, "", "{}", "null", "[1]", '"text"', '{"cut": ', '{"a": 1}', '{"a": "1", "A": null}'),
-    *('{"a.b": [1], "": {"c": true}}', ' {"a": 1.5e3, "\\u00fc": false} ', '{"a": null, "big": 12345678901234567890123}'),
+    *('{"a.b": [1], "": {"c": true}}', ' {"a": 1.5e3, "\\u00fc": false} '),
+    '{"a": null, "big": 12345678901234567890123}',
 ]
 BROKEN_LINES = [
     *(None, "", "null", "[]", "42", '{"user_id": 1', "{'user_id': 1}", "{}", '{"event_time": null}'),
@@ -139,7 +140,7 @@ def _snapshot_history(random: Random) -> list[dict]:
 
 
 def _test_rules(random: Random) -> list[dict]:
-    columns = ["event_time", "event_date", "user_id", "session_id", "event_name", "price", "source", "payload", "Source"]
+    columns = "event_time event_date user_id session_id event_name price source payload Source".split()
     return [
         {
             "rule_id": rule_id,

@@ -18,7 +18,8 @@ from tests.comparison import assert_matches_sql, column_of
 @pytest.fixture
 def call(spark, warehouse):
     """Run a command line on the test's warehouse."""
-    return lambda text: cli.run(spark, cli.build_parser().parse_args([*shlex.split(text), "--warehouse", warehouse.root]))
+    parser = cli.build_parser()
+    return lambda text: cli.run(spark, parser.parse_args([*shlex.split(text), "--warehouse", warehouse.root]))
 
 
 def test_from_messages_and_lines_to_an_answer_in_sql(call, tmp_path, capsys):
@@ -63,7 +64,8 @@ def test_widgets_are_served_from_the_stored_tables(spark, call, small_dir, tmp_p
     call(f"refresh {options}")
     for widget in ("product_overview_table", "kpi_latest_day", "dq_status_cards"):
         call(f"sql 'SELECT * FROM {widget}' {options} --output {tmp_path / widget}")
-        assert_matches_sql(spark.read.parquet(str(tmp_path / widget)), small_dir, getattr(dashboards_sql, widget.upper()))
+        served = spark.read.parquet(str(tmp_path / widget))
+        assert_matches_sql(served, small_dir, getattr(dashboards_sql, widget.upper()))
 
 
 def test_rules_and_the_staging_merge(call, warehouse, small_dir, tmp_path, capsys):

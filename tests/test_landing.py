@@ -7,6 +7,7 @@ from math import isfinite
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.domain import SEGMENT_COLUMNS
 from tallyhouse.functions.instants import HOUR
 from tallyhouse.operators.event_ids import assign_event_ids
 from tallyhouse.plans import landing
@@ -22,7 +23,7 @@ from tests.builders import NOON, event, frame, line, log_of, message
 from tests.comparison import assert_same_rows, column_of, fetch, rows_of
 from tests.faults import stopped_at
 
-UNCHANGED = ("message_id", "event_time", "user_id", "session_id", "event_name", "item_id", "platform", "region", "source")
+UNCHANGED = ("message_id", "event_time", "user_id", "session_id", "event_name", "item_id", *SEGMENT_COLUMNS)
 
 
 def deliveries(spark, *messages):
@@ -71,7 +72,8 @@ def test_every_message_lands_or_is_rejected_but_never_both(spark, warehouse, awk
     sent = Dataset(spark, awkward_dir).table("producer_rows")
     landing.load_backfill(sent, warehouse)
     landing.land_batches(sent, warehouse)
-    rejected = landing.record_rejects(sent, warehouse).read()
+    rejected = warehouse.read(REJECTED_MESSAGES)
+    assert_same_rows(landing.record_rejects(sent, warehouse).read().select("message_id"), rejected.select("message_id"))
     handled = warehouse.raw_log.read().select("message_id").union(rejected.select("message_id"))
     assert_same_rows(handled, sent.select("message_id").distinct())
 

@@ -133,4 +133,5 @@ def test_traffic_that_is_always_dirty_explains_nothing(spark):
 
 def test_exactly_the_alerted_jumps_are_explained(spark, any_dir):
     explained = diagnostics.dq_root_cause_segments(spark, any_dir).where("place = 1")
-    assert_same_rows(*(rows.select("dt", "rule_name") for rows in (explained, monitoring.dq_rate_alerts(spark, any_dir))))
+    alerted = monitoring.dq_rate_alerts(spark, any_dir)
+    assert_same_rows(explained.select("dt", "rule_name"), alerted.select("dt", "rule_name"))

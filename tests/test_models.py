@@ -45,7 +45,8 @@ def test_the_kept_copy_decides_whether_no_session_is_a_session(spark, kept, drop
 
 
 def test_funnel_steps_are_independent(spark):
-    day = only_day(spark, FUNNEL, event("view"), event("click", user_id=2), event("click", user_id=3), event("purchase"))
+    clicks = [event("click", user_id=user) for user in (2, 3)]
+    day = only_day(spark, FUNNEL, event("view"), *clicks, event("purchase"))
     assert (day["view_to_click"], day["click_to_cart"], day["cart_to_purchase"]) == (2, 0, 0)
     assert day["users_purchase"] == 1
 

@@ -65,8 +65,8 @@ def test_a_sketch_of_a_million_users_is_small_and_close(spark):
 def test_stored_sketches_are_renewed_by_date_and_answer_any_range(spark, warehouse):
     visits = [event(at=f"2024-02-0{day}", user_id=user) for day in (1, 2, 3) for user in (0, day)]
     keep_user_sketches(log_of(spark, *visits), warehouse)
-    second = date(2024, 2, 2)
-    table = keep_user_sketches(log_of(spark, *visits[2:], event(at="2024-02-02", user_id=9)), warehouse, Dates.of([second]))
+    second, recent = date(2024, 2, 2), log_of(spark, *visits[2:], event(at="2024-02-02", user_id=9))
+    table = keep_user_sketches(recent, warehouse, Dates.of([second]))
     assert column_of(sketches.estimated_users(table.read(), Dates(last=second)), "users") == [4]
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.running import previous, running_min, running_sum, with_running
-from tallyhouse.operators.skew import MAX_BROADCAST_BYTES, balanced_slices, lookup_join, salted_join
+from tallyhouse.operators.skew import MAX_BROADCAST_BYTES, balanced_slices, lookup_join, salted_join, thin_out
 from tests.comparison import assert_same_rows, column_of, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -51,6 +51,13 @@ def test_a_salted_join_spreads_the_busy_key_over_tasks(spark, configure, rows):
     assert largest(joined.withColumn("task", F.spark_partition_id()), "task") < ROWS / 4
 
 
+def test_thinning_keeps_every_key_and_at_most_one_of_its_rows_per_batch(rows):
+    thinned = thin_out(rows, ["key"])
+    assert largest(thinned, "key") <= rows.rdd.getNumPartitions() + ROWS / 10_000
+    assert_same_rows(thinned.select("key").distinct(), rows.select("key").distinct())
+    assert thinned.exceptAll(rows).isEmpty()
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(100_000, True), (1000, False)])
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, configure, rows, limit, broadcast):
     configure(MAX_BROADCAST_BYTES, limit)

@@ -20,7 +20,7 @@ from tallyhouse.streaming import dedup, marts, monitors
 from tallyhouse.streaming.landing import start_landing
 from tests.awkward import TICK
 from tests.builders import NOON, deliver, event
-from tests.comparison import assert_matches_sql, assert_same_rows, column_of, connect, fetch, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, column_of, connect, fetch
 from tests.faults import stopped_at
 
 
@@ -152,7 +152,7 @@ def test_the_expiring_feed_forgets_keys_without_ever_repeating_an_event(spark, r
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
     run(start, "raw_events", [event(ingested_at=NOON + DAY)])
-    outcomes = Counter(row["outcome"] for row in rows_of(spark.read.parquet(warehouse.path(dedup.RECENT_UNIQUE_EVENTS))))
+    outcomes = Counter(column_of(spark.read.parquet(warehouse.path(dedup.RECENT_UNIQUE_EVENTS)), "outcome"))
     assert outcomes == {dedup.EMITTED: 52, dedup.TOO_LATE: 2}
 
 
