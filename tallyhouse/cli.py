@@ -42,6 +42,7 @@ _OPTIONS = {
     "rules": {"required": True, "help": "Parquet file or folder of test rules"},
     "source": {"required": True, "help": "Parquet file or folder to read"},
     "tables": {"required": True, "help": "a folder that holds each input table as <name>.parquet"},
+    "database": {"required": True, "help": "the database in Spark's catalog; it is created if missing"},
     "url": {"required": True, "help": "the database's JDBC address"},
     "table": {"required": True, "help": "the log's table in the database"},
     "properties": {"type": properties_file, "default": {}, "help": "a file of key=value lines, such as the password"},

@@ -132,6 +132,11 @@ def compact(warehouse: Warehouse, max_writes: int) -> None:
             print(folder)
 
 
+def register(warehouse: Warehouse, database: str) -> None:
+    """Point views in Spark's catalog at the current marts, quality tables and test results, for BI tools."""
+    serving.register_in_catalog(warehouse, database)
+
+
 def sql(warehouse: Warehouse, log: Log, statement: str, as_of: datetime | None) -> DataFrame:
     """Query the log, staging, the stored tables and the dashboards' widgets; SHOW VIEWS lists them."""
     serving.publish_views(log, warehouse, as_of)
@@ -150,5 +155,5 @@ def _deliveries(warehouse: Warehouse, path: str) -> DataFrame:
 COMMANDS = (
     *(start_cold, land_batches, load_backfill, load_lines, copy_log, import_log),
     *(refresh, refresh_scheduled, refresh_window, refresh_touched, refresh_dates, merge_staging),
-    *(run_rules, raise_alerts, drill_down, stream, compact, sql, query),
+    *(run_rules, raise_alerts, drill_down, stream, compact, register, sql, query),
 )

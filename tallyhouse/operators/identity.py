@@ -20,27 +20,25 @@ EDGES_PER_CHUNK = 1_000_000
 def linked_users(cleaned: DataFrame) -> DataFrame:
     """Each user with the smallest id and the size of their group, and their number of shared sessions.
 
-    The users of a session are tied to its smallest user rather than to each other, so a session
-    costs as many edges as it has users. Copies add no link.
+    Events are folded into pairs of user and session first. The users of a session are then tied to
+    its smallest user rather than to each other, so a session costs as many edges as it has users.
     """
-    links = cleaned.where(F.col("session_id") != NO_SESSION).select("session_id", "user_id", "event_id")
-    shared = materialize(
+    linking_session = F.nullif(F.col("session_id"), F.lit(NO_SESSION)).alias("session_id")
+    pairs = materialize(cleaned.select("user_id", linking_session).distinct(), "user-sessions")
+    links = pairs.where(F.isnotnull("session_id"))
+    shared = (
         links.groupBy("session_id")
-        .agg(F.min("user_id").alias("anchor"), F.max("user_id").alias("greatest"))
-        .where(F.col("anchor") != F.col("greatest"))
-        .drop("greatest"),
-        "shared-sessions",
+        .agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
     )
     ties = materialize(
-        salted_join(links, shared, ["session_id"])
-        .groupBy("user_id", "anchor")
-        .agg(F.count_distinct("session_id").alias("sessions")),
+        salted_join(links, shared, ["session_id"]).groupBy("user_id", "anchor").agg(F.count("*").alias("sessions")),
         "ties",
     )
     members = connected_components(ties.select("user_id", "anchor")).withColumnRenamed("node", "user_id")
     groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
     return (
-        cleaned.select("user_id")
+        pairs.select("user_id")
         .unionByName(ties, allowMissingColumns=True)
         .unionByName(salted_join(members, groups, ["component"]), allowMissingColumns=True)
         .groupBy("user_id")

@@ -110,12 +110,10 @@ def _segment_history(cube: DataFrame) -> DataFrame:
     )
     # That platforms are unknown where the platform is unknown is true, but no explanation.
     circular = reduce(or_, ((F.col("rule_name") == f"unknown_{name}") & F.isnotnull(name) for name in SEGMENT_COLUMNS))
-    history = (
-        counters_by_rule(cube, ["dt", *_DIMENSIONS, "field", "rows_total"])
-        .where(~circular)
-        .select(*_JUMP, F.array_compact(conditions).alias("conditions"), "rows_total", "cnt")
-    )
-    return with_baseline(history, "rule_name", "conditions")
+    attributes = [*_DIMENSIONS, "field"]
+    history = counters_by_rule(cube, ["dt", *attributes, "rows_total"]).where(~circular)
+    compared = with_baseline(history, *attributes, "rule_name")
+    return compared.withColumn("conditions", F.array_compact(conditions)).drop(*attributes)
 
 
 def _scan_score() -> Column:

@@ -9,6 +9,10 @@ from tallyhouse.domain import PLATFORMS
 from tallyhouse.functions.instants import DAY, EPOCH, HOUR, Dates, midnight, period_index, period_start, utc_date
 from tallyhouse.operators.staging import first_copies
 
+# The standard deviation of a normal error per median absolute error, and that of the root of a Poisson count.
+_SIGMAS_PER_MEDIAN_ERROR = 1.4826
+_SIGMA_OF_INDEPENDENT_EVENTS = 0.5
+
 
 def hourly_volumes(cleaned: DataFrame, first: date, last: date) -> DataFrame:
     """The ``actual`` number of events of each known platform in every hour of some dates, 0 if none."""
@@ -47,3 +51,17 @@ def forecast_volumes(cleaned: DataFrame, first_day: date, training_days: int = 2
         .where(~in_training)
         .select("platform", "hour_start", "actual", expected.alias("expected"))
     )
+
+
+def shortfalls(forecast: DataFrame, max_share: float = 0.5, min_sigmas: float = 4) -> DataFrame:
+    """The hours of a forecast in which a platform sent at most ``max_share`` of its expected events.
+
+    In a quiet hour that happens by chance, so the shortfall must also be ``min_sigmas`` times the
+    platform's usual error. Events come in bursts, so that error is measured: as a median, which
+    outages do not move, and between square roots, which vary alike in quiet and busy hours.
+    """
+    error = F.sqrt("expected") - F.sqrt("actual")
+    measured = _SIGMAS_PER_MEDIAN_ERROR * F.median(F.abs(error)).over(Window.partitionBy("platform"))
+    sigmas = error / F.greatest(measured, F.lit(_SIGMA_OF_INDEPENDENT_EVENTS))
+    rated = forecast.withColumns({"share_received": F.try_divide("actual", "expected"), "sigmas": sigmas})
+    return rated.where((F.col("share_received") <= max_share) & (F.col("sigmas") >= min_sigmas))

@@ -5,6 +5,7 @@ from functools import partial
 
 from tallyhouse.functions.instants import utc
 from tallyhouse.operators import dashboards
+from tallyhouse.plans.data_tests import TEST_RESULTS
 from tallyhouse.plans.models import FUNNEL, METRICS, QUALITY, RAW, SNAPSHOTS, STAGING, publish_staging_view
 from tallyhouse.sources.raw_log import Log
 from tallyhouse.sources.warehouse import Warehouse
@@ -36,3 +37,14 @@ def publish_views(log: Log, warehouse: Warehouse, as_of: datetime | None = None)
         rows.createOrReplaceTempView(name)
     publish_staging_view(log)
     return sorted([*views, STAGING])
+
+
+def register_in_catalog(warehouse: Warehouse, database: str) -> None:
+    """Point lasting views in Spark's catalog at the reporting tables, for BI tools. Repeat after each refresh."""
+    if not database.isidentifier():
+        raise ValueError(f"{database!r} is no name for a database")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in (METRICS, FUNNEL, QUALITY, SNAPSHOTS, TEST_RESULTS):
+        table = warehouse.table(name)
+        if table.exists():
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {table.query()}")

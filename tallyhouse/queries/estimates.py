@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.instants import midnight
 from tallyhouse.operators import sketches
 from tallyhouse.operators.propensity import score_users
-from tallyhouse.operators.volume_forecast import forecast_volumes
+from tallyhouse.operators.volume_forecast import forecast_volumes, shortfalls
 from tallyhouse.plans.monitoring import keep_user_sketches
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.warehouse import Warehouse
@@ -41,6 +41,11 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str, first_day: date =
     return forecast_volumes(Dataset(spark, data_dir).cleaned(), first_day)
 
 
+def partial_outages(spark: SparkSession, data_dir: str, first_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
+    """The hours of a week in which a platform sent far fewer events than expected, though maybe not none."""
+    return shortfalls(hourly_volume_forecast(spark, data_dir, first_day))
+
+
 def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: datetime = midnight(FIRST_PREDICTED_DAY)
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The few file operations that Spark has no Python call for.
+"""The few file operations that tables and scratch space need.
 
 They go through the session's Hadoop file system, so they reach whatever storage Spark reaches.
 """
@@ -7,7 +7,13 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows to a new folder. It gets no ``_SUCCESS`` file, as nobody learns of it before it is complete."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 class Folder:

@@ -36,6 +36,15 @@ def stream_table(
     return reader.parquet(path).selectExpr(*schema)
 
 
+def parquet_query(path: str, schema: Mapping[str, str]) -> str:
+    """SQL for the declared columns of a Parquet file or folder, in their declared types.
+
+    A table that is created with a schema would keep its first listing of the files; this query does not.
+    """
+    columns = ", ".join(f"CAST({name} AS {dtype}) AS {name}" for name, dtype in schema.items())
+    return f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`"
+
+
 def no_rows(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
     """An empty table that the planner knows to be empty."""
     columns = ", ".join(f"CAST(NULL AS {dtype}) AS `{name}`" for name, dtype in schema.items())
@@ -62,5 +71,4 @@ class ParquetLog:
 
     def relation(self) -> str:
         """SQL for the log that looks for its files anew whenever it is run."""
-        columns = ", ".join(f"CAST({name} AS {dtype}) AS {name}" for name, dtype in schemas.RAW_EVENTS.items())
-        return f"(SELECT {columns} FROM parquet.`{self.path.replace('`', '``')}`)"
+        return f"({parquet_query(self.path, schemas.RAW_EVENTS)})"

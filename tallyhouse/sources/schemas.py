@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables. Nothing is inferred from files."""
+"""The declared schemas of the input tables."""
 
 from collections.abc import Mapping
 

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, write_parquet
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -55,5 +55,5 @@ class Workspace(Folder):
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -24,8 +24,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.inputs import no_rows
+from tallyhouse.sources.files import Folder, write_parquet
+from tallyhouse.sources.inputs import no_rows, parquet_query
 from tallyhouse.sources.schemas import ddl
 
 logger = logging.getLogger(__name__)
@@ -80,6 +80,11 @@ class Table:
         base = self.current()
         return self._scan(base, base.folders)
 
+    def query(self) -> str:
+        """SQL for the rows of the latest version, for sessions that do not have this package."""
+        base = self.current()
+        return " UNION ALL ".join(parquet_query(self._data_path(folder), base.schema) for folder in base.folders)
+
     def replace(self, rows: DataFrame, **marks) -> Table:
         """Make the given rows the whole table. Earlier marks go with the rows that they described."""
         return self._rewrite(Commit(self.current().version), rows, marks)
@@ -144,7 +149,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = _new_folder()
-        rows.write.parquet(self._data_path(folder))
+        write_parquet(rows, self._data_path(folder))
         return [folder]
 
     def _rewrite(self, base: Commit, rows: DataFrame, marks: dict) -> Table:
@@ -198,7 +203,7 @@ class DatedTable(Table):
         order = ["event_date", *self._cluster_by]
         spread = rows.repartitionByRange(*order) if self._cluster_by else rows.hint("rebalance", "event_date")
         folder = _new_folder()
-        spread.sortWithinPartitions(*order).write.partitionBy("event_date").parquet(self._data_path(folder))
+        write_parquet(spread.sortWithinPartitions(*order), self._data_path(folder), "event_date")
         names = self._folder.subfolders(f"data/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith("event_date=")]
 

@@ -68,6 +68,14 @@ def test_widgets_are_served_from_the_stored_tables(spark, call, small_dir, tmp_p
         assert_matches_sql(served, small_dir, getattr(dashboards_sql, widget.upper()))
 
 
+def test_catalog_views_move_to_a_refresh_when_they_are_registered_again(spark, call, tmp_path):
+    other_session = spark.newSession()
+    for users in (1, 2):
+        call(f"refresh-window --log {deliver(tmp_path, 'raw_events', [event(user_id=users)])} --as-of 2024-02-10")
+        call("register --database reporting")
+        assert column_of(other_session.table(f"reporting.{METRICS}"), "dau") == [users]
+
+
 def test_rules_and_the_staging_merge(call, warehouse, small_dir, tmp_path, capsys):
     log = deliver(tmp_path, "raw_events", [event(), event()])
     call(f"run-rules --log {log} --rules {small_dir}/test_rules.parquet")

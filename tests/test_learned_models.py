@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import PLATFORMS, REGIONS
-from tallyhouse.functions.instants import DAY, SECOND, instant, utc
+from tallyhouse.functions.instants import DAY, HOUR, SECOND, instant, utc
 from tallyhouse.operators.propensity import score_users
 from tallyhouse.operators.root_cause import ALL_TRAFFIC, explain_jumps
 from tallyhouse.operators.staging import clean, stage
-from tallyhouse.operators.volume_forecast import forecast_volumes
+from tallyhouse.operators.volume_forecast import forecast_volumes, shortfalls
 from tallyhouse.queries import diagnostics, estimates, monitoring
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.queries.shared_sql import STAGED
@@ -69,6 +69,15 @@ def test_the_forecast_does_not_look_at_the_days_that_it_predicts(spark, medium_d
     assert_same_rows(blind.drop("actual"), estimates.hourly_volume_forecast(spark, medium_dir).drop("actual"))
 
 
+def test_a_platform_that_loses_most_of_an_hour_is_noticed(spark, large_dir):
+    cleaned, hour = Dataset(spark, large_dir).cleaned(), utc("2024-02-08 15:00")
+    in_outage = (F.col("platform") == "ios") & F.col("event_time").between(instant(hour), instant(hour + 0.9 * HOUR))
+    usual = estimates.partial_outages(spark, large_dir).select("platform", "hour_start")
+    noticed = shortfalls(forecast_volumes(cleaned.where(~in_outage), CUTOFF.date())).select("platform", "hour_start")
+    assert rows_of(noticed.subtract(usual)) == [{"platform": "ios", "hour_start": hour}]
+    assert usual.count() < 0.03 * 504
+
+
 def test_every_known_user_gets_a_probability(spark, any_dir):
     scored = estimates.purchase_propensity(spark, any_dir)
     assert_matches_sql(scored.drop("score"), any_dir, KNOWN_USERS)
