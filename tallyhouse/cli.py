@@ -50,7 +50,6 @@ _OPTIONS = {
     "days_back": {"type": int, "default": DAYS_BACK, "help": "how far the marts reach back (default: %(default)s)"},
     "first": {"type": date.fromisoformat, "required": True, "help": "the first date"},
     "last": {"type": date.fromisoformat, "required": True, "help": "the last date, included"},
-    "overlap": {"type": seconds, "default": "0", "help": "seconds by which the log's writers may commit out of order"},
     "delivery": {"type": int, "required": True, "help": "a number that is stored with the rows this delivery writes"},
     "every": {"type": seconds, "help": "seconds between micro-batches (default: catch up and stop)"},
     "max_writes": {"type": int, "default": 16, "help": "rewrite what lies in more writes (default: %(default)s)"},

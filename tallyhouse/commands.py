@@ -6,6 +6,7 @@ A command that returns a DataFrame has it shown, or written to ``--output``.
 import logging
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,10 +85,10 @@ def refresh_window(warehouse: Warehouse, log: Log, as_of: datetime | None, days_
     incremental.upsert_window(log.read(), warehouse, as_of, days_back)
 
 
-def refresh_touched(warehouse: Warehouse, log: Log, as_of: datetime | None, overlap: timedelta) -> None:
+def refresh_touched(warehouse: Warehouse, log: Log, as_of: datetime | None) -> None:
     """Rebuild only the dates that got rows since the last run, and take a health snapshot."""
     raw, as_of = log.read(), utc(as_of)
-    logger.info("rebuilt %d dates", len(incremental.refresh_touched(raw, warehouse, as_of, overlap)))
+    logger.info("rebuilt %d dates", len(incremental.refresh_touched(raw, warehouse, as_of)))
     incremental.take_snapshot(raw, warehouse, as_of)
 
 
@@ -118,10 +119,11 @@ def drill_down(warehouse: Warehouse, log: Log) -> None:
     monitoring.keep_failing_rows(log.read(), warehouse)
 
 
-def stream(warehouse: Warehouse, job: str, source: str, every: timedelta | None) -> None:
+def stream(warehouse: Warehouse, job: str, source: str, every: timedelta | None, as_of: datetime | None) -> None:
     """Start or resume a streaming job over the Parquet files that arrive in a folder."""
     start, schema = STREAMS[job]
-    start(stream_table(warehouse.spark, source, schema), warehouse, every=every).awaitTermination()
+    clock = {"as_of": as_of} if "as_of" in signature(start).parameters else {}
+    start(stream_table(warehouse.spark, source, schema), warehouse, every=every, **clock).awaitTermination()
 
 
 def compact(warehouse: Warehouse, max_writes: int) -> None:

@@ -38,7 +38,7 @@ def snapshot(cleaned: DataFrame, as_of: datetime, error_window: timedelta | None
     can move a counter, so copies are removed among those alone.
     """
     judged = F.lit(True) if error_window is None else F.col("event_time") >= instant(as_of - error_window)
-    relevant = _is_fresh(as_of) | (judged & (named("purchase") | breaks("invalid_event_name")))
+    relevant = _is_fresh(as_of) | (judged & _may_be_faulty())
     counters = first_copies(cleaned.where(relevant)).agg(
         fresh_counter(as_of),
         *(F.count_if(judged & breaks(rule)).alias(counter_name(rule)) for rule in SNAPSHOT_RULES),
@@ -68,6 +68,11 @@ def _is_fresh(as_of: datetime) -> Column:
     return F.col("event_time") >= instant(as_of - FRESHNESS)
 
 
+def _may_be_faulty() -> Column:
+    """Whether some copy of the event could break one of the ``SNAPSHOT_RULES``."""
+    return named("purchase") | breaks("invalid_event_name")
+
+
 def _verdict() -> Column:
     return ((F.col("events_last_10m") > 0) & no_blocking_faults()).alias("overall_pass")
 
@@ -77,7 +82,7 @@ def successful_checks(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("outcome") == "success").select(F.col("started_at").alias("check_ts"))
 
 
-def replay_snapshots(staged: DataFrame, checks: DataFrame) -> DataFrame:
+def replay_snapshots(cleaned: DataFrame, checks: DataFrame) -> DataFrame:
     """The snapshot that a refresh at each ``check_ts`` would have taken.
 
     Staging keeps an event's earliest copy, so the rows that a past check saw are exactly today's
@@ -85,22 +90,25 @@ def replay_snapshots(staged: DataFrame, checks: DataFrame) -> DataFrame:
     freshness counter when it is too old.
     """
     stale_at = _first_moment_older_than(FRESHNESS)
-    arrives_fresh = _one_if(F.col("ingested_at") < stale_at)
+    in_time = F.col("ingested_at") < stale_at
+    arrives_fresh = _one_if(in_time)
     faults = {counter_name(rule): _one_if(breaks(rule)) for rule in SNAPSHOT_RULES}
     changes = _changes(
-        staged,
+        # If any copy of an event is in time, so is the first.
+        first_copies(cleaned.where(in_time | _may_be_faulty())),
         (F.col("ingested_at"), {"events_last_10m": arrives_fresh, **faults}),
         (stale_at, {"events_last_10m": -arrives_fresh}),
     )
     return totals_at(changes, checks).select("*", _verdict())
 
 
-def replay_windows(staged: DataFrame, checks: DataFrame, window_minutes: Sequence[int] = (10, 30)) -> DataFrame:
+def replay_windows(cleaned: DataFrame, checks: DataFrame, window_minutes: Sequence[int] = (10, 30)) -> DataFrame:
     """A verdict for each ``check_ts`` and window, from only the events of the minutes before it.
 
     An event is covered from when it has both happened and arrived until it is older than the window.
     """
     covered_from = F.greatest("ingested_at", "event_time")
+    staged = first_copies(cleaned.where(covered_from < _first_moment_older_than(max(window_minutes) * MINUTE)))
     counted = {
         "event_cnt": F.lit(True),
         "invalid_event_name_cnt": breaks("invalid_event_name"),

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.events import named
-from tallyhouse.functions.instants import DAY, instant, micros, micros_between
+from tallyhouse.functions.instants import DAY, HOUR, SECOND, instant, seconds_between
+from tallyhouse.functions.numbers import total
 from tallyhouse.operators.staging import first_copies
 from tallyhouse.sources.scratch import materialize
 
-FEATURES = ("past_orders", "past_events", "recent_days", "idle_days")
+FEATURES = ("past_orders", "active_hours", "recent_days", "idle_days")
 
 _RECENT_DAYS = 7
 _RIDGE = 0.03
@@ -41,14 +42,13 @@ def score_users(cleaned: DataFrame, cutoff: datetime, horizon: timedelta = 7 * D
     The model learns from the same question asked one horizon earlier, whose answers are known by
     the cutoff. ``purchased`` is what really happened; it is for judging the scores and feeds none.
     """
-    users = materialize(
-        first_copies(cleaned.where(F.col("event_time") < instant(cutoff + horizon)))
-        .groupBy("user_id")
-        .agg(_situation(cutoff - horizon, horizon).alias("earlier"), _situation(cutoff, horizon).alias("current")),
-        "user-features",
-    )
-    model = fit_model(users.select("earlier.*").where(F.col("past_events") > 0))
-    known = users.select("user_id", "current.*").where(F.col("past_events") > 0)
+    if horizon < HOUR or horizon % HOUR:
+        raise ValueError(f"the horizon must be some whole hours, not {horizon}")
+    situations = (_situation(horizon, horizon).alias("earlier"), _situation(timedelta(0), horizon).alias("current"))
+    hours = _active_hours(cleaned.where(F.col("event_time") < instant(cutoff + horizon)), cutoff)
+    users = materialize(hours.groupBy("user_id").agg(*situations), "user-features")
+    model = fit_model(users.select("earlier.*").where(F.col("active_hours") > 0))
+    known = users.select("user_id", "current.*").where(F.col("active_hours") > 0)
     return known.select("user_id", "past_orders", model.score().alias("score"), "purchased")
 
 
@@ -75,15 +75,25 @@ def _scaled(feature: str) -> Column:
     return F.log1p(feature)
 
 
-def _situation(cutoff: datetime, horizon: timedelta) -> Column:
-    """A user's features as of a cutoff and whether a purchase followed, as one aggregate."""
-    age = micros_between("event_time", instant(cutoff))
-    days_ago = F.when(age > 0, F.floor((age - 1) / micros(DAY)))
+def _active_hours(cleaned: DataFrame, cutoff: datetime) -> DataFrame:
+    """One row per user and ``hour`` in which they were active, counted from the cutoff, with its ``orders``.
+
+    Copies cannot add an hour, so they are removed only among purchases.
+    """
+    events = first_copies(cleaned.where(named("purchase"))).unionByName(cleaned.where(~named("purchase")))
+    hour = F.floor(seconds_between(instant(cutoff), "event_time") / (HOUR // SECOND))
+    return events.groupBy("user_id", hour.alias("hour")).agg(F.count_if(named("purchase")).alias("orders"))
+
+
+def _situation(before_cutoff: timedelta, horizon: timedelta) -> Column:
+    """A user's features some time before the cutoff and whether a purchase followed, as one aggregate."""
+    hour = F.col("hour") + before_cutoff // HOUR
+    days_ago = F.when(hour < 0, F.floor((-hour - 1) / (DAY // HOUR)))
     recent_day_bit = F.when(days_ago < _RECENT_DAYS, F.call_function("shiftleft", F.lit(1), days_ago.cast("int")))
     return F.struct(
-        F.count_if((age > 0) & named("purchase")).alias("past_orders"),
-        F.count_if(age > 0).alias("past_events"),
+        total("orders", hour < 0).alias("past_orders"),
+        F.count_if(hour < 0).alias("active_hours"),
         F.coalesce(F.bit_count(F.bit_or(recent_day_bit)), F.lit(0)).alias("recent_days"),
         F.min(days_ago).alias("idle_days"),
-        F.bool_or(named("purchase") & (age <= 0) & (age > -micros(horizon))).alias("purchased"),
+        (total("orders", hour.between(0, horizon // HOUR - 1)) > 0).alias("purchased"),
     )

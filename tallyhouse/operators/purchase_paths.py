@@ -10,12 +10,14 @@ from tallyhouse.domain import FUNNEL_STEPS
 from tallyhouse.functions.events import funnel_step, named
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.running import previous, running_sum, with_running
-from tallyhouse.operators.skew import balanced_slices
-from tallyhouse.operators.staging import first_copies
+from tallyhouse.operators.skew import Slices
+from tallyhouse.operators.staging import stage_by_key
 
 *OPEN_STEPS, PURCHASE = FUNNEL_STEPS
 EXIT = "exit"
 
+_PATH_ORDER = ("event_time", "step", "event_id")
+
 
 def _move(start: str, end: str) -> str:
     return f"{start}_to_{end}"
@@ -27,23 +29,8 @@ def count_moves(cleaned: DataFrame) -> DataFrame:
     A path is the funnel events of one platform, user and session. It ends at its first purchase;
     without one, its last event moves to ``exit``.
     """
-    keys, order = ["session_id", "user_id", "platform"], ["event_time", "step", "event_id"]
-
-    def on_paths(events: DataFrame) -> DataFrame:
-        return events.where(F.isnotnull("session_id")).withColumn("step", funnel_step())
-
-    funnel_events = cleaned.where(named(*FUNNEL_STEPS))
-    is_purchase = named(PURCHASE).cast("int")
-    walked = with_running(
-        on_paths(first_copies(funnel_events)),
-        keys,
-        order,
-        balanced_slices(on_paths(funnel_events), keys, order),
-        came_from=previous(F.col("event_name")),
-        purchases=running_sum(is_purchase),
-    ).where(F.col("purchases") == is_purchase)
-    pairs = walked.groupBy("platform", "came_from", "event_name").count()
-
+    steps = cleaned.where(named(*FUNNEL_STEPS)).withColumn("step", funnel_step())
+    pairs = stage_by_key(steps, "user_id", _count_pairs, _PATH_ORDER)
     moves = {}
     for start in OPEN_STEPS:
         leaving = F.col("came_from") == start
@@ -52,6 +39,20 @@ def count_moves(cleaned: DataFrame) -> DataFrame:
     return pairs.groupBy("platform").agg(*(count.alias(name) for name, count in moves.items()))
 
 
+def _count_pairs(staged: DataFrame, slices: Slices | None) -> DataFrame:
+    """Count the events up to each path's first purchase, by platform, name and the name before."""
+    is_purchase = named(PURCHASE).cast("int")
+    walked = with_running(
+        staged.where(F.isnotnull("session_id")),
+        ["session_id", "user_id", "platform"],
+        _PATH_ORDER,
+        slices,
+        came_from=previous(F.col("event_name")),
+        purchases=running_sum(is_purchase),
+    )
+    return walked.where(F.col("purchases") == is_purchase).groupBy("platform", "came_from", "event_name").count()
+
+
 def solve_chain(moves: DataFrame) -> DataFrame:
     """From ``count_moves``: each step's chance of reaching a purchase, and the moves expected until the end.
 

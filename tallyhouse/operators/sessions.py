@@ -9,18 +9,35 @@ from tallyhouse.functions.events import funnel_step, purchase_price, sales
 from tallyhouse.functions.instants import MINUTE, SECOND, micros, micros_between, period_index
 from tallyhouse.functions.numbers import AMOUNT, amount, sums
 from tallyhouse.operators.running import previous, running_sum, with_running
-from tallyhouse.operators.skew import balanced_slices
-from tallyhouse.operators.staging import first_copies
+from tallyhouse.operators.skew import Slices
+from tallyhouse.operators.staging import COPY_KEY, stage_by_key
+
+_EVENT_ORDER = ("event_time", "event_id")
 
 
 def timelines(cleaned: DataFrame) -> DataFrame:
     """Each event with its place among its user's events, the pause before it and the spend so far."""
-    keys, order = ["user_id"], ["event_time", "event_id"]
+    return stage_by_key(cleaned, "user_id", _timelines, _EVENT_ORDER)
+
+
+def reported_sessions(cleaned: DataFrame) -> DataFrame:
+    """One row per session id that clients reported: its span, entry, depth in the funnel and sales."""
+    return stage_by_key(cleaned, "session_key", lambda staged, _slices: _reported_sessions(staged))
+
+
+def visits(cleaned: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
+    """Each user's visits: runs of events with no pause longer than ``gap``."""
+    if gap < SECOND:
+        raise ValueError(f"the gap between visits must be at least a second, not {gap}")
+    return stage_by_key(cleaned, "user_id", lambda staged, _slices: _visits(staged, gap))
+
+
+def _timelines(staged: DataFrame, slices: Slices | None) -> DataFrame:
     ordered = with_running(
-        first_copies(cleaned),
-        keys,
-        order,
-        balanced_slices(cleaned, keys, order),
+        staged,
+        ["user_id"],
+        _EVENT_ORDER,
+        slices,
         seq=running_sum(F.lit(1)),
         spent=running_sum(purchase_price()),
         previous_name=previous(F.col("event_name")),
@@ -33,12 +50,11 @@ def timelines(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def reported_sessions(staged: DataFrame) -> DataFrame:
-    """One row per session id that clients reported: its span, entry, depth in the funnel and sales."""
-    entry = F.min(F.struct("event_time", "event_id", "source", "platform"))
+def _reported_sessions(staged: DataFrame) -> DataFrame:
+    entry = F.min(F.struct(*_EVENT_ORDER, "source", "platform"))
     return (
         staged.where(F.isnotnull("session_id"))
-        .groupBy("session_id")
+        .groupBy(F.expr(COPY_KEY["session_key"]).alias("session_id"))
         .agg(
             entry["event_time"].alias("started_at"),
             F.max("event_time").alias("ended_at"),
@@ -52,16 +68,14 @@ def reported_sessions(staged: DataFrame) -> DataFrame:
     )
 
 
-def visits(staged: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
-    """Each user's visits: runs of events with no pause longer than ``gap``.
+def _visits(staged: DataFrame, gap: timedelta) -> DataFrame:
+    """Find visits without ever putting a user's events in order.
 
     Time is cut into cells no longer than the gap, so a visit never ends inside a cell. Events are
     folded into their cells first, and the windows then see cells, of which even the busiest account
     has only as many as the calendar allows. A reported session counts in the first cell of a visit
     in which it appears, that is, where its own previous cell lies before the visit.
     """
-    if gap < SECOND:
-        raise ValueError(f"the gap between visits must be at least a second, not {gap}")
     merged = [
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),

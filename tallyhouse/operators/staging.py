@@ -3,7 +3,7 @@
 The rules are SQL expressions so that the DataFrame operators and the published view share them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import NO_ITEM, NO_SESSION, SEGMENT_COLUMNS, UNKNOWN
 from tallyhouse.functions.instants import instant, utc_date_sql
+from tallyhouse.operators.skew import Slices, balanced_slices
 
 USABLE = "event_time IS NOT NULL AND user_id IS NOT NULL AND event_name IS NOT NULL"
 
@@ -82,6 +83,21 @@ def first_copies(cleaned: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Da
     return cleaned.withColumn("copy_no", F.expr(_copy_number(order))).where("copy_no = 1").drop("copy_no")
 
 
+def stage_by_key(
+    cleaned: DataFrame, key: str, operator: Callable[[DataFrame, Slices | None], DataFrame], order: Sequence[str] = ()
+) -> DataFrame:
+    """Remove copies and apply an operator that works within each value of ``key``, a part of the copy key.
+
+    Ordinary keys are shuffled once, by ``key``, and that serves the removal of copies and all the
+    operator's groups and windows. Busy keys would swamp a task that way, so for them every step has
+    its own finer shuffle, and the operator is also given their slices along ``order``.
+    """
+    slices = balanced_slices(cleaned, [COPY_KEY[key]], order)
+    ordinary = cleaned.where(~slices.is_cut) if slices else cleaned
+    result = operator(first_copies(ordinary.repartition(F.expr(COPY_KEY[key]))), None)
+    return result.unionByName(operator(first_copies(cleaned.where(slices.is_cut)), slices)) if slices else result
+
+
 def new_first_copies(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
     """The first copies that further rows bring to rows staged earlier.
 

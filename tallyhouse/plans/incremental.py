@@ -4,7 +4,8 @@ All of them rest on one fact: copies of an event share its time. Each date can t
 and summed up alone, and a late row changes no date but its own.
 """
 
-from datetime import date, datetime, timedelta
+from collections import Counter
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,22 +27,34 @@ STAGED_EVENTS = "staged_events"
 _BYTES_PER_INSTANT = 48
 
 
-class Arrivals(NamedTuple):
-    """The event dates of newly ingested rows, and the mark to store once they have been dealt with."""
+class LogPosition(NamedTuple):
+    """How much of a log has been dealt with: its greatest ``ingested_at``, and its rows per event date."""
 
-    dates: list[date]
     high_water: str | None
+    rows_per_date: dict[str, int]
 
 
-def arrivals_since(raw: DataFrame, high_water: str | None, overlap: timedelta = timedelta(0)) -> Arrivals:
-    """What was ingested after a high-water mark, or everything if there is none yet.
+def position_of(raw: DataFrame) -> LogPosition:
+    """The position at the end of some raw rows."""
+    days = raw.groupBy(utc_date("event_time")).agg(F.count("*"), F.unix_micros(F.max("ingested_at"))).collect()
+    high_water = from_micros(max(latest for *_, latest in days)).isoformat() if days else None
+    return LogPosition(high_water, {day.isoformat(): rows for day, rows, _ in days})
 
-    If the log's writers can commit out of order, set ``overlap`` to the longest time that one of them takes.
+
+def changes_since(raw: DataFrame, before: LogPosition) -> tuple[list[date], LogPosition]:
+    """The event dates that have changed since a position, and the position now.
+
+    Usually only rows above the high-water mark need a look. But a slow writer can add rows below it,
+    and a log can be reloaded. The total number of rows gives that away, and all dates are then counted.
     """
-    new = raw.where(F.col("ingested_at") > instant(utc(high_water) - overlap)) if high_water else raw
-    # One row per calendar date.
-    latest = dict(new.groupBy(utc_date("event_time")).agg(F.unix_micros(F.max("ingested_at"))).collect())
-    return Arrivals(sorted(latest), from_micros(max(latest.values())).isoformat() if latest else high_water)
+    above_mark = F.col("ingested_at") > instant(utc(before.high_water)) if before.high_water else F.lit(True)
+    new = position_of(raw.where(above_mark))
+    expected = Counter(before.rows_per_date) + Counter(new.rows_per_date)
+    now = LogPosition(new.high_water or before.high_water, dict(expected))
+    if before.high_water and raw.count() != expected.total():
+        now = position_of(raw)
+    recounted = {day for day, _ in before.rows_per_date.items() ^ now.rows_per_date.items()}
+    return sorted(map(date.fromisoformat, recounted.union(new.rows_per_date))), now
 
 
 def upsert_window(
@@ -59,20 +72,19 @@ def backfill(raw: DataFrame, warehouse: Warehouse, first: date, last: date, as_o
     models.build(raw, warehouse, dates, utc(as_of), models.replacing(dates))
 
 
-def refresh_touched(
-    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, overlap: timedelta = timedelta(0)
-) -> list[date]:
-    """Rebuild, in all daily tables, the dates for which rows were ingested since the last run; return them.
+def refresh_touched(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> list[date]:
+    """Rebuild, in all daily tables, the dates that got rows since the last run, and return them.
 
-    Each table stores the high-water mark in the same step as its rows, and a run starts from the least
-    of them, so one that stops halfway is made up for by the next. Tables without a mark are built whole.
+    Each table stores its position in the log in the same step as its rows, and a run starts from the
+    earliest, so one that stops halfway is made up for by the next. Tables without one are built whole.
     """
-    high_water = _high_water(warehouse)
-    arrivals = arrivals_since(raw, high_water, overlap)
-    if arrivals.dates or not high_water:
-        touched = Dates.of(arrivals.dates) if high_water else Dates()
-        models.build(raw, warehouse, touched, utc(as_of), models.replacing(touched, high_water=arrivals.high_water))
-    return arrivals.dates
+    stored = [warehouse.table(name).mark("log_position") for name in models.DAILY_MODELS]
+    positions = map(LogPosition._make, stored) if all(stored) else [LogPosition(None, {})]
+    touched, now = changes_since(raw, min(positions, key=lambda position: sum(position.rows_per_date.values())))
+    if touched or not all(stored):
+        dates = Dates.of(touched) if all(stored) else Dates()
+        models.build(raw, warehouse, dates, utc(as_of), models.replacing(dates, log_position=now))
+    return touched
 
 
 def take_snapshot(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> Table:
@@ -81,18 +93,13 @@ def take_snapshot(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None =
     The all-time counts are sums over the daily quality table, so only the newest events are read.
     """
     quality = warehouse.table(models.QUALITY)
-    if "high_water" not in quality.current().marks:
+    if not quality.mark("log_position"):
         raise ValueError(f"{quality.path} may lack old dates, as refresh_touched did not write it")
     as_of = utc(as_of)
     counted = quality.read().unionByName(count_fresh(clean(raw), as_of), allowMissingColumns=True)
     return models.store_snapshots(snapshot_from_counters(counted, as_of), warehouse)
 
 
-def _high_water(warehouse: Warehouse) -> str | None:
-    marks = [warehouse.table(name).mark("high_water") for name in models.DAILY_MODELS]
-    return min(marks, key=utc) if all(marks) else None
-
-
 def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int, dates: Dates = Dates()) -> None:
     """Merge raw rows of some dates into a stored staging table; deliveries may come in any order or twice.
 

@@ -1,11 +1,12 @@
 """Landing jobs: producer messages and JSON lines into the raw log.
 
-A job judges its input once, stores what it refuses, and then adds everything else to the log in
+A job judges its input once, stores what it refuses, and adds everything else to the log in
 one commit. A message or line that is already in the log or was already refused is left alone, so
 every job can be rerun after a stop. A repaired message must therefore come with a new id.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallyhouse.functions.instants import fetch_instant, instant, utc_date
 from tallyhouse.operators import event_lines, messages
 from tallyhouse.operators.event_ids import assign_event_ids
 from tallyhouse.operators.skew import on_all_cores
+from tallyhouse.session import run_together
 from tallyhouse.sources.raw_log import RawLog
 from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.tables import Table
@@ -47,13 +49,14 @@ def load_backfill(deliveries: DataFrame, warehouse: Warehouse, clear: bool = Fal
     With ``clear`` they take the place of everything in the log in that same commit, so no reader
     sees an empty log, and event ids start again from 1.
     """
-    log = warehouse.raw_log
+    log, rejects = warehouse.raw_log, warehouse.table(REJECTED_MESSAGES)
     with Workspace(warehouse.spark) as work:
         judged = work.materialize(messages.judge_singly(messages.in_mode(deliveries, messages.BACKFILL)))
         began = fetch_instant(judged, F.min("sent_at"))
-        warehouse.table(REJECTED_MESSAGES).insert_missing(messages.refused(judged), ["message_id"])
         new = judged if clear else _unseen(judged, "message_id", work, log)
-        _write_events(log, messages.as_events(new, instant(began)), "message_id", clear)
+        refuse = partial(rejects.insert_missing, messages.refused(judged), ["message_id"])
+        land = partial(_write_events, log, messages.as_events(new, instant(began)), "message_id", clear)
+        run_together(warehouse.spark, [refuse, land])
 
 
 def record_rejects(deliveries: DataFrame, warehouse: Warehouse) -> Table:
@@ -69,22 +72,23 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     judged = event_lines.judge_lines(on_all_cores(lines, "line_id")).withColumn("body", text_if_refused)
     with Workspace(warehouse.spark) as work:
         new = _unseen(work.materialize(judged), "line_id", work, log, quarantine)
-        quarantine.append(event_lines.quarantined(new))
-        _write_events(log, event_lines.as_events(new), "line_id")
+        refuse = partial(quarantine.append, event_lines.quarantined(new))
+        land = partial(_write_events, log, event_lines.as_events(new), "line_id")
+        run_together(warehouse.spark, [refuse, land])
 
 
 def store_by_date(raw: DataFrame, warehouse: Warehouse) -> None:
     """Make the warehouse's log a copy of a raw log, ids included, laid out for lookups by date and user."""
-    last_id = raw.agg(F.max("event_id")).first()[0]
-    warehouse.raw_log.write(raw, last_id or 0, clear=True)
+    warehouse.raw_log.write(raw, last_event_id=None, clear=True)
 
 
 def _land_live(judged: DataFrame, warehouse: Warehouse, ingested_at: Column) -> None:
     log, rejects = warehouse.raw_log, warehouse.table(REJECTED_MESSAGES)
     with Workspace(warehouse.spark) as work:
         new = _unseen(work.materialize(judged), "message_id", work, log, rejects)
-        rejects.append(messages.refused(new))
-        _write_events(log, messages.as_events(new, ingested_at), "message_id")
+        refuse = partial(rejects.append, messages.refused(new))
+        land = partial(_write_events, log, messages.as_events(new, ingested_at), "message_id")
+        run_together(warehouse.spark, [refuse, land])
 
 
 def _unseen(judged: DataFrame, key: str, work: Workspace, log: RawLog, refused: Table | None = None) -> DataFrame:

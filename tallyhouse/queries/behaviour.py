@@ -38,12 +38,12 @@ def user_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported session's span, entry, depth and revenue."""
-    return sessions.reported_sessions(Dataset(spark, data_dir).staged())
+    return sessions.reported_sessions(Dataset(spark, data_dir).cleaned())
 
 
 def inactivity_sessions(spark: SparkSession, data_dir: str, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """Visits derived from pauses in activity, since reported session ids may be missing or stuck."""
-    return sessions.visits(Dataset(spark, data_dir).staged(), gap)
+    return sessions.visits(Dataset(spark, data_dir).cleaned(), gap)
 
 
 def ordered_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,21 +23,21 @@ def dq_recent_status(
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the health snapshot of every successful refresh, as that run would have seen it."""
     data = Dataset(spark, data_dir)
-    snapshots = health.replay_snapshots(data.staged(), health.successful_checks(data.table("refresh_runs")))
+    snapshots = health.replay_snapshots(data.cleaned(), health.successful_checks(data.table("refresh_runs")))
     return store_snapshots(snapshots, Warehouse.scratch(spark)).read()
 
 
 def snapshot_replay_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every successful refresh by its last 10 and 30 minutes only."""
     data = Dataset(spark, data_dir)
-    return health.replay_windows(data.staged(), health.successful_checks(data.table("refresh_runs")))
+    return health.replay_windows(data.cleaned(), health.successful_checks(data.table("refresh_runs")))
 
 
 def failure_incidents(spark: SparkSession, data_dir: str, window_minutes: int = 30) -> DataFrame:
     """Group consecutive failed health checks into incidents, with their causes and time to recovery."""
     data = Dataset(spark, data_dir)
     checks = health.successful_checks(data.table("refresh_runs"))
-    return health.incidents(materialize(health.replay_windows(data.staged(), checks, [window_minutes]), "verdicts"))
+    return health.incidents(materialize(health.replay_windows(data.cleaned(), checks, [window_minutes]), "verdicts"))
 
 
 def alerts_pass_to_fail(spark: SparkSession, data_dir: str) -> DataFrame:

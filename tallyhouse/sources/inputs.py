@@ -32,8 +32,9 @@ def stream_table(
     if Folder(spark, parent or ".").has_file(name):
         # Spark streams folders and patterns only, so a single file is named by a pattern.
         path = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schemas.ddl(schema)).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path).selectExpr(*schema)
+    # By default Spark would silently skip a file that is delivered with a timestamp over a week old.
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(schemas.ddl(schema)).parquet(path).selectExpr(*schema)
 
 
 def parquet_query(path: str, schema: Mapping[str, str]) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from tallyhouse.sources.tables import DatedTable
 
 # A landed row remembers the message or line that it came from, so that nothing lands twice.
 STORED_COLUMNS = {**RAW_EVENTS, "message_id": "bigint", "line_id": "bigint", "event_date": "date"}
-_VIEW = "landed_raw_events"
 
 
 class RawLog:
@@ -24,7 +24,7 @@ class RawLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.table = DatedTable(spark, path, cluster_by=("user_id", "event_time", "event_id"))
-        self._has_view = False
+        self._view: str | None = None
 
     def start_from(self, path: str) -> RawLog:
         """Begin as a copy of an existing Parquet log that no longer changes.
@@ -33,13 +33,13 @@ class RawLog:
         """
         if self.table.current().version:
             raise ValueError(f"the log at {self.table.path} has already been started")
-        last_id = ParquetLog(self.spark, path).read().agg(F.max("event_id")).first()[0]
-        self.table.set_marks(started_from=path, last_event_id=last_id or 0)
+        self.table.set_marks(started_from=path)
         return self
 
     def last_event_id(self) -> int:
-        """An id that no row of the log exceeds."""
-        return self.table.mark("last_event_id", 0)
+        """An id that no row of the log exceeds. The log is scanned only if the last write did not note one."""
+        noted = self.table.mark("last_event_id") if self.table.current().version else 0
+        return (self.read().agg(F.max("event_id")).first()[0] or 0) if noted is None else noted
 
     def landed(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows written through this class, without those of the log that it started from."""
@@ -56,7 +56,7 @@ class RawLog:
             rows = rows.unionByName(earlier, allowMissingColumns=True)
         return rows
 
-    def write(self, events: DataFrame, last_event_id: int, clear: bool = False, **marks) -> None:
+    def write(self, events: DataFrame, last_event_id: int | None, clear: bool = False, **marks) -> None:
         """Add events that already have their ids, all at once; with ``clear``, in place of all rows.
 
         Columns that the events lack are stored as null.
@@ -65,17 +65,17 @@ class RawLog:
         rows = no_rows(self.spark, STORED_COLUMNS).unionByName(dated, allowMissingColumns=True)
         rows = rows.selectExpr(*STORED_COLUMNS)
         if clear:
-            self.table.replace(rows, last_event_id=last_event_id, started_from=None, **marks)
+            self.table.replace(rows, last_event_id=last_event_id, **marks)
         else:
             self.table.append(rows, last_event_id=last_event_id, **marks)
-        if self._has_view:
+        if self._view:
             self.relation()
 
     def relation(self) -> str:
         """The name of a view of the log that follows every write made through this object."""
-        self.read().createOrReplaceTempView(_VIEW)
-        self._has_view = True
-        return _VIEW
+        self._view = self._view or f"raw_events_{uuid4().hex}"
+        self.read().createOrReplaceTempView(self._view)
+        return self._view
 
 
 # A log that jobs can read: another system's, or a warehouse's own.

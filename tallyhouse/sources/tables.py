@@ -22,7 +22,8 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder, write_parquet
 from tallyhouse.sources.inputs import no_rows, parquet_query
@@ -99,13 +100,13 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str], **marks) -> Table:
         """Replace the stored rows that have the key of a given row, and add the other given rows."""
         base = self.current()
-        if not base.folders:
-            return self._rewrite(base, rows, marks)
-        self._check_columns(base, rows)
-        # The merge reads the new rows twice, so they are computed and stored first.
-        new = self._scan(base, self._write(rows))
-        kept = self._scan(base, base.folders).join(new, list(keys), "left_anti")
-        return self._rewrite(base, new.unionByName(kept).hint("rebalance"), marks)
+        if base.folders:
+            self._check_columns(base, rows)
+            stored = self._scan(base, base.folders).withColumn("_age", F.lit(1))
+            both = rows.withColumn("_age", F.lit(0)).unionByName(stored)
+            place = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
+            rows = both.withColumn("_place", place).where("_place = 1").drop("_age", "_place")
+        return self._rewrite(base, rows, marks)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], **marks) -> Table:
         """Add the rows whose key is not stored yet."""

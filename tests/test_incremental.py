@@ -50,13 +50,19 @@ def test_only_touched_dates_are_rewritten(spark, warehouse):
     assert column_of(warehouse.read(QUALITY), "updated_at", "dt") == [LATER, NOON]
 
 
-def test_an_overlap_catches_rows_that_were_committed_out_of_order(spark, warehouse):
+def test_rows_that_a_slow_writer_adds_below_the_mark_are_found(spark, warehouse):
     first, slow = event(), event(at=NOON - DAY, ingested_at=NOON - MINUTE)
     incremental.refresh_touched(log_of(spark, first), warehouse)
-    incremental.refresh_touched(log_of(spark, first, slow), warehouse, overlap=5 * MINUTE)
+    assert incremental.refresh_touched(log_of(spark, first, slow), warehouse) == [date(2024, 2, 9)]
     assert_fully_built(log_of(spark, first, slow), warehouse)
 
 
+def test_the_tables_follow_a_log_that_was_emptied_or_reloaded(spark, warehouse):
+    for events in ([], [event(at=NOON - DAY), event()], [event("click", ingested_at=LATER)], [], [event()]):
+        incremental.refresh_touched(log_of(spark, *events), warehouse)
+        assert_fully_built(log_of(spark, *events), warehouse)
+
+
 def test_tables_that_were_cut_to_the_window_are_not_taken_for_all_history(spark, warehouse):
     raw = log_of(spark, event(), event("junk", at="2020-01-01"))
     incremental.refresh_touched(raw, warehouse)

@@ -3,7 +3,10 @@
 import re
 from datetime import date
 
+import pytest
+
 from tallyhouse.functions.instants import Dates
+from tallyhouse.operators import sessions
 from tallyhouse.operators.health import snapshot
 from tallyhouse.plans import landing, models
 from tallyhouse.queries.dataset import AS_OF, Dataset
@@ -44,5 +47,10 @@ def test_all_daily_tables_together_remove_copies_once(spark, small_dir):
     assert (steps.count("Window"), steps.count("Scan"), steps.count("Expand")) == (1, 3, 0)
 
 
+@pytest.mark.parametrize("operator", [sessions.timelines, sessions.reported_sessions, sessions.visits])
+def test_reports_per_user_or_session_add_no_shuffle_to_that_of_staging(spark, small_dir, operator):
+    assert steps_of(plan_of(operator(Dataset(spark, small_dir).cleaned()))).count("Exchange") == 1
+
+
 def test_a_snapshot_is_one_scan(spark, small_dir):
     assert steps_of(plan_of(snapshot(Dataset(spark, small_dir).cleaned(), AS_OF))).count("Scan") == 1

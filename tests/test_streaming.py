@@ -1,7 +1,9 @@
 """Streams give the batch result however their input is ordered and split, and wherever they are stopped."""
 
+import os
 from collections import Counter
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -156,6 +158,13 @@ def test_the_expiring_feed_forgets_keys_without_ever_repeating_an_event(spark, r
     assert outcomes == {dedup.EMITTED: 52, dedup.TOO_LATE: 2}
 
 
+def test_a_file_that_is_delivered_with_an_old_timestamp_is_still_read(run, warehouse, tmp_path):
+    run(monitors.start_live_kpis, "raw_events", [event()])
+    os.utime(max(Path(deliver(tmp_path, "raw_events", [event(user_id=2)])).iterdir()), (1e9, 1e9))
+    run(monitors.start_live_kpis, "raw_events")
+    assert column_of(warehouse.read(monitors.LIVE_KPIS), "dau") == [2]
+
+
 def test_a_job_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_path):
     raw = stream_table(spark, deliver(tmp_path, "raw_events", [event()]), TABLES["raw_events"])
     query = monitors.start_live_kpis(raw, warehouse, every=SECOND / 5)
