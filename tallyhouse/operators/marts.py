@@ -16,7 +16,7 @@ from tallyhouse.domain import FUNNEL_COLUMNS, NO_SESSION, SEGMENT_COLUMNS
 from tallyhouse.functions.events import named, sales
 from tallyhouse.functions.instants import instant
 from tallyhouse.functions.numbers import DAILY_AMOUNT, ratio, strict_cast, sums, total
-from tallyhouse.operators.staging import ARRIVAL_ORDER, first_copies
+from tallyhouse.operators.staging import ARRIVAL_ORDER, first_copies, stage_by_key
 
 KPI_COLUMNS = ("dau", "sessions", "orders", "revenue", "conversion_rate")
 
@@ -76,13 +76,14 @@ def funnel_daily(facts: DataFrame, as_of: datetime) -> DataFrame:
     return facts.select("dt", *FUNNEL_COLUMNS.values(), *ratios, instant(as_of).alias("updated_at"))
 
 
-def metrics_by_segment(staged: DataFrame) -> DataFrame:
+def metrics_by_segment(cleaned: DataFrame) -> DataFrame:
     """The daily KPIs for each platform, region and source, and for ``all`` traffic.
 
     Events are summed up per visit before they are repeated for each breakdown. Users and sessions
     then get grouping sets of their own, which turns both distinct counts into plain counts.
     """
-    visits = staged.groupBy(F.col("event_date").alias("dt"), "user_id", "session_id", *SEGMENT_COLUMNS).agg(*sales())
+    visit = [F.col("event_date").alias("dt"), "user_id", "session_id", *SEGMENT_COLUMNS]
+    visits = stage_by_key(cleaned, "user_id", lambda staged, _slices: staged.groupBy(*visit).agg(*sales()))
     breakdowns = [[column] for column in SEGMENT_COLUMNS] + [[]]
     members = visits.groupingSets(
         [["dt", member, *breakdown] for member in ("user_id", "session_id") for breakdown in breakdowns],

@@ -28,6 +28,10 @@ _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
+# A word of a Bloom filter: how many keys it should hold, and what it takes in a broadcast hash table.
+_KEYS_PER_WORD = 4
+_BYTES_PER_WORD = 48
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -95,29 +99,37 @@ def salted_join(
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that is cheap to measure: by broadcast if it is small, else with salting."""
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if fits_broadcast(lookup, size):
+    if size <= _setting(lookup, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
-def fits_broadcast(table: DataFrame, size_in_bytes: int) -> bool:
-    """Whether a table of a measured size may be sent to every executor."""
-    return size_in_bytes <= _setting(table, MAX_BROADCAST_BYTES)
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
+    """All rows that share their key with a ``wanted`` row, and a few others, found without shuffling ``rows``.
+
+    This is a Bloom filter kept as a table: each wanted key sets three bits of one 64-bit word. The
+    words are limited to what may be broadcast, and more keys than they can tell apart just let more rows pass.
+    """
+    words = max(1, min(wanted_rows // _KEYS_PER_WORD, _setting(rows, MAX_BROADCAST_BYTES) // _BYTES_PER_WORD))
+    word = F.expr(f"shiftrightunsigned({_key_hash(keys)}, 18) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({_key_hash(keys)}, {low}) & 63))" for low in (0, 6, 12)))
+    table = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    looked_up = rows.withColumn("_word", word).join(F.broadcast(table), "_word")
+    return looked_up.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
 
 
-def thin_out(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
     """Without a shuffle, keep the first row of each key in every batch of some thousand rows.
 
     Unlike its batch counterpart, ``dropDuplicates`` on a stream shuffles all rows as they are. Put
     before it, this keeps a row that is sent a billion times from swamping the task that owns its key.
     """
-    names = list(keys)
 
     # Nested, so that Spark ships the code with the task and executors need not have this package.
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(names)).append_column("place", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("place", "min")])
+            numbered = pa.table({"key": batch[key], "place": np.arange(batch.num_rows)})
+            firsts = numbered.group_by("key", use_threads=False).aggregate([("place", "min")])
             yield batch.take(firsts["place_min"].combine_chunks())
 
     return rows.mapInArrow(first_of_each, rows.schema)

@@ -53,6 +53,15 @@ def copy_key() -> list[Column]:
     return [F.expr(sql).alias(name) for name, sql in COPY_KEY.items()]
 
 
+def copy_key_text() -> Column:
+    """The copy key as one text that no other key gives, and that sorts by time.
+
+    In a sorted store, such as a stream's state, new keys then arrive at one end instead of all over.
+    """
+    parts = ["unix_micros(event_time)", "user_id", COPY_KEY["item_key"], "length(event_name)", "event_name"]
+    return F.concat_ws("|", *map(F.expr, [*parts, COPY_KEY["session_key"]]))
+
+
 def with_copy_key(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows that have all columns of their copy key."""
     return cleaned.withColumns({name: F.expr(sql) for name, sql in COPY_KEY.items() if sql != name})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import DAYS_BACK
 from tallyhouse.functions.instants import Dates, from_micros, instant, utc, utc_date
 from tallyhouse.operators.health import count_fresh, snapshot_from_counters
-from tallyhouse.operators.skew import fits_broadcast
+from tallyhouse.operators.skew import possible_matches
 from tallyhouse.operators.staging import clean, first_copies, new_first_copies
 from tallyhouse.plans import models
 from tallyhouse.sources.scratch import Workspace
@@ -23,9 +23,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 STAGED_EVENTS = "staged_events"
 
-# What one instant takes in a broadcast hash table.
-_BYTES_PER_INSTANT = 48
-
 
 class LogPosition(NamedTuple):
     """How much of a log has been dealt with: its greatest ``ingested_at``, and its rows per event date."""
@@ -123,9 +120,7 @@ def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int, dates:
 
 
 def _possible_copies(table: DatedTable, incoming: DataFrame) -> DataFrame:
-    """The stored rows of the incoming rows' dates; if those rows are few, only of their very instants."""
+    """The few stored rows that may be copies of incoming ones, so that the rest need not be shuffled."""
     rows_per_date = dict(incoming.groupBy("event_date").count().collect())
-    stored, instants = table.read_dates(rows_per_date), incoming.select("event_time")
-    if fits_broadcast(instants, sum(rows_per_date.values()) * _BYTES_PER_INSTANT):
-        return stored.join(F.broadcast(instants), "event_time", "left_semi")
-    return stored
+    stored = table.read_dates(rows_per_date)
+    return possible_matches(stored, incoming, ["event_time", "user_id"], sum(rows_per_date.values()))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.instants import Dates
 from tallyhouse.operators import dashboards
 from tallyhouse.operators.marts import metrics_by_segment
-from tallyhouse.operators.staging import first_copies
 from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, METRICS, QUALITY, RAW, compute, daily_facts, latest_dates
 from tallyhouse.queries.dataset import AS_OF, Dataset
 from tallyhouse.queries.models import dq_status_snapshots
@@ -31,7 +30,7 @@ def kpi_trend_long(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def kpi_by_segment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The daily KPIs for each platform, region and source, and overall, for the dashboard's filters."""
-    return metrics_by_segment(first_copies(Dates.window(as_of).select(Dataset(spark, data_dir).cleaned())))
+    return metrics_by_segment(Dates.window(as_of).select(Dataset(spark, data_dir).cleaned()))
 
 
 def funnel_steps_long(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.domain import SEGMENT_COLUMNS
 from tallyhouse.functions.instants import DAY, HOUR, micros
 from tallyhouse.operators.latency import ingestion_delay
 from tallyhouse.operators.skew import thin_out
-from tallyhouse.operators.staging import COPY_KEY, clean, with_copy_key
+from tallyhouse.operators.staging import clean, copy_key_text, with_copy_key
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.lifecycle import start, state_on_disk
 
@@ -33,7 +33,7 @@ def start_feed(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = N
 
     Every key is remembered for good, so the state grows with the log.
     """
-    unique = thin_out(_keyed(raw), COPY_KEY).dropDuplicates(list(COPY_KEY))
+    unique = thin_out(_keyed(raw), "key").dropDuplicates(["key"])
     return _append_to(UNIQUE_EVENTS, unique, warehouse, every)
 
 
@@ -58,22 +58,20 @@ def start_expiring_feed(
     delay = ingestion_delay()
     outcome = F.when(delay > micros(max_delay), TOO_LATE).when(delay < -micros(max_lead), TOO_EARLY).otherwise(EMITTED)
     # A refused row gets a key of its own, so that it neither hides another row nor is hidden.
-    keys = [*COPY_KEY, "refused_id"]
-    judged = _keyed(raw).withColumns({"outcome": outcome, "refused_id": F.when(outcome != EMITTED, F.col("event_id"))})
+    key = F.when(outcome == EMITTED, F.col("key")).otherwise(F.concat(F.lit("refused "), "event_id"))
     unique = (
-        thin_out(judged, keys)
+        thin_out(_keyed(raw).withColumns({"outcome": outcome, "key": key}), "key")
         .withWatermark("ingested_at", f"{micros(max_delay + max_lead)} microseconds")
-        .dropDuplicatesWithinWatermark(keys)
-        .drop("refused_id")
+        .dropDuplicatesWithinWatermark(["key"])
     )
     return _append_to(RECENT_UNIQUE_EVENTS, unique, warehouse, every)
 
 
 def _keyed(raw: DataFrame) -> DataFrame:
-    return with_copy_key(clean(raw)).select(*FEED_COLUMNS)
+    return with_copy_key(clean(raw)).select(*FEED_COLUMNS, copy_key_text().alias("key"))
 
 
 def _append_to(name: str, feed: DataFrame, warehouse: Warehouse, every: timedelta | None) -> StreamingQuery:
-    writer = feed.writeStream.format("parquet").option("path", warehouse.path(name))
+    writer = feed.drop("key").writeStream.format("parquet").option("path", warehouse.path(name))
     with state_on_disk(feed.sparkSession):
         return start(writer, warehouse, name, every)

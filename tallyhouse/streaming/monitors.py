@@ -14,7 +14,7 @@ from tallyhouse.functions.events import named, rule_counters
 from tallyhouse.operators.health import platform_alerts, platform_hours
 from tallyhouse.operators.sketches import live_daily_kpis
 from tallyhouse.operators.skew import thin_out
-from tallyhouse.operators.staging import COPY_KEY, clean, copy_key
+from tallyhouse.operators.staging import clean, copy_key_text
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.lifecycle import keep_current, state_on_disk
@@ -28,8 +28,8 @@ PLATFORM_ALERTS = "platform_alerts"
 def start_event_rate(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Count events, each once, in ten-minute windows that start every five minutes."""
     windows = (
-        thin_out(clean(raw).select(*copy_key()), COPY_KEY)
-        .dropDuplicates()
+        thin_out(clean(raw).select(copy_key_text().alias("key"), "event_time", "event_name"), "key")
+        .dropDuplicates(["key"])
         .groupBy(F.window("event_time", "10 minutes", "5 minutes"))
         .agg(
             F.count("*").alias("event_cnt"),

@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.running import previous, running_min, running_sum, with_running
-from tallyhouse.operators.skew import MAX_BROADCAST_BYTES, balanced_slices, lookup_join, salted_join, thin_out
+from tallyhouse.operators.skew import (
+    MAX_BROADCAST_BYTES,
+    balanced_slices,
+    lookup_join,
+    possible_matches,
+    salted_join,
+    thin_out,
+)
 from tests.comparison import assert_same_rows, column_of, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -51,8 +58,17 @@ def test_a_salted_join_spreads_the_busy_key_over_tasks(spark, configure, rows):
     assert largest(joined.withColumn("task", F.spark_partition_id()), "task") < ROWS / 4
 
 
+@pytest.mark.parametrize(("limit", "most_rows"), [(2**20, ROWS / 8), (5000, ROWS / 2), (0, ROWS)])
+def test_a_bloom_filter_of_any_size_loses_no_match(configure, rows, limit, most_rows):
+    configure(MAX_BROADCAST_BYTES, limit)
+    wanted = rows.where("id % 10 = 3")
+    found = possible_matches(rows, wanted, ["id", "at"], ROWS // 10)
+    assert wanted.exceptAll(found).isEmpty() and found.exceptAll(rows).isEmpty()
+    assert found.count() <= most_rows
+
+
 def test_thinning_keeps_every_key_and_at_most_one_of_its_rows_per_batch(rows):
-    thinned = thin_out(rows, ["key"])
+    thinned = thin_out(rows, "key")
     assert largest(thinned, "key") <= rows.rdd.getNumPartitions() + ROWS / 10_000
     assert_same_rows(thinned.select("key").distinct(), rows.select("key").distinct())
     assert thinned.exceptAll(rows).isEmpty()

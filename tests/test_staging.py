@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.operators.staging import stage, staging_view
+from tallyhouse.operators.staging import clean, copy_key_text, stage, staging_view
 from tallyhouse.plans.landing import land_messages
 from tallyhouse.plans.models import STAGING, publish_staging_view
 from tallyhouse.queries.dataset import Dataset
@@ -37,11 +37,13 @@ def test_values_are_normalised(spark):
         ({"item_id": None}, {"item_id": -1}, 1),
         ({"price": 1, "platform": "ios"}, {"price": 2, "platform": "web"}, 1),
         ({"session_id": "a"}, {"session_id": "A"}, 2),
+        ({"event_name": "a|b", "session_id": "c"}, {"event_name": "a", "session_id": "b|c"}, 2),
         ({}, {"event_time": "2024-02-10 12:00:00.000001"}, 2),
     ],
 )
 def test_what_counts_as_a_copy(spark, one, other, events):
-    assert stage(log_of(spark, event(**one), event(**other))).count() == events
+    raw = log_of(spark, event(**one), event(**other))
+    assert stage(raw).count() == clean(raw).select(copy_key_text()).distinct().count() == events
 
 
 def test_the_earliest_copy_then_the_least_id_wins_with_its_own_nulls(spark):
