@@ -52,7 +52,6 @@ _OPTIONS = {
     "last": {"type": date.fromisoformat, "required": True, "help": "the last date, included"},
     "delivery": {"type": int, "required": True, "help": "a number that is stored with the rows this delivery writes"},
     "every": {"type": seconds, "help": "seconds between micro-batches (default: catch up and stop)"},
-    "max_writes": {"type": int, "default": 16, "help": "rewrite what lies in more writes (default: %(default)s)"},
     "live_only": {"action": "store_true", "help": "keep the log's rows and ignore the backfill"},
     "clear": {"action": "store_true", "help": "replace everything in the log instead of appending"},
 }

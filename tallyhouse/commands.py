@@ -126,10 +126,10 @@ def stream(warehouse: Warehouse, job: str, source: str, every: timedelta | None,
     start(stream_table(warehouse.spark, source, schema), warehouse, every=every, **clock).awaitTermination()
 
 
-def compact(warehouse: Warehouse, max_writes: int) -> None:
-    """Rewrite what many small writes have scattered, and print the folders that no table uses any more."""
+def compact(warehouse: Warehouse) -> None:
+    """Merge all small writes, and print the folders that no table uses any more. No other job may be writing."""
     for table in warehouse.tables().values():
-        table.compact(max_writes)
+        table.compact()
         for folder in table.unused_folders():
             print(folder)
 

@@ -12,14 +12,13 @@ which is what lets jobs be repeated safely. A table has one writer at a time. No
 deleted: ``unused_folders`` tells a retention job what may go.
 """
 
-from __future__ import annotations
-
 import json
 import logging
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +30,12 @@ from tallyhouse.sources.schemas import ddl
 
 logger = logging.getLogger(__name__)
 
+# A job that appends every few minutes would otherwise pile up folders without end.
+MAX_UNMERGED_WRITES = 64
+
+# Folders are named like partitions, so that one scan can read many.
+_WRITTEN, _MERGED = "write=w", "write=m"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -86,18 +91,16 @@ class Table:
         base = self.current()
         return " UNION ALL ".join(parquet_query(self._data_path(folder), base.schema) for folder in base.folders)
 
-    def replace(self, rows: DataFrame, **marks) -> Table:
+    def replace(self, rows: DataFrame, **marks) -> Self:
         """Make the given rows the whole table. Earlier marks go with the rows that they described."""
         return self._rewrite(Commit(self.current().version), rows, marks)
 
-    def append(self, rows: DataFrame, **marks) -> Table:
-        """Add rows, leaving the stored files as they are."""
+    def append(self, rows: DataFrame, **marks) -> Self:
+        """Add rows to the stored ones."""
         base = self.current()
-        self._check_columns(base, rows)
-        self._commit(base, dict(rows.dtypes), base.folders + self._write(rows), marks)
-        return self
+        return self._extend(base, base.folders, rows, marks)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **marks) -> Table:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **marks) -> Self:
         """Replace the stored rows that have the key of a given row, and add the other given rows."""
         base = self.current()
         if base.folders:
@@ -108,13 +111,13 @@ class Table:
             rows = both.withColumn("_place", place).where("_place = 1").drop("_age", "_place")
         return self._rewrite(base, rows, marks)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], **marks) -> Table:
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], **marks) -> Self:
         """Add the rows whose key is not stored yet."""
         if self.exists():
             rows = rows.join(self.read(), list(keys), "left_anti").select(rows.columns)
         return self.append(rows, **marks)
 
-    def replace_where(self, condition: Column, rows: DataFrame, **marks) -> Table:
+    def replace_where(self, condition: Column, rows: DataFrame, **marks) -> Self:
         """Put the given rows in place of the stored rows that meet a condition."""
         base = self.current()
         if base.folders:
@@ -123,10 +126,15 @@ class Table:
         return self._rewrite(base, rows, marks)
 
     def compact(self, max_writes: int = 1) -> None:
-        """Rewrite the table if it is scattered over more than ``max_writes`` writes."""
-        base = self.current()
-        if len(base.folders) > max_writes:
-            self._rewrite(base, self._scan(base, base.folders).hint("rebalance"), {})
+        """Merge the writes of the table, or of each date, that has over ``max_writes``. No row is merged twice."""
+        base, unmerged = self.current(), defaultdict(list)
+        for folder in base.folders:
+            if folder.startswith(_WRITTEN):
+                unmerged[folder.partition("/")[2]].append(folder)
+        scattered = {folder for folders in unmerged.values() if len(folders) > max_writes for folder in folders}
+        if scattered:
+            merged = self._write(self._scan(base, sorted(scattered)).hint("rebalance"), _MERGED)
+            self._commit(base, base.schema, [folder for folder in base.folders if folder not in scattered] + merged, {})
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. Ask while no job is writing the table."""
@@ -148,12 +156,18 @@ class Table:
         reader = self.spark.read.schema(ddl(commit.schema)).option("basePath", self._data_path())
         return reader.parquet(*map(self._data_path, folders)).selectExpr(*commit.schema)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = _new_folder()
+    def _write(self, rows: DataFrame, prefix: str = _WRITTEN) -> list[str]:
+        folder = prefix + uuid4().hex
         write_parquet(rows, self._data_path(folder))
         return [folder]
 
-    def _rewrite(self, base: Commit, rows: DataFrame, marks: dict) -> Table:
+    def _extend(self, base: Commit, kept: list[str], rows: DataFrame, marks: dict) -> Self:
+        self._check_columns(base, rows)
+        self._commit(base, dict(rows.dtypes), kept + self._write(rows), marks)
+        self.compact(MAX_UNMERGED_WRITES)
+        return self
+
+    def _rewrite(self, base: Commit, rows: DataFrame, marks: dict) -> Self:
         self._commit(base, dict(rows.dtypes), self._write(rows), marks)
         return self
 
@@ -180,30 +194,20 @@ class DatedTable(Table):
         base, wanted = self.current(), set(dates)
         return self._scan(base, [folder for folder in base.folders if _date_of(folder) in wanted])
 
-    def replace_dates(self, dates: Collection[date], rows: DataFrame, **marks) -> DatedTable:
+    def replace_dates(self, dates: Collection[date], rows: DataFrame, **marks) -> Self:
         """Drop the stored rows of some dates and add the given rows, of any date, in one step."""
         base, dropped = self.current(), set(dates)
-        self._check_columns(base, rows)
-        kept = [folder for folder in base.folders if _date_of(folder) not in dropped]
-        self._commit(base, dict(rows.dtypes), kept + self._write(rows), marks)
-        return self
+        return self._extend(base, [folder for folder in base.folders if _date_of(folder) not in dropped], rows, marks)
 
     def dates_changed_since(self, version: int) -> set[date]:
         """The dates whose folders differ between an earlier version and the latest one."""
         earlier = json.loads(self._folder.read_text(_commit_file(version)))["folders"] if version else []
         return {_date_of(folder) for folder in set(earlier) ^ set(self.current().folders)}
 
-    def compact(self, max_writes: int = 1) -> None:
-        """Rewrite the dates that are scattered over more than ``max_writes`` writes."""
-        writes = Counter(_date_of(folder) for folder in self.current().folders)
-        scattered = [day for day, count in writes.items() if count > max_writes]
-        if scattered:
-            self.replace_dates(scattered, self.read_dates(scattered))
-
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, prefix: str = _WRITTEN) -> list[str]:
         order = ["event_date", *self._cluster_by]
         spread = rows.repartitionByRange(*order) if self._cluster_by else rows.hint("rebalance", "event_date")
-        folder = _new_folder()
+        folder = prefix + uuid4().hex
         write_parquet(spread.sortWithinPartitions(*order), self._data_path(folder), "event_date")
         names = self._folder.subfolders(f"data/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith("event_date=")]
@@ -219,10 +223,5 @@ def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
-def _new_folder() -> str:
-    # Named like a partition, so that one scan can read many writes.
-    return f"write=w{uuid4().hex}"
-
-
 def _date_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

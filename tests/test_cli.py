@@ -32,7 +32,7 @@ def test_from_messages_and_lines_to_an_answer_in_sql(call, tmp_path, capsys):
     call(f"stream landing --source {messages}")
     call(f"load-lines --lines {deliver(tmp_path, 'event_lines', [line(1, {'user_id': 6, 'event_name': 'view'})])}")
 
-    call("compact --max-writes 1")
+    call("compact")
     assert capsys.readouterr().out.count("/raw_events/data/") == 6
     call("refresh --as-of 2024-02-10T13:00")
     call("sql 'SELECT dau * 1000 + (SELECT count(*) FROM stg_events) AS both FROM mart_daily_metrics'")

@@ -93,15 +93,20 @@ def test_a_date_is_read_and_replaced_without_the_files_of_others(spark, warehous
     assert table.dates_changed_since(1) == {SECOND}
 
 
-def test_compaction_rewrites_only_scattered_dates_and_deletes_nothing(spark, warehouse):
+def test_appends_merge_only_scattered_dates_and_delete_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables.MAX_UNMERGED_WRITES", 1)
     table = warehouse.dated_table("t")
     for day, row_id in ((FIRST, 1), (SECOND, 2), (SECOND, 3)):
         table.append(dated(spark, day, row_id))
-    table.compact()
     assert table.dates_changed_since(3) == {SECOND}
     assert column_of(table.read(), "id") == [1, 2, 3]
     assert [Path(folder).exists() for folder in table.unused_folders()] == [True, True]
 
+    merged_once = set(table.read().inputFiles())
+    table.append(dated(spark, SECOND, 4)).append(dated(spark, SECOND, 5))
+    assert merged_once < set(table.read().inputFiles()) and len(table.current().folders) == 3
+    assert column_of(table.read(), "id") == [1, 2, 3, 4, 5]
+
 
 def test_a_warehouse_finds_its_tables(spark, warehouse):
     assert warehouse.tables() == {}
