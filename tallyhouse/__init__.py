@@ -9,6 +9,7 @@ the bottom up:
 * ``plans``: batch jobs that run operators and store their results.
 * ``streaming``: the same tables kept current by Structured Streaming.
 * ``queries``: ready-made runs of all the above over one folder of input tables.
+* ``commands`` and ``cli``: the jobs and queries on the command line.
 """
 
 __version__ = "0.1.0"

@@ -18,7 +18,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import Self
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -72,7 +72,7 @@ class Table:
         """Whether the table was ever written, be it with no rows."""
         return bool(self.current().schema)
 
-    def mark(self, name: str, default=None):
+    def mark(self, name: str, default: Any = None) -> Any:
         """The value of a mark."""
         return self.current().marks.get(name, default)
 

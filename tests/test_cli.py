@@ -49,6 +49,11 @@ def test_each_kind_of_refresh_builds_the_mart(call, warehouse, tmp_path, command
     assert column_of(warehouse.read(METRICS), "updated_at") == [NOON]
 
 
+def test_a_stream_builds_the_mart_as_of_a_given_time(call, warehouse, tmp_path):
+    call(f"stream daily-tables --source {deliver(tmp_path, 'raw_events', [event()])} --as-of 2024-02-10T12:00")
+    assert column_of(warehouse.read(METRICS), "updated_at") == [NOON]
+
+
 def test_a_turn_to_fail_is_alerted_once_and_leads_to_its_event(call, warehouse, tmp_path):
     log = deliver(tmp_path, "raw_events", [event(), event("Junk", NOON + HOUR)])
     for hour in (12, 13):
