@@ -28,6 +28,9 @@ STREAMED_EVENTS = "streamed_events"
 # the same moment, rows that are no lines come first, and lines then go by their own id.
 _LINE_ORDER = ("ingested_at", "line_id NULLS FIRST", "event_id")
 
+# The mark with the version of a table of events from which the daily tables were last built.
+_REBUILT = "rebuilt_version"
+
 
 def start_daily_tables(
     raw: DataFrame,
@@ -63,17 +66,18 @@ def start_lines_to_metrics(
 ) -> StreamingQuery:
     """Load a stream of JSON lines onto the warehouse's log, and keep the KPI mart current.
 
-    The first micro-batch builds the whole window, so that the rows already in the log count too.
+    The first micro-batch on a new or reloaded log builds the whole window, so that its rows count too.
     """
     log, mart = warehouse.raw_log, warehouse.table(models.METRICS)
 
     def update_mart(touched: set[date]) -> None:
         now = utc(as_of)
         window = Dates.window(now, days_back)
-        dates = Dates.of([day for day in touched if day >= window.first]) if mart.mark("follows_lines") else window
+        is_new_log = log.table.mark(_REBUILT) is None
+        dates = window if is_new_log else Dates.of([day for day in touched if day >= window.first])
         cleaned = dates.select(clean(log.read(dates.listed), "line_id"))
         facts = models.daily_facts(cleaned, [models.METRICS], _LINE_ORDER)
-        mart.replace_where(dates.hold("dt"), daily_metrics(facts, now), follows_lines=True)
+        mart.replace_where(dates.hold("dt"), daily_metrics(facts, now))
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         load_lines(batch, warehouse)
@@ -84,9 +88,9 @@ def start_lines_to_metrics(
 
 def _catch_up(events: DatedTable, rebuild: Callable[[set[date]], object]) -> None:
     """Rebuild the dates that changed since the last rebuild to finish, wherever a stop came in between."""
-    rebuilt = events.mark("rebuilt_version")
+    rebuilt = events.mark(_REBUILT)
     touched = events.dates_changed_since(rebuilt or 0)
     if touched or rebuilt is None:
         version = events.current().version
         rebuild(touched)
-        events.set_marks(rebuilt_version=version)
+        events.set_marks(**{_REBUILT: version})

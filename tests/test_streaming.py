@@ -11,7 +11,7 @@ import pytest
 from tallyhouse.functions.instants import DAY, HOUR, MINUTE, SECOND
 from tallyhouse.operators.sketches import live_daily_kpis
 from tallyhouse.operators.staging import COPY_KEY, clean, stage, with_copy_key
-from tallyhouse.plans.landing import QUARANTINED_LINES, REJECTED_MESSAGES, land_messages
+from tallyhouse.plans.landing import QUARANTINED_LINES, REJECTED_MESSAGES, land_messages, store_by_date
 from tallyhouse.plans.models import METRICS, read_daily_tables
 from tallyhouse.queries import streams, streams_sql
 from tallyhouse.queries.dataset import AFTER_LANDING, TABLES, Dataset
@@ -21,7 +21,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import dedup, marts, monitors
 from tallyhouse.streaming.landing import start_landing
 from tests.awkward import TICK
-from tests.builders import NOON, deliver, event
+from tests.builders import NOON, deliver, event, line, log_of
 from tests.comparison import assert_matches_sql, assert_same_rows, column_of, connect, fetch
 from tests.faults import stopped_at
 
@@ -78,6 +78,15 @@ def test_metrics_from_lines_equal_the_batch_build(spark, run_with_stop, warehous
     assert_same_rows(handled, data.table("event_lines").select("line_id"))
 
 
+def test_metrics_from_lines_follow_a_log_that_was_reloaded_in_between(spark, run, warehouse):
+    start, view = partial(marts.start_lines_to_metrics, as_of=NOON), {"user_id": 5, "event_name": "view"}
+    store_by_date(log_of(spark, event(at=NOON - DAY)), warehouse)
+    run(start, "event_lines", [line(1, view)])
+    store_by_date(log_of(spark, event()), warehouse)
+    run(start, "event_lines", [line(2, view)])
+    assert column_of(warehouse.read(METRICS), "dau") == [2]
+
+
 @pytest.mark.parametrize("stop", [("raw_events", False), ("raw_events", True)])
 def test_messages_land_exactly_once(spark, run_with_stop, warehouse, awkward_dir, stop):
     run_with_stop(start_landing, "producer_rows", stopped_at(*stop))
