@@ -78,7 +78,7 @@ def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join in which the rows of a busy key are spread over many tasks.
+    """An inner, left, semi or anti join in which the rows of a busy key are spread over many tasks.
 
     ``lookup`` has few rows per key; those of a busy key are repeated in proportion to its share.
     The salt is a hash of the whole row, so a retried task sends each row where it went before.
@@ -96,12 +96,14 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a table that is cheap to measure: by broadcast if it is small, else with salting."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
+) -> DataFrame:
+    """Join to a table that is cheap to measure: by broadcast if it is small, else as ``salted_join`` does."""
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= _setting(lookup, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, sample)
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
