@@ -78,14 +78,10 @@ def rotate_perspectives(
         .agg(F.sort_array(F.collect_set(F.struct("place", "tie", "speaker", "content"))).alias("turns"))
     )
     participants = outline.where(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("perspective"))
-    views = salted_join(outline.select("conv_id", "part").distinct(), participants.distinct(), ["conv_id"], sample=outline)
+    part_keys = outline.select("conv_id", "part").distinct()
+    views = salted_join(part_keys, participants.distinct(), ["conv_id"], sample=outline)
 
     messages = F.transform("turns", lambda turn: template.message(turn, F.col("perspective")))
-    ends = accumulate(F.transform("messages", lambda message: F.length(message.text)), add)
-    # A message's last character is the line break after its end marker.
-    spans = F.zip_with(
-        "messages", ends, lambda message, end: F.struct((end - 1 - message.trained).alias("start"), (end - 1).alias("end"))
-    )
     return (
         parts.join(views, ["conv_id", "part"])
         .withColumn("messages", messages)
@@ -95,16 +91,26 @@ def rotate_perspectives(
             "part",
             F.size("messages").alias("n_turns"),
             F.array_join("messages.text", "").alias("text"),
-            F.filter(spans, lambda span: span.start < span.end).alias("loss_mask"),
+            _loss_mask(F.col("messages")).alias("loss_mask"),
             F.aggregate("messages", F.lit(0), lambda total, message: total + message.trained).alias("n_trained_chars"),
         )
     )
 
 
+def _loss_mask(messages: Column) -> Column:
+    # A message's last character is the line break after its end marker, which is not trained.
+    def trained_span(message: Column, end: Column) -> Column:
+        return F.struct((end - 1 - message.trained).alias("start"), (end - 1).alias("end"))
+
+    ends = accumulate(F.transform(messages, lambda message: F.length(message.text)), add)
+    return F.filter(F.zip_with(messages, ends, trained_span), lambda span: span.start < span.end)
+
+
 def _outline(turns: DataFrame, marker_chars: int, part_chars: int) -> DataFrame:
     """Each distinct turn's speaker and ``part``, worked out without moving any text."""
     chars = (F.length("content") + F.length("speaker") + marker_chars).alias("chars")
     sizes = materialize(turns.select(*_TURN_KEY, "speaker", chars).distinct(), "turn-sizes")
     keys, order = _TURN_KEY[:1], _TURN_KEY[1:]
     reached = with_running(sizes, keys, order, balanced_slices(sizes, keys, order), reach=running_sum(F.col("chars")))
-    return materialize(reached.selectExpr(*_TURN_KEY, "speaker", f"(reach - chars) DIV {part_chars} AS part"), "outline")
+    placed = reached.selectExpr(*_TURN_KEY, "speaker", f"(reach - chars) DIV {part_chars} AS part")
+    return materialize(placed, "outline")

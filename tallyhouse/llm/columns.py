@@ -34,4 +34,7 @@ def accumulate(numbers: Column, combine: Callable[[Column, Column], Column]) ->
         reach = F.pow(2, level).cast("int")
         return F.transform(partial, lambda own, at: F.coalesce(combine(F.get(partial, at - reach), own), own))
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen))
+    def all_passes(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen)
+
+    return let(numbers, all_passes)

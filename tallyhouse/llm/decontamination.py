@@ -11,7 +11,7 @@ cannot be within the allowed edits of any item. That count neither loses a match
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, repeat
@@ -19,7 +19,7 @@ from math import ceil
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.cgk import EditHash, best_alignment
@@ -140,7 +140,8 @@ class BenchmarkIndex:
         for tables, places in self._tables:
             for start, window in tables.collisions(symbols, grams):
                 item, offset = places[window]
-                suspected_starts[min(int(ends.searchsorted(start, "right")), len(texts) - 1), item].append(start - offset)
+                text = min(int(ends.searchsorted(start, "right")), len(texts) - 1)
+                suspected_starts[text, item].append(start - offset)
 
         leaks = [[] for _ in texts]
         for (text, item), starts in sorted(suspected_starts.items()):
@@ -152,7 +153,7 @@ class BenchmarkIndex:
                 leaks[text].append((item_id, edits, low + start - text_start, end - start))
         return leaks
 
-    def _spell(self, words: Sequence[str]) -> np.ndarray:
+    def _spell(self, words: Iterable[str]) -> np.ndarray:
         return np.fromiter(map(self._symbols.get, words, repeat(_FOREIGN)), np.uint32)
 
 
@@ -189,5 +190,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Leak
     return lookup_join(rows, leaked, ["row_key"], "anti").select("row.*")
 
 
-def _row_key():
+def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("row_key")

@@ -40,6 +40,8 @@ _FEATURE_BITS = 14
 _MAX_MACHINES = 1024
 # Turns margins into odds, such that a text right on a machine's margin gets 95%.
 _SLOPE = 3.0
+# The side that a language takes in a machine.
+_ROLE = {"label": "string", "machine": "int", "sign": "int"}
 
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -124,11 +126,8 @@ def fit_language_model(
             for side, sign in zip(pair, (1, -1))
             for language in side
         ]
-        trained = (
-            sample.join(F.broadcast(literal_rows(spark, roles, {"label": "string", "machine": "int", "sign": "int"})), "label")
-            .groupBy("machine")
-            .applyInArrow(_train_machine, "machine int, weights array<float>")
-        )
+        examples = sample.join(F.broadcast(literal_rows(spark, roles, _ROLE)), "label")
+        trained = examples.groupBy("machine").applyInArrow(_train_machine, "machine int, weights array<float>")
         weights = np.zeros((1 << _FEATURE_BITS, len(matches)), np.float32)
         for machine, column in trained.collect():
             weights[:, machine] = column

@@ -118,7 +118,8 @@ class LicenseModel:
             text, best = firsts.searchsorted(paragraph, "right") - 1, 1 + own[1:].argmax()
             start, family = offsets[paragraph] - offsets[firsts[text]], self.classes[best]
             similarity = self.templates.similarity(family, columns[bounds[paragraph] : bounds[paragraph + 1]])
-            found[text].append((start, start + len(paragraphs[paragraph]), family, round(float(own[best]), 4), similarity))
+            end, probability = start + len(paragraphs[paragraph]), round(float(own[best]), 4)
+            found[text].append((start, end, family, probability, similarity))
         return found
 
 
@@ -182,7 +183,8 @@ def fit_license_model(
 
 def _sample_paragraphs(documents: DataFrame, sample_documents: int) -> list[str]:
     sample = labelled_texts(documents, documents.select("doc_id", F.lit(UNKNOWN).alias("label")), sample_documents)
-    usable = F.filter(F.split(body(), _PARAGRAPH_BREAK.pattern), lambda one: F.length(one).between(1, _MAX_EXAMPLE_CHARS))
+    cut = F.split(body(), _PARAGRAPH_BREAK.pattern)
+    usable = F.filter(cut, lambda one: F.length(one).between(1, _MAX_EXAMPLE_CHARS))
     shuffled = F.sort_array(F.transform(usable, lambda one: F.struct(F.xxhash64(one), one.alias("paragraph"))))
     paragraphs = sample.select(F.explode(F.slice(shuffled["paragraph"], 1, _PARAGRAPHS_PER_DOCUMENT)))
     return sorted(paragraph for (paragraph,) in paragraphs.collect())

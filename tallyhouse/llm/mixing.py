@@ -125,7 +125,8 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings = Mix
         total = round(sources.agg(F.sum("target")).first()[0] or 0)
         block_words = max(1, min(settings.max_block_words, total // settings.min_blocks))
 
-        drawn = lookup_join(sizes, sources, ["source_key"]).withColumn("draw", F.xxhash64(F.lit(settings.seed), "row_key"))
+        draw = F.xxhash64(F.lit(settings.seed), "row_key")
+        drawn = lookup_join(sizes, sources, ["source_key"]).withColumn("draw", draw)
         measures = {"position": running_sum(F.lit(1)), "reach": running_sum(F.col("size"))}
         layout = with_running(drawn, ["source_no"], ["draw", "row_key"], _slices(_top_bits("draw")), **measures)
 

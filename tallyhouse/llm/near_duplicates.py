@@ -27,6 +27,7 @@ from tallyhouse.sources.scratch import Workspace, materialize
 
 # Besides its shingles, each text counts as this many towards the size of a block, which bounds the texts in it.
 _TEXT_LOAD = 1000
+_LABELLED_MEMBER = "anchor bigint, doc_id bigint, bands bigint, load bigint, label bigint"
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
         members = _candidate_groups(sketches.where("doc_id = original"), workspace)
         wanted = workspace.materialize(members.select("doc_id").distinct())
-        links = _verified_links(members, workspace.materialize(lookup_join(texts, wanted, ["doc_id"])), similarity, workspace)
+        candidates = workspace.materialize(lookup_join(texts, wanted, ["doc_id"]))
+        links = _verified_links(members, candidates, similarity, workspace)
 
         components = connected_components(workspace.materialize(links))
         names = workspace.materialize(components.groupBy("component").agg(F.min("node").alias("class_id")))
@@ -120,11 +122,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Of repeated rows one stays. Rows without an id belong to no class, so they all stay.
     """
     classes = near_duplicate_classes(documents, similarity)
-    alone = lookup_join(documents, classes.where("doc_id != class_id OR n_rows > 1").select("doc_id"), ["doc_id"], "anti")
+    surplus = classes.where("doc_id != class_id OR n_rows > 1").select("doc_id")
+    kept = lookup_join(documents, surplus, ["doc_id"], "anti")
     repeated = classes.where("doc_id = class_id AND n_rows > 1").select("doc_id")
     if not repeated.isEmpty():
-        alone = alone.unionByName(lookup_join(documents, repeated, ["doc_id"]).dropDuplicates(["doc_id"]))
-    return alone.to(documents.schema)
+        kept = kept.unionByName(lookup_join(documents, repeated, ["doc_id"]).dropDuplicates(["doc_id"]))
+    return kept.to(documents.schema)
 
 
 def _candidate_groups(sketches: DataFrame, workspace: Workspace) -> DataFrame:
@@ -215,7 +218,7 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .withColumn("is_anchor", F.col("doc_id") == F.col("anchor"))
         .repartition(partitions, "anchor", "low", "high")
         .groupBy("anchor", "low", "high")
-        .applyInArrow(lambda tile: similarity.verify(tile), "anchor long, doc_id long, bands long, load long, label long")
+        .applyInArrow(lambda tile: similarity.verify(tile), _LABELLED_MEMBER)
     )
 
 

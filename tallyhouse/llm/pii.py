@@ -41,6 +41,7 @@ _IBAN_COUNTRIES = {
     31: "MT",
 }
 _IBAN = "|".join(f"(?:{codes})(?: ?[A-Z0-9]){{{length - 2}}}" for length, codes in _IBAN_COUNTRIES.items())
+_SPAN_FIELDS = ("kind", "start", "end", "score")
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -74,7 +75,10 @@ def _is_ip_address(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Detector:
-    """One kind of personal data. A match that ``confirm`` accepts starts out with ``score``."""
+    """One kind of personal data. A match that ``confirm`` accepts starts out with ``score``.
+
+    Every match must hold a digit or an @, since texts with neither are not searched.
+    """
 
     kind: str
     pattern: str
@@ -154,14 +158,12 @@ def pii_spans(text: Column, detectors: Sequence[Detector] = DETECTORS, min_score
     def find(whole: Column) -> Column:
         found = F.concat(*(_scored_matches(whole, detector, rank) for rank, detector in enumerate(detectors)))
         ordered = F.sort_array(F.filter(found, lambda span: span.score >= min_score))
-        return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_FIELDS)))
+        spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_FIELDS)))
+        return F.when(whole.rlike("[0-9@]"), spans).otherwise(F.array())
 
     return let(body(text), find)
 
 
-_SPAN_FIELDS = ("kind", "start", "end", "score")
-
-
 def _scored_matches(text: Column, detector: Detector, rank: int) -> Column:
     """All matches of one detector, with a null score where its check fails.
 
@@ -210,23 +212,29 @@ def redacted(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
-            return F.when(span.start >= done, F.concat(cut(done, span.start), F.lit("["), F.upper(span.kind), F.lit("]")))
+            placeholder = F.format_string("[%s]", F.upper(span.kind))
+            return F.when(span.start >= done, F.concat(cut(done, span.start), placeholder))
 
         rest = cut(F.element_at(reach, -1), F.shiftright(F.length(wide), 2))
         return F.concat(F.array_join(F.transform(own, up_to), ""), rest)
 
     def rewrite_any(own: Column) -> Column:
-        parts = F.struct(F.encode(body(text), "UTF-32").alias("wide"), accumulate(own["end"], F.greatest).alias("reach"))
+        wide, reach = F.encode(body(text), "UTF-32"), accumulate(own["end"], F.greatest)
+        parts = F.struct(wide.alias("wide"), reach.alias("reach"))
         return F.when(F.size(own) > 0, let(parts, lambda made: rewrite(own, made.wide, made.reach))).otherwise(text)
 
     return let(spans, rewrite_any)
 
 
-def find_pii(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = MIN_SCORE) -> DataFrame:
+def find_pii(
+    documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The ``doc_id`` and ``spans`` of each whole text; every input row, repeated or without an id, gives one row."""
     return documents.select("doc_id", pii_spans(F.col("text"), detectors, min_score).alias("spans"))
 
 
-def redact_pii(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = MIN_SCORE) -> DataFrame:
+def redact_pii(
+    documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = MIN_SCORE
+) -> DataFrame:
     """All rows and columns of the documents, with the personal data in ``text`` replaced. A null text stays null."""
     return documents.withColumn("text", redacted(F.col("text"), pii_spans(F.col("text"), detectors, min_score)))

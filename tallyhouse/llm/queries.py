@@ -71,7 +71,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     scored = corpus.spread_documents().select("doc_id", toxicity(corpus_lexicon(corpus)).alias("found"))
     predicted = (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted")
-    return scored.select("doc_id", in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), "found.score", predicted, "found.terms")
+    held_out = in_fold(*TOXICITY_TEST_FOLD).alias("held_out")
+    return scored.select("doc_id", held_out, "found.score", predicted, "found.terms")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         .withColumnRenamed("doc_id", "leaked_id")
     )
     marked = corpus.table("documents").join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left")
-    return marked.select("doc_id", F.isnotnull("leaks").alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks"))
+    return marked.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

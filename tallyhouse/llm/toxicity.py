@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import sums
 from tallyhouse.llm.columns import body
 from tallyhouse.llm.lexicon import ENGLISH, Lexicon, fold
 from tallyhouse.llm.sampling import labelled_texts
@@ -26,8 +27,10 @@ _STEM_LENGTHS, _MIN_STEM_WORDS = range(3, 11), 3
 _MAX_TERM_CHARS = 40
 # The evidence that stands for all toxicity which no term explains, and the clean exposure that each term is
 # assumed to have had, so that a few coincidences earn it little.
-_UNEXPLAINED, _PRIOR_EXPOSURE = 0.01, 1.0
-_MIN_WEIGHT = 0.05
+_UNEXPLAINED, _PRIOR_EXPOSURE = 0.01, 2.0
+# Weights are fitted as probabilities, and then stretched so that even odds get the score ``THRESHOLD``.
+_STRETCH = np.log(1 - THRESHOLD) / np.log(0.5)
+_MIN_WEIGHT = 0.1
 
 
 def toxicity(lexicon: Lexicon = ENGLISH, text: Column | str = "text") -> Column:
@@ -64,7 +67,8 @@ def fit_lexicon(
         new = [term for term in _promising_terms(sample, clean / toxic, max_terms) if term not in known]
         trial = Lexicon({**dict.fromkeys(new, 0.0), **seed.weights}, seed.exceptions)
         found = sample.select("label", F.xxhash64("text").alias("order"), _matches(trial, "text").alias("found"))
-        hits = found.select("label", "order", _exposure(F.col("found.n_words")).alias("exposure"), "found.terms").toArrow()
+        exposure = _exposure(F.col("found.n_words")).alias("exposure")
+        hits = found.select("label", "order", exposure, "found.terms").toArrow()
 
     weights = _fit_weights(hits.sort_by([("order", "ascending"), ("label", "ascending")]), trial)
     return Lexicon({term: weight for term, weight in weights.items() if weight >= _MIN_WEIGHT}, seed.exceptions)
@@ -91,7 +95,7 @@ def _promising_terms(sample: DataFrame, clean_per_toxic: float, limit: int) -> l
         .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
         .select("toxic", "clean", F.explode(F.array_compact(F.array(word, *stems))).alias("term"))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("words"))
+        .agg(*sums("toxic", "clean"), F.count_if(F.col("toxic") > 0).alias("words"))
         .where((F.col("toxic") >= _MIN_SUPPORT) & (F.col("toxic") * clean_per_toxic >= _MIN_LIFT * F.col("clean")))
         .where(~F.col("term").endswith("*") | (F.col("words") >= _MIN_STEM_WORDS))
     )
@@ -104,7 +108,7 @@ def _fit_weights(hits: pa.Table, trial: Lexicon, iterations: int = 300) -> dict[
     Each toxic text's blame is shared among its terms by their weights, and a term's next weight is its blame per
     exposure. So a word that only keeps bad company loses its weight to the words that explain more texts.
     """
-    terms, prior = list(trial.weights), np.array(list(trial.weights.values()))
+    terms, prior = list(trial.weights), np.array(list(trial.weights.values())) / _STRETCH
     lists = hits["terms"].combine_chunks()
     term = pc.index_in(lists.flatten(), pa.array(terms, pa.string())).to_numpy()
     text = pc.list_parent_indices(lists).to_numpy()
@@ -118,4 +122,4 @@ def _fit_weights(hits: pa.Table, trial: Lexicon, iterations: int = 300) -> dict[
         evidence = weights[term] * exposure
         chance = -np.expm1(-_UNEXPLAINED - np.bincount(text, evidence))
         weights = (np.bincount(term, evidence / chance[text], len(terms)) + _PRIOR_EXPOSURE * prior) / total_exposure
-    return dict(zip(terms, weights.round(4).tolist()))
+    return dict(zip(terms, (_STRETCH * weights).round(4).tolist()))
