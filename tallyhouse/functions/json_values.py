@@ -12,6 +12,8 @@ from tallyhouse.functions.numbers import PRICE
 # An ISO 8601 calendar date and time with a zone, in extended or basic notation.
 _INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 _YEARS_1_TO_9999 = ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z")
+# A walk through a JSON text: the values of the level that it has reached, and those that it has passed.
+_WALK = "struct<open: array<struct<path: string, value: variant>>, found: array<struct<path: string, text: string>>>"
 
 
 def parse_object(text: Column | str, shape: str = "map<string,variant>") -> Column:
@@ -19,6 +21,15 @@ def parse_object(text: Column | str, shape: str = "map<string,variant>") -> Colu
     return F.try_variant_get(F.try_parse_json(text), "$", shape)
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing more.
+
+    Spark's parser stops after the first value, so it is given an array that ends in a digest of the text.
+    """
+    closed = parse_object(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')), "array<variant>")
+    return (F.try_variant_get(F.get(closed, 1), "$", "string") == F.md5(text)).eqNullSafe(True)
+
+
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -28,6 +39,40 @@ def json_type(value: Column | str) -> Column:
     return F.when(F.isnotnull(value), F.coalesce(names[sql_type], F.lit("number")))
 
 
+def flatten_json(text: Column, root: str) -> Column:
+    """Every value in a JSON text, at any depth, as its ``path`` from ``root`` and, for a scalar, its ``text``.
+
+    The elements of an array share a path that ends in ``[]``. Null and broken JSON give an empty array.
+    """
+
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        members = F.map_entries(F.try_variant_get(parent.value, "$", "map<string,variant>"))
+        elements = F.try_variant_get(parent.value, "$", "array<variant>")
+        return F.coalesce(
+            F.transform(members, lambda member: node(F.concat_ws(".", parent.path, member.key), member.value)),
+            F.transform(elements, lambda element: node(F.concat(parent.path, F.lit("[]")), element)),
+            F.array(),
+        )
+
+    def described(one: Column) -> Column:
+        spelling = F.coalesce(F.try_variant_get(one.value, "$", "string"), F.lit("null"))
+        is_scalar = ~json_type(one.value).isin("object", "array")
+        return F.struct(one.path.alias("path"), F.when(is_scalar, spelling).alias("text"))
+
+    def descend(walk: Column, _level: Column) -> Column:
+        below = F.flatten(F.transform(walk.open, children))
+        found = F.concat(walk.found, F.transform(walk.open, described))
+        return F.when(F.size(walk.open) > 0, F.struct(below.alias("open"), found.alias("found"))).otherwise(walk)
+
+    top = F.filter(F.array(node(F.lit(root), F.try_parse_json(text))), lambda one: one.value.isNotNull())
+    # No value lies deeper than the text has opening brackets.
+    levels = F.sequence(F.lit(0), F.coalesce(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(0)))
+    return F.aggregate(levels, F.struct(top, F.array()).cast(_WALK), descend)["found"]
+
+
 def is_given(value: Column) -> Column:
     """Whether a key is present with something other than JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)

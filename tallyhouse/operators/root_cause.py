@@ -1,14 +1,17 @@
 """Which part of the traffic explains a jump in a quality counter.
 
-A segment is a combination of conditions on the time of day, platform, region and source, and on
-at most one payload field. For each day on which a rule's error rate jumped, segments are scored
-with Kulldorff's scan statistic: how much likelier the day's errors are if a new fault hit the segment
-harder than the rest, than if it hit all traffic alike. The fault comes on top of each segment's own
-rate of the week before, so traffic that is always dirty explains nothing.
+A segment is a combination of conditions on the time of day, platform, region and source, and on payload fields
+at any depth. For each day on which a rule's error rate jumped, segments are scored with Kulldorff's scan
+statistic: how much likelier the day's errors are if a new fault hit the segment harder than the rest, than if it
+hit all traffic alike. The fault comes on top of each segment's own rate of the week before, so traffic that is
+always dirty explains nothing.
+
+Segments grow by one condition at a time for as long as they hold enough of the errors. A condition that leaves a
+segment's traffic as it was is not added, since that segment and all that grow from it would only be longer names.
 """
 
 from functools import reduce
-from itertools import combinations
+from itertools import count
 from operator import or_
 from typing import NamedTuple
 
@@ -16,18 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import SEGMENT_COLUMNS
+from tallyhouse.functions.events import QUALITY_RULES, counter_name
 from tallyhouse.functions.instants import HOUR, period_index
-from tallyhouse.functions.json_values import parse_object
-from tallyhouse.functions.numbers import ratio, sums
-from tallyhouse.operators.quality import COUNTER_COLUMNS, counters_by_rule, quality_counters, rate_jumps, with_baseline
+from tallyhouse.functions.json_values import flatten_json
+from tallyhouse.functions.numbers import ratio, sums, total
+from tallyhouse.operators.quality import BASELINE_DAYS, COUNTER_COLUMNS, counters_by_rule, quality_counters, rate_jumps
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Workspace, materialize
 
 ALL_TRAFFIC = "all traffic"
-MAX_CONDITIONS = 3
 
-_DIMENSIONS = ("hours", *SEGMENT_COLUMNS)
+# A condition is a text whose first character is the place of its kind here, so that conditions sort by kind.
+_KINDS = ("hours", *SEGMENT_COLUMNS, "value", "presence")
 _JUMP = ["dt", "rule_name"]
+_SEGMENT = [*_JUMP, "conditions"]
+_COUNTS = ("rows_total", "cnt", "baseline_rows", "baseline_cnt")
 _HOURS_PER_BLOCK = 3
 # A segment's past rate is pulled towards the overall one with the weight of this many rows.
 _PRIOR_ROWS = 10
@@ -43,84 +49,135 @@ class _Traffic(NamedTuple):
 
 
 def explain_jumps(
-    staged: DataFrame, k: int = 3, min_share: float = 0.1, factor: float = 2, min_count: int = 5
+    staged: DataFrame,
+    k: int = 3,
+    min_share: float = 0.1,
+    factor: float = 2,
+    min_count: int = 5,
+    max_conditions: int | None = None,
 ) -> DataFrame:
     """Up to ``k`` segments for each of the ``rate_jumps``, from staged rows that carry ``payload``.
 
-    A segment must hold ``min_share`` of the day's errors and score higher than every simpler segment
-    that contains it. ``all traffic`` is reported where none does: the fault is then everywhere.
+    A segment must hold ``min_share`` of the day's errors and score higher than every simpler segment that
+    contains it. ``all traffic`` is reported where none does: the fault is then everywhere. Segments may have any
+    number of conditions; give ``max_conditions`` if payloads have dozens of fields that are each nearly constant.
     """
     first_hour = F.pmod(period_index("event_time", _HOURS_PER_BLOCK * HOUR) * _HOURS_PER_BLOCK, F.lit(24))
-    cells = materialize(
-        staged.groupBy(F.col("event_date").alias("dt"), first_hour.alias("hours"), *SEGMENT_COLUMNS, "payload")
-        .agg(*quality_counters())
-        .withColumn("fields", _payload_conditions())
-        .drop("payload"),
-        "cells",
+    with Workspace(staged.sparkSession) as work:
+        cells = work.materialize(
+            staged.groupBy(F.col("event_date").alias("dt"), first_hour.alias("hours"), *SEGMENT_COLUMNS, "payload")
+            .agg(*quality_counters())
+            .select("dt", _conditions().alias("met"), *COUNTER_COLUMNS)
+        )
+        jumps = work.materialize(rate_jumps(cells.groupBy("dt").agg(*sums(*COUNTER_COLUMNS)), factor, min_count))
+        day_totals = jumps.withColumnsRenamed({name: f"day_{name}" for name in _COUNTS})
+        holds_enough = F.col("cnt") >= min_share * F.col("day_cnt")
+
+        no_condition = F.array().cast("array<string>")
+        traffic = _traffic(cells, day_totals, holds_enough, work).withColumn("conditions", no_condition)
+        everything = {"conditions": no_condition, "score": F.lit(0.0), "to_beat": F.lit(None).cast("double")}
+        levels = [jumps.join(day_totals, _JUMP).withColumns(everything)]
+        for size in count(1) if max_conditions is None else range(1, max_conditions + 1):
+            traffic = work.materialize(_with_another_condition(traffic))
+            segments = lookup_join(traffic.groupBy(*_SEGMENT).agg(*sums(*_COUNTS)), day_totals, _JUMP)
+            level = work.materialize(_narrower(segments.where(holds_enough), levels[-1], size))
+            if level.isEmpty():
+                break
+            levels.append(level)
+            traffic = lookup_join(traffic, level.select(*_SEGMENT), _SEGMENT)
+
+        unbeaten = reduce(DataFrame.unionByName, levels).where("to_beat IS NULL OR score > to_beat")
+        return materialize(_report(unbeaten, k), "root-causes")
+
+
+def _conditions() -> Column:
+    """All conditions that a cell meets. Each payload field gives its presence, and a scalar its value too."""
+
+    def condition(kind: str, *parts: Column | str) -> Column:
+        return F.concat(F.lit(str(_KINDS.index(kind))), *map(F.lit, parts))
+
+    def of_field(field: Column) -> Column:
+        return F.array(condition("value", field.path, "=", field.text), condition("presence", "has ", field.path))
+
+    hours = condition("hours", F.format_string("hours=%02d-%02d", "hours", F.col("hours") + _HOURS_PER_BLOCK))
+    plain = F.array(hours, *(condition(name, f"{name}=", F.col(name)) for name in SEGMENT_COLUMNS))
+    of_payload = F.flatten(F.transform(flatten_json(F.col("payload"), "payload"), of_field))
+    return F.array_distinct(F.array_compact(F.concat(plain, of_payload)))
+
+
+def _traffic(cells: DataFrame, day_totals: DataFrame, holds_enough: Column, work: Workspace) -> DataFrame:
+    """Per jump, the traffic of its day and of the week before, summed by the telling conditions that it ``met``.
+
+    A condition that holds too few errors by itself does so in any combination. That rules out ids and free text.
+    """
+    faulty = cells.where(reduce(or_, (F.col(name) > 0 for name in COUNTER_COLUMNS[1:])))
+    errors = faulty.withColumn("condition", F.explode("met")).groupBy("dt", "condition").agg(*sums(*COUNTER_COLUMNS))
+    # That platforms are unknown where the platform is unknown is true, but no explanation.
+    kind = F.lit(list(_KINDS))[F.substring("condition", 1, 1).cast("int")]
+    telling = (
+        lookup_join(counters_by_rule(errors, ["dt", "condition"]), day_totals, _JUMP)
+        .where(holds_enough & (F.col("rule_name") != F.concat(F.lit("unknown_"), kind)))
+        .groupBy(*_JUMP)
+        .agg(F.collect_list("condition").alias("telling"))
+        .withColumn("day", F.explode(F.array(*(F.date_sub("dt", days) for days in range(BASELINE_DAYS + 1)))))
     )
-    jumps = materialize(rate_jumps(cells.groupBy("dt").agg(*sums(*COUNTER_COLUMNS)), factor, min_count), "jumps")
-    day_totals = jumps.withColumnsRenamed({name: f"day_{name}" for name in jumps.columns if name not in _JUMP})
-    holds_enough = F.col("cnt") >= min_share * F.col("day_cnt")
-
-    # A payload condition that holds too few errors by itself does so in any combination, so only the
-    # others go into the cube. That keeps free text and ids in payloads from blowing it up.
-    by_field = cells.withColumn("field", F.explode("fields")).drop("fields")
-    faulty = by_field.where(reduce(or_, (F.col(name) > 0 for name in COUNTER_COLUMNS[1:])))
-    field_errors = counters_by_rule(faulty.groupBy("dt", "field").agg(*sums(*COUNTER_COLUMNS)), ["dt", "field"])
-    telling = lookup_join(field_errors, day_totals, _JUMP).where(holds_enough).select("field").distinct()
-    with_field = _cube(lookup_join(by_field, materialize(telling, "fields"), ["field"]), "field")
-    cube = _cube(cells).unionByName(with_field, allowMissingColumns=True)
-
-    segments = lookup_join(_segment_history(cube), day_totals, _JUMP).where(holds_enough)
-    scored = materialize(segments.withColumn("score", _scan_score()).where(F.col("score") >= 0), "segments")
-    return _report(_unbeaten(scored), k)
-
-
-def _payload_conditions() -> Column:
-    """For each field of a payload and of the objects in it: that it is there, and its value if that is plain."""
-
-    def conditions(fields: Column, prefix: Column, depth: int) -> Column:
-        def of_field(entry: Column) -> Column:
-            path, value = F.concat(prefix, F.lit("."), entry["key"]), entry["value"]
-            text = F.try_variant_get(value, "$", "string")
-            is_plain = F.schema_of_variant(value).isin("STRING", "BOOLEAN", "BIGINT")
-            own = F.array(F.concat(F.lit("has "), path), F.when(is_plain, F.concat(path, F.lit("="), text)))
-            if depth == 1:
-                return own
-            return F.concat(own, conditions(F.try_variant_get(value, "$", "map<string,variant>"), path, depth - 1))
-
-        return F.coalesce(F.flatten(F.transform(F.map_entries(fields), of_field)), F.array())
-
-    return F.array_distinct(F.array_compact(conditions(parse_object("payload"), F.lit("payload"), depth=2)))
-
-
-def _cube(cells: DataFrame, *always: str) -> DataFrame:
-    """The daily counts of every segment that has a condition on the ``always`` columns; null means no condition."""
-    sizes = range(MAX_CONDITIONS - len(always) + 1)
-    subsets = [["dt", *always, *subset] for size in sizes for subset in combinations(_DIMENSIONS, size)]
-    finest, totals = ["dt", *always, *_DIMENSIONS], sums(*COUNTER_COLUMNS)
-    return cells.groupBy(*finest).agg(*totals).groupingSets(subsets, *finest).agg(*totals)
-
-
-def _segment_history(cube: DataFrame) -> DataFrame:
-    """Each segment's rows and errors per day and rule, with their sums over the week before."""
-    hours = F.format_string("hours=%02d-%02d", "hours", F.col("hours") + _HOURS_PER_BLOCK)
-    conditions = F.array(
-        F.when(F.isnotnull("hours"), hours), *(F.concat(F.lit(f"{name}="), name) for name in SEGMENT_COLUMNS), "field"
+    cnt = F.coalesce(*(F.when(F.col("rule_name") == rule, F.col(counter_name(rule))) for rule in QUALITY_RULES))
+    periods = F.col("day") == F.col("dt"), F.col("day") < F.col("dt")
+    counts = [total(value, period) for period in periods for value in (F.col("rows_total"), cnt)]
+    traffic = (
+        lookup_join(cells.withColumnRenamed("dt", "day"), work.materialize(telling), ["day"])
+        .groupBy(*_JUMP, F.sort_array(F.array_intersect("met", "telling")).alias("met"))
+        .agg(*(aggregate.alias(name) for aggregate, name in zip(counts, _COUNTS)))
+    )
+    return _without_synonyms(work.materialize(traffic), work)
+
+
+def _without_synonyms(traffic: DataFrame, work: Workspace) -> DataFrame:
+    """Keep only the first of the conditions that the very same traffic meets, such as the fields of one payload."""
+    distinct = (
+        traffic.withColumn("condition", F.explode("met"))
+        .groupBy(*_JUMP, "condition")
+        .agg(F.bit_xor(F.xxhash64("met")).alias("extent"))
+        .groupBy(*_JUMP, "extent")
+        .agg(F.min("condition").alias("condition"))
+        .groupBy(*_JUMP)
+        .agg(F.collect_list("condition").alias("kept"))
+    )
+    return lookup_join(traffic, work.materialize(distinct), _JUMP).withColumn("met", F.array_intersect("met", "kept"))
+
+
+def _with_another_condition(traffic: DataFrame) -> DataFrame:
+    """Move each ``met`` condition in turn to the ``conditions``. Only later ones stay, so no segment comes twice."""
+    longer, later = F.array_append("conditions", F.col("col")), F.slice("met", F.col("pos") + 2, F.size("met"))
+    return (
+        traffic.select("*", F.posexplode("met"))
+        .groupBy(*_JUMP, longer.alias("conditions"), later.alias("met"))
+        .agg(*sums(*_COUNTS))
+    )
+
+
+def _narrower(segments: DataFrame, simpler: DataFrame, size: int) -> DataFrame:
+    """The scored segments that need each of their conditions, with the best score of any that contains them."""
+    extent = F.col("rows_total") + F.col("baseline_rows")
+    parents = simpler.select(
+        *_JUMP, F.col("conditions").alias("parent"), extent.alias("wider"), F.greatest("score", "to_beat").alias("best")
+    )
+    without_each = F.transform("conditions", lambda left_out: F.array_remove("conditions", left_out))
+    return (
+        segments.withColumn("parent", F.explode(without_each))
+        .join(parents, [*_JUMP, "parent"])
+        .where(extent < F.col("wider"))
+        .groupBy(*segments.columns)
+        .agg(F.count("*").alias("needed"), F.max("best").alias("to_beat"))
+        .where(F.col("needed") == size)
+        .select(*segments.columns, _scan_score().alias("score"), "to_beat")
     )
-    # That platforms are unknown where the platform is unknown is true, but no explanation.
-    circular = reduce(or_, ((F.col("rule_name") == f"unknown_{name}") & F.isnotnull(name) for name in SEGMENT_COLUMNS))
-    attributes = [*_DIMENSIONS, "field"]
-    history = counters_by_rule(cube, ["dt", *attributes, "rows_total"]).where(~circular)
-    compared = with_baseline(history, *attributes, "rule_name")
-    return compared.withColumn("conditions", F.array_compact(conditions)).drop(*attributes)
 
 
 def _scan_score() -> Column:
     """The log likelihood ratio, less the logarithm of the day's rows for each condition as the price of searching."""
-    counts = ("rows_total", "cnt", "baseline_rows", "baseline_cnt")
-    inside = _Traffic(*map(F.col, counts))
-    outside = _Traffic(*(F.col(f"day_{name}") - F.col(name) for name in counts))
+    inside = _Traffic(*map(F.col, _COUNTS))
+    outside = _Traffic(*(F.col(f"day_{name}") - F.col(name) for name in _COUNTS))
     overall_rate = (F.col("day_baseline_cnt") + 0.5) / (F.col("day_baseline_rows") + 1)
 
     def usually_sound(part: _Traffic) -> Column:
@@ -134,31 +191,17 @@ def _scan_score() -> Column:
         return _log_ratio(part.rows - part.errors, sound) + _log_ratio(part.errors, part.rows - sound)
 
     hit_harder = inside.rows - inside.errors < spared * usually_sound(inside)
-    size = F.array_size("conditions")
-    score = surprise(inside) + surprise(outside) - size * F.log("day_rows_total")
-    return F.when(size == 0, 0.0).when(hit_harder, score)
+    price = F.array_size("conditions") * F.log("day_rows_total")
+    return F.when(hit_harder, surprise(inside) + surprise(outside) - price)
 
 
 def _log_ratio(observed: Column, expected: Column) -> Column:
     return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
 
-def _unbeaten(scored: DataFrame) -> DataFrame:
-    """The segments that score higher than all those made of only some of their conditions."""
-    masks = F.sequence(F.lit(0), F.expr("shiftleft(1, array_size(conditions)) - 1"))
-    subset = F.filter("conditions", lambda _, index: F.getbit("mask", index) == 1)
-    simpler = scored.select(*_JUMP, F.col("conditions").alias("subset"), F.col("score").alias("subset_score"))
-    beaten = (
-        scored.withColumn("mask", F.explode(masks))
-        .withColumn("subset", subset)
-        .join(simpler, [*_JUMP, "subset"])
-        .where("subset != conditions AND subset_score >= score")
-    )
-    return scored.join(beaten, [*_JUMP, "conditions"], "left_anti")
-
-
 def _report(segments: DataFrame, k: int) -> DataFrame:
     is_everything = F.array_size("conditions") == 0
+    wording = F.array_join(F.transform("conditions", lambda condition: F.substr(condition, F.lit(2))), " and ")
     ranking = Window.partitionBy(*_JUMP).orderBy(F.desc("score"), "conditions")
     return (
         segments.withColumn("place", F.row_number().over(ranking))
@@ -166,7 +209,7 @@ def _report(segments: DataFrame, k: int) -> DataFrame:
         .select(
             *_JUMP,
             "place",
-            F.when(is_everything, ALL_TRAFFIC).otherwise(F.array_join("conditions", " and ")).alias("segment"),
+            F.when(is_everything, ALL_TRAFFIC).otherwise(wording).alias("segment"),
             F.col("rows_total").alias("segment_rows"),
             F.col("cnt").alias("segment_cnt"),
             ratio("cnt", "day_cnt").alias("share_of_errors"),
