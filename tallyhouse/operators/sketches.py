@@ -1,6 +1,6 @@
 """Estimates from summaries of fixed size, for logs on which exact answers cost too much.
 
-Each of these is one aggregate whose shuffle carries sketches instead of rows.
+Their aggregates shuffle sketches instead of rows.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,9 @@ from tallyhouse.functions.instants import Dates
 from tallyhouse.functions.numbers import amount
 from tallyhouse.operators.audience import ACTIVITY_WINDOWS
 from tallyhouse.operators.latency import ingestion_delay
-from tallyhouse.operators.staging import cleaned_value
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.staging import cleaned_value, first_copies
+from tallyhouse.sources.scratch import materialize
 
 # 2 ** 14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
 HLL_BITS = 14
@@ -32,11 +34,18 @@ def _sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, HLL_BITS)
 
 
-def estimated_funnel(staged: DataFrame) -> DataFrame:
+def estimated_funnel(cleaned: DataFrame) -> DataFrame:
     """Estimated active users and users per funnel step, by date and platform; null means all platforms.
 
-    It takes staged rows because copies of an event may name different platforms.
+    A sketch does not mind copies. They matter only as they may name another platform than the first copy did,
+    so they are removed just where a user's events of one date and name have several platforms.
     """
+    keys = ["event_date", "user_id", "event_name"]
+    only_platform = F.when(F.min("platform") == F.max("platform"), F.min("platform")).alias("platform")
+    steps = materialize(cleaned.groupBy(*keys).agg(only_platform), "user-steps")
+    mixed = lookup_join(cleaned, steps.where(F.isnull("platform")).select(*keys), keys)
+    staged = steps.where(F.isnotnull("platform")).unionByName(first_copies(mixed).select(steps.columns))
+
     users = {"dau": F.col("user_id")}
     users |= {column: F.when(named(step), F.col("user_id")) for step, column in FUNNEL_COLUMNS.items()}
     return (

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import PLATFORMS
@@ -36,6 +36,9 @@ def forecast_volumes(cleaned: DataFrame, first_day: date, training_days: int = 2
     The model is a weekday's typical daily total times the share of it that a platform has in that
     hour of the day. The total is a median and the share a trimean, so that an outage, a sale or a
     flood from one client during training does not become the norm. All windows see hourly counts only.
+
+    ``usual_error`` is how far the platform strayed from the model in training. Events come in bursts, so it
+    is measured: as a median, and between square roots, which vary alike in quiet and busy hours.
     """
     volumes = hourly_volumes(cleaned, first_day - training_days * DAY, first_day + (forecast_days - 1) * DAY)
     day = utc_date("hour_start")
@@ -44,24 +47,37 @@ def forecast_volumes(cleaned: DataFrame, first_day: date, training_days: int = 2
     share = F.when(in_training, F.try_divide("actual", "weekday_total"))
     trimean = F.expr("(quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4")
     expected = F.coalesce(trimean * F.col("weekday_total"), F.lit(0.0))
+    median_error = F.median(F.when(in_training, F.abs(_error()))).over(Window.partitionBy("platform"))
+    usual_error = F.greatest(_SIGMAS_PER_MEDIAN_ERROR * median_error, F.lit(_SIGMA_OF_INDEPENDENT_EVENTS))
     return (
         volumes.withColumn("day_total", F.sum(F.when(in_training, F.col("actual"))).over(Window.partitionBy(day)))
         .withColumn("weekday_total", F.median("day_total").over(Window.partitionBy(F.weekday(day))))
         .withColumn("quartiles", F.percentile(share, [0.25, 0.5, 0.75]).over(same_hour))
+        .withColumn("expected", expected)
+        .withColumn("usual_error", usual_error)
         .where(~in_training)
-        .select("platform", "hour_start", "actual", expected.alias("expected"))
+        .select("platform", "hour_start", "actual", "expected", "usual_error")
     )
 
 
 def shortfalls(forecast: DataFrame, max_share: float = 0.5, min_sigmas: float = 4) -> DataFrame:
     """The hours of a forecast in which a platform sent at most ``max_share`` of its expected events.
 
-    In a quiet hour that happens by chance, so the shortfall must also be ``min_sigmas`` times the
-    platform's usual error. Events come in bursts, so that error is measured: as a median, which
-    outages do not move, and between square roots, which vary alike in quiet and busy hours.
+    In a quiet hour that happens by chance, but hardly for hours on end. So consecutive low hours are
+    judged together: their summed shortfall must be ``min_sigmas`` times what chance gives such a sum.
     """
-    error = F.sqrt("expected") - F.sqrt("actual")
-    measured = _SIGMAS_PER_MEDIAN_ERROR * F.median(F.abs(error)).over(Window.partitionBy("platform"))
-    sigmas = error / F.greatest(measured, F.lit(_SIGMA_OF_INDEPENDENT_EVENTS))
-    rated = forecast.withColumns({"share_received": F.try_divide("actual", "expected"), "sigmas": sigmas})
-    return rated.where((F.col("share_received") <= max_share) & (F.col("sigmas") >= min_sigmas))
+    place = F.row_number().over(Window.partitionBy("platform").orderBy("hour_start"))
+    run = Window.partitionBy("platform", "run")
+    sigmas = F.sum(_error() / F.col("usual_error")).over(run) / F.sqrt(F.count("*").over(run))
+    return (
+        forecast.withColumn("share_received", F.try_divide("actual", "expected"))
+        .where(F.col("share_received") <= max_share)
+        .withColumn("run", period_index("hour_start", HOUR) - place)
+        .withColumns({"outage_start": F.min("hour_start").over(run), "sigmas": sigmas})
+        .where(F.col("sigmas") >= min_sigmas)
+        .drop("run", "usual_error")
+    )
+
+
+def _error() -> Column:
+    return F.sqrt("expected") - F.sqrt("actual")

@@ -17,7 +17,7 @@ FIRST_PREDICTED_DAY = date(2024, 2, 3)
 
 def approx_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated daily funnel for every platform and overall."""
-    return sketches.estimated_funnel(Dataset(spark, data_dir).staged())
+    return sketches.estimated_funnel(Dataset(spark, data_dir).cleaned())
 
 
 def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.005)
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
     """A week of expected and actual events per platform and hour, learned from the four weeks before."""
-    return forecast_volumes(Dataset(spark, data_dir).cleaned(), first_day)
+    return forecast_volumes(Dataset(spark, data_dir).cleaned(), first_day).drop("usual_error")
 
 
 def partial_outages(spark: SparkSession, data_dir: str, first_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
     """The hours of a week in which a platform sent far fewer events than expected, though maybe not none."""
-    return shortfalls(hourly_volume_forecast(spark, data_dir, first_day))
+    return shortfalls(forecast_volumes(Dataset(spark, data_dir).cleaned(), first_day))
 
 
 def purchase_propensity(

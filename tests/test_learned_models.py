@@ -1,5 +1,6 @@
 """The learned models: accuracy on held-out days, no look at the future, and planted faults that must be found."""
 
+import json
 from datetime import date
 from math import isfinite
 from random import Random
@@ -65,7 +66,7 @@ def test_the_forecast_beats_the_mean_of_the_same_hour(spark, request, tables):
 
 
 def test_the_forecast_does_not_look_at_the_days_that_it_predicts(spark, medium_dir):
-    blind = forecast_volumes(before_cutoff(spark, medium_dir), CUTOFF.date())
+    blind = forecast_volumes(before_cutoff(spark, medium_dir), CUTOFF.date()).drop("usual_error")
     assert_same_rows(blind.drop("actual"), estimates.hourly_volume_forecast(spark, medium_dir).drop("actual"))
 
 
@@ -78,6 +79,15 @@ def test_a_platform_that_loses_most_of_an_hour_is_noticed(spark, large_dir):
     assert usual.count() < 0.03 * 504
 
 
+@pytest.mark.parametrize("hours", [24, 72, 168])
+def test_a_long_outage_does_not_hide_itself(spark, large_dir, hours):
+    in_outage = F.col("event_time").between(instant(CUTOFF), instant(CUTOFF + hours * HOUR))
+    lost = in_outage & (F.col("platform") == "ios") & (F.pmod(F.xxhash64("event_time"), F.lit(10)) > 0)
+    forecast = forecast_volumes(Dataset(spark, large_dir).cleaned().where(~lost), CUTOFF.date())
+    judged = F.expr("platform = 'ios' AND expected >= 10") & (F.col("hour_start") < instant(CUTOFF + hours * HOUR))
+    assert shortfalls(forecast).where(judged).count() >= 0.95 * forecast.where(judged).count() > hours / 2
+
+
 def test_every_known_user_gets_a_probability(spark, any_dir):
     scored = estimates.purchase_propensity(spark, any_dir)
     assert_matches_sql(scored.drop("score"), any_dir, KNOWN_USERS)
@@ -108,7 +118,9 @@ def week_and_faulty_day(is_hit):
     random, rows = Random(0), []
     for number in range(12_000):
         at = CUTOFF + number % 8 * DAY + random.randrange(86_400) * SECOND
-        payload = random.choice([None, "[1]", *(f'{{"app": {{"build": {n}}}, "trace": "{number}"}}' for n in (1, 2))])
+        app = {"build": random.choice([1, 2]), "os": {"kernel": {"patch": random.choice("xy")}}}
+        fields = {"app": app, "trace": number, "version": random.choice([2.5, 3.5]), "tags": random.sample("abc", 1)}
+        payload = random.choice([None, "[1]", *[json.dumps(fields)] * 4])
         row = event(at=at, user_id=number, platform=random.choice(PLATFORMS), region=random.choice(REGIONS))
         row["payload"] = payload
         missing = random.random() < (0.5 if number % 8 == 7 and is_hit(row) else 0.01)
@@ -116,10 +128,17 @@ def week_and_faulty_day(is_hit):
     return rows
 
 
+def has(row, text):
+    return text in (row["payload"] or "")
+
+
 FAULTS = {
     "platform=ios and region=spb": lambda row: (row["platform"], row["region"]) == ("ios", "spb"),
     "hours=06-09": lambda row: 6 <= row["event_time"].hour < 9,
-    "platform=web and payload.app.build=2": lambda row: row["platform"] == "web" and ": 2}" in (row["payload"] or ""),
+    "platform=web and payload.app.build=2": lambda row: row["platform"] == "web" and has(row, '"build": 2'),
+    "payload.app.os.kernel.patch=x": lambda row: has(row, '"x"'),
+    "payload.version=2.5": lambda row: has(row, "2.5"),
+    "payload.app.build=1 and payload.tags[]=c": lambda row: has(row, '"build": 1') and has(row, '"c"'),
     ALL_TRAFFIC: lambda row: True,
 }
 
