@@ -41,6 +41,7 @@ _OPTIONS = {
     "lines": {"required": True, "help": "Parquet file or folder of JSON lines"},
     "rules": {"required": True, "help": "Parquet file or folder of test rules"},
     "source": {"required": True, "help": "Parquet file or folder to read"},
+    "folder": {"required": True, "help": "the folder of exported JSON lines"},
     "tables": {"required": True, "help": "a folder that holds each input table as <name>.parquet"},
     "database": {"required": True, "help": "the database in Spark's catalog; it is created if missing"},
     "url": {"required": True, "help": "the database's JDBC address"},
@@ -52,6 +53,7 @@ _OPTIONS = {
     "last": {"type": date.fromisoformat, "required": True, "help": "the last date, included"},
     "delivery": {"type": int, "required": True, "help": "a number that is stored with the rows this delivery writes"},
     "every": {"type": seconds, "help": "seconds between micro-batches (default: catch up and stop)"},
+    "health_window": {"type": seconds, "help": "also judge only so many recent seconds, and alert on each new fault"},
     "live_only": {"action": "store_true", "help": "keep the log's rows and ignore the backfill"},
     "clear": {"action": "store_true", "help": "replace everything in the log instead of appending"},
 }

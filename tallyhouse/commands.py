@@ -11,7 +11,17 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.instants import utc
-from tallyhouse.plans import cold_start, data_tests, database_import, incremental, landing, models, monitoring, serving
+from tallyhouse.plans import (
+    cold_start,
+    data_tests,
+    database_import,
+    incremental,
+    landing,
+    log_export,
+    models,
+    monitoring,
+    serving,
+)
 from tallyhouse.plans.refresh import JournaledRefresh, RefreshCycle
 from tallyhouse.queries.catalog import find_queries
 from tallyhouse.sources import schemas
@@ -68,33 +78,54 @@ def import_log(warehouse: Warehouse, url: str, table: str, properties: Mapping[s
     logger.info("imported %d rows", added)
 
 
-def refresh(warehouse: Warehouse, log: Log, as_of: datetime | None, days_back: int) -> DataFrame:
-    """Rebuild all models from the log as it is now, take a health snapshot and run the data tests."""
-    cycle = RefreshCycle(log, warehouse, as_of, days_back)
+def export_log(warehouse: Warehouse, log: Log, folder: str) -> None:
+    """Write the rows of the log that a folder does not have yet to it, as JSON lines."""
+    log_export.export_lines(log.read(), folder)
+
+
+def replay_log(warehouse: Warehouse, folder: str) -> None:
+    """Append exported JSON lines to the log with their own ids, and quarantine those that cannot enter it."""
+    landing.replay_lines(log_export.read_lines(warehouse.spark, folder), warehouse)
+
+
+def refresh(
+    warehouse: Warehouse, log: Log, as_of: datetime | None, days_back: int, health_window: timedelta | None
+) -> DataFrame:
+    """Bring all models up to the log by reworking its changed dates, take a health snapshot and run the data tests."""
+    cycle = RefreshCycle(log, warehouse, as_of, days_back, health_window=health_window)
     cycle.run()
     return cycle.summary()
 
 
-def refresh_scheduled(warehouse: Warehouse, log: Log, as_of: datetime | None, days_back: int) -> None:
+def refresh_scheduled(
+    warehouse: Warehouse, log: Log, as_of: datetime | None, days_back: int, health_window: timedelta | None
+) -> None:
     """Finish an interrupted refresh, then refresh from the rows ingested by --as-of, unless that is done."""
-    JournaledRefresh(log, warehouse, days_back).run([utc(as_of)])
+    JournaledRefresh(log, warehouse, days_back, health_window).run([utc(as_of)])
 
 
-def refresh_window(warehouse: Warehouse, log: Log, as_of: datetime | None, days_back: int) -> None:
-    """Upsert the window's dates into both marts and keep older dates as history."""
+def refresh_window(warehouse: Warehouse, log: Log, as_of: datetime | None, days_back: int) -> DataFrame:
+    """Upsert the window's dates into both marts, keep older dates as history, and run the data tests."""
     incremental.upsert_window(log.read(), warehouse, as_of, days_back)
+    return _test_results(warehouse, log)
 
 
-def refresh_touched(warehouse: Warehouse, log: Log, as_of: datetime | None) -> None:
-    """Rebuild only the dates that got rows since the last run, and take a health snapshot."""
-    raw, as_of = log.read(), utc(as_of)
-    logger.info("rebuilt %d dates", len(incremental.refresh_touched(raw, warehouse, as_of)))
-    incremental.take_snapshot(raw, warehouse, as_of)
+def refresh_touched(
+    warehouse: Warehouse, log: Log, as_of: datetime | None, health_window: timedelta | None
+) -> DataFrame:
+    """Rebuild the changed dates in daily tables of all history, take a health snapshot and run the data tests."""
+    as_of = utc(as_of)
+    incremental.refresh_touched(log, warehouse, as_of)
+    incremental.take_snapshot(log.read(), warehouse, as_of)
+    if health_window:
+        monitoring.check_recent_health(log.read(), warehouse, as_of, health_window)
+    return _test_results(warehouse, log)
 
 
-def refresh_dates(warehouse: Warehouse, log: Log, first: date, last: date, as_of: datetime | None) -> None:
-    """Recompute a range of dates in the three daily tables and leave all other dates alone."""
+def refresh_dates(warehouse: Warehouse, log: Log, first: date, last: date, as_of: datetime | None) -> DataFrame:
+    """Recompute a range of dates in the three daily tables, leave all others alone, and run the data tests."""
     incremental.backfill(log.read(), warehouse, first, last, as_of)
+    return _test_results(warehouse, log)
 
 
 def merge_staging(warehouse: Warehouse, source: str, delivery: int) -> None:
@@ -134,9 +165,9 @@ def compact(warehouse: Warehouse) -> None:
             print(folder)
 
 
-def register(warehouse: Warehouse, database: str) -> None:
-    """Point views in Spark's catalog at the current marts, quality tables and test results, for BI tools."""
-    serving.register_in_catalog(warehouse, database)
+def register(warehouse: Warehouse, log: Log, database: str) -> None:
+    """Define views in Spark's catalog that follow the log, staging and the reporting tables, for BI tools."""
+    serving.register_in_catalog(log, warehouse, database)
 
 
 def sql(warehouse: Warehouse, log: Log, statement: str, as_of: datetime | None) -> DataFrame:
@@ -154,8 +185,14 @@ def _deliveries(warehouse: Warehouse, path: str) -> DataFrame:
     return read_table(warehouse.spark, path, schemas.PRODUCER_ROWS)
 
 
+def _test_results(warehouse: Warehouse, log: Log) -> DataFrame:
+    cycle = RefreshCycle(log, warehouse)
+    cycle.take_census()
+    return cycle.run_tests()
+
+
 COMMANDS = (
-    *(start_cold, land_batches, load_backfill, load_lines, copy_log, import_log),
+    *(start_cold, land_batches, load_backfill, load_lines, copy_log, import_log, export_log, replay_log),
     *(refresh, refresh_scheduled, refresh_window, refresh_touched, refresh_dates, merge_staging),
     *(run_rules, raise_alerts, drill_down, stream, compact, register, sql, query),
 )

@@ -109,6 +109,11 @@ class Dates:
         """Exactly the given dates."""
         return cls(min(days, default=None), max(days, default=None), frozenset(days))
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no date is chosen."""
+        return self.listed is not None and not self.listed
+
     def hold(self, column: str) -> Column:
         """Whether a date column holds one of these dates."""
         terms = []

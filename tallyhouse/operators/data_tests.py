@@ -11,6 +11,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.numbers import row_weight, total
 from tallyhouse.operators.skew import lookup_join
@@ -86,6 +87,18 @@ def run_tests(spark: SparkSession, tests: Sequence[DataTest], tables: Mapping[st
     return _tally(rules, failing, *_TESTED).select(*_TESTED, "test_kind", "failures", "status")
 
 
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The sum of each numeric column of some tables, 0 without rows: a control total for what a test has seen."""
+
+    def totals(name: str, table: DataFrame) -> DataFrame:
+        numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+        summed = [total(column).cast("decimal(28,6)").alias(column) for column in numeric]
+        named = table.agg(F.lit(name).alias("table_name"), *summed)
+        return named.unpivot("table_name", numeric, "column_name", "column_total")
+
+    return reduce(DataFrame.union, (totals(name, table) for name, table in tables.items()))
+
+
 def failing_values(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """For tests kept as rows of a table: each ``rule_id`` with its failing values, null included.
 

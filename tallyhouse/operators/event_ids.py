@@ -9,7 +9,6 @@ from tallyhouse.operators.running import running_sum, with_running
 from tallyhouse.operators.skew import balanced_slices
 
 _MAX_ID = 2**63 - 1
-_MAX_IDS_PER_ROW = 1000
 
 
 class Numbered(NamedTuple):
@@ -21,20 +20,14 @@ class Numbered(NamedTuple):
 
 
 def assign_event_ids(rows: DataFrame, order: str, last_id: int) -> Numbered:
-    """Give rows ids above ``last_id`` that rise strictly with the unique integer column ``order``.
+    """Give rows the ids that follow ``last_id``, in the order of the unique integer column ``order``.
 
     The ids depend on nothing but the rows, so a retried task or a rerun hands out the same ones.
-    Where ``order`` is itself roughly a serial it is simply shifted, which needs no shuffle. Scattered
-    values would use up the id range that way, so they are ranked instead.
     """
-    count, least, greatest = rows.agg(F.count("*"), F.min(order), F.max(order)).first()
-    span = greatest - least + 1 if count else 0
-    if span <= count * _MAX_IDS_PER_ROW and last_id + span <= _MAX_ID:
-        placed, used = rows.withColumn("_place", F.col(order) - (least or 0) + 1), span
-    elif last_id + count <= _MAX_ID:
-        keyed = rows.withColumn("_all", F.lit(0))
-        slices = balanced_slices(keyed, ["_all"], [order])
-        placed, used = with_running(keyed, ["_all"], [order], slices, _place=running_sum(F.lit(1))), count
-    else:
+    count = rows.count()
+    if last_id + count > _MAX_ID:
         raise OverflowError(f"the log has no {count} event ids left above {last_id}")
-    return Numbered(placed.select((F.col("_place") + last_id).alias("event_id"), *rows.columns), count, last_id + used)
+    keyed = rows.withColumn("_all", F.lit(0))
+    slices = balanced_slices(keyed, ["_all"], [order])
+    placed = with_running(keyed, ["_all"], [order], slices, _place=running_sum(F.lit(1)))
+    return Numbered(placed.select((F.col("_place") + last_id).alias("event_id"), *rows.columns), count, last_id + count)

@@ -1,35 +1,69 @@
-"""Typing and auditing the lines of JSON event files."""
+"""Writing, typing and auditing the lines of JSON event files."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import DEFAULT_CURRENCY, SEGMENT_COLUMNS
-from tallyhouse.functions.json_values import as_instant, as_integer, as_price, is_given, parse_object, within_calendar
+from tallyhouse.functions.json_values import (
+    as_instant,
+    as_integer,
+    as_price,
+    is_given,
+    is_json,
+    parse_object,
+    within_calendar,
+)
 from tallyhouse.functions.numbers import total
+from tallyhouse.sources.schemas import RAW_EVENTS
 
 MALFORMED, BAD_VALUE, NULL_EVENT_TIME = REASONS = ("malformed", "bad_value", "null_event_time")
+NO_IDENTITY = "no_identity"
 
-# The declared schema of a record: fields whose JSON type is checked, and plain text fields.
+# The declared schema of a record: fields whose JSON type is checked, plain text fields, and a payload of any shape.
 CHECKED_FIELDS = {"event_time": as_instant, "user_id": as_integer, "item_id": as_integer, "price": as_price}
-TEXT_FIELDS = ("session_id", "event_name", "currency", *SEGMENT_COLUMNS)
-_RECORD = ", ".join([*(f"{name}: variant" for name in CHECKED_FIELDS), *(f"{name}: string" for name in TEXT_FIELDS)])
+TEXT_FIELDS = ("session_id", "event_name", "currency", *SEGMENT_COLUMNS, "experiment_id")
+# What a record that was exported from a log has besides.
+IDENTITY_FIELDS = {"event_id": as_integer, "ingested_at": as_instant}
 
+_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+
+def as_json_line() -> Column:
+    """A raw row as one line: a JSON object of the columns that are not null.
+
+    A payload that is JSON is set in as it is spelled, with spaces for its line breaks. Any other becomes a string.
+    """
+    payload, embedded = F.col("payload"), is_json(F.col("payload"))
+    fields = [F.when(~embedded, payload).alias(name) if name == "payload" else name for name in RAW_EVENTS]
+    record = F.to_json(F.struct(*fields), _JSON_OPTIONS)
+    last_field = F.when(embedded, F.concat(F.lit(',"payload":'), F.translate(payload, "\r\n", "  ")))
+    return F.concat_ws("", F.rtrim(record, F.lit("}")), last_field, F.lit("}"))
+
+
+def judge_lines(lines: DataFrame, exported: bool = False) -> DataFrame:
     """Add to each line the typed fields of its ``body`` and the ``reason`` to refuse it, if any.
 
-    Keys are case-sensitive, unknown keys are ignored and absent ones are null. No line can fail the job.
+    Keys are case-sensitive, unknown keys are ignored and absent ones are null. ``payload`` becomes JSON text.
+    A line counts as ingested when it was received, unless it was ``exported`` from a log: then it must bring
+    that time and its event's id. No line can fail the job.
     """
+    checked = CHECKED_FIELDS | IDENTITY_FIELDS if exported else CHECKED_FIELDS
+    fields = [*(f"{name}: variant" for name in (*checked, "payload")), *(f"{name}: string" for name in TEXT_FIELDS)]
     record = F.col("record")
-    typed = lines.withColumn("record", parse_object("body", f"struct<{_RECORD}>")).select(
-        "*",
-        *(read(record[name]).alias(name) for name, read in CHECKED_FIELDS.items()),
-        *(record[name].alias(name) for name in TEXT_FIELDS),
+    typed = lines.withColumn("record", parse_object("body", f"struct<{', '.join(fields)}>")).withColumns(
+        {
+            "ingested_at": F.col("received_at"),
+            **{name: read(record[name]) for name, read in checked.items()},
+            **{name: record[name] for name in TEXT_FIELDS},
+            "payload": F.to_json(record["payload"]),
+        }
     )
     bad_value = ~within_calendar(F.col("event_time"))
-    for name in CHECKED_FIELDS:
+    for name in checked:
         bad_value |= is_given(record[name]) & F.isnull(name)
     reason = F.when(record.isNull(), MALFORMED).when(bad_value, BAD_VALUE).when(F.isnull("event_time"), NULL_EVENT_TIME)
+    if exported:
+        reason = reason.when(F.isnull("event_id") | F.isnull("ingested_at"), NO_IDENTITY)
     return typed.withColumn("reason", reason).drop("record")
 
 
@@ -38,20 +72,10 @@ def quarantined(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason")).select("line_id", "file_name", "received_at", "body", "reason")
 
 
-def as_events(judged: DataFrame) -> DataFrame:
-    """The accepted lines in the log's types and with its defaults, but still without ids."""
-    return judged.where(F.isnull("reason")).select(
-        "line_id",
-        "event_time",
-        "user_id",
-        "session_id",
-        "event_name",
-        "item_id",
-        "price",
-        F.coalesce("currency", F.lit(DEFAULT_CURRENCY)).alias("currency"),
-        *SEGMENT_COLUMNS,
-        F.col("received_at").alias("ingested_at"),
-    )
+def as_events(judged: DataFrame, key: str = "line_id") -> DataFrame:
+    """The accepted lines in the log's types and with its defaults, known by their ``key``."""
+    accepted = judged.where(F.isnull("reason")).fillna(DEFAULT_CURRENCY, "currency")
+    return accepted.select(key, *(name for name in RAW_EVENTS if name != "event_id"))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

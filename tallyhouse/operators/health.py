@@ -25,27 +25,35 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.operators.quality import no_blocking_faults
 from tallyhouse.operators.running import previous, running_sum, totals_at, with_running
 from tallyhouse.operators.skew import calendar_slices
-from tallyhouse.operators.staging import cleaned_value, first_copies
+from tallyhouse.operators.staging import cleaned_value, first_copies, seen_at
 
 SNAPSHOT_RULES = ("invalid_event_name", "purchase_without_price", "negative_price")
 
 
-def snapshot(cleaned: DataFrame, as_of: datetime, error_window: timedelta | None = None) -> DataFrame:
+def snapshot(cleaned: DataFrame, as_of: datetime) -> DataFrame:
     """One row that says whether events are arriving and whether any are faulty.
 
-    Faults are counted over all history, so one invalid name fails every later snapshot; with
-    ``error_window`` only faults that recent count. Only fresh events, purchases and invalid names
-    can move a counter, so copies are removed among those alone.
+    Faults are counted over all history, so one invalid name fails every later snapshot. Only fresh
+    events, purchases and invalid names can move a counter, so copies are removed among those alone.
     """
-    judged = F.lit(True) if error_window is None else F.col("event_time") >= instant(as_of - error_window)
-    relevant = _is_fresh(as_of) | (judged & _may_be_faulty())
-    counters = first_copies(cleaned.where(relevant)).agg(
-        fresh_counter(as_of),
-        *(F.count_if(judged & breaks(rule)).alias(counter_name(rule)) for rule in SNAPSHOT_RULES),
-    )
+    relevant = first_copies(cleaned.where(_is_fresh(as_of) | _may_be_faulty()))
+    counters = relevant.agg(fresh_counter(as_of), *rule_counters(SNAPSHOT_RULES))
     return counters.select(instant(as_of).alias("check_ts"), "*", _verdict())
 
 
+def recent_snapshot(cleaned: DataFrame, as_of: datetime, window: timedelta) -> DataFrame:
+    """One row that judges only the events of the ``window`` up to ``as_of``, so that health can recover.
+
+    An event counts if it has both happened and arrived by then. One that a wrong clock has dated in
+    the future can therefore neither fail the check nor make a dead feed look alive.
+    """
+    start, end = utc(as_of) - window, utc(as_of)
+    covered = F.col("event_time").between(instant(start), instant(end))
+    recent = first_copies(seen_at(Dates(start.date(), end.date()).select(cleaned), end).where(covered))
+    counters = recent.agg(F.count("*").alias("event_cnt"), *rule_counters(SNAPSHOT_RULES[:2]))
+    return counters.select(instant(end).alias("check_ts"), "*", _window_verdict())
+
+
 def fresh_counter(as_of: datetime) -> Column:
     """The aggregate ``events_last_10m``: staged rows from shortly before ``as_of`` on, future ones included."""
     return F.count_if(_is_fresh(as_of)).alias("events_last_10m")
@@ -77,6 +85,10 @@ def _verdict() -> Column:
     return ((F.col("events_last_10m") > 0) & no_blocking_faults()).alias("overall_pass")
 
 
+def _window_verdict() -> Column:
+    return ((F.col("event_cnt") > 0) & (F.col("invalid_event_name_cnt") == 0)).alias("overall_pass")
+
+
 def successful_checks(runs: DataFrame) -> DataFrame:
     """The ``check_ts`` of each refresh run that succeeded."""
     return runs.where(F.col("outcome") == "success").select(F.col("started_at").alias("check_ts"))
@@ -128,7 +140,7 @@ def replay_windows(cleaned: DataFrame, checks: DataFrame, window_minutes: Sequen
     return (
         totals_at(_changes(staged, (covered_from, entering), *leaving), checks)
         .select("check_ts", F.inline(F.array(*per_window)))
-        .withColumn("overall_pass", (F.col("event_cnt") > 0) & (F.col("invalid_event_name_cnt") == 0))
+        .select("*", _window_verdict())
     )
 
 
@@ -151,13 +163,12 @@ def _changes(staged: DataFrame, *moments: tuple[Column, dict[str, Column]]) -> D
 
 
 def pass_to_fail_alerts(snapshots: DataFrame) -> DataFrame:
-    """One alert for each failing snapshot that directly follows a passing one."""
-    cause = (
-        F.when(F.col("events_last_10m") == 0, "no_fresh_events")
-        .when(F.col("invalid_event_name_cnt") > 0, "invalid_event_name")
-        .when(F.col("negative_price_cnt") > 0, "negative_price")
-        .otherwise("other")
-    )
+    """One alert for each failing snapshot, or ``recent_snapshot``, that directly follows a passing one."""
+    events = "event_cnt" if "event_cnt" in snapshots.columns else "events_last_10m"
+    cause = F.when(F.col(events) == 0, "no_fresh_events")
+    for rule in ("invalid_event_name", "negative_price"):
+        if counter_name(rule) in snapshots.columns:
+            cause = cause.when(F.col(counter_name(rule)) > 0, rule)
     return (
         with_running(
             snapshots,
@@ -168,7 +179,7 @@ def pass_to_fail_alerts(snapshots: DataFrame) -> DataFrame:
             previous_pass=previous(F.col("overall_pass")),
         )
         .where(F.col("previous_pass") & ~F.col("overall_pass"))
-        .select("check_ts", "previous_check_ts", cause.alias("cause"))
+        .select("check_ts", "previous_check_ts", cause.otherwise("other").alias("cause"))
     )
 
 

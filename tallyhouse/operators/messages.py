@@ -30,14 +30,16 @@ def judge_singly(deliveries: DataFrame) -> DataFrame:
     return messages.withColumn("reason", _own_fault())
 
 
-def judge_in_batches(deliveries: DataFrame) -> DataFrame:
+def judge_in_batches(deliveries: DataFrame, refused_before: DataFrame | None = None) -> DataFrame:
     """As ``judge_singly``, but one faulty live message takes the rest of its batch with it.
 
-    Live messages also get ``batch_sent_at``, the moment at which their batch began.
+    That holds also if it is among those ``refused_before``. Live messages get ``batch_sent_at``, the
+    moment at which their batch began.
     """
     keys = ["batch_id", "load_mode"]
+    known = deliveries if refused_before is None else deliveries.unionByName(refused_before.select(deliveries.columns))
     batches = (
-        in_mode(deliveries, LIVE)
+        in_mode(known, LIVE)
         .groupBy(*keys)
         .agg(F.min("sent_at").alias("batch_sent_at"), (F.count(_own_fault()) > 0).alias("batch_broken"))
     )

@@ -2,15 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.events import funnel_step, purchase_price, sales
 from tallyhouse.functions.instants import MINUTE, SECOND, micros, micros_between, period_index
 from tallyhouse.functions.numbers import AMOUNT, amount, sums
 from tallyhouse.operators.running import previous, running_sum, with_running
-from tallyhouse.operators.skew import Slices
+from tallyhouse.operators.skew import Slices, lookup_join
 from tallyhouse.operators.staging import COPY_KEY, stage_by_key
+from tallyhouse.sources.scratch import materialize
 
 _EVENT_ORDER = ("event_time", "event_id")
 
@@ -29,7 +30,7 @@ def visits(cleaned: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """Each user's visits: runs of events with no pause longer than ``gap``."""
     if gap < SECOND:
         raise ValueError(f"the gap between visits must be at least a second, not {gap}")
-    return stage_by_key(cleaned, "user_id", lambda staged, _slices: _visits(staged, gap))
+    return stage_by_key(cleaned, "user_id", lambda staged, slices: _visits(staged, gap, is_busy=slices is not None))
 
 
 def _timelines(staged: DataFrame, slices: Slices | None) -> DataFrame:
@@ -68,47 +69,39 @@ def _reported_sessions(staged: DataFrame) -> DataFrame:
     )
 
 
-def _visits(staged: DataFrame, gap: timedelta) -> DataFrame:
+def _visits(staged: DataFrame, gap: timedelta, is_busy: bool) -> DataFrame:
     """Find visits without ever putting a user's events in order.
 
-    Time is cut into cells no longer than the gap, so a visit never ends inside a cell. Events are
-    folded into their cells first, and the windows then see cells, of which even the busiest account
-    has only as many as the calendar allows. A reported session counts in the first cell of a visit
-    in which it appears, that is, where its own previous cell lies before the visit.
+    Time is cut into cells no longer than the gap, so a visit never ends inside a cell, and events are
+    folded by session and cell. For a busy account the window sees just one row per cell, of which there
+    are only as many as the calendar allows, and the numbers are joined back.
     """
-    merged = [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        *sums("event_cnt", "orders"),
-        amount("revenue").alias("revenue"),
-    ]
-
-    session_cells = staged.groupBy("user_id", "session_id", period_index("event_time", gap).alias("cell")).agg(
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.count("*").alias("event_cnt"),
-        *sales(),
+    keys = ["user_id", "cell"]
+    folded = staged.groupBy("user_id", "session_id", period_index("event_time", gap).alias("cell")).agg(
+        *_span("event_time", "event_time"), F.count("*").alias("event_cnt"), *sales()
     )
-    last_seen = F.lag("cell").over(Window.partitionBy("session_id", "user_id").orderBy("cell"))
-    cells = (
-        session_cells.withColumn("last_seen", last_seen)
-        .groupBy("user_id", "cell", "last_seen")
-        .agg(F.count("session_id").alias("sessions"), *merged)
+    if is_busy:
+        folded = materialize(folded, "session-cells")
+        cells = _with_visit_no(folded.groupBy(*keys).agg(*_span()), gap).select(*keys, "visit_no")
+        numbered = lookup_join(folded, materialize(cells, "visit-cells"), keys)
+    else:
+        numbered = _with_visit_no(folded, gap)
+    return numbered.groupBy("user_id", "visit_no").agg(
+        *_span(),
+        *sums("event_cnt"),
+        F.count_distinct("session_id").alias("reported_sessions"),
+        *sums("orders"),
+        amount("revenue").alias("revenue"),
     )
 
-    in_order = Window.partitionBy("user_id").orderBy("started_at", "last_seen")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+def _with_visit_no(spans: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
     pause = micros_between(F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), "started_at")
-    seen_in_visit = F.col("last_seen") >= F.col("first_cell")
-    return (
-        cells.withColumn("opens_visit", F.coalesce(pause > micros(gap), F.lit(True)))
-        .withColumns(
-            {
-                "visit_no": F.count_if("opens_visit").over(so_far),
-                "first_cell": F.max(F.when(F.col("opens_visit"), F.col("cell"))).over(so_far),
-            }
-        )
-        .groupBy("user_id", "visit_no")
-        .agg(F.sum(F.when(seen_in_visit, 0).otherwise(F.col("sessions"))).alias("reported_sessions"), *merged)
-        .select("user_id", "visit_no", "started_at", "ended_at", "event_cnt", "reported_sessions", "orders", "revenue")
-    )
+    visit_no = F.count_if("opens_visit").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    marked = spans.withColumn("opens_visit", F.coalesce(pause > micros(gap), F.lit(True)))
+    return marked.withColumn("visit_no", visit_no)
+
+
+def _span(start: str = "started_at", end: str = "ended_at") -> list[Column]:
+    return [F.min(start).alias("started_at"), F.max(end).alias("ended_at")]

@@ -26,9 +26,8 @@ def ordered_funnel(cleaned: DataFrame) -> DataFrame:
         return F.when(named(name) if condition is None else named(name) & condition, time)
 
     user_day = ["event_date", "user_id"]
-    ends = cleaned.groupBy(*user_day).agg(
-        F.min(time_of("view")).alias("first_view"), F.max(time_of("purchase")).alias("last_purchase")
-    )
+    outer_steps = F.min(time_of("view")).alias("first_view"), F.max(time_of("purchase")).alias("last_purchase")
+    ends = materialize(cleaned.groupBy(*user_day).agg(*outer_steps), "funnel-ends")
     middle_steps = cleaned.where(named("click", "add_to_cart")).select(*user_day, "event_name", time, "event_id")
     middles = (
         salted_join(middle_steps, ends, user_day)

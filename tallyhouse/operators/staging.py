@@ -53,15 +53,6 @@ def copy_key() -> list[Column]:
     return [F.expr(sql).alias(name) for name, sql in COPY_KEY.items()]
 
 
-def copy_key_text() -> Column:
-    """The copy key as one text that no other key gives, and that sorts by time.
-
-    In a sorted store, such as a stream's state, new keys then arrive at one end instead of all over.
-    """
-    parts = ["unix_micros(event_time)", "user_id", COPY_KEY["item_key"], "length(event_name)", "event_name"]
-    return F.concat_ws("|", *map(F.expr, [*parts, COPY_KEY["session_key"]]))
-
-
 def with_copy_key(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows that have all columns of their copy key."""
     return cleaned.withColumns({name: F.expr(sql) for name, sql in COPY_KEY.items() if sql != name})
@@ -107,17 +98,18 @@ def stage_by_key(
     return result.unionByName(operator(first_copies(cleaned.where(slices.is_cut)), slices)) if slices else result
 
 
-def new_first_copies(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
-    """The first copies that further rows bring to rows staged earlier.
+def stored_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``event_id`` and ``event_date`` of each delivered row whose event is stored already.
 
-    They are either new events, or copies that arrived before the staged one, which ``replaced_id`` names.
+    ``stored_id`` names the stored copy, and ``came_first`` says whether the delivered one arrived before it. Both
+    sides have their copy key and no copies among their own rows. Only keys and arrivals are shuffled.
     """
     arrival = F.struct(*ARRIVAL_ORDER)
-    return (
-        with_copy_key(first_copies(cleaned))
-        .join(staged.select(*copy_key(), arrival.alias("staged_arrival")), list(COPY_KEY), "left")
-        .where(F.isnull("staged_arrival") | (arrival < F.col("staged_arrival")))
-        .select(*cleaned.columns, F.col("staged_arrival.event_id").alias("replaced_id"))
+    return delivered.join(stored.select(*COPY_KEY, arrival.alias("stored")), list(COPY_KEY)).select(
+        "event_id",
+        "event_date",
+        F.col("stored.event_id").alias("stored_id"),
+        (arrival < F.col("stored")).alias("came_first"),
     )
 
 

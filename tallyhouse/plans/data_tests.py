@@ -57,38 +57,25 @@ def failures_table(test: DataTest) -> str:
 
 
 def find_failures(
-    tests: Sequence[DataTest],
-    tables: Mapping[str, DataFrame],
-    warehouse: Warehouse,
-    folded: Mapping[str, DataFrame] | None = None,
+    tests: Sequence[DataTest], tables: Mapping[str, DataFrame], warehouse: Warehouse
 ) -> dict[DataTest, DataFrame]:
-    """Each test's failures. Those of tests that keep theirs replace the stored ones, also if there are none.
-
-    Where a table has already been ``folded`` by its ``tested_values``, failing values come from that instead.
-    """
-    values = {**tables, **(folded or {})}
-    found = {test: test.failures((tables if test.kind == NOT_NULL else values)[test.table]) for test in tests}
+    """Each test's failures. Those of tests that keep theirs replace the stored ones, also if there are none."""
+    found = {test: test.failures(tables[test.table]) for test in tests}
     kept = {test: warehouse.table(failures_table(test)) for test in tests if test.store_failures}
     run_together(warehouse.spark, [partial(table.replace, found[test]) for test, table in kept.items()])
     return found | {test: table.read() for test, table in kept.items()}
 
 
 def run_suite(
-    tables: Mapping[str, DataFrame],
-    warehouse: Warehouse,
-    tests: Sequence[DataTest] = DECLARED_TESTS,
-    folded: Mapping[str, DataFrame] | None = None,
+    tables: Mapping[str, DataFrame], warehouse: Warehouse, tests: Sequence[DataTest] = DECLARED_TESTS
 ) -> DataFrame:
-    """Run all tests, store their results and marked failures, and return the results. Failures raise nothing.
-
-    Where a table has already been ``folded`` by its ``tested_values``, failures are counted in that instead.
-    """
+    """Run all tests, store their results and marked failures, and return the results. Failures raise nothing."""
     results = warehouse.table(TEST_RESULTS)
     run_together(
         warehouse.spark,
         [
-            lambda: results.replace(run_tests(warehouse.spark, tests, {**tables, **(folded or {})})),
-            lambda: find_failures([test for test in tests if test.store_failures], tables, warehouse, folded),
+            lambda: results.replace(run_tests(warehouse.spark, tests, tables)),
+            lambda: find_failures([test for test in tests if test.store_failures], tables, warehouse),
         ],
     )
     return results.read()

@@ -4,54 +4,28 @@ All of them rest on one fact: copies of an event share its time. Each date can t
 and summed up alone, and a late row changes no date but its own.
 """
 
-from collections import Counter
 from datetime import date, datetime
-from typing import NamedTuple
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import DAYS_BACK
-from tallyhouse.functions.instants import Dates, from_micros, instant, utc, utc_date
+from tallyhouse.functions.instants import Dates, fetch_instant, instant, utc
 from tallyhouse.operators.health import count_fresh, snapshot_from_counters
-from tallyhouse.operators.skew import possible_matches
-from tallyhouse.operators.staging import clean, first_copies, new_first_copies
+from tallyhouse.operators.staging import COPY_KEY, clean, first_copies, stored_copies, with_copy_key
 from tallyhouse.plans import models
+from tallyhouse.sources.changes import POSITION, LogReading
+from tallyhouse.sources.raw_log import Log
 from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.tables import DatedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 STAGED_EVENTS = "staged_events"
 
-
-class LogPosition(NamedTuple):
-    """How much of a log has been dealt with: its greatest ``ingested_at``, and its rows per event date."""
-
-    high_water: str | None
-    rows_per_date: dict[str, int]
-
-
-def position_of(raw: DataFrame) -> LogPosition:
-    """The position at the end of some raw rows."""
-    days = raw.groupBy(utc_date("event_time")).agg(F.count("*"), F.unix_micros(F.max("ingested_at"))).collect()
-    high_water = from_micros(max(latest for *_, latest in days)).isoformat() if days else None
-    return LogPosition(high_water, {day.isoformat(): rows for day, rows, _ in days})
-
-
-def changes_since(raw: DataFrame, before: LogPosition) -> tuple[list[date], LogPosition]:
-    """The event dates that have changed since a position, and the position now.
-
-    Usually only rows above the high-water mark need a look. But a slow writer can add rows below it,
-    and a log can be reloaded. The total number of rows gives that away, and all dates are then counted.
-    """
-    above_mark = F.col("ingested_at") > instant(utc(before.high_water)) if before.high_water else F.lit(True)
-    new = position_of(raw.where(above_mark))
-    expected = Counter(before.rows_per_date) + Counter(new.rows_per_date)
-    now = LogPosition(new.high_water or before.high_water, dict(expected))
-    if before.high_water and raw.count() != expected.total():
-        now = position_of(raw)
-    recounted = {day for day, _ in before.rows_per_date.items() ^ now.rows_per_date.items()}
-    return sorted(map(date.fromisoformat, recounted.union(new.rows_per_date))), now
+# A delivery's span is given to the scan as at most this many ranges of time.
+_TIME_RANGES = 32
 
 
 def upsert_window(
@@ -69,28 +43,36 @@ def backfill(raw: DataFrame, warehouse: Warehouse, first: date, last: date, as_o
     models.build(raw, warehouse, dates, utc(as_of), models.replacing(dates))
 
 
-def refresh_touched(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> list[date]:
-    """Rebuild, in all daily tables, the dates that got rows since the last run, and return them.
+def refresh_touched(log: Log, warehouse: Warehouse, as_of: datetime | None = None, replay: bool = False) -> Dates:
+    """Rebuild, in all daily tables, the dates that have changed since the last run, and return them.
 
-    Each table stores its position in the log in the same step as its rows, and a run starts from the
-    earliest, so one that stops halfway is made up for by the next. Tables without one are built whole.
+    A run takes the rows up to its high-water mark: the greatest ``ingested_at``, or with ``replay`` its ``as_of``.
+    Changed are the dates with rows above the last mark, and those whose files are not the same. Each table stores
+    its mark in the same step as its rows, so a run that stops halfway is made up for by the next.
     """
-    stored = [warehouse.table(name).mark("log_position") for name in models.DAILY_MODELS]
-    positions = map(LogPosition._make, stored) if all(stored) else [LogPosition(None, {})]
-    touched, now = changes_since(raw, min(positions, key=lambda position: sum(position.rows_per_date.values())))
-    if touched or not all(stored):
-        dates = Dates.of(touched) if all(stored) else Dates()
-        models.build(raw, warehouse, dates, utc(as_of), models.replacing(dates, log_position=now))
+    as_of, tables = utc(as_of), [warehouse.table(name) for name in models.DAILY_MODELS]
+    reading = LogReading(log, warehouse, as_of if replay else _high_water(log.read(), tables[0]))
+    touched = reading.stale_dates(*tables)
+    if not touched.is_empty:
+        models.build(reading.rows, warehouse, touched, as_of, models.replacing(touched, **reading.marks()))
     return touched
 
 
+def _high_water(raw: DataFrame, table: Table) -> datetime | None:
+    """The greatest ``ingested_at`` so far. Only rows above the table's own mark need a look."""
+    position = table.mark(POSITION)
+    before = utc(position["high_water"]) if isinstance(position, dict) and position["high_water"] else None
+    above = raw.where(F.col("ingested_at") > instant(before)) if before else raw
+    return fetch_instant(above, F.max("ingested_at")) or before
+
+
 def take_snapshot(raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> Table:
     """After ``refresh_touched``: add a health snapshot to the history, and return the history.
 
     The all-time counts are sums over the daily quality table, so only the newest events are read.
     """
     quality = warehouse.table(models.QUALITY)
-    if not quality.mark("log_position"):
+    if not quality.mark(POSITION):
         raise ValueError(f"{quality.path} may lack old dates, as refresh_touched did not write it")
     as_of = utc(as_of)
     counted = quality.read().unionByName(count_fresh(clean(raw), as_of), allowMissingColumns=True)
@@ -110,17 +92,34 @@ def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int, dates:
         return
 
     with Workspace(table.spark) as work:
-        changes = work.materialize(new_first_copies(incoming, _possible_copies(table, incoming)))
-        replacements = dict(changes.groupBy("event_date").agg(F.count("replaced_id")).collect())
-        if replacements:
-            rewritten = [day for day, count in replacements.items() if count]
-            replaced = changes.select(F.col("replaced_id").alias("event_id")).dropna()
+        delivered = work.materialize(first_copies(incoming))
+        stored = with_copy_key(_stored_around(table, delivered))
+        copies = work.materialize(stored_copies(with_copy_key(delivered), stored))
+        added = delivered.join(copies.where("NOT came_first"), "event_id", "left_anti")
+        replaced = copies.where("came_first").select(F.col("stored_id").alias("event_id"), "event_date")
+        rewritten = [row.event_date for row in replaced.select("event_date").distinct().collect()]
+        if rewritten or copies.count() < delivered.count():
             kept = table.read_dates(rewritten).join(replaced, "event_id", "left_anti")
-            table.replace_dates(rewritten, kept.unionByName(changes.drop("replaced_id")))
+            table.replace_dates(rewritten, kept.unionByName(added))
 
 
-def _possible_copies(table: DatedTable, incoming: DataFrame) -> DataFrame:
-    """The few stored rows that may be copies of incoming ones, so that the rest need not be shuffled."""
-    rows_per_date = dict(incoming.groupBy("event_date").count().collect())
-    stored = table.read_dates(rows_per_date)
-    return possible_matches(stored, incoming, ["event_time", "user_id"], sum(rows_per_date.values()))
+def append_new_events(events: DataFrame, table: DatedTable) -> None:
+    """Append the rows whose copy key is not stored yet. They have that key, and no copies among themselves."""
+    if not table.exists():
+        table.append(events)
+        return
+    with Workspace(table.spark) as work:
+        delivered = work.materialize(events)
+        # Asked this way round, Spark can send a small delivery to the stored keys instead of shuffling those.
+        known = _stored_around(table, delivered).select(*COPY_KEY).join(delivered, list(COPY_KEY), "left_semi")
+        table.append(delivered.join(known, list(COPY_KEY), "left_anti").select(events.columns))
+
+
+def _stored_around(table: DatedTable, delivered: DataFrame) -> DataFrame:
+    """The stored rows that may be copies of delivered ones: those of the same dates, within their span of time."""
+    time = F.unix_micros("event_time")
+    spans = sorted(delivered.groupBy("event_date").agg(F.min(time), F.max(time)).collect())
+    step = len(spans) // _TIME_RANGES + 1
+    ranges = [(spans[first][1], spans[first : first + step][-1][2]) for first in range(0, len(spans), step)]
+    within = (F.col("event_time").between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for ends in ranges)
+    return table.read_dates([day for day, *_ in spans]).where(reduce(or_, within, F.lit(False)))

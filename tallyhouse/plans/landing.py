@@ -8,13 +8,14 @@ every job can be rerun after a stop. A repaired message must therefore come with
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import fetch_instant, instant, utc_date
 from tallyhouse.operators import event_lines, messages
 from tallyhouse.operators.event_ids import assign_event_ids
 from tallyhouse.operators.skew import on_all_cores
+from tallyhouse.plans.database_import import IMPORTED_ROWS
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw_log import RawLog
 from tallyhouse.sources.scratch import Workspace
@@ -30,10 +31,15 @@ QUARANTINED_LINES = "quarantined_lines"
 def land_batches(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Append the live messages, each batch whole or not at all, as ingested when their batch began.
 
-    A batch is judged by the messages that this run is given, so the deliveries must hold whole batches.
-    Messages of an unknown mode, which no job would land, are refused here too.
+    A batch is judged by the messages that this run is given and by those of it that were refused earlier, so
+    a straggler of a refused batch is refused too. So are messages of an unknown mode, which no job would land.
     """
-    judged = messages.judge_in_batches(deliveries.where(F.col("load_mode") != messages.BACKFILL))
+    live, rejects = deliveries.where(F.col("load_mode") != messages.BACKFILL), warehouse.table(REJECTED_MESSAGES)
+    refused_before = None
+    if rejects.exists():
+        batch_ids = live.agg(F.min("batch_id"), F.max("batch_id")).first()
+        refused_before = rejects.read().where(F.col("batch_id").between(*batch_ids))
+    judged = messages.judge_in_batches(live, refused_before)
     _land_live(judged, warehouse, ingested_at=F.col("batch_sent_at"))
 
 
@@ -68,20 +74,40 @@ def record_rejects(deliveries: DataFrame, warehouse: Warehouse) -> Table:
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Append the acceptable JSON lines, as ingested when their file arrived, and quarantine the others."""
     log, quarantine = warehouse.raw_log, warehouse.table(QUARANTINED_LINES)
-    text_if_refused = F.when(F.isnotnull("reason"), F.col("body"))
-    judged = event_lines.judge_lines(on_all_cores(lines, "line_id")).withColumn("body", text_if_refused)
     with Workspace(warehouse.spark) as work:
-        new = _unseen(work.materialize(judged), "line_id", work, log, quarantine)
+        new = _unseen(work.materialize(_judged_lines(lines)), "line_id", work, log, quarantine)
         refuse = partial(quarantine.append, event_lines.quarantined(new))
         land = partial(_write_events, log, event_lines.as_events(new), "line_id")
         run_together(warehouse.spark, [refuse, land])
 
 
+def replay_lines(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Append JSON lines that were exported from a log, with their own ids and times of ingestion.
+
+    Each ``event_id`` is loaded once, and lines that cannot be loaded are quarantined.
+    """
+    log, quarantine = warehouse.raw_log, warehouse.table(QUARANTINED_LINES)
+    _refuse_mirror(log)
+    with Workspace(warehouse.spark) as work:
+        judged = work.materialize(_judged_lines(lines, exported=True))
+        quarantine.insert_missing(event_lines.quarantined(judged), ["line_id"])
+        new = _unseen(judged.where(F.isnull("reason")), "event_id", work, log)
+        if not new.isEmpty():
+            place = F.row_number().over(Window.partitionBy("event_id").orderBy("line_id"))
+            unique = new.withColumn("place", place).where("place = 1")
+            log.write(event_lines.as_events(unique, "event_id"), last_event_id=None)
+
+
 def store_by_date(raw: DataFrame, warehouse: Warehouse) -> None:
     """Make the warehouse's log a copy of a raw log, ids included, laid out for lookups by date and user."""
     warehouse.raw_log.write(raw, last_event_id=None, clear=True)
 
 
+def _judged_lines(lines: DataFrame, exported: bool = False) -> DataFrame:
+    judged = event_lines.judge_lines(on_all_cores(lines, "line_id"), exported)
+    return judged.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+
+
 def _land_live(judged: DataFrame, warehouse: Warehouse, ingested_at: Column) -> None:
     log, rejects = warehouse.raw_log, warehouse.table(REJECTED_MESSAGES)
     with Workspace(warehouse.spark) as work:
@@ -110,7 +136,14 @@ def _unseen(judged: DataFrame, key: str, work: Workspace, log: RawLog, refused:
 
 
 def _write_events(log: RawLog, events: DataFrame, order: str, clear: bool = False) -> None:
+    if not clear:
+        _refuse_mirror(log)
     numbered = assign_event_ids(events, order, 0 if clear else log.last_event_id())
     if numbered.row_count or clear:
         log.write(numbered.rows, numbered.last_id, clear)
     logger.info("landed %d rows", numbered.row_count)
+
+
+def _refuse_mirror(log: RawLog) -> None:
+    if log.table.mark(IMPORTED_ROWS):
+        raise ValueError(f"{log.table.path} mirrors a database, which hands out the ids; land in another warehouse")

@@ -12,8 +12,8 @@ from tallyhouse.operators.dashboards import side_by_side
 from tallyhouse.operators.quality import daily_counters, daily_quality
 from tallyhouse.operators.staging import ARRIVAL_ORDER, clean, first_copies, staging_view_sql
 from tallyhouse.session import run_together
-from tallyhouse.sources.raw_log import Log
-from tallyhouse.sources.scratch import Workspace
+from tallyhouse.sources.raw_log import Log, RawLog
+from tallyhouse.sources.scratch import Workspace, scratch_path
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -38,7 +38,8 @@ Store = Callable[[Table, DataFrame], object]
 
 def publish_staging_view(log: Log, name: str = STAGING) -> DataFrame:
     """Publish the staged rows as a view of the session. Each query of it sees the log as it is then."""
-    log.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {staging_view_sql(log.relation())}")
+    relation = log.view() if isinstance(log, RawLog) else f"({log.query(scratch_path(log.spark, 'schema'))})"
+    log.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {staging_view_sql(relation)}")
     return log.spark.table(name)
 
 
@@ -108,6 +109,8 @@ def store_daily_tables(
 
 def replacing(dates: Dates, **marks) -> Store:
     """Store rows in place of those of some dates, and leave the rows of other dates as they are."""
+    if dates == Dates():
+        return lambda table, rows: table.replace(rows, **marks)
     return lambda table, rows: table.replace_where(dates.hold("dt"), rows, **marks)
 
 

@@ -1,9 +1,11 @@
 """Tables that support monitoring between refreshes."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.instants import Dates
-from tallyhouse.operators.health import pass_to_fail_alerts
+from tallyhouse.operators.health import pass_to_fail_alerts, recent_snapshot
 from tallyhouse.operators.quality import daily_counters, failing_rows
 from tallyhouse.operators.sketches import daily_user_sketches
 from tallyhouse.operators.staging import clean, first_copies
@@ -13,6 +15,7 @@ from tallyhouse.sources.warehouse import Warehouse
 ALERT_OUTBOX = "alert_outbox"
 DAILY_COUNTERS = "dq_counters"
 FAILING_ROWS = "dq_failing_rows"
+RECENT_SNAPSHOTS = "dq_recent_snapshots"
 USER_SKETCHES = "daily_user_sketches"
 
 
@@ -21,6 +24,15 @@ def raise_alerts(snapshots: DataFrame, warehouse: Warehouse) -> Table:
     return warehouse.table(ALERT_OUTBOX).insert_missing(pass_to_fail_alerts(snapshots), ["check_ts"])
 
 
+def check_recent_health(raw: DataFrame, warehouse: Warehouse, as_of: datetime, window: timedelta) -> None:
+    """Store a snapshot of the last ``window``, and alert if it fails after one that passed.
+
+    Alerts follow from the stored history, so a run also raises one that a stopped run has left out.
+    """
+    history = warehouse.table(RECENT_SNAPSHOTS).upsert(recent_snapshot(clean(raw), as_of, window), ["check_ts"])
+    raise_alerts(history.read(), warehouse)
+
+
 def keep_counters(raw: DataFrame, warehouse: Warehouse, dates: Dates = Dates()) -> Table:
     """Store the quality counters of some dates, by default all, so that all-time totals need no scan of the log."""
     counters = daily_counters(first_copies(dates.select(clean(raw))))

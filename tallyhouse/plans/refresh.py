@@ -1,9 +1,11 @@
 """The refresh cycle: all models in dependency order, then all data tests."""
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import DAYS_BACK
@@ -11,18 +13,23 @@ from tallyhouse.functions.instants import Dates, instant, utc, utc_date
 from tallyhouse.functions.numbers import FOLDED_ROWS, amount, total
 from tallyhouse.operators import marts
 from tallyhouse.operators.dashboards import table_extents
-from tallyhouse.operators.data_tests import DataTest, tested_values
-from tallyhouse.operators.health import fresh_counter, snapshot_from_counters
+from tallyhouse.operators.data_tests import NOT_NULL, DataTest, column_totals, tested_values
+from tallyhouse.operators.health import count_fresh, snapshot_from_counters
 from tallyhouse.operators.quality import quality_counters
-from tallyhouse.operators.staging import clean, seen_at, staging_view
+from tallyhouse.operators.staging import CLEANED_COLUMNS, clean, staging_view
 from tallyhouse.plans import models
-from tallyhouse.plans.data_tests import DECLARED_TESTS, TEST_RESULTS, run_suite
+from tallyhouse.plans.data_tests import DECLARED_TESTS, TEST_RESULTS, failures_table, run_suite
 from tallyhouse.plans.models import DAILY_MODELS, METRICS, RAW, SNAPSHOTS, STAGING
+from tallyhouse.plans.monitoring import check_recent_health
 from tallyhouse.session import run_together
+from tallyhouse.sources.changes import LogReading
+from tallyhouse.sources.inputs import stamped_date
 from tallyhouse.sources.raw_log import Log
+from tallyhouse.sources.schemas import RAW_EVENTS
 from tallyhouse.sources.warehouse import Warehouse
 
 JOURNAL = "refresh_journal"
+AUDIENCE = "census/audience"
 
 _KINDS = {RAW: "source", STAGING: "view", **dict.fromkeys(DAILY_MODELS, "table"), SNAPSHOTS: "incremental"}
 
@@ -33,12 +40,12 @@ class RefreshCycle:
     All steps share one ``as_of`` (by default now) and one listing of the log, so the tables agree
     with each other even while rows arrive. Every step can be repeated.
 
-    Removing copies is the only step that shuffles the whole log, and it is done once. It yields a
-    small census: the staged rows counted by date and by all that the data tests look at. Sales,
-    both quality tables and the tests follow from that and from a like census of the raw rows.
+    The cycle keeps a small census: per date, the raw and the staged rows counted by all that the data tests
+    look at, and the distinct users and sessions. It counts anew only the dates that have changed, and all
+    tables and test results follow from it. So they equal a full build, which a first cycle also is.
 
-    With ``replay``, rows ingested after ``as_of`` are ignored. The cycle then gives the same tables
-    whenever it runs, so it picks up the census that an interrupted attempt has left.
+    With ``replay``, rows ingested after ``as_of`` are ignored. With ``health_window``, a snapshot of just that
+    recent time is stored too, and an alert is raised when it turns from pass to fail.
     """
 
     def __init__(
@@ -49,43 +56,53 @@ class RefreshCycle:
         days_back: int = DAYS_BACK,
         tests: Sequence[DataTest] = DECLARED_TESTS,
         replay: bool = False,
+        health_window: timedelta | None = None,
     ) -> None:
-        self.log, self.warehouse, self.as_of, self.tests, self.replay = log, warehouse, utc(as_of), tests, replay
-        self._window = Dates.window(self.as_of, days_back)
-        self._raw = seen_at(log.read(), self.as_of) if replay else log.read()
-        self._staged = staging_view(self._raw)
-        self._census: dict[str, DataFrame] = {}
+        self.log, self.warehouse, self.as_of, self.tests = log, warehouse, utc(as_of), tests
+        self._window, self._health_window = Dates.window(self.as_of, days_back), health_window
+        self._reading = LogReading(log, warehouse, self.as_of if replay else None)
+        self._raw = self._reading.rows
+        if "event_date" not in self._raw.columns:
+            self._raw = self._raw.withColumn("event_date", utc_date("event_time"))
 
     def run(self) -> DataFrame:
         """Do the whole cycle and return the test results. Failed tests neither stop it nor undo a table."""
-        self._together(lambda: models.publish_staging_view(self.log), self.take_census)
-        self._together(self.build_daily_tables, self.take_snapshot)
+        self._together(lambda: models.publish_staging_view(self.log), self.take_census, self._count_audience)
+        self._together(self._build_daily_tables, self.take_snapshot)
         return self.run_tests()
 
     def take_census(self) -> None:
-        """Count the raw and the staged rows. All other steps need this one."""
+        """Count the raw and staged rows of changed dates, and keep those that fail. All other steps need this."""
         rows = F.count("*").alias(FOLDED_ROWS)
-        raw = self._raw.groupBy(utc_date("event_time").alias("dt"), *tested_values(self.tests, RAW)).agg(rows)
-        staged = self._staged.groupBy(F.col("event_date").alias("dt"), *tested_values(self.tests, STAGING)).agg(
-            rows, *quality_counters(), *marts.staged_kpi_totals(), fresh_counter(self.as_of)
+        self._together(
+            partial(self._count, RAW, rows),
+            partial(self._count, STAGING, rows, *quality_counters(), *marts.staged_kpi_totals()),
+            *(partial(self._keep_failing_rows, test) for test in self.tests if _stores_events(test)),
         )
-        self._together(lambda: self._keep_census(STAGING, staged), lambda: self._keep_census(RAW, raw))
-
-    def build_daily_tables(self) -> None:
-        """Replace both marts and the daily quality table with the dates of the window."""
-        cleaned = self._window.select(clean(self._raw))
-        counted = self._census[STAGING].where(self._window.hold("dt")).drop(*self._staged.columns)
-        facts = marts.add_up(marts.user_days(cleaned), marts.session_days(cleaned), counted)
-        models.store_daily_tables(facts, self.warehouse, self.as_of)
 
     def take_snapshot(self) -> None:
-        """Merge this cycle's health snapshot into the history."""
-        models.store_snapshots(snapshot_from_counters(self._census[STAGING], self.as_of), self.warehouse)
+        """Merge this cycle's health snapshot into the history. Only the newest events are read for it."""
+        fresh = count_fresh(clean(self._raw), self.as_of)
+        counters = self._census()[STAGING].unionByName(fresh, allowMissingColumns=True)
+        models.store_snapshots(snapshot_from_counters(counters, self.as_of), self.warehouse)
+        if self._health_window:
+            check_recent_health(self._raw, self.warehouse, self.as_of, self._health_window)
 
     def run_tests(self) -> DataFrame:
-        """Test the log and the models that have been built, and return the results."""
-        tables = {RAW: self._raw, STAGING: self._staged, **self._stored_models()}
-        return run_suite(tables, self.warehouse, self.tests, folded=self._census)
+        """Test the whole log, all staged rows and the models that have been built, and return the results."""
+        tables = self._census() | self._stored_models()
+        tests = [replace(test, store_failures=False) if _stores_events(test) else test for test in self.tests]
+        return run_suite(tables, self.warehouse, [test for test in tests if test.table in tables])
+
+    def extents(self) -> DataFrame:
+        """After ``run``: each relation's number of rows and its first and last date."""
+        return table_extents(self._census() | self._stored_models())
+
+    def test_report(self) -> DataFrame:
+        """After ``run``: each test's result, with the rows that it saw and the sum of a model's numeric column."""
+        sizes = self.extents().selectExpr("relation AS table_name", "row_count AS tested_rows")
+        tested = self.warehouse.read(TEST_RESULTS).join(sizes, "table_name")
+        return tested.join(column_totals(self._stored_models()), ["table_name", "column_name"], "left")
 
     def summary(self) -> DataFrame:
         """After ``run``: each relation's kind, size and dates, and how many of its tests ran and failed."""
@@ -96,25 +113,64 @@ class RefreshCycle:
         )
         kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
         return (
-            table_extents({**self._census, **self._stored_models()})
+            self.extents()
             .join(tests, "relation", "left")
             .fillna(0)
             .withColumn("kind", kinds[F.col("relation")])
             .select("relation", "kind", "row_count", "first_date", "last_date", "tests_run", "tests_failed")
         )
 
-    def _keep_census(self, relation: str, counted: DataFrame) -> None:
+    def _count(self, relation: str, *totals: Column) -> None:
         table = self.warehouse.table(f"census/{relation}")
-        replayed = self.as_of.isoformat() if self.replay else None
-        if not (replayed and table.mark("replayed") == replayed and table.current().schema == dict(counted.dtypes)):
-            table.replace(counted, replayed=replayed)
-        self._census[relation] = table.read()
+        recipe = " ".join(test.name for test in self.tests if test.table == relation)
+        stale = self._reading.stale_dates(table, recipe=recipe)
+        if not stale.is_empty:
+            keys = F.col("event_date").alias("dt"), *tested_values(self.tests, relation)
+            counted = self._events(relation, stale).groupBy(*keys).agg(*totals)
+            models.replacing(stale, **self._reading.marks(recipe))(table, counted)
+
+    def _count_audience(self) -> None:
+        """Count users and sessions. Dates before the window are left out, so all is counted if it reaches further."""
+        table, first = self.warehouse.table(AUDIENCE), self._window.first.isoformat()
+        stale = self._reading.stale_dates(table) if table.mark("first", first) <= first else Dates()
+        if not stale.is_empty:
+            cleaned = self._window.select(clean(self._events(RAW, stale)))
+            counted = marts.add_up(marts.user_days(cleaned), marts.session_days(cleaned))
+            models.replacing(stale, first=first, **self._reading.marks())(table, counted)
+
+    def _keep_failing_rows(self, test: DataTest) -> None:
+        table = self.warehouse.dated_table(failures_table(test))
+        stale = self._reading.stale_dates(table)
+        if not stale.is_empty:
+            failing = test.failures(self._events(test.table, stale)).withColumn("event_date", stamped_date())
+            if stale == Dates():
+                table.replace(failing, **self._reading.marks())
+            else:
+                table.replace_dates(stale.listed, failing, **self._reading.marks())
+
+    def _build_daily_tables(self) -> None:
+        counted = self._census()[STAGING].drop(*CLEANED_COLUMNS)
+        facts = marts.add_up(self.warehouse.read(AUDIENCE), counted).where(self._window.hold("dt"))
+        models.store_daily_tables(facts, self.warehouse, self.as_of)
+
+    def _events(self, relation: str, dates: Dates) -> DataFrame:
+        raw = dates.select(self._raw).select(*RAW_EVENTS, "event_date")
+        return raw if relation == RAW else staging_view(raw)
+
+    def _census(self) -> dict[str, DataFrame]:
+        return {relation: self.warehouse.read(f"census/{relation}") for relation in (RAW, STAGING)}
 
     def _together(self, *steps: Callable[[], object]) -> None:
         run_together(self.warehouse.spark, steps)
 
     def _stored_models(self) -> dict[str, DataFrame]:
-        return {name: self.warehouse.read(name) for name in (*DAILY_MODELS, SNAPSHOTS)}
+        tables = {name: self.warehouse.table(name) for name in (*DAILY_MODELS, SNAPSHOTS)}
+        return {name: table.read() for name, table in tables.items() if table.exists()}
+
+
+def _stores_events(test: DataTest) -> bool:
+    """Whether a test keeps whole events as its failures. Those grow with the log, so they are kept by date."""
+    return test.store_failures and test.kind == NOT_NULL and test.table in (RAW, STAGING)
 
 
 class JournaledRefresh:
@@ -124,8 +180,10 @@ class JournaledRefresh:
     cycle is done again with its own ``as_of``, so each cycle leaves exactly one snapshot.
     """
 
-    def __init__(self, log: Log, warehouse: Warehouse, days_back: int = DAYS_BACK) -> None:
-        self.log, self.warehouse, self.days_back = log, warehouse, days_back
+    def __init__(
+        self, log: Log, warehouse: Warehouse, days_back: int = DAYS_BACK, health_window: timedelta | None = None
+    ) -> None:
+        self.log, self.warehouse, self.days_back, self.health_window = log, warehouse, days_back, health_window
         self._journal = warehouse.table(JOURNAL)
 
     def run(self, due: Iterable[datetime]) -> list[datetime]:
@@ -143,7 +201,8 @@ class JournaledRefresh:
     def begin(self, as_of: datetime) -> RefreshCycle:
         """Record that a cycle has begun, and return it."""
         self._journal.set_marks(begun=utc(as_of).isoformat())
-        return RefreshCycle(self.log, self.warehouse, as_of, self.days_back, replay=True)
+        options = {"days_back": self.days_back, "health_window": self.health_window}
+        return RefreshCycle(self.log, self.warehouse, as_of, replay=True, **options)
 
     def history(self) -> DataFrame:
         """One row per complete cycle: its snapshot, and totals of the KPI mart as it left it."""

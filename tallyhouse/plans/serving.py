@@ -1,22 +1,28 @@
 """A warehouse as SQL views, for analysts and dashboards."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from tallyhouse.functions.instants import utc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.instants import utc, utc_date
 from tallyhouse.operators import dashboards
+from tallyhouse.operators.staging import staging_view_sql
 from tallyhouse.plans.data_tests import TEST_RESULTS
 from tallyhouse.plans.models import FUNNEL, METRICS, QUALITY, RAW, SNAPSHOTS, STAGING, publish_staging_view
-from tallyhouse.sources.raw_log import Log
+from tallyhouse.plans.monitoring import ALERT_OUTBOX, RECENT_SNAPSHOTS
+from tallyhouse.sources.raw_log import Log, RawLog
+from tallyhouse.sources.views import define_view
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def publish_views(log: Log, warehouse: Warehouse, as_of: datetime | None = None) -> list[str]:
     """Publish the log, staging, all stored tables and the dashboards' widgets in the session; return their names.
 
-    A table of a group, such as ``test_failures/x``, is called ``test_failures_x``. Widgets read only
-    stored tables, so they cost the same however large the log is. Stored tables are shown as they are
-    now; publish again to see a later refresh.
+    A table of a group, such as ``test_failures/x``, is called ``test_failures_x``. Widgets read stored
+    tables, so they cost the same however large the log is; only ``table_row_counts`` also counts the log.
+    Stored tables are shown as they are now. For views that follow them, see ``register_in_catalog``.
     """
     as_of = utc(as_of)
     widgets = {
@@ -32,6 +38,8 @@ def publish_views(log: Log, warehouse: Warehouse, as_of: datetime | None = None)
     for name, (widget, *tables) in widgets.items():
         if all(table in views for table in tables):
             views[name] = widget(*(views[table] for table in tables))
+    counted = [name for name in (RAW, METRICS, FUNNEL, QUALITY) if name in views]
+    views["table_row_counts"] = dashboards.table_extents({name: views[name] for name in counted})
 
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
@@ -39,12 +47,42 @@ def publish_views(log: Log, warehouse: Warehouse, as_of: datetime | None = None)
     return sorted([*views, STAGING])
 
 
-def register_in_catalog(warehouse: Warehouse, database: str) -> None:
-    """Point lasting views in Spark's catalog at the reporting tables, for BI tools. Repeat after each refresh."""
+def register_in_catalog(log: Log, warehouse: Warehouse, database: str) -> None:
+    """Define lasting views of the log, staging and the reporting tables that exist, for BI tools.
+
+    This is needed once. From then on each query sees the log as it is, and each table as its last commit
+    left it, provided that the jobs which write them use the same catalog.
+    """
     if not database.isidentifier():
         raise ValueError(f"{database!r} is no name for a database")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in (METRICS, FUNNEL, QUALITY, SNAPSHOTS, TEST_RESULTS):
+    spark = warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if isinstance(log, RawLog):
+        log.table.publish(f"{database}.{RAW}")
+    else:
+        define_view(spark, f"{database}.{RAW}", log.query(warehouse.path("log_schema")))
+    define_view(spark, f"{database}.{STAGING}", staging_view_sql(f"{database}.{RAW}"))
+    for name in (METRICS, FUNNEL, QUALITY, SNAPSHOTS, TEST_RESULTS, RECENT_SNAPSHOTS, ALERT_OUTBOX):
         table = warehouse.table(name)
         if table.exists():
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {table.query()}")
+            table.publish(f"{database}.{name}")
+
+
+def published_status(spark: SparkSession, database: str) -> DataFrame:
+    """What a dashboard sees now: each published relation's rows, first and last date, and newest write."""
+    columns = {
+        **dict.fromkeys((RAW, STAGING), (utc_date("event_time"), "ingested_at")),
+        **dict.fromkeys((METRICS, FUNNEL, QUALITY), ("dt", "updated_at")),
+        SNAPSHOTS: (utc_date("check_ts"), "check_ts"),
+    }
+    statuses = (
+        spark.table(f"{database}.{name}").agg(
+            F.lit(name).alias("relation"),
+            F.count("*").alias("row_count"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.max(written).alias("newest_at"),
+        )
+        for name, (day, written) in columns.items()
+    )
+    return reduce(DataFrame.union, statuses)

@@ -7,10 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.instants import Dates
 from tallyhouse.operators import dashboards
 from tallyhouse.operators.marts import metrics_by_segment
-from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, METRICS, QUALITY, RAW, compute, daily_facts, latest_dates
+from tallyhouse.plans.models import (
+    DAILY_MODELS,
+    FUNNEL,
+    METRICS,
+    QUALITY,
+    RAW,
+    build,
+    compute,
+    daily_facts,
+    latest_dates,
+)
 from tallyhouse.queries.dataset import AS_OF, Dataset
 from tallyhouse.queries.models import dq_status_snapshots
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def product_overview_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -55,8 +66,10 @@ def snapshots_last5(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The rows and dates of the log and of each daily table, as a quick check that data has come through."""
-    return dashboards.table_extents({RAW: Dataset(spark, data_dir).raw(), **_all_models(spark, data_dir, as_of)})
+    """Build the daily tables, and count their stored rows and the log's, as a check that data has come through."""
+    raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
+    build(raw, warehouse, Dates.window(as_of), as_of)
+    return dashboards.table_extents({RAW: raw, **{name: warehouse.read(name) for name in DAILY_MODELS}})
 
 
 def _model(spark: SparkSession, data_dir: str, name: str, as_of: datetime) -> DataFrame:

@@ -11,9 +11,11 @@ def _cells(name: str, table: str, columns: str) -> str:
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))"""
 
 
-DATA_TEST_SUITE = f"""{MODELS},
+def suite_results(models: str, log: str = "raw_events", more_columns: str = "") -> str:
+    """The declared tests on a log and on the ``staged``, ``windowed`` and ``snapshots`` that ``models`` defines."""
+    return f"""{models},
     cells AS (
-        {_cells("raw_events", "raw_events", "event_time, user_id, event_name")}
+        {_cells("raw_events", log, "event_time, user_id, event_name")}
         UNION ALL {_cells("stg_events", "staged", "event_time, event_date, user_id, event_name, platform")}
         UNION ALL {_cells("mart_daily_metrics", "windowed", "*")}
         UNION ALL {_cells("mart_funnel_daily", "windowed", "*")}
@@ -42,10 +44,13 @@ SELECT table_name, column_name, test_kind,
                          WHEN test_kind = 'unique' THEN if(n > 1, 1, 0)
                          WHEN test_kind = 'accepted_values' THEN if(value IN accepted, 0, 1)
                     END), 0)::BIGINT AS failures,
-       if(failures = 0, 'pass', 'fail') AS status
+       if(failures = 0, 'pass', 'fail') AS status {more_columns}
 FROM tests LEFT JOIN counted USING (table_name, column_name) GROUP BY table_name, column_name, test_kind
 """
 
+
+DATA_TEST_SUITE = suite_results(MODELS)
+
 NOT_NULL_FAILURES = " UNION ALL ".join(
     f"SELECT '{column}' AS column_name, * FROM raw_events WHERE {column} IS NULL"
     for column in ("event_time", "user_id", "event_name")

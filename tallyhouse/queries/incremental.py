@@ -34,9 +34,9 @@ def refresh_touched_dates(
 
     ``written_by_run`` tells by a row's ``updated_at`` which of the two runs wrote it.
     """
-    raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
-    incremental.refresh_touched(seen_at(raw, previous), warehouse, previous)
-    incremental.refresh_touched(raw, warehouse, as_of)
+    log, warehouse = Dataset(spark, data_dir).log(), Warehouse.scratch(spark)
+    incremental.refresh_touched(log, warehouse, previous, replay=True)
+    incremental.refresh_touched(log, warehouse, as_of)
     run = F.when(F.col("updated_at") == instant(as_of), 2).otherwise(1)
     return warehouse.read(models.FUNNEL).withColumn("written_by_run", run).drop("updated_at")
 
@@ -45,10 +45,10 @@ def incremental_health_snapshots(
     spark: SparkSession, data_dir: str, runs: Sequence[datetime] = (PREVIOUS_REFRESH, AS_OF)
 ) -> DataFrame:
     """Refresh only the dates that got rows, and take each run's health snapshot from the stored daily counters."""
-    raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
+    log, warehouse = Dataset(spark, data_dir).log(), Warehouse.scratch(spark)
     for as_of in runs:
-        incremental.refresh_touched(seen_at(raw, as_of), warehouse, as_of)
-        incremental.take_snapshot(seen_at(raw, as_of), warehouse, as_of)
+        incremental.refresh_touched(log, warehouse, as_of, replay=True)
+        incremental.take_snapshot(seen_at(log.read(), as_of), warehouse, as_of)
     return warehouse.read(models.SNAPSHOTS)
 
 

@@ -9,7 +9,7 @@ from tallyhouse.domain import FUNNEL_COLUMNS
 from tallyhouse.operators.event_lines import audit_files
 from tallyhouse.operators.marts import KPI_COLUMNS
 from tallyhouse.operators.profiles import profile_dates
-from tallyhouse.plans import landing
+from tallyhouse.plans import landing, log_export
 from tallyhouse.plans.cold_start import cold_start
 from tallyhouse.plans.models import read_daily_tables
 from tallyhouse.queries.dataset import AFTER_LANDING, Dataset
@@ -70,3 +70,11 @@ def partition_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     landing.store_by_date(Dataset(spark, data_dir).raw(), warehouse)
     return profile_dates(warehouse.raw_log.read()).drop("distinct_ids", "last_ingested_at")
+
+
+def export_and_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the log as JSON lines, load a new log from those files alone, and return that log."""
+    warehouse = Warehouse.scratch(spark)
+    log_export.export_lines(Dataset(spark, data_dir).raw(), warehouse.path("export"))
+    landing.replay_lines(log_export.read_lines(spark, warehouse.path("export")), warehouse)
+    return warehouse.raw_log.read().select(*RAW_EVENTS)

@@ -1,10 +1,12 @@
 """Health over time: replayed snapshots, alerts, incidents and service levels."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.domain import FRESHNESS
+from tallyhouse.functions.instants import MINUTE, utc
 from tallyhouse.operators import health, latency, quality
 from tallyhouse.plans import monitoring
 from tallyhouse.plans.models import store_snapshots
@@ -12,12 +14,29 @@ from tallyhouse.queries.dataset import AS_OF, Dataset
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+HEALTH_CHECKS = (
+    *(utc(f"2024-02-08 {time}") for time in ("12:00", "13:40", "18:00")),
+    *(utc(f"2024-02-09 {time}") for time in ("10:00", "12:00", "18:00")),
+    *(utc(f"2024-02-10 {time}") for time in ("08:00", "12:00")),
+)
+
 
 def dq_recent_status(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, error_window: timedelta = FRESHNESS
 ) -> DataFrame:
     """A health snapshot that counts only recent faults, so that it passes again once they stop."""
-    return health.snapshot(Dataset(spark, data_dir).cleaned(), as_of, error_window)
+    return health.recent_snapshot(Dataset(spark, data_dir).cleaned(), as_of, error_window)
+
+
+def health_alert_cycle(
+    spark: SparkSession, data_dir: str, checks: Sequence[datetime] = HEALTH_CHECKS, window: timedelta = 30 * MINUTE
+) -> DataFrame:
+    """Run a refresh's check of recent health at each of some times, and return the snapshots with their alerts."""
+    raw, warehouse = Dataset(spark, data_dir).raw(), Warehouse.scratch(spark)
+    for as_of in checks:
+        monitoring.check_recent_health(raw, warehouse, as_of, window)
+    alerts = warehouse.read(monitoring.ALERT_OUTBOX).selectExpr("check_ts", "cause AS alert_cause")
+    return warehouse.read(monitoring.RECENT_SNAPSHOTS).join(alerts, "check_ts", "left")
 
 
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:

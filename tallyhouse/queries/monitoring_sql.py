@@ -1,10 +1,33 @@
 """The results of ``monitoring``, stated in DuckDB SQL."""
 
-from tallyhouse.queries.shared_sql import AS_OF, COUNTERS, INVALID_NAMES, MODELS, STAGED, UNPRICED_PURCHASES, snapshot
+from tallyhouse.queries.shared_sql import AS_OF, COUNTERS, INVALID_NAMES, MODELS, STAGED, UNPRICED_PURCHASES
 
 _CHECKS = f"{STAGED}, checks AS (SELECT DISTINCT started_at AS check_ts FROM refresh_runs WHERE outcome = 'success')"
 
-DQ_RECENT_STATUS = f"{STAGED} FROM {snapshot(AS_OF, f'staged WHERE event_time >= {AS_OF} - INTERVAL 10 MINUTE')}"
+
+def _recent_snapshots(checks: str, minutes: int) -> str:
+    """A query with a snapshot of the last minutes before each time in a list."""
+    return f"""{STAGED}
+    SELECT check_ts, count(event_id) AS event_cnt, {INVALID_NAMES} AS invalid_event_name_cnt,
+           {UNPRICED_PURCHASES} AS purchase_without_price_cnt,
+           event_cnt > 0 AND invalid_event_name_cnt = 0 AS overall_pass
+    FROM (SELECT unnest({checks}) AS check_ts)
+    LEFT JOIN staged ON ingested_at <= check_ts AND event_time BETWEEN check_ts - to_minutes({minutes}) AND check_ts
+    GROUP BY check_ts"""
+
+
+DQ_RECENT_STATUS = _recent_snapshots(f"[{AS_OF}]", 10)
+
+_HEALTH_CHECKS = """[
+    '2024-02-08 12:00', '2024-02-08 13:40', '2024-02-08 18:00', '2024-02-09 10:00',
+    '2024-02-09 12:00', '2024-02-09 18:00', '2024-02-10 08:00', '2024-02-10 12:00'
+]::TIMESTAMPTZ[]"""
+
+HEALTH_ALERT_CYCLE = f"""
+SELECT *, CASE WHEN lag(overall_pass) OVER (ORDER BY check_ts) AND NOT overall_pass
+               THEN if(event_cnt = 0, 'no_fresh_events', 'invalid_event_name') END AS alert_cause
+FROM ({_recent_snapshots(_HEALTH_CHECKS, 30)})
+"""
 
 SNAPSHOT_REPLAY = f"""{_CHECKS},
     fresh AS (

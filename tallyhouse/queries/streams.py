@@ -61,11 +61,11 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each event once, cleaned, as soon as a copy of it is read."""
     warehouse = Warehouse.scratch(spark)
     dedup.start_feed(Dataset(spark, data_dir).stream("raw_events"), warehouse).awaitTermination()
-    return spark.read.parquet(warehouse.path(dedup.UNIQUE_EVENTS))
+    return warehouse.read(dedup.UNIQUE_EVENTS)
 
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each event once with bounded state; rows beyond the lateness limit are returned as refused."""
+    """Emit each event once with bounded memory; rows beyond the lateness limit are returned as refused."""
     warehouse = Warehouse.scratch(spark)
     dedup.start_expiring_feed(Dataset(spark, data_dir).stream("raw_events"), warehouse).awaitTermination()
-    return spark.read.parquet(warehouse.path(dedup.RECENT_UNIQUE_EVENTS))
+    return dedup.expiring_feed_outcomes(warehouse)

@@ -42,6 +42,10 @@ class Folder:
         entries = self._fs.listStatus(self._entry(within))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def create_subfolder(self, name: str) -> None:
+        """Make a folder within this one, unless it is there."""
+        self._fs.mkdirs(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._entry(name))
@@ -52,10 +56,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small text file appear with its whole content, unless the name is taken."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Make a small file appear with its whole content, unless the name is taken."""
         draft = self._entry(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._entry(name)):

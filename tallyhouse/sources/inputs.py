@@ -2,19 +2,30 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from io import BytesIO
 from posixpath import split
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.instants import utc_date
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import Folder
 
 # A stream works through a backlog in steps of this size, so that a stop costs at most one step.
 BYTES_PER_BATCH = 512 * 2**30
 
+# Where rows are filed by date, those without a time go under this one.
+NO_DATE = date.min
+
+# Parquet readers take a data set's schema from a file of this name, if there is one.
+_SCHEMA_FILE = "_common_metadata"
+
 
 def read_table(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
     """A Parquet file or folder, read with a declared schema."""
@@ -37,19 +48,22 @@ def stream_table(
     return reader.schema(schemas.ddl(schema)).parquet(path).selectExpr(*schema)
 
 
-def parquet_query(path: str, schema: Mapping[str, str]) -> str:
-    """SQL for the declared columns of a Parquet file or folder, in their declared types.
-
-    A table that is created with a schema would keep its first listing of the files; this query does not.
-    """
-    columns = ", ".join(f"CAST({name} AS {dtype}) AS {name}" for name, dtype in schema.items())
-    return f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`"
+def parquet_query(parent: str, folders: Sequence[str], schema: Mapping[str, str]) -> str:
+    """SQL for some columns of the Parquet files in any number of a parent's folders, which have them in these types."""
+    if not folders:
+        return f"SELECT {', '.join(f'CAST(NULL AS {dtype}) AS `{name}`' for name, dtype in schema.items())} WHERE false"
+    pattern = f"{parent}/{{{','.join(folders)}}}"
+    return f"SELECT {', '.join(schema)} FROM {_parquet_files(pattern)} WITH (basePath = {_quoted(parent)})"
 
 
 def no_rows(spark: SparkSession, schema: Mapping[str, str]) -> DataFrame:
     """An empty table that the planner knows to be empty."""
-    columns = ", ".join(f"CAST(NULL AS {dtype}) AS `{name}`" for name, dtype in schema.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
+    return spark.sql(parquet_query("", [], schema))
+
+
+def stamped_date() -> Column:
+    """The date under which a raw or staged row is filed."""
+    return F.coalesce(utc_date("event_time"), F.expr(f"DATE'{NO_DATE}'"))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: Mapping[str, str]) -> DataFrame:
@@ -70,6 +84,37 @@ class ParquetLog:
         """The rows of the files that are there now."""
         return read_table(self.spark, self.path, schemas.RAW_EVENTS)
 
-    def relation(self) -> str:
-        """SQL for the log that looks for its files anew whenever it is run."""
-        return f"({parquet_query(self.path, schemas.RAW_EVENTS)})"
+    def query(self, schema_folder: str) -> str:
+        """SQL that reads the log with its declared schema, and looks for its files anew whenever it is run.
+
+        A table that is created with a schema keeps its first listing of the files, and a query of a path takes no
+        schema. So the schema is stored in ``schema_folder``, which is read along with the log.
+        """
+        folder = Folder(self.spark, schema_folder)
+        if not folder.has(_SCHEMA_FILE):
+            pq.write_metadata(to_arrow_schema(StructType.fromDDL(schemas.ddl(schemas.RAW_EVENTS))), footer := BytesIO())
+            folder.create_file(_SCHEMA_FILE, footer.getvalue())
+        files = f"{_parquet_files(self.path)} WITH (path = {_quoted(schema_folder)}, mergeSchema = 'false')"
+        return f"SELECT {', '.join(schemas.RAW_EVENTS)} FROM {files}"
+
+    def files(self) -> DataFrame:
+        """The ``path`` of each file and a ``stamp`` of its name, size and time. No file is opened."""
+        listed = self.spark.read.format("binaryFile").load(self.path)
+        return listed.select("path", _file_stamp())
+
+    def file_dates(self, *paths: str) -> DataFrame:
+        """The ``stamp`` of the given files, or else of all, with each date ``dt`` of which they have a row."""
+        rows = self.spark.read.schema(schemas.ddl(schemas.RAW_EVENTS)).parquet(*(paths or [self.path]))
+        return rows.select(_file_stamp(), stamped_date().alias("dt")).distinct()
+
+
+def _file_stamp() -> Column:
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
+
+
+def _parquet_files(path: str) -> str:
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

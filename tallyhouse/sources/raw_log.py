@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import Dates, utc_date
-from tallyhouse.sources.inputs import ParquetLog, no_rows
+from tallyhouse.sources.inputs import NO_DATE, ParquetLog, no_rows, parquet_query
 from tallyhouse.sources.schemas import RAW_EVENTS
 from tallyhouse.sources.tables import DatedTable
 
@@ -18,13 +18,22 @@ from tallyhouse.sources.tables import DatedTable
 STORED_COLUMNS = {**RAW_EVENTS, "message_id": "bigint", "line_id": "bigint", "event_date": "date"}
 
 
+class _LogTable(DatedTable):
+    """The table behind a log. Its views show the log's own columns, and the rows that it started from too."""
+
+    def query(self) -> str:
+        landed = parquet_query(f"{self.path}/data", self.current().folders, RAW_EVENTS)
+        if path := self.mark("started_from"):
+            return f"{landed} UNION ALL {ParquetLog(self.spark, path).query(f'{self.path}/schema')}"
+        return landed
+
+
 class RawLog:
     """An append-only event log, stored by date and ordered by user and time within each file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = DatedTable(spark, path, cluster_by=("user_id", "event_time", "event_id"))
-        self._view: str | None = None
+        self.table = _LogTable(spark, path, cluster_by=("user_id", "event_time", "event_id"))
 
     def start_from(self, path: str) -> RawLog:
         """Begin as a copy of an existing Parquet log that no longer changes.
@@ -68,14 +77,23 @@ class RawLog:
             self.table.replace(rows, last_event_id=last_event_id, **marks)
         else:
             self.table.append(rows, last_event_id=last_event_id, **marks)
-        if self._view:
-            self.relation()
-
-    def relation(self) -> str:
-        """The name of a view of the log that follows every write made through this object."""
-        self._view = self._view or f"raw_events_{uuid4().hex}"
-        self.read().createOrReplaceTempView(self._view)
-        return self._view
+
+    def date_stamps(self) -> dict[str, str]:
+        """For each date, a digest of its folders. The log that this one started from counts as undated."""
+        folders = self.table.folders_by_date()
+        if path := self.table.mark("started_from"):
+            folders[NO_DATE].append(path)
+        return {day.isoformat(): _digest(*own) for day, own in folders.items()}
+
+    def view(self) -> str:
+        """The name of a lasting view of the log, which follows the writes of every session of the catalog."""
+        name = f"default.raw_events_{_digest(self.table.path)}"
+        self.table.publish(name)
+        return name
+
+
+def _digest(*texts: str) -> str:
+    return sha256(" ".join(texts).encode()).hexdigest()[:16]
 
 
 # A log that jobs can read: another system's, or a warehouse's own.

@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+from functools import cache
 from tempfile import mkdtemp
 from typing import Self
 from uuid import uuid4
@@ -19,11 +20,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(mkdtemp(prefix="tallyhouse-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return f"{root.rstrip('/')}/tallyhouse-{context.applicationId}/{label}-{uuid4().hex}"
 
 
+@cache
+def _local_root() -> str:
+    return mkdtemp(prefix="tallyhouse-")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 

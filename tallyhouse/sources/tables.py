@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.files import Folder, write_parquet
 from tallyhouse.sources.inputs import no_rows, parquet_query
 from tallyhouse.sources.schemas import ddl
+from tallyhouse.sources.views import add_follower, update_followers
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +90,11 @@ class Table:
     def query(self) -> str:
         """SQL for the rows of the latest version, for sessions that do not have this package."""
         base = self.current()
-        return " UNION ALL ".join(parquet_query(self._data_path(folder), base.schema) for folder in base.folders)
+        return parquet_query(f"{self.path}/data", base.folders, base.schema)
+
+    def publish(self, view: str) -> None:
+        """Define a lasting view of the table, which every later commit moves to its version."""
+        add_follower(self.spark, self._folder, view, self.query)
 
     def replace(self, rows: DataFrame, **marks) -> Self:
         """Make the given rows the whole table. Earlier marks go with the rows that they described."""
@@ -175,6 +180,7 @@ class Table:
         commit = Commit(base.version + 1, schema, folders, {**base.marks, **marks})
         self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._seen = commit
+        update_followers(self.spark, self._folder, self.query)
         logger.info("%s is at version %d", self.path, commit.version)
 
 
@@ -199,6 +205,13 @@ class DatedTable(Table):
         base, dropped = self.current(), set(dates)
         return self._extend(base, [folder for folder in base.folders if _date_of(folder) not in dropped], rows, marks)
 
+    def folders_by_date(self) -> dict[date, list[str]]:
+        """The live folders of each date."""
+        grouped = defaultdict(list)
+        for folder in self.current().folders:
+            grouped[_date_of(folder)].append(folder)
+        return grouped
+
     def dates_changed_since(self, version: int) -> set[date]:
         """The dates whose folders differ between an earlier version and the latest one."""
         earlier = json.loads(self._folder.read_text(_commit_file(version)))["folders"] if version else []

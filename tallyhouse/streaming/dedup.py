@@ -2,6 +2,10 @@
 
 An emitted row never changes. So, unlike staging, a feed keeps the first copy that it reads, which
 need not be the first that was ingested.
+
+The feeds keep no state besides their output. Each micro-batch is freed of its own copies and compared with the keys
+that were emitted for the same dates and times. So neither the order of the files nor their division into
+micro-batches can lose or repeat an event, and a replayed micro-batch adds nothing.
 """
 
 from datetime import timedelta
@@ -13,13 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.domain import SEGMENT_COLUMNS
 from tallyhouse.functions.instants import DAY, HOUR, micros
 from tallyhouse.operators.latency import ingestion_delay
-from tallyhouse.operators.skew import thin_out
-from tallyhouse.operators.staging import clean, copy_key_text, with_copy_key
+from tallyhouse.operators.staging import clean, first_copies, with_copy_key
+from tallyhouse.plans.incremental import append_new_events
+from tallyhouse.session import run_together
+from tallyhouse.sources.tables import DatedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.lifecycle import start, state_on_disk
+from tallyhouse.streaming.lifecycle import start
 
 UNIQUE_EVENTS = "unique_events"
 RECENT_UNIQUE_EVENTS = "recent_unique_events"
+UNTIMELY_EVENTS = "untimely_events"
 
 FEED_COLUMNS = (
     *("user_id", "session_key", "event_time", "event_name", "item_key"),
@@ -29,12 +36,10 @@ EMITTED, TOO_LATE, TOO_EARLY = "emitted", "too_late", "too_early"
 
 
 def start_feed(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Append each event once to the Parquet folder ``unique_events``, however far apart its copies arrive.
-
-    Every key is remembered for good, so the state grows with the log.
-    """
-    unique = thin_out(_keyed(raw), "key").dropDuplicates(["key"])
-    return _append_to(UNIQUE_EVENTS, unique, warehouse, every)
+    """Append each event once to the table ``unique_events``, however far apart its copies arrive."""
+    feed = warehouse.dated_table(UNIQUE_EVENTS)
+    writer = raw.writeStream.foreachBatch(lambda batch, _batch_id: _emit(clean(batch), feed))
+    return start(writer, warehouse, UNIQUE_EVENTS, every)
 
 
 def start_expiring_feed(
@@ -44,34 +49,39 @@ def start_expiring_feed(
     max_lead: timedelta = HOUR,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append each event once to the Parquet folder ``recent_unique_events``, with bounded state.
-
-    A row ingested more than ``max_delay`` after its event or ``max_lead`` before it is refused: it is
-    written too, but with the ``outcome`` ``too_late`` or ``too_early`` instead of ``emitted``. The
-    admitted copies of an event are thus ingested within ``max_delay + max_lead`` of each other, and
-    after that its key is forgotten without any risk of a duplicate.
+    """Append each event that arrives in time once to the table ``recent_unique_events``.
 
-    The watermark follows ``ingested_at``, the server's clock, so no client can push it ahead. The log
-    must be read in the order in which it was written, give or take that same span; Spark counts rows
-    that come later still as ``numRowsDroppedByWatermark`` in the query's progress.
+    A row ingested more than ``max_delay`` after its event or ``max_lead`` before it is refused: it goes to
+    ``untimely_events`` with the ``outcome`` ``too_late`` or ``too_early``. A micro-batch therefore needs only the
+    keys from that long before it was ingested. Older ones are forgotten, in that they are never read again, so the
+    work and memory of a micro-batch do not grow with the age of the stream.
     """
+    feed, untimely = warehouse.dated_table(RECENT_UNIQUE_EVENTS), warehouse.table(UNTIMELY_EVENTS)
     delay = ingestion_delay()
-    outcome = F.when(delay > micros(max_delay), TOO_LATE).when(delay < -micros(max_lead), TOO_EARLY).otherwise(EMITTED)
-    # A refused row gets a key of its own, so that it neither hides another row nor is hidden.
-    key = F.when(outcome == EMITTED, F.col("key")).otherwise(F.concat(F.lit("refused "), "event_id"))
-    unique = (
-        thin_out(_keyed(raw).withColumns({"outcome": outcome, "key": key}), "key")
-        .withWatermark("ingested_at", f"{micros(max_delay + max_lead)} microseconds")
-        .dropDuplicatesWithinWatermark(["key"])
-    )
-    return _append_to(RECENT_UNIQUE_EVENTS, unique, warehouse, every)
+    outcome = F.when(delay > micros(max_delay), TOO_LATE).when(delay < -micros(max_lead), TOO_EARLY)
+
+    def sort_out(batch: DataFrame, _batch_id: int) -> None:
+        judged = clean(batch).withColumn("outcome", outcome)
+        in_time, refused = judged.where(F.isnull("outcome")), judged.where(F.isnotnull("outcome"))
+        run_together(warehouse.spark, [lambda: _emit(in_time, feed), lambda: _refuse(refused, untimely)])
+
+    return start(raw.writeStream.foreachBatch(sort_out), warehouse, RECENT_UNIQUE_EVENTS, every)
+
+
+def expiring_feed_outcomes(warehouse: Warehouse) -> DataFrame:
+    """All rows that the expiring feed has emitted or refused, with their ``outcome``."""
+    emitted = warehouse.read(RECENT_UNIQUE_EVENTS).withColumn("outcome", F.lit(EMITTED))
+    return emitted.unionByName(warehouse.read(UNTIMELY_EVENTS))
 
 
-def _keyed(raw: DataFrame) -> DataFrame:
-    return with_copy_key(clean(raw)).select(*FEED_COLUMNS, copy_key_text().alias("key"))
+def _emit(cleaned: DataFrame, feed: DatedTable) -> None:
+    append_new_events(with_copy_key(first_copies(cleaned)).select(*FEED_COLUMNS), feed)
 
 
-def _append_to(name: str, feed: DataFrame, warehouse: Warehouse, every: timedelta | None) -> StreamingQuery:
-    writer = feed.drop("key").writeStream.format("parquet").option("path", warehouse.path(name))
-    with state_on_disk(feed.sparkSession):
-        return start(writer, warehouse, name, every)
+def _refuse(judged: DataFrame, untimely: Table) -> None:
+    rows = with_copy_key(judged).select(*FEED_COLUMNS, "outcome")
+    if untimely.exists():
+        ids = rows.agg(F.min("event_id"), F.max("event_id")).first()
+        known = untimely.read().where(F.col("event_id").between(*ids))
+        rows = rows.join(known, "event_id", "left_anti").select(rows.columns)
+    untimely.append(rows)

@@ -1,22 +1,16 @@
 """How the streaming jobs are started and how they keep a table current."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import DatedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys for the progress report would cost one more lookup for each that is added.
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+# The mark with the version of a table of events that was last caught up with.
+REBUILT = "rebuilt_version"
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, every: timedelta | None) -> StreamingQuery:
@@ -47,17 +41,11 @@ def keep_current(
     return start(totals.writeStream.outputMode("update").foreachBatch(store), warehouse, name, every)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB, unless the session has chosen a store.
-
-    State with an entry per event would soon outgrow the executors' heaps, where Spark keeps it by default.
-    """
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def catch_up(events: DatedTable, rebuild: Callable[[set[date]], object]) -> None:
+    """Rebuild the dates that changed since the last rebuild to finish, wherever a stop came in between."""
+    rebuilt = events.mark(REBUILT)
+    touched = events.dates_changed_since(rebuilt or 0)
+    if touched or rebuilt is None:
+        version = events.current().version
+        rebuild(touched)
+        events.set_marks(**{REBUILT: version})

@@ -18,9 +18,8 @@ from tallyhouse.operators.staging import clean
 from tallyhouse.plans import models
 from tallyhouse.plans.incremental import merge_into_staging
 from tallyhouse.plans.landing import load_lines
-from tallyhouse.sources.tables import DatedTable
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.lifecycle import start
+from tallyhouse.streaming.lifecycle import REBUILT, catch_up, start
 
 STREAMED_EVENTS = "streamed_events"
 
@@ -28,9 +27,6 @@ STREAMED_EVENTS = "streamed_events"
 # the same moment, rows that are no lines come first, and lines then go by their own id.
 _LINE_ORDER = ("ingested_at", "line_id NULLS FIRST", "event_id")
 
-# The mark with the version of a table of events from which the daily tables were last built.
-_REBUILT = "rebuilt_version"
-
 
 def start_daily_tables(
     raw: DataFrame,
@@ -52,7 +48,7 @@ def start_daily_tables(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         merge_into_staging(batch, staged, batch_id, Dates.window(utc(as_of), days_back))
-        _catch_up(staged, rebuild)
+        catch_up(staged, rebuild)
 
     return start(raw.writeStream.foreachBatch(refresh), warehouse, "daily_tables", every)
 
@@ -73,7 +69,7 @@ def start_lines_to_metrics(
     def update_mart(touched: set[date]) -> None:
         now = utc(as_of)
         window = Dates.window(now, days_back)
-        is_new_log = log.table.mark(_REBUILT) is None
+        is_new_log = log.table.mark(REBUILT) is None
         dates = window if is_new_log else Dates.of([day for day in touched if day >= window.first])
         cleaned = dates.select(clean(log.read(dates.listed), "line_id"))
         facts = models.daily_facts(cleaned, [models.METRICS], _LINE_ORDER)
@@ -81,16 +77,6 @@ def start_lines_to_metrics(
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         load_lines(batch, warehouse)
-        _catch_up(log.table, update_mart)
+        catch_up(log.table, update_mart)
 
     return start(lines.writeStream.foreachBatch(refresh), warehouse, "lines_to_metrics", every)
-
-
-def _catch_up(events: DatedTable, rebuild: Callable[[set[date]], object]) -> None:
-    """Rebuild the dates that changed since the last rebuild to finish, wherever a stop came in between."""
-    rebuilt = events.mark(_REBUILT)
-    touched = events.dates_changed_since(rebuilt or 0)
-    if touched or rebuilt is None:
-        version = events.current().version
-        rebuild(touched)
-        events.set_marks(**{_REBUILT: version})

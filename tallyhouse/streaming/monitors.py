@@ -4,43 +4,57 @@ None of these has a watermark: clients' clocks run days ahead and events arrive
 watermark on event time would silently drop good rows.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.events import named, rule_counters
+from tallyhouse.functions.instants import MINUTE, Dates, period_index, period_start
+from tallyhouse.functions.numbers import sums
 from tallyhouse.operators.health import platform_alerts, platform_hours
 from tallyhouse.operators.sketches import live_daily_kpis
-from tallyhouse.operators.skew import thin_out
-from tallyhouse.operators.staging import clean, copy_key_text
+from tallyhouse.operators.staging import clean, copy_key
+from tallyhouse.plans.incremental import append_new_events
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.lifecycle import keep_current, state_on_disk
+from tallyhouse.streaming.lifecycle import catch_up, keep_current, start
 
 EVENT_RATE = "event_rate"
+COUNTED_EVENTS = "event_rate_keys"
+EVENT_SLOTS = "event_rate_slots"
 LIVE_KPIS = "live_daily_kpis"
 PLATFORM_HOURS = "platform_hours"
 PLATFORM_ALERTS = "platform_alerts"
 
+_SLOT = 5 * MINUTE
+
 
 def start_event_rate(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Count events, each once, in ten-minute windows that start every five minutes."""
-    windows = (
-        thin_out(clean(raw).select(copy_key_text().alias("key"), "event_time", "event_name"), "key")
-        .dropDuplicates(["key"])
-        .groupBy(F.window("event_time", "10 minutes", "5 minutes"))
-        .agg(
-            F.count("*").alias("event_cnt"),
-            F.count_if(named("purchase")).alias("orders"),
-            *rule_counters(["invalid_event_name"]),
-        )
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
-        .drop("window")
-    )
-    with state_on_disk(raw.sparkSession):
-        return keep_current(windows, warehouse, EVENT_RATE, ["window_start"], every)
+    """Count events, each once, in ten-minute windows that start every five minutes.
+
+    The stream keeps no state. New copy keys are appended to a table, the five-minute slots of the dates that
+    got some are counted again, and each window is the sum of two slots.
+    """
+    keys, slots = warehouse.dated_table(COUNTED_EVENTS), warehouse.table(EVENT_SLOTS)
+
+    def recount(touched: set[date]) -> None:
+        slot = period_start(period_index("event_time", _SLOT), _SLOT).alias("slot")
+        orders = F.count_if(named("purchase")).alias("orders")
+        counters = F.count("*").alias("event_cnt"), orders, *rule_counters(["invalid_event_name"])
+        counted = keys.read_dates(touched).groupBy("event_date", slot).agg(*counters)
+        slots.replace_where(Dates.of(touched).hold("event_date"), counted)
+        totals = counted.columns[2:]
+        windows = slots.read().groupBy(F.window("slot", "10 minutes", "5 minutes")).agg(*sums(*totals))
+        bounds = "window.start AS window_start", "window.end AS window_end"
+        warehouse.table(EVENT_RATE).replace(windows.selectExpr(*bounds, *totals))
+
+    def count(batch: DataFrame, _batch_id: int) -> None:
+        append_new_events(clean(batch).select(*copy_key(), "event_date").distinct(), keys)
+        catch_up(keys, recount)
+
+    return start(raw.writeStream.foreachBatch(count), warehouse, EVENT_RATE, every)
 
 
 def start_live_kpis(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:

@@ -46,17 +46,25 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """Check that a DataFrame has the columns and, in any order, the rows of a SQL statement."""
+    """Check that a DataFrame has the columns, kinds of types and, in any order, the rows of a SQL statement."""
     _assert_same(frame.toArrow(), connect(data_dir).sql(sql).to_arrow_table())
 
 
 def assert_same_rows(frame: DataFrame, expected: DataFrame) -> None:
-    """Check that two DataFrames have the same columns and, in any order, the same rows."""
+    """Check that two DataFrames have the same columns and types and, in any order, the same rows."""
+    assert frame.dtypes == expected.dtypes
     _assert_same(frame.toArrow(), expected.toArrow())
 
 
+def _name_and_kind(field: pa.Field) -> tuple[str, str]:
+    """A column with its type, but for the widths that the two engines choose differently."""
+    if pa.types.is_decimal(field.type):
+        return field.name, f"decimal with {field.type.scale} places"
+    return field.name, "integer" if pa.types.is_integer(field.type) else str(field.type)
+
+
 def _assert_same(actual: pa.Table, expected: pa.Table) -> None:
-    assert actual.column_names == expected.column_names
+    assert list(map(_name_and_kind, actual.schema)) == list(map(_name_and_kind, expected.schema))
     db = duckdb.connect()
     db.execute("SET TimeZone = 'UTC'")
     db.register("actual", actual)

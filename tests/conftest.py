@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyhouse.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from tallyhouse.session import build_session
@@ -58,6 +58,19 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of all that is written as Parquet from now on, which a job's result only reads back."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

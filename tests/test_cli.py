@@ -6,8 +6,9 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.functions.instants import HOUR
+from tallyhouse.plans.data_tests import TEST_RESULTS
 from tallyhouse.plans.incremental import STAGED_EVENTS
-from tallyhouse.plans.models import METRICS
+from tallyhouse.plans.models import METRICS, RAW, STAGING
 from tallyhouse.plans.monitoring import ALERT_OUTBOX, FAILING_ROWS
 from tallyhouse.queries import dashboards_sql
 from tallyhouse.queries.catalog import find_queries
@@ -43,9 +44,10 @@ def test_from_messages_and_lines_to_an_answer_in_sql(call, tmp_path, capsys):
     "command",
     ["refresh-scheduled", "refresh-window", "refresh-touched", "refresh-dates --first 2024-02-10 --last 2024-02-10"],
 )
-def test_each_kind_of_refresh_builds_the_mart(call, warehouse, tmp_path, command):
+def test_each_kind_of_refresh_builds_the_mart_and_tests_it(call, warehouse, tmp_path, command):
     call(f"copy-log --source {deliver(tmp_path, 'raw_events', [event()])}")
     call(f"{command} --as-of 2024-02-10T15:00+03:00")
+    assert {RAW, STAGING, METRICS} <= set(column_of(warehouse.read(TEST_RESULTS), "table_name"))
     assert column_of(warehouse.read(METRICS), "updated_at") == [NOON]
 
 
@@ -67,18 +69,28 @@ def test_a_turn_to_fail_is_alerted_once_and_leads_to_its_event(call, warehouse,
 def test_widgets_are_served_from_the_stored_tables(spark, call, small_dir, tmp_path):
     options = f"--log {small_dir}/raw_events.parquet --as-of 2024-02-10T12:00"
     call(f"refresh {options}")
-    for widget in ("product_overview_table", "kpi_latest_day", "dq_status_cards"):
+    for widget in ("product_overview_table", "kpi_latest_day", "dq_status_cards", "table_row_counts"):
         call(f"sql 'SELECT * FROM {widget}' {options} --output {tmp_path / widget}")
         served = spark.read.parquet(str(tmp_path / widget))
         assert_matches_sql(served, small_dir, getattr(dashboards_sql, widget.upper()))
 
 
-def test_catalog_views_move_to_a_refresh_when_they_are_registered_again(spark, call, tmp_path):
-    other_session = spark.newSession()
-    for users in (1, 2):
-        call(f"refresh-window --log {deliver(tmp_path, 'raw_events', [event(user_id=users)])} --as-of 2024-02-10")
-        call("register --database reporting")
-        assert column_of(other_session.table(f"reporting.{METRICS}"), "dau") == [users]
+def test_catalog_views_follow_the_log_and_each_refresh(spark, call, tmp_path):
+    other_session, options = spark.newSession(), f"--log {deliver(tmp_path, 'raw_events', [])}"
+    call(f"refresh {options} --as-of 2024-02-10")
+    call(f"register {options} --database reporting")
+    assert other_session.table(f"reporting.{STAGING}").isEmpty()
+
+    deliver(tmp_path, "raw_events", [event(), event()])
+    assert [other_session.table(f"reporting.{name}").count() for name in (RAW, STAGING, METRICS)] == [2, 1, 0]
+    call(f"refresh {options} --as-of 2024-02-10")
+    assert column_of(other_session.table(f"reporting.{METRICS}"), "dau") == [1]
+
+
+def test_an_exported_log_is_replayed_with_its_ids(call, warehouse, tmp_path):
+    call(f"export-log --log {deliver(tmp_path, 'raw_events', [event(event_id=41)])} --folder {tmp_path / 'lines'}")
+    call(f"replay-log --folder {tmp_path / 'lines'}")
+    assert column_of(warehouse.raw_log.read(), "event_id") == [41]
 
 
 def test_rules_and_the_staging_merge(call, warehouse, small_dir, tmp_path, capsys):

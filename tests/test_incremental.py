@@ -6,13 +6,15 @@ from random import Random
 import pytest
 
 from tallyhouse.functions.instants import DAY, HOUR, MINUTE, Dates, utc
-from tallyhouse.operators.staging import seen_at, stage
+from tallyhouse.operators.staging import stage
 from tallyhouse.plans import incremental, models
 from tallyhouse.plans.incremental import STAGED_EVENTS
+from tallyhouse.plans.landing import store_by_date
 from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, MARTS, METRICS, QUALITY
 from tallyhouse.queries.dataset import Dataset
+from tallyhouse.sources.inputs import ParquetLog
 from tests import awkward
-from tests.builders import NOON, event, log_of
+from tests.builders import NOON, deliver, event, log_of
 from tests.comparison import assert_same_rows, column_of
 from tests.faults import stopped_at
 
@@ -29,49 +31,58 @@ def versions(warehouse):
     return {name: table.current().version for name, table in warehouse.tables().items()}
 
 
+def log_with(spark, folder, *events):
+    return ParquetLog(spark, deliver(folder, "raw_events", events))
+
+
 def test_refreshing_touched_dates_equals_a_full_rebuild_despite_a_stop(spark, warehouse, awkward_dir):
-    raw = Dataset(spark, awkward_dir).raw()
-    incremental.refresh_touched(seen_at(raw, utc("2024-01-20")), warehouse)
+    log = Dataset(spark, awkward_dir).log()
+    incremental.refresh_touched(log, warehouse, utc("2024-01-20"), replay=True)
     with stopped_at(FUNNEL):
-        incremental.refresh_touched(seen_at(raw, NOON), warehouse)
-    incremental.refresh_touched(raw, warehouse)
-    assert_fully_built(raw, warehouse)
+        incremental.refresh_touched(log, warehouse, NOON, replay=True)
+    incremental.refresh_touched(log, warehouse)
+    assert_fully_built(log.read(), warehouse)
 
     before = versions(warehouse)
-    assert incremental.refresh_touched(raw, warehouse) == []
+    assert incremental.refresh_touched(log, warehouse).is_empty
     assert versions(warehouse) == before
 
 
-def test_only_touched_dates_are_rewritten(spark, warehouse):
-    known = [event(at=NOON - DAY), event()]
-    incremental.refresh_touched(log_of(spark, *known), warehouse, NOON)
-    late = event(at=NOON - DAY, user_id=None, ingested_at=LATER)
-    assert incremental.refresh_touched(log_of(spark, *known, late), warehouse, LATER) == [date(2024, 2, 9)]
+def test_only_touched_dates_are_rewritten(spark, warehouse, tmp_path):
+    incremental.refresh_touched(log_with(spark, tmp_path, event(at=NOON - DAY), event()), warehouse, NOON)
+    log = log_with(spark, tmp_path, event(at=NOON - DAY, user_id=None, ingested_at=LATER))
+    assert incremental.refresh_touched(log, warehouse, LATER).listed == {date(2024, 2, 9)}
     assert column_of(warehouse.read(QUALITY), "updated_at", "dt") == [LATER, NOON]
 
 
-def test_rows_that_a_slow_writer_adds_below_the_mark_are_found(spark, warehouse):
-    first, slow = event(), event(at=NOON - DAY, ingested_at=NOON - MINUTE)
-    incremental.refresh_touched(log_of(spark, first), warehouse)
-    assert incremental.refresh_touched(log_of(spark, first, slow), warehouse) == [date(2024, 2, 9)]
-    assert_fully_built(log_of(spark, first, slow), warehouse)
+def test_rows_that_a_slow_writer_adds_below_the_mark_are_found(spark, warehouse, tmp_path):
+    incremental.refresh_touched(log_with(spark, tmp_path / "odd name", event()), warehouse)
+    log = log_with(spark, tmp_path / "odd name", event(at=NOON - DAY, ingested_at=NOON - MINUTE))
+    assert incremental.refresh_touched(log, warehouse).listed == {date(2024, 2, 9)}
+    assert_fully_built(log.read(), warehouse)
 
 
-def test_the_tables_follow_a_log_that_was_emptied_or_reloaded(spark, warehouse):
-    for events in ([], [event(at=NOON - DAY), event()], [event("click", ingested_at=LATER)], [], [event()]):
-        incremental.refresh_touched(log_of(spark, *events), warehouse)
-        assert_fully_built(log_of(spark, *events), warehouse)
+@pytest.mark.parametrize("own_log", [False, True])
+def test_the_tables_follow_a_log_that_was_emptied_or_reloaded_at_equal_size(spark, warehouse, tmp_path, own_log):
+    sales = (NOON - DAY, 5), (NOON - DAY, 7), (NOON - 2 * DAY, 7)
+    sold = [event("purchase", at, price=price, ingested_at=NOON) for at, price in sales]
+    for number, events in enumerate(([], [sold[0], event()], [sold[1], event()], [sold[2], event()], [], [event()])):
+        log = log_with(spark, tmp_path / str(number), *events)
+        if own_log:
+            store_by_date(log.read(), warehouse)
+        incremental.refresh_touched(warehouse.raw_log if own_log else log, warehouse)
+        assert_fully_built(log.read(), warehouse)
 
 
-def test_tables_that_were_cut_to_the_window_are_not_taken_for_all_history(spark, warehouse):
-    raw = log_of(spark, event(), event("junk", at="2020-01-01"))
-    incremental.refresh_touched(raw, warehouse)
-    models.build(raw, warehouse, Dates.window(NOON), NOON)
+def test_tables_that_were_cut_to_the_window_are_not_taken_for_all_history(spark, warehouse, tmp_path):
+    log = log_with(spark, tmp_path, event(), event("junk", at="2020-01-01"))
+    incremental.refresh_touched(log, warehouse)
+    models.build(log.read(), warehouse, Dates.window(NOON), NOON)
     with pytest.raises(ValueError, match="may lack old dates"):
-        incremental.take_snapshot(raw, warehouse, NOON)
+        incremental.take_snapshot(log.read(), warehouse, NOON)
 
-    incremental.refresh_touched(raw, warehouse)
-    assert column_of(incremental.take_snapshot(raw, warehouse, NOON).read(), "invalid_event_name_cnt") == [1]
+    incremental.refresh_touched(log, warehouse)
+    assert column_of(incremental.take_snapshot(log.read(), warehouse, NOON).read(), "invalid_event_name_cnt") == [1]
 
 
 def test_dates_that_leave_the_window_keep_their_last_values(spark, warehouse):
@@ -129,3 +140,17 @@ def test_a_merge_rewrites_only_dates_in_which_a_row_is_replaced(spark, warehouse
     incremental.merge_into_staging(log_of(spark, event("click", yesterday), event()), table, 2)
     assert before & set(table.read().inputFiles()) == untouched
     assert column_of(table.read(), "delivery") == [1, 2, 2]
+
+
+def test_a_merge_reads_its_delivery_once(spark, warehouse):
+    table, reads = warehouse.dated_table(STAGED_EVENTS), spark.sparkContext.accumulator(0)
+    incremental.merge_into_staging(log_of(spark, event(ingested_at=LATER)), table, 1)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    delivery = log_of(spark, event(), event("click"))
+    incremental.merge_into_staging(delivery.mapInArrow(counting, delivery.schema), table, 2)
+    assert (reads.value, column_of(table.read(), "delivery")) == (2, [2, 2])

@@ -92,6 +92,13 @@ def test_a_rerun_after_a_stop_lands_and_rejects_each_message_once(spark, warehou
     assert reasons == ["batch_rolled_back", "null_event_time"]
 
 
+def test_a_straggler_of_a_refused_batch_is_refused_too(spark, warehouse):
+    landing.land_batches(deliveries(spark, message(1, 7), message(2, 7, event_time=None)), warehouse)
+    landing.land_batches(deliveries(spark, message(3, 7), message(4, 8)), warehouse)
+    assert column_of(warehouse.raw_log.read(), "message_id") == [4]
+    assert column_of(warehouse.read(REJECTED_MESSAGES), "message_id") == [1, 2, 3]
+
+
 def test_a_backfill_appends_unless_told_to_clear(spark, warehouse):
     landing.store_by_date(log_of(spark, event(event_id=40)), warehouse)
     sent = deliveries(spark, message(1, 1, "backfill"), message(2, 1, "backfill", price=1e12, sent_at=NOON - HOUR))
@@ -144,12 +151,11 @@ def test_the_log_stored_by_date_is_whole_and_sorted_within_files(spark, warehous
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("step", [1, 3, 2**56])
-def test_ids_rise_with_their_order_however_scattered_it_is(spark, step):
+def test_ids_follow_their_order_without_gaps_however_scattered_it_is(spark, step):
     rows = literal_rows(spark, [(place * step,) for place in range(99, -100, -1)], {"message_id": "bigint"})
     numbered = assign_event_ids(rows, "message_id", last_id=10)
     ids = column_of(numbered.rows, "event_id", "message_id")
-    assert ids == sorted(set(ids))
-    assert (ids[0], ids[-1], len(ids)) == (11, numbered.last_id, numbered.row_count)
+    assert (ids, numbered.last_id, numbered.row_count) == (list(range(11, 210)), 209, 199)
 
 
 def test_a_log_that_has_run_out_of_ids_refuses_rows(spark):

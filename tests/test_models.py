@@ -4,9 +4,9 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.functions.instants import MINUTE, Dates
+from tallyhouse.functions.instants import DAY, MINUTE, Dates
 from tallyhouse.operators.conformance import segment_null_rates
-from tallyhouse.operators.health import snapshot
+from tallyhouse.operators.health import recent_snapshot, snapshot
 from tallyhouse.operators.staging import clean
 from tallyhouse.plans import models
 from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, MARTS, METRICS, QUALITY
@@ -22,7 +22,8 @@ def only_day(spark, model, *events):
 
 
 def health(spark, *events, error_window=None):
-    [row] = rows_of(snapshot(clean(log_of(spark, *events)), NOON, error_window))
+    cleaned = clean(log_of(spark, *events))
+    [row] = rows_of(recent_snapshot(cleaned, NOON, error_window) if error_window else snapshot(cleaned, NOON))
     return row
 
 
@@ -85,6 +86,13 @@ def test_an_old_fault_fails_the_snapshot_unless_faults_are_windowed(spark):
     assert health(spark, *events, error_window=30 * MINUTE)["overall_pass"]
 
 
+def test_events_of_the_future_neither_fail_a_recent_snapshot_nor_keep_it_alive(spark):
+    misdated, unseen = {"at": NOON + DAY, "ingested_at": NOON - 2 * DAY}, {"ingested_at": NOON + TICK}
+    for fields in (misdated, unseen):
+        assert health(spark, event(), event("junk", **fields), error_window=10 * MINUTE)["overall_pass"]
+        assert not health(spark, event(**fields), error_window=10 * MINUTE)["overall_pass"]
+
+
 @pytest.mark.parametrize("dirty_rate", [-0.01, 1.01, float("nan")])
 def test_a_dirty_rate_must_be_a_share(spark, dirty_rate):
     with pytest.raises(ValueError, match="from 0 to 1"):

@@ -19,7 +19,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement_without_pairing_all_rows(spark, any_dir, name):
+def test_query_matches_its_statement_without_pairing_all_rows(spark, written_plans, any_dir, name):
     result = QUERIES[name](spark, any_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    for plan in (*written_plans, plan_of(result)):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InArrow|InPandas", plan)
     assert_matches_sql(result, any_dir, STATEMENTS[name])

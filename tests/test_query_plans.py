@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.functions.instants import Dates
 from tallyhouse.operators import sessions
 from tallyhouse.operators.health import snapshot
+from tallyhouse.operators.shopping import ordered_funnel
 from tallyhouse.plans import landing, models
 from tallyhouse.queries.dataset import AS_OF, Dataset
 from tests.comparison import plan_of
@@ -54,3 +55,8 @@ def test_reports_per_user_or_session_add_no_shuffle_to_that_of_staging(spark, sm
 
 def test_a_snapshot_is_one_scan(spark, small_dir):
     assert steps_of(plan_of(snapshot(Dataset(spark, small_dir).cleaned(), AS_OF))).count("Scan") == 1
+
+
+def test_the_ordered_funnel_reads_the_log_twice(spark, small_dir, written_plans):
+    plans = [plan_of(ordered_funnel(Dataset(spark, small_dir).cleaned())), *written_plans]
+    assert "".join(plans).count("raw_events.parquet") == 2

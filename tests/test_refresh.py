@@ -2,14 +2,16 @@
 
 import pytest
 
-from tallyhouse.functions.instants import DAY, HOUR
+from tallyhouse.functions.instants import DAY, HOUR, MINUTE, Dates, utc
 from tallyhouse.operators.data_tests import NOT_NULL, UNIQUE, DataTest
 from tallyhouse.plans.data_tests import TEST_RESULTS
 from tallyhouse.plans.models import DAILY_MODELS, FUNNEL, METRICS, QUALITY, RAW, SNAPSHOTS, STAGING
+from tallyhouse.plans.monitoring import ALERT_OUTBOX, RECENT_SNAPSHOTS
 from tallyhouse.plans.refresh import JOURNAL, JournaledRefresh, RefreshCycle
 from tallyhouse.sources.inputs import ParquetLog
 from tallyhouse.sources.warehouse import Warehouse
-from tests.builders import NOON, deliver, event
+from tests import awkward
+from tests.builders import NOON, deliver, event, log_of
 from tests.comparison import assert_same_rows, column_of, rows_of
 from tests.faults import stopped_at
 
@@ -95,3 +97,58 @@ def test_a_cycle_runs_the_tests_that_it_is_given(spark, warehouse, tmp_path):
     assert column_of(RefreshCycle(log, warehouse, NOON, tests=tests).run(), "failures", "column_name") == [2, 1]
     assert column_of(warehouse.read("test_failures/not_null_stg_events_price"), "event_name") == ["click", "view"]
     assert column_of(warehouse.read(METRICS), "dau") == [2]
+
+
+@pytest.mark.parametrize("own_log", [False, True])
+def test_later_cycles_equal_a_full_build_whether_the_log_grows_or_is_reloaded(spark, warehouse, tmp_path, own_log):
+    rows = awkward.tables(seed=5)["raw_events"]
+    recent = [row for row in rows if row["event_time"] > NOON - 3 * DAY][::2]
+    earlier = [row for row in rows if row not in recent]
+    reloaded = [row | {"user_id": row["item_id"], "price": 1} for row in rows]
+    steps = [("a", earlier, NOON - DAY, 30), ("a", recent, NOON, 2), ("b", reloaded, NOON, 30)]
+    for folder, events, as_of, days_back in steps:
+        log = log_with(spark, tmp_path / folder, *events)
+        if own_log:
+            warehouse.raw_log.write(log_of(spark, *events), None, clear=events is reloaded)
+        RefreshCycle(warehouse.raw_log if own_log else log, warehouse, as_of, days_back).run()
+        if events is not earlier:
+            afresh = Warehouse.scratch(spark)
+            RefreshCycle(log, afresh, as_of, days_back).run()
+            assert afresh.read(SNAPSHOTS).exceptAll(warehouse.read(SNAPSHOTS)).isEmpty()
+            for name in afresh.tables().keys() - {SNAPSHOTS, "census/log_files"}:
+                assert_same_rows(warehouse.read(name), afresh.read(name))
+
+
+def test_a_second_cycle_reads_only_the_dates_that_got_rows(spark, warehouse, tmp_path, monkeypatch):
+    known = [event(at=f"2024-02-0{day}", user_id=user) for day in (1, 2) for user in (1, None)]
+    log = log_with(spark, tmp_path, *known)
+    RefreshCycle(log, warehouse, NOON).run()
+    read, events = [], RefreshCycle._events
+    monkeypatch.setattr(RefreshCycle, "_events", lambda *arguments: read.append(arguments[2]) or events(*arguments))
+
+    RefreshCycle(log, warehouse, NOON).run()
+    assert read == []
+    RefreshCycle(log_with(spark, tmp_path, event(at="2024-02-02", user_id=2)), warehouse, NOON).run()
+    assert set(read) == {Dates.of([utc("2024-02-02").date()])}
+    assert column_of(warehouse.read(METRICS), "dau", "dt") == [1, 2]
+    assert warehouse.read("test_failures/not_null_raw_events_user_id").count() == 2
+
+
+def test_rows_without_a_time_are_counted_and_kept_by_later_cycles_too(spark, warehouse, tmp_path):
+    for events in ([event()], [event(event_time=None)], [event()]):
+        results = RefreshCycle(log_with(spark, tmp_path, *events), warehouse, NOON).run()
+    assert column_of(results.where("status = 'fail'"), "column_name") == ["event_time"]
+    assert warehouse.read("test_failures/not_null_raw_events_event_time").count() == 1
+
+
+def test_recent_health_recovers_and_each_fault_alerts_once_despite_a_stop(spark, warehouse, tmp_path):
+    names = ["view", "junk", "view", "junk"]
+    times = [NOON + hours * HOUR for hours in range(len(names))]
+    refresh = JournaledRefresh(log_with(spark, tmp_path, *map(event, names, times)), warehouse, health_window=MINUTE)
+    refresh.run(times[:1])
+    with stopped_at(ALERT_OUTBOX):
+        refresh.run(times)
+    refresh.run(times)
+    assert column_of(warehouse.read(SNAPSHOTS), "overall_pass", "check_ts") == [True, False, False, False]
+    assert column_of(warehouse.read(RECENT_SNAPSHOTS), "overall_pass", "check_ts") == [True, False, True, False]
+    assert column_of(warehouse.read(ALERT_OUTBOX), "check_ts") == times[1::2]

@@ -3,15 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.instants import HOUR
+from tallyhouse.operators import sessions
 from tallyhouse.operators.running import previous, running_min, running_sum, with_running
-from tallyhouse.operators.skew import (
-    MAX_BROADCAST_BYTES,
-    balanced_slices,
-    lookup_join,
-    possible_matches,
-    salted_join,
-    thin_out,
-)
+from tallyhouse.operators.skew import MAX_BROADCAST_BYTES, balanced_slices, lookup_join, salted_join
+from tallyhouse.operators.staging import clean
+from tests.builders import NOON, event, log_of
 from tests.comparison import assert_same_rows, column_of, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -46,7 +43,7 @@ def test_running_values_over_slices_equal_those_of_a_plain_window(rows):
     assert_same_rows(sliced, with_running(rows, ["key"], order, None, **measures))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, how):
     lookup = spark.range(2000).selectExpr("id div 2 AS key", "id AS found")
     assert_same_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
@@ -58,20 +55,20 @@ def test_a_salted_join_spreads_the_busy_key_over_tasks(spark, configure, rows):
     assert largest(joined.withColumn("task", F.spark_partition_id()), "task") < ROWS / 4
 
 
-@pytest.mark.parametrize(("limit", "most_rows"), [(2**20, ROWS / 8), (5000, ROWS / 2), (0, ROWS)])
-def test_a_bloom_filter_of_any_size_loses_no_match(configure, rows, limit, most_rows):
-    configure(MAX_BROADCAST_BYTES, limit)
-    wanted = rows.where("id % 10 = 3")
-    found = possible_matches(rows, wanted, ["id", "at"], ROWS // 10)
-    assert wanted.exceptAll(found).isEmpty() and found.exceptAll(rows).isEmpty()
-    assert found.count() <= most_rows
+def test_the_visits_of_a_busy_account_are_numbered_over_one_row_per_cell(spark, monkeypatch):
+    ordered, with_visit_no = [], sessions._with_visit_no
 
+    def counting(spans, gap):
+        ordered.append(spans.count())
+        return with_visit_no(spans, gap)
 
-def test_thinning_keeps_every_key_and_at_most_one_of_its_rows_per_batch(rows):
-    thinned = thin_out(rows, "key")
-    assert largest(thinned, "key") <= rows.rdd.getNumPartitions() + ROWS / 10_000
-    assert_same_rows(thinned.select("key").distinct(), rows.select("key").distinct())
-    assert thinned.exceptAll(rows).isEmpty()
+    monkeypatch.setattr(sessions, "_with_visit_no", counting)
+    returning = [(hour, session) for hour in range(40) for session in range(1, 200) if hour % (session % 9 + 1) == 0]
+    raw = log_of(spark, *(event(at=NOON + hour * HOUR, session_id=str(session)) for hour, session in returning))
+    visits = sessions.visits(clean(raw))
+    assert sum(ordered) == 40
+    expected = [sum(hour == visit for hour, _ in returning) for visit in range(40)]
+    assert column_of(visits, "reported_sessions", "visit_no") == expected
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(100_000, True), (1000, False)])

@@ -1,14 +1,18 @@
 """What staging drops, repairs and takes for a copy."""
 
+from datetime import date, datetime
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.operators.staging import clean, copy_key_text, stage, staging_view
-from tallyhouse.plans.landing import land_messages
+from tallyhouse.operators.staging import clean, copy_key, stage, staging_view
+from tallyhouse.plans.landing import land_messages, store_by_date
 from tallyhouse.plans.models import STAGING, publish_staging_view
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.inputs import ParquetLog
+from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward
 from tests.builders import deliver, event, frame, log_of, message
 from tests.comparison import assert_same_rows, column_of, rows_of
@@ -43,7 +47,7 @@ def test_values_are_normalised(spark):
 )
 def test_what_counts_as_a_copy(spark, one, other, events):
     raw = log_of(spark, event(**one), event(**other))
-    assert stage(raw).count() == clean(raw).select(copy_key_text()).distinct().count() == events
+    assert stage(raw).count() == clean(raw).select(*copy_key()).distinct().count() == events
 
 
 def test_the_earliest_copy_then_the_least_id_wins_with_its_own_nulls(spark):
@@ -70,7 +74,21 @@ def test_the_view_sees_files_that_arrive_after_it_was_published(spark, tmp_path)
     assert column_of(spark.table(STAGING), "price") == [2, 3]
 
 
-def test_the_view_sees_messages_that_land_after_it_was_published(spark, warehouse):
+def test_the_view_has_the_declared_schema_whatever_the_files_have(spark, tmp_path):
+    log = ParquetLog(spark, str(tmp_path))
+    assert_same_rows(publish_staging_view(log), staging_view(log.read()))
+    zoneless = datetime(2024, 2, 10, 1)
+    pq.write_table(pa.table({"event_time": [zoneless], "user_id": [1], "event_name": ["view"]}), tmp_path / "a.parquet")
+    assert column_of(spark.table(STAGING), "event_date") == [date(2024, 2, 10)]
+    assert_same_rows(spark.table(STAGING), staging_view(log.read()))
+
+
+def test_the_view_sees_what_any_writer_does_to_a_warehouses_log(spark, warehouse, tmp_path):
     assert publish_staging_view(warehouse.raw_log).isEmpty()
-    land_messages(frame(spark, "producer_rows", [message(1)]), warehouse)
-    assert spark.table(STAGING).count() == 1
+    other_writer = Warehouse(spark.newSession(), warehouse.root)
+    other_writer.raw_log.start_from(deliver(tmp_path, "raw_events", [event(user_id=1)]))
+    for user in (2, 3):
+        land_messages(frame(other_writer.spark, "producer_rows", [message(user, user_id=user)]), other_writer)
+    assert column_of(spark.table(STAGING), "user_id") == [1, 2, 3]
+    store_by_date(log_of(spark, event(user_id=4)), warehouse)
+    assert column_of(spark.table(STAGING), "user_id") == [4]

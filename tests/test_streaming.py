@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is ordered and split, and wherever they are stopped."""
 
 import os
+import re
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -17,6 +18,7 @@ from tallyhouse.queries import streams, streams_sql
 from tallyhouse.queries.dataset import AFTER_LANDING, TABLES, Dataset
 from tallyhouse.queries.shared_sql import STAGED
 from tallyhouse.sources.inputs import stream_table
+from tallyhouse.sources.tables import DatedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import dedup, marts, monitors
 from tallyhouse.streaming.landing import start_landing
@@ -99,8 +101,9 @@ def test_messages_land_exactly_once(spark, run_with_stop, warehouse, awkward_dir
     assert_same_rows(*(each.read(REJECTED_MESSAGES).select("message_id", "reason") for each in (warehouse, at_once)))
 
 
-def test_the_event_rate_counts_each_event_once(run_with_stop, warehouse, awkward_dir):
-    run_with_stop(monitors.start_event_rate, "raw_events", stopped_at(monitors.EVENT_RATE, committed=True))
+@pytest.mark.parametrize("table", [monitors.COUNTED_EVENTS, monitors.EVENT_RATE])
+def test_the_event_rate_counts_each_event_once(run_with_stop, warehouse, awkward_dir, table):
+    run_with_stop(monitors.start_event_rate, "raw_events", stopped_at(table, committed=True))
     assert_matches_sql(warehouse.read(monitors.EVENT_RATE), awkward_dir, streams_sql.STREAM_EVENT_RATE)
 
 
@@ -133,40 +136,59 @@ def test_the_feed_emits_one_whole_copy_of_each_event(spark, any_dir):
 def test_the_feed_remembers_its_events_across_restarts(spark, run, warehouse, awkward_dir):
     rows = fetch(awkward_dir, "FROM raw_events")
     run(dedup.start_feed, "raw_events", rows[0::3])
-    emitted_first = spark.read.parquet(warehouse.path(dedup.UNIQUE_EVENTS))
-    run(dedup.start_feed, "raw_events", rows[1::3], rows[2::3])
+    emitted_first = warehouse.read(dedup.UNIQUE_EVENTS)
+    with stopped_at(dedup.UNIQUE_EVENTS, committed=True):
+        run(dedup.start_feed, "raw_events", rows[1::3])
+    run(dedup.start_feed, "raw_events", rows[2::3])
 
-    feed = spark.read.parquet(warehouse.path(dedup.UNIQUE_EVENTS))
+    feed = warehouse.read(dedup.UNIQUE_EVENTS)
     assert_one_whole_copy_per_event(feed, Dataset(spark, awkward_dir).raw())
     assert emitted_first.exceptAll(feed).isEmpty()
 
 
+OUTCOMES = f"""{STAGED}, judged AS (
+    SELECT *, CASE WHEN ingested_at > event_time + INTERVAL 24 HOUR THEN 'too_late'
+                   WHEN ingested_at < event_time - INTERVAL 1 HOUR THEN 'too_early' ELSE 'emitted' END AS outcome
+    FROM keyed)
+SELECT event_time, user_id, session_key, event_name, item_key, outcome, if(outcome = 'emitted', 1, count(*)) AS count
+FROM judged GROUP BY 1, 2, 3, 4, 5, 6"""
+
+
 def test_the_expiring_feed_emits_admitted_events_once_and_lists_all_refused_rows(spark, any_dir):
-    expected = f"""{STAGED}, judged AS (
-        SELECT *, CASE WHEN ingested_at > event_time + INTERVAL 24 HOUR THEN 'too_late'
-                       WHEN ingested_at < event_time - INTERVAL 1 HOUR THEN 'too_early' ELSE 'emitted' END AS outcome
-        FROM keyed)
-        SELECT event_time, user_id, session_key, event_name, item_key, outcome,
-               if(outcome = 'emitted', 1, count(*)) AS count
-        FROM judged GROUP BY 1, 2, 3, 4, 5, 6"""
     feed = streams.stream_dedup_expiring(spark, any_dir)
-    assert_matches_sql(feed.groupBy(*COPY_KEY, "outcome").count(), any_dir, expected)
+    assert_matches_sql(feed.groupBy(*COPY_KEY, "outcome").count(), any_dir, OUTCOMES)
+
 
+@pytest.mark.parametrize("stop", [(dedup.RECENT_UNIQUE_EVENTS, False), (dedup.UNTIMELY_EVENTS, True)])
+def test_the_expiring_feed_loses_no_row_to_the_order_of_its_micro_batches(run_with_stop, warehouse, awkward_dir, stop):
+    run_with_stop(dedup.start_expiring_feed, "raw_events", stopped_at(*stop))
+    feed = dedup.expiring_feed_outcomes(warehouse)
+    assert_matches_sql(feed.groupBy(*COPY_KEY, "outcome").count(), awkward_dir, OUTCOMES)
 
-def test_the_expiring_feed_forgets_keys_without_ever_repeating_an_event(spark, run, warehouse, configure):
-    configure("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
+
+def test_the_expiring_feed_forgets_keys_without_ever_repeating_an_event(run, warehouse, monkeypatch):
     start = partial(dedup.start_expiring_feed, max_delay=HOUR, max_lead=MINUTE)
     run(start, "raw_events", [event(user_id=user, ingested_at=NOON - MINUTE) for user in range(50)])
     run(start, "raw_events", [event("click", NOON + HOUR)])
     run(start, "raw_events", [event(ingested_at=NOON + HOUR), event(ingested_at=NOON + HOUR + TICK)])
-    query = run(start, "raw_events", [event(at=NOON + DAY)])
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
-    run(start, "raw_events", [event(ingested_at=NOON + DAY)])
-    outcomes = Counter(column_of(spark.read.parquet(warehouse.path(dedup.RECENT_UNIQUE_EVENTS)), "outcome"))
+    consulted, read_dates = set(), DatedTable.read_dates
+    monkeypatch.setattr(DatedTable, "read_dates", lambda table, days: consulted.update(days) or read_dates(table, days))
+    run(start, "raw_events", [event(at=NOON + DAY), event(ingested_at=NOON + DAY)])
+    assert consulted == {(NOON + DAY).date()}
+    outcomes = Counter(column_of(dedup.expiring_feed_outcomes(warehouse), "outcome"))
     assert outcomes == {dedup.EMITTED: 52, dedup.TOO_LATE: 2}
 
 
+@pytest.mark.parametrize("start", [dedup.start_feed, dedup.start_expiring_feed, monitors.start_event_rate])
+def test_streams_without_copies_keep_no_state_and_thin_a_repeated_event_in_the_jvm(run, written_plans, start):
+    query = run(start, "raw_events", [event()] * 3, [event()] * 3)
+    assert query.lastProgress["stateOperators"] == []
+    assert not re.search("Python|InArrow", " ".join(written_plans))
+    thinned_first = r"Exchange hashpartitioning\(.*event_time.*\n.*(WindowGroupLimit|HashAggregate)"
+    assert any(re.search(thinned_first, plan) for plan in written_plans)
+
+
 def test_a_file_that_is_delivered_with_an_old_timestamp_is_still_read(run, warehouse, tmp_path):
     run(monitors.start_live_kpis, "raw_events", [event()])
     os.utime(max(Path(deliver(tmp_path, "raw_events", [event(user_id=2)])).iterdir()), (1e9, 1e9))
