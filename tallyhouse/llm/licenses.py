@@ -191,8 +191,11 @@ def _sample_paragraphs(documents: DataFrame, sample_documents: int) -> list[str]
 
 
 def _varied(wording: str, prose: Sequence[str], random: Random) -> str:
-    """A wording as it may be met: if long, with a few words missing, and half of the time next to other prose."""
+    """A wording as it may be met: if long, with words missing or broken off, and often next to other prose."""
     words = wording.split()
+    if len(words) >= 18 and random.random() < 0.3 and "GNU" not in words:
+        # The GNU notices are alike up to their last words, so half of one tells no family.
+        words = words[: random.randint(len(words) // 3, len(words))]
     kept = [word for word in words if len(words) < 12 or random.random() > 0.08]
     return " ".join([random.choice(prose), *kept] if prose and random.random() < 0.5 else kept)
 
