@@ -136,7 +136,8 @@ class RefreshCycle:
         if not stale.is_empty:
             cleaned = self._window.select(clean(self._events(RAW, stale)))
             counted = marts.add_up(marts.user_days(cleaned), marts.session_days(cleaned))
-            models.replacing(stale, first=first, **self._reading.marks())(table, counted)
+            outdated = stale.hold("dt") | ~self._window.hold("dt")
+            table.replace_where(outdated, counted, first=first, **self._reading.marks())
 
     def _keep_failing_rows(self, test: DataTest) -> None:
         table = self.warehouse.dated_table(failures_table(test))

@@ -5,7 +5,6 @@ one turns up. So each micro-batch is stored first, and the dates that it touched
 the batch operators. No row is ever too late.
 """
 
-from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
