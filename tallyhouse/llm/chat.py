@@ -27,9 +27,8 @@ class ChatTemplate:
 
     def escaped(self, text: Column) -> Column:
         """The text with a backslash after the first character of any marker, so that it cannot forge a message."""
-        for marker in (self.start, self.end):
-            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
-        return text
+        openings = "|".join(rf"\Q{marker[0]}\E(?=\Q{marker[1:]}\E)" for marker in (self.start, self.end))
+        return F.regexp_replace(text, openings, r"$0\\")
 
     def message(self, turn: Column, perspective: Column) -> Column:
         """A turn as one participant sees it: its ``text``, and how many characters at its end are ``trained``."""

@@ -98,7 +98,8 @@ def test_the_query_equals_comparing_every_item_with_every_document(spark, medium
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_and_items_have_their_defined_result(spark, odd_documents, no_documents):
     repeated, short = ODD_ROWS[-1][1], " ".join(ODD_ROWS[5][1].split()[:4])
-    items = [(None, LONG_TEXT[-300:]), (1, None), (2, ""), (3, repeated), (3, repeated), (4, ODD_ROWS[0][1]), (5, short)]
+    items = [(None, LONG_TEXT[-300:]), (1, None), (2, ""), (3, repeated), (3, repeated)]
+    items += [(4, ODD_ROWS[0][1]), (5, short)]
     benchmark = with_clashing_columns(table(spark, "benchmark", items))
     kept = drop_contaminated(odd_documents, benchmark)
     assert kept.columns == odd_documents.columns and tuples(kept, "doc_id") == [(1,), (2,), (3,), (5,), (6,)]

@@ -50,7 +50,8 @@ def test_the_query_has_the_base_measures_and_needs_no_shuffle_of_its_own(spark,
 
 def test_only_ascii_white_space_parts_words_and_only_line_feeds_part_lines(spark):
     texts = [f"a{chr(0xA0)}b\x1cc\x0bd\x0ce", "x\r\nx\nx\n\n \n \nx\r\n", "<#> a|b $%&*", "a " * 50_000]
-    assert tuples(judge_repetition(documents(spark, *texts)), *BASE) == [base_measures(*row) for row in enumerate(texts)]
+    expected = [base_measures(*row) for row in enumerate(texts)]
+    assert tuples(judge_repetition(documents(spark, *texts)), *BASE) == expected
 
 
 def test_each_limit_rejects_by_itself(spark):

@@ -44,7 +44,8 @@ def test_the_automaton_finds_what_trying_every_term_at_every_word_finds():
     random, lexicon = Random(0), Lexicon({"a": 1, "a b": 1, "b a b": 1, "ab*": 1, "ab": 1}, ["c a", "abc c"])
     for _ in range(500):
         own = random.choices(["a", "b", "c", "ab", "abc"], k=12)
-        excepted = {at + step for at in range(12) for step in (0, 1) if " ".join(own[at : at + 2]) in lexicon.exceptions}
+        phrases = [at for at in range(12) if " ".join(own[at : at + 2]) in lexicon.exceptions]
+        excepted = {at + step for at in phrases for step in (0, 1)}
         expected = [
             term
             for term in lexicon.weights
