@@ -3,11 +3,13 @@
 1. One scan gives every text a digest and the band keys of its ProbMinHash signature. Equal texts collapse.
 2. Texts that share a bucket are candidates. They are never listed as pairs: each bucket is handed to its most
    central text, its *anchor*, and all buckets of one anchor form a *group*.
-3. Groups are cut into blocks of bounded size, each with the anchor, and a task verifies the candidates of a
-   block exactly. That settles small groups, and in linear time also any number of variants of one original.
-4. Texts that a large group has not tied to its anchor are compared with the rest of it, block against block,
-   unless so much of them is unique that they can have no partner. So no candidate pair is given up.
-5. The links, at most one per text and task, are merged into components.
+3. Groups are cut into blocks of bounded size, each with the anchor. A task verifies the candidates of a block
+   exactly and reports at most one link per text, and the links are merged into components. A text in *crowds*,
+   which are groups of several blocks, goes only to its largest, its *home*. That settles all other groups, and
+   with one comparison each also any number of variants of one original.
+4. Where a group with such texts still spans several components, those outside its largest one are compared with the
+   rest of it, block against block, except where so much of two texts is unique that they cannot be similar. So no
+   candidate pair is given up.
 """
 
 from dataclasses import dataclass
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tallyhouse.functions.numbers import sums
 from tallyhouse.llm.columns import body
 from tallyhouse.llm.probminhash import ROUNDING, Overlaps, band_keys, probability_jaccard, shingle_bag
 from tallyhouse.llm.tasks import map_chunks, map_texts
@@ -27,7 +30,8 @@ from tallyhouse.sources.scratch import Workspace, materialize
 
 # Besides its shingles, each text counts as this many towards the size of a block, which bounds the texts in it.
 _TEXT_LOAD = 1000
-_LABELLED_MEMBER = "anchor bigint, doc_id bigint, bands bigint, load bigint, label bigint"
+# The bits of a member's kind. Two members need no comparison if their kinds share one.
+_TIED, _PERIPHERAL, _KINDS = 1, 2, 4
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ class Similarity:
         return bag.shingles.view(np.int64), bag.counts / bag.counts.sum()
 
     def verify(self, tile: pa.Table) -> pa.Table:
-        """Give one ``label`` to the texts of a tile that had one before or that verified links connect.
+        """Pairs of labels that connect all texts of a tile which verified links do. Equal labels count as connected.
 
         Texts are candidates if their ``bands`` share a bit. A tile with two sides compares only across them.
         """
@@ -70,17 +74,16 @@ class Similarity:
         bags = [shingle_bag(text.as_py(), self.shingle_words) for text in tile["text"]]
         bands, labels = tile["bands"].to_numpy(), tile["label"].to_numpy().copy()
         probes = tile["side"].to_pylist().count(0)
-        overlaps, enough = Overlaps(bags), self.threshold - ROUNDING
+        overlaps, enough, links = Overlaps(bags), self.threshold - ROUNDING, []
         for probe in range(probes):
             first = probe + 1 if probes == len(bags) else probes
             undecided = (bands[first:] & bands[probe] != 0) & (labels[first:] != labels[probe])
             if undecided.any():
                 for other in first + np.flatnonzero(undecided & (overlaps.bounds(probe, first) >= enough)):
                     if labels[other] != labels[probe] and probability_jaccard(bags[probe], bags[other]) >= enough:
-                        # The label of the earlier row wins, so whatever reaches the anchor takes the anchor's.
-                        joined = np.flatnonzero((labels == labels[probe]) | (labels == labels[other]))
-                        labels[joined] = labels[joined[0]]
-        return tile.select(["anchor", "doc_id", "bands", "load"]).append_column("label", pa.array(labels))
+                        links.append((labels[probe], labels[other]))
+                        labels[labels == labels[other]] = labels[probe]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,9 +106,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
         members = _candidate_groups(sketches.where("doc_id = original"), workspace)
         wanted = workspace.materialize(members.select("doc_id").distinct())
         candidates = workspace.materialize(lookup_join(texts, wanted, ["doc_id"]))
-        links = _verified_links(members, candidates, similarity, workspace)
+        components = _verified_components(members, candidates, similarity, workspace)
 
-        components = connected_components(workspace.materialize(links))
         names = workspace.materialize(components.groupBy("component").agg(F.min("node").alias("class_id")))
         linked = lookup_join(components, names, ["component"]).select(F.col("node").alias("original"), "class_id")
         classes = (
@@ -150,36 +152,55 @@ def _candidate_groups(sketches: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
-def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    """Pairs of ids that connect the same texts as all candidate pairs at or above the threshold would."""
-    sizes = members.groupBy("anchor").agg(_blocks(F.col("doc_id") != F.col("anchor"), similarity).alias("blocks"))
-    large = workspace.materialize(sizes.where("blocks > 1"))
-    every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among("blocks"))
-    blocks = (
-        lookup_join(members, large, ["anchor"], "left")
-        .fillna(1, "blocks")
-        .withColumn("label", F.col("doc_id"))
-        .withColumn("own", F.when(F.col("doc_id") == F.col("anchor"), every_block).otherwise(own_block))
-        .withColumn("tiles", F.transform("own", lambda block: _tile(block, block)))
+def _verified_components(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
+    """The ``node`` and ``component`` of each text in the graph of all candidate pairs that reach the threshold."""
+    crowds = members.groupBy("anchor").agg(F.sum("load").alias("size")).where(F.col("size") > similarity.block_load)
+    crowded = lookup_join(members, workspace.materialize(crowds), ["anchor"])
+    homes = crowded.groupBy("doc_id").agg(F.max_by("anchor", F.struct("size", "anchor")).alias("home"))
+    members = workspace.materialize(members.join(homes, "doc_id", "left"))
+    links = workspace.materialize(_verify(_within_blocks(members, similarity, workspace), texts, similarity))
+    components = connected_components(links)
+
+    labelled = members.join(components, F.col("doc_id") == F.col("node"), "left")
+    labelled = labelled.select(*members.columns, F.coalesce("component", "doc_id").alias("label"))
+    unsettled = workspace.materialize(
+        labelled.groupBy("anchor", "label")
+        .agg(F.count("*").alias("size"), F.count("home").alias("crowded"))
+        .groupBy("anchor")
+        .agg(F.max_by("label", F.struct("size", "label")).alias("core"), F.count("*").alias("labels"), *sums("crowded"))
+        .where("labels > 1 AND crowded > 0")
     )
-    labels = workspace.materialize(_verify(blocks, texts, similarity))
-
-    unsettled = labels.where("label != anchor").select("anchor").distinct().join(large, "anchor", "semi")
-    unsettled = workspace.materialize(unsettled)
-    if not unsettled.isEmpty():
-        remaining = lookup_join(labels.where("doc_id != anchor"), unsettled, ["anchor"])
-        remaining = workspace.materialize(_without_loners(remaining, texts, similarity))
-        labels = labels.unionByName(_verify(_across_blocks(remaining, similarity, workspace), texts, similarity))
-    return labels.where("doc_id != label").select("doc_id", "label").distinct()
-
-
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the texts that cannot reach the threshold, as too much of them is in no other member.
-
-    This is what keeps a passage that millions of different texts quote from costing quadratic time.
+    if unsettled.isEmpty():
+        return components
+    remaining = workspace.materialize(lookup_join(labelled, unsettled, ["anchor"], sample=members))
+    remaining = workspace.materialize(_with_kind(remaining, texts, similarity))
+    links = workspace.materialize(_verify(_across_blocks(remaining, similarity, workspace), texts, similarity))
+    return components if links.isEmpty() else connected_components(links.union(components))
+
+
+def _within_blocks(members: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """Tiles of one block each, for the members that have no other home. The anchor is in all tiles of its group."""
+    is_anchor = F.col("doc_id") == F.col("anchor")
+    present = members.where(is_anchor | F.expr("home IS NULL OR home = anchor"))
+    sizes = present.groupBy("anchor").agg(_blocks(~is_anchor, similarity).alias("blocks")).where("blocks > 0")
+    every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among(F.col("blocks")))
+    tiles = F.transform(F.when(is_anchor, every_block).otherwise(own_block), lambda block: _tile(block, block))
+    sized = lookup_join(present, workspace.materialize(sizes), ["anchor"])
+    return sized.withColumns({"label": F.col("doc_id"), "tiles": tiles})
+
+
+def _with_kind(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can still have a partner, with their ``kind``. Those in their group's ``core`` are tied.
+
+    Let a text's oddity be its weight in shingles that no other member has, over the rest of its weight. Two texts
+    are no more similar than 1 / (1 + the sum of their oddities). So a text that exceeds the allowed sum by itself
+    has no partner, and one that exceeds half of it is peripheral: it has no partner that does so too. This keeps
+    millions of texts that quote one passage, or fill in one template, from costing quadratic time.
     """
     bag = map_texts(F.col("text"), similarity.shares, "shingle array<bigint>, share array<double>")
-    loners = (
+    unique_shares = (
         texts.join(members, "doc_id", "semi")
         .select("doc_id", bag.alias("bag"))
         .select("doc_id", F.inline(F.arrays_zip("bag.shingle", "bag.share")))
@@ -188,37 +209,46 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
         .where("holders = 1")
         .groupBy("doc_id")
         .agg(F.sum("share").alias("unique_share"))
-        .where(F.col("unique_share") > 1 - similarity.threshold + ROUNDING)
     )
-    return members.join(loners, "doc_id", "anti")
+
+    def odder_than(oddity: float) -> Column:
+        return F.zeroifnull("unique_share") > oddity / (1 + oddity) + ROUNDING
+
+    allowed = 1 / similarity.threshold - 1
+    tied, peripheral = (F.col("label") == F.col("core")).cast("int"), odder_than(allowed / 2).cast("int")
+    measured = members.join(unique_shares, "doc_id", "left")
+    return measured.where(~odder_than(allowed)).withColumn("kind", _TIED * tied + _PERIPHERAL * peripheral)
 
 
 def _across_blocks(members: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    """Tiles in which each text that is not tied to its anchor meets every other member of the group.
+    """Tiles in which all members of a group meet whose kinds leave a new link possible.
 
-    Loose texts fill the first blocks and tied ones the rest. Tied blocks need not meet each other.
+    Each kind has blocks of its own: kind k has the blocks k, k + 4, k + 8 and so on.
     """
-    is_loose = F.col("label") != F.col("anchor")
-    sizes = members.groupBy("anchor").agg(
-        _blocks(is_loose, similarity).alias("loose"), _blocks(~is_loose, similarity).alias("tied")
-    )
-    own = F.when(is_loose, _block_among("loose")).otherwise(F.col("loose") + _block_among("tied"))
-    partners = F.sequence(F.lit(0), F.col("loose") + F.when(is_loose, F.col("tied")).otherwise(0) - 1)
-    sized = lookup_join(members, workspace.materialize(sizes.where("loose > 0")), ["anchor"])
-    return sized.withColumn("tiles", F.transform(partners, lambda partner: _tile(own, partner)))
+    kind, blocks = F.col("kind"), F.col("blocks")
+    per_kind = F.array(*(_blocks(kind == each, similarity) for each in range(_KINDS)))
+    sizes = workspace.materialize(members.groupBy("anchor").agg(per_kind.alias("blocks")))
+
+    def to_meet(other: int) -> Column:
+        numbers = F.sequence(F.lit(other), _KINDS * blocks[other] - 1, F.lit(_KINDS))
+        return F.when((kind.bitwiseAND(other) == 0) & (blocks[other] > 0), numbers).otherwise(F.array())
+
+    own, partners = _KINDS * _block_among(blocks[kind]) + kind, F.concat(*map(to_meet, range(_KINDS)))
+    tiles = F.transform(partners, lambda partner: _tile(own, partner))
+    return lookup_join(members, sizes, ["anchor"]).withColumn("tiles", tiles)
 
 
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each member's text to its ``tiles``, and label the members of each tile."""
+    """Send each member's text to its ``tiles``, and find the links within each tile."""
     # A fixed number of partitions, since the work of a tile is not in proportion to its bytes.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         members.join(texts, "doc_id")
-        .select("anchor", "doc_id", "bands", "load", "label", "text", F.inline("tiles"))
+        .select("anchor", "doc_id", "bands", "label", "text", F.inline("tiles"))
         .withColumn("is_anchor", F.col("doc_id") == F.col("anchor"))
         .repartition(partitions, "anchor", "low", "high")
         .groupBy("anchor", "low", "high")
-        .applyInArrow(lambda tile: similarity.verify(tile), _LABELLED_MEMBER)
+        .applyInArrow(lambda tile: similarity.verify(tile), "one bigint, other bigint")
     )
 
 
@@ -226,7 +256,7 @@ def _blocks(counted: Column, similarity: Similarity) -> Column:
     return F.ceil(F.sum(F.when(counted, F.col("load")).otherwise(0)) / similarity.block_load)
 
 
-def _block_among(blocks: str) -> Column:
+def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 

@@ -77,13 +77,14 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_chunk():
 def test_the_threshold_and_the_weights_decide(spark):
     original, refrain = words(44), " ".join(words(5, "refrain"))
     long = f"{prose(200, 'song')} {refrain} {refrain}"
-    texts = [original, original + words(10, 1), words(11, 2) + original, long.split(), (long + f" {refrain}" * 60).split()]
-    found = near_duplicate_classes(documents(spark, *map(" ".join, texts), " \n".join(original).upper()))
+    extended = [" ".join(own) for own in (original, original + words(10, 1), words(11, 2) + original)]
+    texts = [*extended, long, long + f" {refrain}" * 60, " \n".join(original).upper()]
+    found = near_duplicate_classes(documents(spark, *texts))
     assert tuples(found, "doc_id", "class_id") == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4), (5, 0)]
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_crowded_buckets_lose_no_link(spark):
+def test_crowded_buckets_lose_no_link(spark, texts_sent):
     base, chain = words(150), [words(150, "chain")]
     cloud = [varied(base, seed % 7, seed) for seed in range(70)]
     twins = [varied(text, 1, -seed) for seed, text in enumerate(cloud)]
@@ -92,6 +93,17 @@ def test_crowded_buckets_lose_no_link(spark):
     texts = [" ".join(own) for own in (*twins, *cloud, *chain, *(base + words(60, seed) for seed in range(30)))]
     found = near_duplicate_classes(documents(spark, *texts), SMALL_BLOCKS)
     assert tuples(found, "doc_id", "class_id") == classes_from_all_pairs(texts)
+    assert texts_sent[1] > 0
+
+
+def test_a_link_that_lies_only_between_two_blocks_is_found(spark):
+    """With a single band of one slot, most texts share one bucket, and no twins have another."""
+    cloud = [words(200, "passage") + words(30, seed) for seed in range(60)]
+    texts = [" ".join(own) for own in (*cloud, *(text + ["more"] for text in cloud))]
+    one_block, many = (Similarity(bands=1, rows_per_band=1, block_load=load) for load in (10**6, 12_000))
+    expected = tuples(near_duplicate_classes(documents(spark, *texts), one_block))
+    assert tuples(near_duplicate_classes(documents(spark, *texts), many)) == expected
+    assert 60 <= len({class_id for _, class_id, _ in expected}) < 63
 
 
 @pytest.fixture
@@ -114,11 +126,12 @@ def test_variants_of_one_original_are_verified_about_once_and_its_copies_never(s
     assert sum(texts_sent) < 350
 
 
-def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, texts_sent):
-    texts = [f"{prose(120, 'passage')} {prose(40, seed)}" for seed in range(300)]
+@pytest.mark.parametrize("own_words", [40, 20])
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, texts_sent, own_words):
+    texts = [f"{prose(120, 'passage')} {prose(own_words, seed)}" for seed in range(300)]
     found = near_duplicate_classes(documents(spark, *texts), SMALL_BLOCKS)
     assert tuples(found, "class_id") == [(doc_id,) for doc_id in range(300)]
-    assert texts_sent[0] < SMALL_BLOCKS.bands * len(texts) and texts_sent[1] == 0
+    assert texts_sent[0] < 1.5 * len(texts) and texts_sent[1] == 0
 
 
 def test_the_query_equals_comparing_all_pairs(spark, small_dir):
