@@ -33,16 +33,23 @@ class MixSettings:
     """The shape of a mix.
 
     It holds ``share`` times the words of the corpus, and no word more than ``max_passes`` times. A block has
-    ``max_block_words`` words, or as many fewer as it takes to have ``min_blocks`` blocks to apportion.
+    ``max_block_words`` words, or as many fewer as it takes for the smallest target to be ``min_source_blocks``
+    blocks. They are not made smaller once the mix has ``enough_blocks``.
     """
 
     share: float = 1.0
     max_passes: int = 3
     max_block_words: int = 2048
-    min_blocks: int = 32_768
+    min_source_blocks: int = 100
+    enough_blocks: int = 100_000
     blocks_per_shard: int = 1024
     seed: int = 0
 
+    def block_words(self, total: float, smallest_target: float) -> int:
+        """The size of the blocks of a mix with this many words."""
+        wanted = max(smallest_target / self.min_source_blocks, total / self.enough_blocks)
+        return max(1, min(self.max_block_words, int(wanted)))
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -95,8 +102,9 @@ class Mix:
 
         def cut(words: Column) -> Column:
             def with_text(piece: Column) -> Column:
-                own = F.slice(words, piece.first_word.cast("int") + 1, piece.n_words.cast("int"))
-                return piece.withField("text", F.array_join(own, ""))
+                # Picked one by one, since slice would copy all words of a long text for each of its pieces.
+                places = F.sequence(piece.first_word, piece.first_word + piece.n_words - 1)
+                return piece.withField("text", F.array_join(F.transform(places, lambda place: words[place]), ""))
 
             return F.transform("pieces", with_text)
 
@@ -122,8 +130,9 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings = Mix
     with Workspace(documents.sparkSession) as workspace:
         sizes = workspace.materialize(sizes)
         sources = workspace.materialize(_targets(sizes, weights, settings))
-        total = round(sources.agg(F.sum("target")).first()[0] or 0)
-        block_words = max(1, min(settings.max_block_words, total // settings.min_blocks))
+        wanted = sources.where("target > 0")
+        total, smallest = wanted.agg(F.zeroifnull(F.sum("target")), F.zeroifnull(F.min("target"))).first()
+        block_words = settings.block_words(total, smallest)
 
         draw = F.xxhash64(F.lit(settings.seed), "row_key")
         drawn = lookup_join(sizes, sources, ["source_key"]).withColumn("draw", draw)

@@ -1,5 +1,6 @@
 """Targets, quotas and the mixed text equal what doing it one step at a time gives."""
 
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import cycle
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.mixing import MixSettings, plan_mix
+from tests.comparison import plan_of
 from tests.llm.builders import ODD_ROWS, prose, table, tuples
 
-SETTINGS = MixSettings(max_block_words=16, min_blocks=1, blocks_per_shard=25)
+SETTINGS = MixSettings(max_block_words=16, min_source_blocks=1, blocks_per_shard=25)
 WEIGHTS = {"hot": 1, "scarce": 9, "plain": 3, None: 3}
 SOURCES = ["hot"] * 12 + ["plain"] * 3 + [None] * 3 + ["scarce", "unwanted"]
 ROWS = [(doc_id, prose(doc_id * 7 % 45, doc_id), "en", SOURCES[doc_id % 20]) for doc_id in range(200)]
@@ -89,11 +91,17 @@ def test_only_the_seed_changes_the_choice(spark, mix):
     assert tuples(plan_mix(shuffled, WEIGHTS, replace(SETTINGS, seed=1)).usage()) != tuples(mix.usage())
 
 
-def test_the_query_follows_the_cycle_of_weights(spark, medium_dir):
+def test_the_query_follows_the_cycle_of_weights_without_python(spark, medium_dir, written_plans):
     rows, usage = tuples(Corpus(spark, medium_dir).table("documents")), queries.source_mix(spark, medium_dir)
     assert [dtype for _, dtype in usage.dtypes[:5]] == ["bigint", "bigint", "bigint", "double", "bigint"]
     assert tuples(usage, "doc_id", "size") == [(doc_id, len(text.split())) for doc_id, text, *_ in rows]
-    assert_near_targets(usage, rows, None, tolerance=25)
+    assert_near_targets(usage, rows, None, tolerance=usage.agg(F.min("target")).first()[0] / 100)
+    assert not re.search("Python|Arrow|Pandas|RDD", " ".join([*written_plans, plan_of(usage)]))
+
+
+def test_blocks_shrink_for_a_small_source_but_only_so_far():
+    sizes = [MixSettings().block_words(*words) for words in ((1e6, 5e4), (1e6, 3), (1e13, 3), (1e13, 1e12), (0, 0))]
+    assert sizes == [500, 10, 2048, 2048, 1]
 
 
 def test_odd_rows_are_each_mixed(odd_documents):
