@@ -10,6 +10,7 @@ the bottom up:
 * ``streaming``: the same tables kept current by Structured Streaming.
 * ``queries``: ready-made runs of all the above over one folder of input tables.
 * ``commands`` and ``cli``: the jobs and queries on the command line.
+* ``llm``: preparation of text for training language models. It is optional, and nothing else imports it.
 """
 
 __version__ = "0.1.0"

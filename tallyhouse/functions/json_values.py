@@ -4,7 +4,10 @@ Spark's own casts are forgiving: they turn ``"12"``, ``3.5`` and ``true`` into i
 readers here give null unless the JSON value already is what the column needs.
 """
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import PRICE
@@ -16,6 +19,18 @@ _YEARS_1_TO_9999 = ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z")
 _WALK = "struct<open: array<struct<path: string, value: variant>>, found: array<struct<path: string, text: string>>>"
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Queries that are built and run within take the last of a JSON object's equal keys instead of refusing it."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def parse_object(text: Column | str, shape: str = "map<string,variant>") -> Column:
     """A JSON object as a map or struct; null for broken JSON, arrays and scalars."""
     return F.try_variant_get(F.try_parse_json(text), "$", shape)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import fetch_instant, instant, utc_date
+from tallyhouse.functions.json_values import repeated_keys_allowed
 from tallyhouse.operators import event_lines, messages
 from tallyhouse.operators.event_ids import assign_event_ids
 from tallyhouse.operators.skew import on_all_cores
@@ -89,7 +90,8 @@ def replay_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     log, quarantine = warehouse.raw_log, warehouse.table(QUARANTINED_LINES)
     _refuse_mirror(log)
     with Workspace(warehouse.spark) as work:
-        judged = work.materialize(_judged_lines(lines, exported=True))
+        with repeated_keys_allowed(warehouse.spark):
+            judged = work.materialize(_judged_lines(lines, exported=True))
         quarantine.insert_missing(event_lines.quarantined(judged), ["line_id"])
         new = _unseen(judged.where(F.isnull("reason")), "event_id", work, log)
         if not new.isEmpty():

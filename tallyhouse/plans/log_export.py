@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_values import repeated_keys_allowed
 from tallyhouse.operators.event_lines import as_json_line
 from tallyhouse.sources.files import Folder
 
@@ -13,7 +14,8 @@ def export_lines(raw: DataFrame, folder: str) -> None:
     if Folder(spark, folder).has(""):
         event_id = F.get_json_object("value", "$.event_id").try_cast("bigint").alias("event_id")
         raw = raw.join(spark.read.text(folder).select(event_id), "event_id", "left_anti")
-    raw.select(as_json_line()).write.mode("append").text(folder)
+    with repeated_keys_allowed(spark):
+        raw.select(as_json_line()).write.mode("append").text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import utc, utc_date
 from tallyhouse.operators import dashboards
-from tallyhouse.operators.staging import staging_view_sql
+from tallyhouse.operators.staging import staging_view, staging_view_sql
 from tallyhouse.plans.data_tests import TEST_RESULTS
-from tallyhouse.plans.models import FUNNEL, METRICS, QUALITY, RAW, SNAPSHOTS, STAGING, publish_staging_view
+from tallyhouse.plans.models import FUNNEL, METRICS, QUALITY, RAW, SNAPSHOTS, STAGING
 from tallyhouse.plans.monitoring import ALERT_OUTBOX, RECENT_SNAPSHOTS
 from tallyhouse.sources.raw_log import Log, RawLog
 from tallyhouse.sources.views import define_view
@@ -22,7 +22,7 @@ def publish_views(log: Log, warehouse: Warehouse, as_of: datetime | None = None)
 
     A table of a group, such as ``test_failures/x``, is called ``test_failures_x``. Widgets read stored
     tables, so they cost the same however large the log is; only ``table_row_counts`` also counts the log.
-    Stored tables are shown as they are now. For views that follow them, see ``register_in_catalog``.
+    All is shown as it is now. For views that follow changes, see ``register_in_catalog``.
     """
     as_of = utc(as_of)
     widgets = {
@@ -35,6 +35,7 @@ def publish_views(log: Log, warehouse: Warehouse, as_of: datetime | None = None)
         "snapshots_last5": (dashboards.latest_snapshots, SNAPSHOTS),
     }
     views = {name.replace("/", "_"): table.read() for name, table in warehouse.tables().items()} | {RAW: log.read()}
+    views[STAGING] = staging_view(views[RAW])
     for name, (widget, *tables) in widgets.items():
         if all(table in views for table in tables):
             views[name] = widget(*(views[table] for table in tables))
@@ -43,8 +44,7 @@ def publish_views(log: Log, warehouse: Warehouse, as_of: datetime | None = None)
 
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    publish_staging_view(log)
-    return sorted([*views, STAGING])
+    return sorted(views)
 
 
 def register_in_catalog(log: Log, warehouse: Warehouse, database: str) -> None:

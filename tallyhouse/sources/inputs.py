@@ -1,6 +1,7 @@
 """Readers for the Parquet tables that other systems deliver."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from io import BytesIO
@@ -93,7 +94,8 @@ class ParquetLog:
         folder = Folder(self.spark, schema_folder)
         if not folder.has(_SCHEMA_FILE):
             pq.write_metadata(to_arrow_schema(StructType.fromDDL(schemas.ddl(schemas.RAW_EVENTS))), footer := BytesIO())
-            folder.create_file(_SCHEMA_FILE, footer.getvalue())
+            with suppress(FileExistsError):
+                folder.create_file(_SCHEMA_FILE, footer.getvalue())
         files = f"{_parquet_files(self.path)} WITH (path = {_quoted(schema_folder)}, mergeSchema = 'false')"
         return f"SELECT {', '.join(schemas.RAW_EVENTS)} FROM {files}"
 

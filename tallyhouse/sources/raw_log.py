@@ -87,7 +87,7 @@ class RawLog:
 
     def view(self) -> str:
         """The name of a lasting view of the log, which follows the writes of every session of the catalog."""
-        name = f"default.raw_events_{_digest(self.table.path)}"
+        name = f"{self.spark.catalog.currentDatabase()}.raw_events_{_digest(self.table.path)}"
         self.table.publish(name)
         return name
 

@@ -11,7 +11,12 @@ from tallyhouse.sources.files import Folder, write_parquet
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can reach.
+    """A new path under the ``scratch_root``."""
+    return f"{scratch_root(spark)}/{label}-{uuid4().hex}"
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The application's own folder under ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
     """
@@ -21,7 +26,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_root()
-    return f"{root.rstrip('/')}/tallyhouse-{context.applicationId}/{label}-{uuid4().hex}"
+    return f"{root.rstrip('/')}/tallyhouse-{context.applicationId}"
 
 
 @cache

@@ -30,7 +30,8 @@ def test_the_replayed_log_equals_the_exported_one(spark, any_dir):
 
 def test_reruns_export_and_load_no_row_twice_and_bad_lines_are_quarantined(spark, warehouse, tmp_path):
     # The broken payloads and lines are made up for the test.
-    payloads = ['{\r\n"a": [{"b": "\\n"}]}', '{} "x"', '1, "user_id": 9', '1]', "[" * 200 + "]" * 200]
+    payloads = ['{\r\n"a": [{"b": "\\n"}]}', '{} "x"', '1, "user_id": 9', "1]", "[" * 200 + "]" * 200]
+    payloads.append('{"twice": 1, "twice": 2}')
     events, folder = [event(payload=payload, source="a\r\n}") for payload in payloads], str(tmp_path / "lines")
     for known in (events[:2], events, events):
         export_lines(log_of(spark, *known), folder)
