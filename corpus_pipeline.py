@@ -5,16 +5,19 @@ the last return the columns of ``documents``; other columns are dropped. An empt
 and texts of any length are worked on whole.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import TABLES, Corpus
 from tallyhouse.llm.decontamination import drop_contaminated
-from tallyhouse.llm.mixing import plan_mix
+from tallyhouse.llm.mixing import plan_mix, write_shards
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.pii import redact_pii
 from tallyhouse.llm.queries import SOURCE_WEIGHTS, corpus_lexicon
 from tallyhouse.llm.toxicity import drop_toxic
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import materialize
 
 _COLUMNS = list(TABLES["documents"])
@@ -65,3 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards of the mix")
+    options = parser.parse_args()
+    with build_session() as session:
+        write_shards(run(session, options.tables), options.output)

@@ -146,6 +146,12 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings = Mix
         return Mix(layout, materialize(blocks, "mix-blocks"), block_words, settings)
 
 
+def write_shards(pieces: DataFrame, path: str) -> None:
+    """Write the ``texts`` of a mix to a new Parquet folder, with one file per shard in the order of reading."""
+    ordered = pieces.repartition("shard").sortWithinPartitions("shard", "slot", "word_in_block")
+    ordered.write.partitionBy("shard").parquet(path)
+
+
 def _targets(sizes: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
     """Each source's number, size and ``target``: its weight times a common level, but no more than it can supply.
 
@@ -208,10 +214,13 @@ def _apportion(supply: DataFrame, places: int, blocks_per_shard: int) -> DataFra
 
 
 def _in_seeded_order(supply: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The ``turn`` at which a source uses each ``block``: pass after pass, and at random within a pass."""
+    """The ``turn`` at which a source uses each ``block``: pass after pass, and at random within a pass.
+
+    A block that runs over into the next pass belongs to that one, so nothing is repeated sooner than it must be.
+    """
     drawn = supply.select(
         *("source_no", "block"),
-        F.expr(f"block * {block_words} DIV source_size").alias("pass_no"),
+        F.expr(f"((block + 1) * {block_words} - 1) DIV source_size").alias("pass_no"),
         F.xxhash64(F.lit(seed), "source", "block").alias("draw"),
     )
     slices = _slices(F.shiftleft("pass_no", _SLICE_BITS) + _top_bits("draw"))

@@ -135,8 +135,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _candidate_groups(sketches: DataFrame, workspace: Workspace) -> DataFrame:
     """Per ``anchor`` and ``doc_id``: the text's ``load``, and as bits the ``bands`` in which it meets the anchor."""
     entries = sketches.select("doc_id", "load", F.posexplode("buckets").alias("band", "bucket"))
-    crowds = workspace.materialize(entries.groupBy("bucket").count().where("count > 1"))
-    shared = workspace.materialize(lookup_join(entries, crowds, ["bucket"]))
+    bucket_sizes = workspace.materialize(entries.groupBy("bucket").count().where("count > 1"))
+    shared = workspace.materialize(lookup_join(entries, bucket_sizes, ["bucket"]))
     # An original is in the fullest bucket of every band, while each of its variants has left some of them.
     anchors = (
         shared.groupBy("doc_id")
@@ -253,7 +253,9 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _blocks(counted: Column, similarity: Similarity) -> Column:
-    return F.ceil(F.sum(F.when(counted, F.col("load")).otherwise(0)) / similarity.block_load)
+    """How many blocks the counted members fill. A text is never cut, so it fills one at most."""
+    load = F.when(counted, F.least("load", F.lit(similarity.block_load))).otherwise(0)
+    return F.ceil(F.sum(load) / similarity.block_load)
 
 
 def _block_among(blocks: Column) -> Column:

@@ -5,12 +5,13 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import Corpus
-from tallyhouse.llm.mixing import MixSettings, plan_mix
+from tallyhouse.llm.mixing import MixSettings, plan_mix, write_shards
 from tests.comparison import plan_of
 from tests.llm.builders import ODD_ROWS, prose, table, tuples
 
@@ -84,6 +85,13 @@ def test_blocks_are_full_and_hold_the_words_of_their_documents(spark, mix):
     assert {times for (source, *_), times in uses.items() if source == "hot"} == {1}
 
 
+def test_each_shard_is_one_file_in_the_order_of_reading(spark, mix, tmp_path):
+    write_shards(mix.texts(table(spark, "documents", ROWS)), str(tmp_path / "mix"))
+    [shard] = (tmp_path / "mix" / "shard=0").glob("*.parquet")
+    pieces = pq.read_table(shard).to_pydict()
+    assert pieces["slot"] == sorted(pieces["slot"]) and sum(pieces["n_words"]) == 25 * 16
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_only_the_seed_changes_the_choice(spark, mix):
     shuffled = table(spark, "documents", ROWS[::-1]).repartition(3)
