@@ -57,13 +57,18 @@ def count_tokens(
         .withColumn("digest", F.unhex(F.sha2("text", 256)))
         .withColumn("ticket", F.xxhash64("doc_id", "digest"))
     )
-    digests = materialize(texts.withColumn("n_bytes", F.octet_length("text").cast("bigint")).drop("text"), "digests")
-
     with Workspace(documents.sparkSession) as workspace:
+        digests = workspace.materialize(texts.withColumn("n_bytes", F.octet_length("text").cast("bigint")).drop("text"))
+        # Of the documents with one content, that with the least ticket stands for all.
         contents = digests.groupBy("digest").agg(F.min("ticket").alias("ticket"))
-        misses = workspace.materialize(contents.join(cache.read(), "digest", "left_anti").select("ticket"))
+        looked_up = workspace.materialize(contents.join(cache.read(), "digest", "left"))
+        counts = looked_up.where(F.isnotnull("n_tokens")).select(*_ENTRY)
+        misses = looked_up.where(F.isnull("n_tokens")).select("ticket")
         if not misses.isEmpty():
-            n_tokens = map_chunks(F.col("text"), tokenizer.counter, "bigint")
-            cache.append(lookup_join(texts, misses, ["ticket"], sample=digests).withColumn("n_tokens", n_tokens))
-
-    return salted_join(digests, cache.read(), ["digest"], "left").select("doc_id", "digest", "n_bytes", "n_tokens")
+            n_tokens = map_chunks(F.col("text"), tokenizer.counter, "bigint").alias("n_tokens")
+            chosen = lookup_join(texts, misses, ["ticket"], sample=digests)
+            encoded = workspace.materialize(chosen.select("digest", n_tokens).distinct())
+            cache.append(encoded)
+            counts = counts.union(encoded)
+        counted = salted_join(digests, counts, ["digest"], "left")
+        return materialize(counted.select("doc_id", "digest", "n_bytes", "n_tokens"), "token-counts")
