@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import body
 from tallyhouse.llm.license_notices import DECOYS, TEMPLATES
-from tallyhouse.llm.sampling import labelled_texts
+from tallyhouse.llm.sampling import sampled_texts
 from tallyhouse.llm.tasks import map_chunks, ngram_hashes
 
 UNKNOWN = "unknown"
@@ -182,7 +182,7 @@ def fit_license_model(
 
 
 def _sample_paragraphs(documents: DataFrame, sample_documents: int) -> list[str]:
-    sample = labelled_texts(documents, documents.select("doc_id", F.lit(UNKNOWN).alias("label")), sample_documents)
+    sample = sampled_texts(documents, sample_documents)
     cut = F.split(body(), _PARAGRAPH_BREAK.pattern)
     usable = F.filter(cut, lambda one: F.length(one).between(1, _MAX_EXAMPLE_CHARS))
     shuffled = F.sort_array(F.transform(usable, lambda one: F.struct(F.xxhash64(one), one.alias("paragraph"))))
@@ -193,8 +193,7 @@ def _sample_paragraphs(documents: DataFrame, sample_documents: int) -> list[str]
 def _varied(wording: str, prose: Sequence[str], random: Random) -> str:
     """A wording as it may be met: if long, with words missing or broken off, and often next to other prose."""
     words = wording.split()
-    if len(words) >= 18 and random.random() < 0.3 and "GNU" not in words:
-        # The GNU notices are alike up to their last words, so half of one tells no family.
+    if len(words) >= 18 and random.random() < 0.3:
         words = words[: random.randint(len(words) // 3, len(words))]
     kept = [word for word in words if len(words) < 12 or random.random() > 0.08]
     return " ".join([random.choice(prose), *kept] if prose and random.random() < 0.5 else kept)

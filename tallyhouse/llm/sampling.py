@@ -21,13 +21,30 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, per_label: int) -> D
     """
     known = labels.select("doc_id", "label").dropna()
     counts = materialize(known.groupBy("label").count(), "label-counts")
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     chosen = (
         lookup_join(known, counts, ["label"])
-        .where(draw * F.col("count") <= 2 * per_label + 32)
+        .where(_may_be_chosen(per_label, F.col("count")))
         .groupBy("label")
-        .agg(F.slice(F.sort_array(F.collect_set(F.struct(draw, "doc_id"))), 1, per_label).alias("least"))
+        .agg(F.slice(F.sort_array(F.collect_set(F.struct(_draw(), "doc_id"))), 1, per_label).alias("least"))
         .select("label", F.explode("least.doc_id").alias("doc_id"))
     )
+    return _texts_of(documents, chosen)
+
+
+def sampled_texts(documents: DataFrame, size: int) -> DataFrame:
+    """The distinct whole ``text`` of at most ``size`` documents, chosen as by ``labelled_texts``."""
+    ids = documents.select("doc_id").dropna()
+    return _texts_of(documents, ids.where(_may_be_chosen(size, F.lit(ids.count()))).orderBy(_draw()).limit(size))
+
+
+def _draw() -> Column:
+    return F.xxhash64("doc_id") / 2.0**64 + 0.5
+
+
+def _may_be_chosen(size: int, population: Column) -> Column:
+    return _draw() * population <= 2 * size + 32
+
+
+def _texts_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     texts = lookup_join(documents.select("doc_id", "text"), materialize(chosen, "sample-ids"), ["doc_id"])
-    return texts.select("label", "text").distinct()
+    return texts.select(*chosen.drop("doc_id").columns, "text").distinct()

@@ -1,4 +1,7 @@
-"""The tables that the tests of all text operators share."""
+"""The tables and checks that the tests of all text operators share."""
+
+import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -6,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.llm.builders import ODD_ROWS, table, with_clashing_columns
 
 
+@pytest.fixture(autouse=True)
+def nothing_is_paired_with_everything(written_plans: list[str]) -> Iterator[None]:
+    """Fail any test in which a stored step has a cross join."""
+    yield
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", " ".join(written_plans))
+
+
 @pytest.fixture
 def odd_documents(spark: SparkSession) -> DataFrame:
     """The ``ODD_ROWS``, with further columns whose names clash with the operators' own."""

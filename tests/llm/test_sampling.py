@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.sampling import labelled_texts
+from tallyhouse.llm.sampling import labelled_texts, sampled_texts
 from tests.llm.builders import documents, tuples
 
 
@@ -14,3 +14,7 @@ def test_a_frequent_label_is_cut_to_the_bound_and_a_rare_one_is_taken_whole(spar
     sample = tuples(labelled_texts(rows, labels, per_label=50))
     assert Counter(label for label, _ in sample) == {"rare": 5, "usual": 50}
     assert tuples(labelled_texts(rows.repartition(5), labels.repartition(3), per_label=50)) == sample
+
+
+def test_a_sample_without_labels_is_bounded_too(spark):
+    assert [sampled_texts(documents(spark, *map(str, range(rows))), 50).count() for rows in (0, 7, 2000)] == [0, 7, 50]

@@ -80,5 +80,5 @@ def test_odd_rows_each_get_their_count(odd_documents, no_documents, tmp_path):
 
 def test_broken_utf8_is_repaired_before_it_is_counted(spark, tmp_path):
     # The broken byte is made up for the test.
-    rows = spark.sql("SELECT 1L AS doc_id, string(X'61FF') AS text")
+    rows = spark.sql("SELECT id AS doc_id, string(X'61FF') AS text FROM range(1)")
     assert tuples(count_tokens(rows, TokenizerFile.load(BYTE_BPE), str(tmp_path)), "n_bytes") == [(4,)]
