@@ -98,7 +98,9 @@ class Mix:
         """
         fields = ["shard", "slot", "word_in_block", "pass_no", "first_word", "n_words"]
         wanted = self.pieces().groupBy("row_key").agg(F.collect_list(F.struct(*fields)).alias("pieces"))
-        rows = documents.select(_row_key(), body().alias("text"), F.struct("doc_id", *carried).alias("document"))
+        # With exactly the stored key's type, one shuffle of the texts serves both the next steps.
+        row_key = _row_key().cast(self.layout.schema["row_key"].dataType).alias("row_key")
+        rows = documents.select(row_key, body().alias("text"), F.struct("doc_id", *carried).alias("document"))
 
         def cut(words: Column) -> Column:
             def with_text(piece: Column) -> Column:

@@ -85,6 +85,12 @@ def test_blocks_are_full_and_hold_the_words_of_their_documents(spark, mix):
     assert {times for (source, *_), times in uses.items() if source == "hot"} == {1}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_texts_are_shuffled_once(spark, mix):
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(mix.texts(table(spark, "documents", ROWS))))
+    assert sum(bool(re.search("(text|first)#", columns)) for columns in shuffled) == 1, shuffled
+
+
 def test_each_shard_is_one_file_in_the_order_of_reading(spark, mix, tmp_path):
     write_shards(mix.texts(table(spark, "documents", ROWS)), str(tmp_path / "mix"))
     [shard] = (tmp_path / "mix" / "shard=0").glob("*.parquet")
