@@ -240,13 +240,13 @@ def _across_blocks(members: DataFrame, similarity: Similarity, workspace: Worksp
 
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each member's text to its ``tiles``, and find the links within each tile."""
-    # A fixed number of partitions, since the work of a tile is not in proportion to its bytes.
+    # Ranges give each task about as many texts. Their number is fixed, since a tile costs far more than its bytes.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         members.join(texts, "doc_id")
         .select("anchor", "doc_id", "bands", "label", "text", F.inline("tiles"))
         .withColumn("is_anchor", F.col("doc_id") == F.col("anchor"))
-        .repartition(partitions, "anchor", "low", "high")
+        .repartitionByRange(partitions, "anchor", "low", "high")
         .groupBy("anchor", "low", "high")
         .applyInArrow(lambda tile: similarity.verify(tile), "one bigint, other bigint")
     )
