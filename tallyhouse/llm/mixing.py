@@ -33,8 +33,8 @@ class MixSettings:
     """The shape of a mix.
 
     It holds ``share`` times the words of the corpus, and no word more than ``max_passes`` times. A block has
-    ``max_block_words`` words, or as many fewer as it takes for the smallest target to be ``min_source_blocks``
-    blocks. They are not made smaller once the mix has ``enough_blocks``.
+    ``max_block_words`` words, or as many fewer as it takes to fill a shard and for the smallest target to be
+    ``min_source_blocks`` blocks. They are not made smaller once the mix has ``enough_blocks``.
     """
 
     share: float = 1.0
@@ -47,8 +47,8 @@ class MixSettings:
 
     def block_words(self, total: float, smallest_target: float) -> int:
         """The size of the blocks of a mix with this many words."""
-        wanted = max(smallest_target / self.min_source_blocks, total / self.enough_blocks)
-        return max(1, min(self.max_block_words, int(wanted)))
+        fine_enough = min(smallest_target / self.min_source_blocks, total / self.blocks_per_shard)
+        return max(1, min(self.max_block_words, int(max(fine_enough, total / self.enough_blocks))))
 
 
 @dataclass(frozen=True)
@@ -218,15 +218,13 @@ def _apportion(supply: DataFrame, places: int, blocks_per_shard: int) -> DataFra
 def _in_seeded_order(supply: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The ``turn`` at which a source uses each ``block``: pass after pass, and at random within a pass.
 
-    A block that runs over into the next pass belongs to that one, so nothing is repeated sooner than it must be.
+    A block that runs from one pass into the next comes between them, so no word is repeated before all are used.
     """
-    drawn = supply.select(
-        *("source_no", "block"),
-        F.expr(f"((block + 1) * {block_words} - 1) DIV source_size").alias("pass_no"),
-        F.xxhash64(F.lit(seed), "source", "block").alias("draw"),
-    )
-    slices = _slices(F.shiftleft("pass_no", _SLICE_BITS) + _top_bits("draw"))
-    ranked = with_running(drawn, ["source_no"], ["pass_no", "draw"], slices, turn=running_sum(F.lit(1)))
+    first_pass, last_pass = (F.expr(f"(block * {block_words} + {end}) DIV source_size") for end in (0, block_words - 1))
+    draw = F.xxhash64(F.lit(seed), "source", "block")
+    drawn = supply.select("source_no", "block", (first_pass + last_pass).alias("phase"), draw.alias("draw"))
+    slices = _slices(F.shiftleft("phase", _SLICE_BITS) + _top_bits("draw"))
+    ranked = with_running(drawn, ["source_no"], ["phase", "draw"], slices, turn=running_sum(F.lit(1)))
     return ranked.select("source_no", "turn", "block")
 
 

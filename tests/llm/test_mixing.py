@@ -83,6 +83,7 @@ def test_blocks_are_full_and_hold_the_words_of_their_documents(spark, mix):
     assert {len(block) for block in blocks.values()} == {16}
     assert taken == dict(tuples(mix.usage().where("taken > 0"), "doc_id", "taken"))
     assert {times for (source, *_), times in uses.items() if source == "hot"} == {1}
+    assert sum(source == "plain" for source, *_ in uses) == source_sizes(ROWS)["plain"]
 
 
 @pytest.mark.usefixtures("as_if_large")
