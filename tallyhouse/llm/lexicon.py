@@ -2,42 +2,60 @@
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
+import regex
 
 from tallyhouse.llm.tasks import ChunkFunction
 
-# Cyrillic, Greek and rare Latin letters with the plain letters that they look like, and invisible characters.
+# Cyrillic, Greek and rare Latin letters with the plain letters that they look like.
 _LOOK_ALIKES = {
     **dict(zip("авеіјкмнорсѕтухһԁԛԝ", "abeijkmhopcstyxhdqw")),
     **dict(zip("αβεηικνορτυχω", "abenikvoptuxw")),
     **dict(zip("ıɑɡ", "iag")),
-    **dict.fromkeys("\u00ad\u200b\u200c\u200d\u2060\ufeff", ""),
 }
+# Greek capitals that look like a Latin letter although their small forms do not.
+_GREEK_CAPITALS = str.maketrans("ΖΗΜΝΥ", "ZHMNY")
 # Digits and symbols with the letters that they stand in for.
-_STAND_INS = str.maketrans("01345789@$!", "oieastbgasi")
+_STAND_INS = str.maketrans("0123456789@$!", "oizeasgtbgasi")
 
 _PLAIN_LETTERS = str.maketrans(_LOOK_ALIKES)
 _LOOK_ALIKE_RUN = re.compile(f"[{''.join(_LOOK_ALIKES)}]+")
 _STAND_IN_RUN = re.compile(r"[0-9@$!]+")
 _CLOSING_PUNCTUATION = re.compile(r"(?:[!@]|\${3}).*")
-_WORD = re.compile(r"[^\W_]+")
+_SYMBOL_BEFORE_WORD = re.compile(r"[@$!](?=\w)")
+_LATIN_LETTER = re.compile("[A-Za-z]")
+# Invisible characters, and marks that belong to no script and form no letter, such as a strike-through.
+_DECORATION = regex.compile(r"[\p{Format}\p{Script=Inherited}]+")
+_WORD = regex.compile(r"[\p{L}\p{N}\p{M}]+")
 
 
 def fold(text: str) -> str:
     """The words of a text in one spelling, parted by single spaces.
 
-    Case, compatibility forms, look-alike letters and digits or symbols within words are undone; accents stay.
-    As "1" may stand for "i" or "l", those two letters are made one.
+    Case, compatibility forms, decoration, look-alike letters and digits or symbols within words are undone; accented
+    letters stay. As "1" may stand for "i" or "l", those two letters are made one.
     """
-    text = unicodedata.normalize("NFKC", text).casefold()
-    text = _LOOK_ALIKE_RUN.sub(lambda run: run[0].translate(_PLAIN_LETTERS), text)
-    text = _STAND_IN_RUN.sub(_spell_out, text)
+    text = _STAND_IN_RUN.sub(_spell_out, text.lower() if text.isascii() else _plain_letters(text))
     return " ".join(_WORD.findall(text.replace("l", "i")))
 
 
+def _plain_letters(text: str) -> str:
+    """A text in small, undecorated letters, with Latin ones for those that look like them."""
+
+    # A Greek word must fold alike in either case, so capitals are judged by their looks only among Latin letters.
+    def by_looks(word: regex.Match) -> str:
+        return word[0].translate(_GREEK_CAPITALS) if _LATIN_LETTER.search(word[0]) else word[0]
+
+    text = unicodedata.normalize("NFKC", text)
+    if any(chr(capital) in text for capital in _GREEK_CAPITALS):
+        text = _WORD.sub(by_looks, text)
+    return _LOOK_ALIKE_RUN.sub(lambda run: run[0].translate(_PLAIN_LETTERS), _DECORATION.sub("", text.casefold()))
+
+
 def _spell_out(run: re.Match) -> str:
     """Letters for the digits and symbols that touch a word. Numbers and closing punctuation are not letters."""
     if run.string[run.end() : run.end() + 1].isalpha():
@@ -61,7 +79,8 @@ class Lexicon:
         """A function from texts to their number of words, each occurrence of a term, and the sum of the weights.
 
         One Aho-Corasick automaton finds all terms and exceptions in a single pass, however many there are.
-        Of terms that fold to the same spelling, the last one counts.
+        Of terms that fold to the same spelling, the last one counts. A symbol before a letter may be a letter itself
+        or punctuation that lacks its space, so a term counts as often as either reading shows it.
         """
         automaton = ahocorasick.Automaton()
         for entry, term in [*zip(self.weights, self.weights), *((phrase, None) for phrase in self.exceptions)]:
@@ -70,8 +89,7 @@ class Lexicon:
                 automaton.add_word(key, (len(key), term))
         automaton.make_automaton()
 
-        def match(text: str) -> tuple[int, list[str], float]:
-            words = fold(text)
+        def occurrences(words: str) -> Counter[str]:
             padded, hits, excepted = f" {words} ", [], bytearray(len(words) + 2)
             for last, (length, term) in automaton.iter(padded) if len(automaton) else ():
                 first = last - length + 1
@@ -79,7 +97,14 @@ class Lexicon:
                     excepted[first + 1 : last] = b"\1" * (length - 2)
                 elif padded[last] == " " or padded[last + 1] != " ":
                     hits.append((first + 1, max(last, first + 2), term))
-            terms = [term for start, end, term in hits if not all(excepted[start:end])]
+            return Counter(term for start, end, term in hits if not all(excepted[start:end]))
+
+        def match(text: str) -> tuple[int, list[str], float]:
+            words, parted = fold(text), _SYMBOL_BEFORE_WORD.sub(" ", text)
+            found = occurrences(words)
+            if parted != text:
+                found |= occurrences(fold(parted))
+            terms = list(found.elements())
             return words.count(" ") + bool(words), terms, float(sum(self.weights[term] for term in terms))
 
         return lambda texts: [match(text) for text in texts]

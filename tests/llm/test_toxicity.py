@@ -31,6 +31,27 @@ def test_disguises_are_seen_through(disguise):
     assert fold(fold(disguise)) == fold(disguise)
 
 
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        ("\N{GREEK CAPITAL LETTER MU}ORO\N{GREEK CAPITAL LETTER NU}", ["moron"]),
+        ("S\N{GREEK CAPITAL LETTER ETA}UT UP", ["shut up"]),
+        ("\N{COMBINING LONG STROKE OVERLAY}".join("idiot"), ["idiot"]),
+        ("id\N{LEFT-TO-RIGHT MARK}iot", ["idiot"]),
+        ("dis6ustin6", ["disgusting"]),
+        ("@moron and @sshole", ["asshole", "moron"]),
+        ("stupid!moron, stupid id!ot", ["idiot", "moron", "stupid", "stupid"]),
+    ],
+)
+def test_capitals_decoration_and_unspaced_symbols_hide_nothing(text, terms):
+    assert terms_in(text) == terms
+
+
+def test_words_of_other_scripts_stay_whole_and_match_in_either_case():
+    lexicon = Lexicon({"μήνυμα": 1, "किताब": 1})
+    assert terms_in("ΜΉΝΥΜΑ किताब कातिब", lexicon) == ["μήνυμα", "किताब"]
+
+
 @pytest.mark.parametrize("text", ["closer", "an oxymoron", "the TRASH-can", "pond scum and soap scum", "room 455", ""])
 def test_parts_of_words_numbers_and_excepted_phrases_are_harmless(text):
     assert terms_in(text, Lexicon({**ENGLISH.weights, "ass": 1}, ENGLISH.exceptions)) == []
