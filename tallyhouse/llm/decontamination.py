@@ -5,7 +5,8 @@ are scanned and never shuffled. A window of an item's size starts at every word.
 each item that it collides with is verified by its exact edit distance to the text around the window.
 
 Embedding is costly, so a window is passed over if it has so few of the benchmark's word pairs or triples that it
-cannot be within the allowed edits of any item. That count neither loses a match nor proposes one.
+cannot be within the allowed edits of any item. Likewise an item is not aligned if too many of its words are absent
+around the window, as when thousands of items share a template. Neither count loses a match or proposes one.
 """
 
 import re
@@ -33,9 +34,10 @@ _WORD = re.compile(r"[^\W_\u3040-\u9fff]+|[\u3040-\u9fff]")
 # Items share the tables of the next smaller of these window sizes. Longer items are indexed in several pieces.
 _WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 64)
 _GRAM_WIDTHS = (2, 3)
-_WINDOWS_PER_BATCH = 512
-# The symbol of every word that no item has. Other words get its further multiples, which all differ.
-_FOREIGN = 0x9E3779B1
+# A task looks up so many windows at a time, and reads about so many entries of their buckets at a time.
+_WINDOWS_PER_BATCH, _ENTRIES_PER_BATCH = 512, 1 << 20
+# The number of every word that no item has, and the odd factor that turns numbers into random-looking symbols.
+_FOREIGN, _SCATTER = 1, np.uint32(0x9E3779B1)
 _LEAK = "array<struct<item_id: bigint, edits: int, first_word: int, n_words: int>>"
 
 
@@ -69,7 +71,7 @@ class _WindowTables:
     """The hash tables for the item windows of one size."""
 
     def __init__(self, windows: np.ndarray, edits: int, settings: LeakSettings) -> None:
-        self.size, self._edits = windows.shape[1], edits
+        (self._n_windows, self.size), self._edits = windows.shape, edits
         self._hash = EditHash.for_recall(self.size, edits, settings.recall, settings.seed)
         keys = np.hstack([self._hash.keys(batch) for batch in _batches(windows)]).ravel()
         order = np.argsort(keys)[np.count_nonzero(keys == 0) :]
@@ -80,15 +82,22 @@ class _WindowTables:
         for width in _GRAM_WIDTHS:
             self._has_gram[self._cells(ngram_hashes(windows.ravel(), width))] = True
 
-    def collisions(self, symbols: np.ndarray, grams: dict[int, np.ndarray]) -> Iterator[tuple[int, int]]:
-        """Each start in ``symbols`` with each indexed window that shares a key with the window from there."""
+    def collisions(self, symbols: np.ndarray, grams: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each short stretch of ``symbols``, the pairs of a start and an indexed window that collide."""
         for starts in _batches(self._possible_starts(len(symbols), grams)):
             keys = self._hash.keys(sliding_window_view(symbols, self.size)[starts]).ravel()
             firsts = np.searchsorted(self._keys, keys)
             hits = np.flatnonzero(self._keys.take(firsts, mode="clip") == keys)
             counts = np.searchsorted(self._keys, keys[hits], "right") - firsts[hits]
-            entries = np.repeat(firsts[hits] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            yield from set(zip(np.repeat(starts[hits % len(starts)], counts).tolist(), self._owners[entries].tolist()))
+            rows, met = hits % len(starts), np.zeros((len(starts), self._n_windows), bool)
+            cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _ENTRIES_PER_BATCH)) + 1
+            for row, first, count in np.split(np.array([rows, firsts[hits], counts]), cuts, axis=1):
+                met[np.repeat(row, count), self._owners[_ranges(first, count)]] = True
+            colliding = np.unique(rows)
+            stretches = starts[colliding] // _WINDOW_SIZES[-1]
+            for own in (colliding[stretches == stretch] for stretch in np.unique(stretches)):
+                row, windows = np.divmod(np.flatnonzero(met[own]), self._n_windows)
+                yield starts[own[row]], windows
 
     def _possible_starts(self, n_symbols: int, grams: dict[int, np.ndarray]) -> np.ndarray:
         """The windows that the q-gram lemma leaves: one edit spoils no more than q runs of q words."""
@@ -109,52 +118,83 @@ class BenchmarkIndex:
     """Some benchmark items, given as pairs of id and text, ready to be looked for."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], settings: LeakSettings) -> None:
-        self._settings = settings
         worded = [(item_id, plain_words(text)) for item_id, text in items]
         worded = [(item_id, words) for item_id, words in worded if len(words) >= max(1, settings.min_item_words)]
         vocabulary = sorted({word for _, words in worded for word in words})
-        self._symbols = {word: number * _FOREIGN % 2**32 for number, word in enumerate(vocabulary, 2)}
-        self._items = [(item_id, self._spell(words)) for item_id, words in worded]
+        self._numbers = {word: number for number, word in enumerate(vocabulary, _FOREIGN + 1)}
+        self._ids = [item_id for item_id, _ in worded]
+        self._words = self._spell(chain.from_iterable(words for _, words in worded))
+        self._lengths = np.array([len(words) for _, words in worded], int)
+        self._firsts = np.cumsum(self._lengths) - self._lengths
+        self._max_edits = np.array([settings.max_edits(length) for length in self._lengths], int)
 
         # However the edits fall, one of an item's pieces has no more than its share of them.
         places, edits = defaultdict(list), defaultdict(int)
-        for item, (_, symbols) in enumerate(self._items):
-            pieces = np.array_split(np.arange(len(symbols)), ceil(len(symbols) / _WINDOW_SIZES[-1]))
+        for item, length in enumerate(self._lengths):
+            pieces = np.array_split(np.arange(length), ceil(length / _WINDOW_SIZES[-1]))
             size = max(size for size in _WINDOW_SIZES if size <= len(pieces[-1]))
             places[size] += [(item, int(offset)) for piece in pieces for offset in {piece[0], piece[-size]}]
-            edits[size] = max(edits[size], settings.max_edits(len(symbols)) // len(pieces))
+            edits[size] = max(edits[size], settings.max_edits(length) // len(pieces))
         self._tables = []
         for size, own in places.items():
-            windows = np.array([self._items[item][1][offset : offset + size] for item, offset in own])
-            self._tables.append((_WindowTables(windows, edits[size], settings), own))
+            owners, offsets = np.array(own).T
+            windows = sliding_window_view(self._words, size)[self._firsts[owners] + offsets] * _SCATTER
+            self._tables.append((_WindowTables(windows, edits[size], settings), owners, offsets))
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the best match of each item that it holds: item id, edits, first word and words."""
         # The texts are searched as one string, with gaps so wide that no window touches two of them.
         words, gap = [plain_words(text) for text in texts], [""] * _WINDOW_SIZES[-1]
-        symbols = self._spell(chain(gap, *(own + gap for own in words)))
+        spelled = self._spell(chain(gap, *(own + gap for own in words)))
         ends = np.cumsum([len(gap) + len(own) for own in words])
-        grams = {width: ngram_hashes(symbols, width) for width in _GRAM_WIDTHS}
+        firsts = ends - [len(own) for own in words]
 
         suspected_starts = defaultdict(list)
-        for tables, places in self._tables:
-            for start, window in tables.collisions(symbols, grams):
-                item, offset = places[window]
-                text = min(int(ends.searchsorted(start, "right")), len(texts) - 1)
-                suspected_starts[text, item].append(start - offset)
+        for start, item, offset in self._suspects(spelled):
+            text = min(int(ends.searchsorted(start, "right")), len(texts) - 1)
+            suspected_starts[text, item].append(start - offset - firsts[text])
 
         leaks = [[] for _ in texts]
         for (text, item), starts in sorted(suspected_starts.items()):
-            item_id, pattern = self._items[item]
-            text_start = int(ends[text]) - len(words[text])
-            low, high = max(text_start, min(starts) - len(pattern)), min(ends[text], max(starts) + 2 * len(pattern))
-            if match := best_alignment(pattern, symbols[low:high], self._settings.max_edits(len(pattern))):
-                edits, start, end = match
-                leaks[text].append((item_id, edits, low + start - text_start, end - start))
+            if match := min(self._matches(item, spelled[firsts[text] : ends[text]], np.unique(starts)), default=None):
+                leaks[text].append((self._ids[item], *match))
         return leaks
 
+    def _suspects(self, spelled: np.ndarray) -> Iterator[list[int]]:
+        """The start, item and offset in the item of each collision around which enough of the item's words occur."""
+        symbols = spelled * _SCATTER
+        grams = {width: ngram_hashes(symbols, width) for width in _GRAM_WIDTHS}
+        for tables, owners, offsets in self._tables:
+            for starts, windows in tables.collisions(symbols, grams):
+                items, item_of_pair = np.unique(owners[windows], return_inverse=True)
+                reach = 2 * self._lengths[items].max()
+                absent = self._absent(items, spelled[max(0, starts[0] - reach) : starts[-1] + reach])
+                enough = (absent <= self._max_edits[items])[item_of_pair]
+                yield from np.array([starts, owners[windows], offsets[windows]]).T[enough].tolist()
+
+    def _absent(self, items: np.ndarray, nearby: np.ndarray) -> np.ndarray:
+        """How many words of each item are not among those ``nearby``. Each of them takes an edit."""
+        lengths = self._lengths[items]
+        absent = np.isin(self._words[_ranges(self._firsts[items], lengths)], nearby, invert=True, kind="table")
+        return np.add.reduceat(absent, np.cumsum(lengths) - lengths, dtype=int)
+
+    def _matches(self, item: int, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The edits, first word and words of the item's best match around each cluster of ascending ``starts``."""
+        length = int(self._lengths[item])
+        pattern = self._words[self._firsts[item] :][:length]
+        for cluster in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * length) + 1):
+            low, high = max(0, int(cluster[0]) - length), max(0, int(cluster[-1]) + 2 * length)
+            if match := best_alignment(pattern, text[low:high], self._max_edits[item]):
+                edits, start, end = match
+                yield edits, low + start, end - start
+
     def _spell(self, words: Iterable[str]) -> np.ndarray:
-        return np.fromiter(map(self._symbols.get, words, repeat(_FOREIGN)), np.uint32)
+        return np.fromiter(map(self._numbers.get, words, repeat(_FOREIGN)), np.uint32)
+
+
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``counts`` consecutive numbers from each of ``firsts``, end to end."""
+    return np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def _batches(rows: np.ndarray) -> Iterator[np.ndarray]:

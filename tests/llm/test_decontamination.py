@@ -29,6 +29,19 @@ def edited(item, edits, random):
     return own
 
 
+@pytest.fixture
+def aligned_words(monkeypatch):
+    """The length of each run of text that an item is aligned with from now on."""
+    lengths = []
+
+    def record_and_align(pattern, text, max_edits):
+        lengths.append(len(text))
+        return best_alignment(pattern, text, max_edits)
+
+    monkeypatch.setattr(decontamination, "best_alignment", record_and_align)
+    return lengths
+
+
 def test_the_embedding_walks_along_the_string_and_turns_few_edits_into_few_differences():
     random = np.random.default_rng(0)
     string, unrelated = random.integers(1, 2**32, (2, 50), dtype=np.uint32)
@@ -67,6 +80,21 @@ def test_leaks_with_the_most_edits_allowed_are_found_at_the_target_recall(monkey
     assert index.search([" ".join(text) for text in texts[:60]]) == found[:60]
 
 
+def test_of_many_items_with_one_template_only_the_leaked_one_is_aligned(monkeypatch, aligned_words):
+    monkeypatch.setattr(decontamination, "_ENTRIES_PER_BATCH", 700)
+    template = prose(12, "template")
+    items = [(number, f"{template} {prose(8, number)}") for number in range(500)]
+    found = BenchmarkIndex(items, LeakSettings()).search([f"{template} {prose(30, 'other')}", f"so {items[77][1]}"])
+    assert found == [[], [(77, 0, 1, 20)]] and len(aligned_words) == 1
+
+
+def test_the_best_of_distant_matches_is_found_without_aligning_what_lies_between(aligned_words):
+    item = words(30, "item")
+    text = " ".join([*item[:-1], LONG_TEXT, *item, LONG_TEXT, *item])
+    assert BenchmarkIndex([(1, " ".join(item))], LeakSettings()).search([text]) == [[(1, 0, 60_029, 30)]]
+    assert sum(aligned_words) < 500
+
+
 def test_the_edit_limit_decides_and_case_and_punctuation_do_not(spark):
     item = words(20)
     changed = [[word if at % 4 or at >= 4 * edits else "x" for at, word in enumerate(item)] for edits in (4, 5)]
