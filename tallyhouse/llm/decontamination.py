@@ -209,25 +209,48 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     is a hash of the document's id and text. Null and empty texts match nothing on either side, repeated rows count
     once, null ids are passed on, and an empty benchmark gives no rows.
     """
+    return _stored_leaks(documents, _blocks(benchmark, settings), settings).distinct()
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """The rows whose text holds no benchmark item, unchanged. Null texts stay, and copies of a row share its fate.
+
+    The first block of the benchmark filters the rows as they are read, with no join. A task holds one index at a
+    time, so any further blocks are searched beforehand, and the keys of their leaks are joined to the rows.
+    """
+    first, *further = _blocks(benchmark, settings)
+    kept = documents.where(F.size(_leaks_of(first, settings)) == 0)
+    if not further:
+        return kept
+    leaked = materialize(_stored_leaks(documents, further, settings).select("row_key").distinct(), "leaked")
+    rows = kept.select(_row_key(), F.struct("*").alias("row"))
+    return lookup_join(rows, leaked, ["row_key"], "anti", sample=documents.select(_row_key())).select("row.*")
+
+
+def _blocks(benchmark: DataFrame, settings: LeakSettings) -> list[DataFrame]:
+    """The distinct items, dealt into at least one block of about ``block_bytes``."""
     items = benchmark.select("item_id", body().alias("text"))
     blocks = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.block_bytes))
+    own_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(own_block == block).distinct() for block in range(blocks)]
 
-    def search(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        index = BenchmarkIndex(own, settings)
-        found = documents.select("doc_id", _row_key(), map_chunks(body(), lambda: index.search, _LEAK).alias("leaks"))
+
+def _leaks_of(block: DataFrame, settings: LeakSettings) -> Column:
+    """The best match of each of a block's items that a row's text holds."""
+    index = BenchmarkIndex(block.collect(), settings)
+    return map_chunks(body(), lambda: index.search, _LEAK)
+
+
+def _stored_leaks(documents: DataFrame, blocks: Sequence[DataFrame], settings: LeakSettings) -> DataFrame:
+    """A row for each match, from one scan of the documents per block."""
+
+    def search(block: DataFrame) -> DataFrame:
+        found = documents.select("doc_id", _row_key(), _leaks_of(block, settings).alias("leaks"))
         # An outer explode, since Spark would run the search a second time to filter ahead of an inner one.
         leaks = found.select("doc_id", "row_key", F.inline_outer("leaks")).where(F.isnotnull("edits"))
         return materialize(leaks, "leaks")
 
-    return reduce(DataFrame.unionByName, map(search, range(blocks))).distinct()
-
-
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The rows whose text holds no benchmark item, unchanged. Null texts stay, and copies of a row share its fate."""
-    leaked = materialize(find_leaks(documents, benchmark, settings).select("row_key").distinct(), "leaked")
-    rows = documents.select(_row_key(), F.struct("*").alias("row"))
-    return lookup_join(rows, leaked, ["row_key"], "anti").select("row.*")
+    return reduce(DataFrame.unionByName, map(search, blocks))
 
 
 def _row_key() -> Column:

@@ -9,6 +9,7 @@ from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.cgk import best_alignment, embed
 from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.decontamination import BenchmarkIndex, LeakSettings, drop_contaminated, find_leaks, plain_words
+from tests.comparison import plan_of
 from tests.llm.builders import LONG_TEXT, ODD_ROWS, documents, prose, table, tuples, with_clashing_columns, words
 
 
@@ -110,6 +111,16 @@ def test_a_benchmark_in_several_blocks_finds_all_its_items(spark):
     assert tuples(leaks, "item_id", "first_word") == [(number, 20 * number) for number in range(30)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("block_bytes", "joined"), [(10_000, False), (2000, True)])
+def test_leaks_of_every_block_are_dropped_and_one_block_needs_no_shuffle(spark, block_bytes, joined):
+    items = [(number, prose(20, number)) for number in range(30)]
+    rows = with_clashing_columns(documents(spark, None, prose(50, "clean"), *(text for _, text in items)))
+    kept = drop_contaminated(rows, table(spark, "benchmark", items), LeakSettings(block_bytes=block_bytes))
+    assert kept.columns == rows.columns and tuples(kept, "doc_id") == [(0,), (1,)]
+    assert ("Exchange" in plan_of(kept)) == joined
+
+
 def test_the_query_equals_comparing_every_item_with_every_document(spark, medium_dir):
     corpus, expected = Corpus(spark, medium_dir), []
     items = [(item_id, plain_words(text)) for item_id, text in tuples(corpus.table("benchmark"))]
