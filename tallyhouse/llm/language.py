@@ -104,12 +104,15 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of at most ``per_language`` documents of each language.
 
     Rows without ``doc_id``, ``lang`` or a letter teach nothing, and copies count once. Each machine is trained
-    by a task of its own, on the sample of its two sides.
+    by a task of its own, on the sample of its two sides. It is sent only their features, which are worked out
+    once and take at most 96 KiB however long a text is.
     """
     spark = documents.sparkSession
     sample = labelled_texts(documents, documents.select("doc_id", F.col("lang").alias("label")), per_language)
     with Workspace(spark) as workspace:
-        sample = workspace.materialize(sample.withColumn("text", body()).where(F.col("text").rlike(r"\p{L}")))
+        features = map_texts(body(), ngram_features, "present array<smallint>, values array<float>").alias("features")
+        sample = workspace.materialize(sample.select("label", F.xxhash64("text").alias("order"), features))
+        sample = sample.where(F.isnotnull("features")).select("label", "order", "features.*")
         family_of = {language: family for family, languages in families.items() for language in languages}
         members = defaultdict(list)
         for (language,) in sorted(sample.select("label").distinct().take(_MAX_MACHINES + 2)):
@@ -141,8 +144,9 @@ def fit_language_model(
 
 
 def _train_machine(examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by([("text", "ascending"), ("sign", "ascending")])
-    weights = fit_svm([ngram_features(text.as_py()) for text in examples["text"]], examples["sign"].to_pylist())
+    examples = examples.sort_by([("order", "ascending"), ("sign", "ascending")])
+    present, values = ([row.values.to_numpy() for row in examples[name]] for name in ("present", "values"))
+    weights = fit_svm(list(zip(present, values)), examples["sign"].to_pylist())
     return pa.table({"machine": examples["machine"][:1], "weights": [weights.astype(np.float32)]})
 
 
