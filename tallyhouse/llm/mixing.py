@@ -6,6 +6,9 @@
    the mix go to the highest bids. Consecutive places form a shard, which gives whole-number quotas per shard.
 4. Each source fills its places with blocks in seeded order, using up one pass before it begins the next.
 
+Whole blocks are too coarse for a target of only a few of them, or of less than one. Such a source is cut to its target
+exactly, with the remainder as a final short block. Its blocks are sure of a place, and their bids only say which.
+
 Only built-in functions are used, and only sizes are moved until the text is asked for. Every ranking of documents,
 bids or blocks is cut into slices, so a source may be of any size; the list of sources alone is ranked in one task.
 """
@@ -34,7 +37,8 @@ class MixSettings:
 
     It holds ``share`` times the words of the corpus, and no word more than ``max_passes`` times. A block has
     ``max_block_words`` words, or as many fewer as it takes to fill a shard and for the smallest target to be
-    ``min_source_blocks`` blocks. They are not made smaller once the mix has ``enough_blocks``.
+    ``min_source_blocks`` blocks. They are not made smaller once the mix has ``enough_blocks``; a source whose target
+    is then fewer blocks gets it to the word instead.
     """
 
     share: float = 1.0
@@ -61,7 +65,7 @@ class Mix:
     settings: MixSettings
 
     def quotas(self) -> DataFrame:
-        """The number of ``blocks`` that each ``source`` has in each ``shard``, where it has any."""
+        """The number of ``blocks``, whole or short, that each ``source`` has in each ``shard``, where it has any."""
         return self.blocks.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
 
     def pieces(self) -> DataFrame:
@@ -80,8 +84,9 @@ class Mix:
                 *("source_no", "position", "row_key", "shard", "slot", "pass_no"),
                 f"greatest(start - block * {size}, 0) AS word_in_block",
                 f"greatest(block * {size} - start, 0) AS first_word",
-                f"least(start + size, (block + 1) * {size}) - greatest(start, block * {size}) AS n_words",
+                f"least(start + size, block * {size} + block_size) - greatest(start, block * {size}) AS n_words",
             )
+            .where("n_words > 0")
         )
 
     def usage(self) -> DataFrame:
@@ -122,10 +127,11 @@ class Mix:
 def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
     """Decide which words of ``documents``, which have ``doc_id``, ``text`` and ``source``, go where in the mix.
 
-    Tokens are words, parted by ASCII white space. A source gets its target to within about a block, and the same
-    input and seed give the same mix. Null is a source like any other. A null or empty text has size 0 and is never
-    taken, a long one spans many blocks, and each repeated row or row without an id counts as a document. Equal bids
-    go to the source that sorts first. An empty table gives an empty mix.
+    Tokens are words, parted by ASCII white space. A source gets its target to within about a block, or to the nearest
+    word if the target is under ``min_source_blocks`` blocks. The same input and seed give the same mix. Null is a
+    source like any other. A null or empty text has size 0 and is never taken, a long one spans many blocks, and each
+    repeated row or row without an id counts as a document. Equal bids go to the source that sorts first. An empty
+    table gives an empty mix.
     """
     # Keys are wrapped in structs, as those are equal also where they hold nulls.
     sizes = documents.select(_row_key(), F.struct("source").alias("source_key"), word_count(body()).alias("size"))
@@ -141,8 +147,11 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings = Mix
         measures = {"position": running_sum(F.lit(1)), "reach": running_sum(F.col("size"))}
         layout = with_running(drawn, ["source_no"], ["draw", "row_key"], _slices(_top_bits("draw")), **measures)
 
-        supply = workspace.materialize(_all_blocks(sources, block_words, settings.max_passes))
-        places = _apportion(supply, round(total / block_words), settings.blocks_per_shard)
+        offers = _offers(wanted, block_words, settings)
+        # Only what the contenders want and can supply is dealt out, so none of them takes up another's share.
+        [contested] = offers.where("NOT is_exact").agg(F.zeroifnull(F.sum(F.least("target", "offered")))).first()
+        supply = workspace.materialize(_all_blocks(offers, block_words))
+        places = _apportion(supply, round(contested / block_words), block_words, settings)
         blocks = places.join(_in_seeded_order(supply, block_words, settings.seed), ["source_no", "turn"]).drop("turn")
         layout = materialize(layout.drop("source_key", "draw"), "mix-layout")
         return Mix(layout, materialize(blocks, "mix-blocks"), block_words, settings)
@@ -187,30 +196,48 @@ def _weight(weights: Weights) -> Column:
     return F.lit(values)[F.col("source_no") % len(values)]
 
 
-def _all_blocks(sources: DataFrame, block_words: int, max_passes: int) -> DataFrame:
-    """A row for each whole ``block`` that a wanted source can supply, numbered in two steps to spread the work."""
-    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _offers(sources: DataFrame, block_words: int, settings: MixSettings) -> DataFrame:
+    """The words ``offered`` by each source: its target if it ``is_exact``, else all whole blocks that it can supply."""
+    is_exact = F.col("target") < settings.min_source_blocks * block_words
+    whole_blocks = F.expr(f"{settings.max_passes} * source_size DIV {block_words}")
+    offered = F.when(is_exact, F.round("target").cast("bigint")).otherwise(whole_blocks * block_words)
+    return sources.withColumns({"is_exact": is_exact, "offered": offered})
+
+
+def _all_blocks(offers: DataFrame, block_words: int) -> DataFrame:
+    """A row for each ``block`` on offer, with its ``block_size``, numbered in two steps to spread the work."""
+    partitions = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sources.withColumn("blocks", F.expr(f"{max_passes} * source_size DIV {block_words}"))
-        .where("target > 0 AND blocks > 0")
+        offers.withColumn("blocks", F.expr(f"(offered + {block_words - 1}) DIV {block_words}"))
+        .where("blocks > 0")
         .withColumn("first", F.expr(f"explode(sequence(0, blocks - 1, {_BLOCKS_PER_ROW}))"))
         .repartition(partitions, "source_no", "first")
         .withColumn("block", F.expr(f"explode(sequence(first, least(first + {_BLOCKS_PER_ROW}, blocks) - 1))"))
-        .select("source", "source_no", "source_size", "target", "block")
+        .withColumn("block_size", F.expr(f"least({block_words}, offered - block * {block_words})"))
+        .select("source", "source_no", "source_size", "target", "is_exact", "block", "block_size")
     )
 
 
-def _apportion(supply: DataFrame, places: int, blocks_per_shard: int) -> DataFrame:
-    """The ``shard`` and ``slot`` that a source wins with its first, second, ... bid, which is its ``turn``."""
-    bids = supply.selectExpr("source", "source_no", "block + 1 AS turn", "-target / (2 * block + 1) AS minus_quotient")
+def _apportion(supply: DataFrame, contested_places: int, block_words: int, settings: MixSettings) -> DataFrame:
+    """The ``shard`` and ``slot`` that a source wins with its first, second, ... bid, which is its ``turn``.
+
+    The divisors 1, 3, 5, ... are twice the middle of each block. A short block bids by a seeded point in it instead,
+    or all sources of under one block would meet in the middle shards.
+    """
+    chance = (F.pmod(F.xxhash64(F.lit(settings.seed), "source"), F.lit(1 << 32)) + 0.5) / (1 << 32)
+    point = F.when(F.col("block_size") < block_words, chance * F.col("block_size") / block_words).otherwise(0.5)
+    minus_quotient = (-F.col("target") / (2 * (F.col("block") + point))).alias("minus_quotient")
+    bids = supply.select("source", "source_no", "is_exact", (F.col("block") + 1).alias("turn"), minus_quotient)
+    counts = {"contested": running_sum(F.expr("int(NOT is_exact)")), "reserved": running_sum(F.expr("int(is_exact)"))}
     slices = _slices(F.floor(-F.log(-F.col("minus_quotient")) * (1 << _SLICE_BITS)))
     return (
-        with_running(bids, [], ["minus_quotient", "source_no"], slices, place=running_sum(F.lit(1)))
-        .where(F.col("place") <= places)
+        with_running(bids, [], ["minus_quotient", "source_no"], slices, **counts)
+        .where(f"is_exact OR contested <= {contested_places}")
+        .withColumn("place", F.expr(f"least(contested, {contested_places}) + reserved"))
         .selectExpr(
             *("source", "source_no", "turn"),
-            f"(place - 1) DIV {blocks_per_shard} AS shard",
-            f"(place - 1) % {blocks_per_shard} AS slot",
+            f"(place - 1) DIV {settings.blocks_per_shard} AS shard",
+            f"(place - 1) % {settings.blocks_per_shard} AS slot",
         )
     )
 
@@ -219,13 +246,15 @@ def _in_seeded_order(supply: DataFrame, block_words: int, seed: int) -> DataFram
     """The ``turn`` at which a source uses each ``block``: pass after pass, and at random within a pass.
 
     A block that runs from one pass into the next comes between them, so no word is repeated before all are used.
+    A short block comes last.
     """
     first_pass, last_pass = (F.expr(f"(block * {block_words} + {end}) DIV source_size") for end in (0, block_words - 1))
     draw = F.xxhash64(F.lit(seed), "source", "block")
-    drawn = supply.select("source_no", "block", (first_pass + last_pass).alias("phase"), draw.alias("draw"))
+    phase = first_pass + last_pass + (F.col("block_size") < block_words).cast("int")
+    drawn = supply.select("source_no", "block", "block_size", phase.alias("phase"), draw.alias("draw"))
     slices = _slices(F.shiftleft("phase", _SLICE_BITS) + _top_bits("draw"))
     ranked = with_running(drawn, ["source_no"], ["phase", "draw"], slices, turn=running_sum(F.lit(1)))
-    return ranked.select("source_no", "turn", "block")
+    return ranked.select("source_no", "turn", "block", "block_size")
 
 
 def _row_key() -> Column:

@@ -119,6 +119,38 @@ def test_blocks_shrink_for_a_small_source_but_only_so_far():
     assert sizes == [500, 10, 2048, 2048, 1]
 
 
+def test_sources_smaller_than_a_block_get_their_targets_and_a_large_one_only_its_own(spark):
+    sizes = {"large": 400_000, "over a block": 1300} | {f"small {number}": 600 - 7 * number for number in range(80)}
+    rows = [(doc_id, prose(size, doc_id), "en", source) for doc_id, (source, size) in enumerate(sizes.items())]
+    # With so few blocks being enough, they are as long as in a corpus of gigabytes.
+    mix = plan_mix(table(spark, "documents", rows), (5, 2, 1), MixSettings(enough_blocks=100, blocks_per_shard=50))
+    taken = dict(tuples(mix.usage(), "source", "taken"))
+    small = {source: 3 * size for source, size in sizes.items() if source != "large"}
+    assert mix.block_words == 2048
+    assert taken == small | {"large": pytest.approx(sum(sizes.values()) - sum(small.values()), abs=1024)}
+    large_quotas = tuples(mix.quotas().where("source = 'large' AND shard < 4"), "blocks")
+    assert len(large_quotas) == 4 and all(25 <= blocks <= 42 for (blocks,) in large_quotas)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_target_of_few_blocks_ends_in_one_short_block_with_the_right_words(spark):
+    documents = table(spark, "documents", ROWS)
+    mix = plan_mix(documents, WEIGHTS, replace(SETTINGS, min_source_blocks=100, enough_blocks=1))
+    blocks, uses = defaultdict(Counter), defaultdict(Counter)
+    for piece in mix.texts(documents, "source").orderBy("shard", "slot", "word_in_block").collect():
+        place = 25 * piece.shard + piece.slot
+        assert piece.text.split() == ROWS[piece.doc_id][1].split()[piece.first_word :][: piece.n_words]
+        assert piece.word_in_block == blocks[piece.source][place]
+        blocks[piece.source][place] += piece.n_words
+        uses[piece.source].update((piece.doc_id, piece.first_word + step) for step in range(piece.n_words))
+    sizes, places = source_sizes(ROWS), sorted(place for own in blocks.values() for place in own)
+    assert places == list(range(len(places)))
+    for source, target in reshared(sizes, WEIGHTS).items():
+        whole, rest = divmod(round(target), 16)
+        assert list(blocks[source].values()) == [16] * whole + [rest] * bool(rest)
+        assert len(uses[source]) == min(round(target), sizes[source])
+
+
 def test_odd_rows_are_each_mixed(odd_documents):
     mix = plan_mix(odd_documents, (5, 2, 1), replace(SETTINGS, max_block_words=50))
     assert tuples(mix.usage(), "doc_id", "size") == [(row[0], len((row[1] or "").split())) for row in ODD_ROWS]
