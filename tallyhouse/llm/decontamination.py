@@ -7,6 +7,8 @@ each item that it collides with is verified by its exact edit distance to the te
 Embedding is costly, so a window is passed over if it has so few of the benchmark's word pairs or triples that it
 cannot be within the allowed edits of any item. Likewise an item is not aligned if too many of its words are absent
 around the window, as when thousands of items share a template. Neither count loses a match or proposes one.
+
+Items of very few words allow no edits and need no embedding, so they are looked up word for word.
 """
 
 import re
@@ -39,6 +41,7 @@ _WINDOWS_PER_BATCH, _ENTRIES_PER_BATCH = 512, 1 << 20
 # The number of every word that no item has, and the odd factor that turns numbers into random-looking symbols.
 _FOREIGN, _SCATTER = 1, np.uint32(0x9E3779B1)
 _LEAK = "array<struct<item_id: bigint, edits: int, first_word: int, n_words: int>>"
+_MATCH = "array<struct<item_id: bigint, edits: int, first_word: int, n_words: int, is_leak: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -47,8 +50,9 @@ class LeakSettings:
 
     A run of words is a leak of an item if at most ``max_edit_rate`` edits per word of the item turn one into the
     other. Verbatim leaks are always found, and those with the most edits allowed at the rate ``recall``. Items of
-    fewer than ``min_item_words`` words occur by chance and are not looked for. The benchmark is searched in blocks
-    of about ``block_bytes`` of text, each with an index of some 40 times that size and a scan of its own.
+    fewer than ``min_item_words`` words occur by chance, so they match only verbatim and are a leak only where they
+    are the whole text. The benchmark is searched in blocks of about ``block_bytes`` of text, each with an index of
+    some 40 times that size and a scan of its own.
     """
 
     max_edit_rate: float = 0.2
@@ -114,11 +118,37 @@ class _WindowTables:
         return (hashes >> np.uint64(64 - self._gram_bits)).view(np.int64)
 
 
+class _ShortItems:
+    """Items of a few words, given as pairs of id and words, which match only verbatim."""
+
+    def __init__(self, items: Iterable[tuple[int | None, list[str]]]) -> None:
+        self._ids, self._lengths = defaultdict(list), defaultdict(set)
+        for item_id, words in items:
+            self._ids[tuple(words)].append(item_id)
+            self._lengths[words[0]].add(len(words))
+
+    def equal_to(self, words: list[str]) -> list[tuple]:
+        """The match of each item that is all of the ``words``."""
+        return [(item_id, 0, 0, len(words)) for item_id in self._ids.get(tuple(words), ())] if self._ids else []
+
+    def inside(self, words: list[str]) -> list[tuple]:
+        """The first match of each item that is a run of the ``words``, but not all of them."""
+        if not self._ids:
+            return []
+        starts = {}
+        for start, word in enumerate(words):
+            for length in self._lengths.get(word, ()):
+                if length < len(words) and (run := tuple(words[start : start + length])) in self._ids:
+                    starts.setdefault(run, start)
+        return [(item_id, 0, start, len(run)) for run, start in starts.items() for item_id in self._ids[run]]
+
+
 class BenchmarkIndex:
     """Some benchmark items, given as pairs of id and text, ready to be looked for."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], settings: LeakSettings) -> None:
         worded = [(item_id, plain_words(text)) for item_id, text in items]
+        self._short = _ShortItems(item for item in worded if 0 < len(item[1]) < settings.min_item_words)
         worded = [(item_id, words) for item_id, words in worded if len(words) >= max(1, settings.min_item_words)]
         vocabulary = sorted({word for _, words in worded for word in words})
         self._numbers = {word: number for number, word in enumerate(vocabulary, _FOREIGN + 1)}
@@ -142,19 +172,30 @@ class BenchmarkIndex:
             self._tables.append((_WindowTables(windows, edits[size], settings), owners, offsets))
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, the best match of each item that it holds: item id, edits, first word and words."""
+        """For each text, the best match of each item that has leaked into it: item id, edits, first word and words."""
+        return self._leaks([plain_words(text) for text in texts])
+
+    def search_all(self, texts: list[str]) -> list[list[tuple]]:
+        """As ``search``, but also with the short items inside longer texts, and with whether each match is a leak."""
+        words = [plain_words(text) for text in texts]
+        return [
+            [(*leak, True) for leak in leaks] + [(*hit, False) for hit in self._short.inside(own)]
+            for own, leaks in zip(words, self._leaks(words))
+        ]
+
+    def _leaks(self, words: list[list[str]]) -> list[list[tuple]]:
         # The texts are searched as one string, with gaps so wide that no window touches two of them.
-        words, gap = [plain_words(text) for text in texts], [""] * _WINDOW_SIZES[-1]
+        gap = [""] * _WINDOW_SIZES[-1]
         spelled = self._spell(chain(gap, *(own + gap for own in words)))
         ends = np.cumsum([len(gap) + len(own) for own in words])
         firsts = ends - [len(own) for own in words]
 
         suspected_starts = defaultdict(list)
         for start, item, offset in self._suspects(spelled):
-            text = min(int(ends.searchsorted(start, "right")), len(texts) - 1)
+            text = min(int(ends.searchsorted(start, "right")), len(words) - 1)
             suspected_starts[text, item].append(start - offset - firsts[text])
 
-        leaks = [[] for _ in texts]
+        leaks = [self._short.equal_to(own) for own in words]
         for (text, item), starts in sorted(suspected_starts.items()):
             if match := min(self._matches(item, spelled[firsts[text] : ends[text]], np.unique(starts)), default=None):
                 leaks[text].append((self._ids[item], *match))
@@ -202,7 +243,7 @@ def _batches(rows: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """Each distinct ``doc_id`` and ``item_id`` such that the document holds the item, with its best match.
+    """Each distinct ``doc_id`` and ``item_id`` such that the item has leaked into the document, with its best match.
 
     ``benchmark`` has ``item_id`` and ``text``. A match is ``n_words`` of the document's plain words from its
     ``first_word``, counted from 0, at a distance of ``edits``; of equally good ones the first is given. ``row_key``
@@ -212,8 +253,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     return _stored_leaks(documents, _blocks(benchmark, settings), settings).distinct()
 
 
+def find_matches(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """As ``find_leaks``, and also the first match of each short item inside a longer text, with ``is_leak`` false."""
+    return _stored(documents, (_matches_of(block, settings) for block in _blocks(benchmark, settings))).distinct()
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The rows whose text holds no benchmark item, unchanged. Null texts stay, and copies of a row share its fate.
+    """The rows whose text holds no benchmark leak, unchanged. Null texts stay, and copies of a row share its fate.
 
     The first block of the benchmark filters the rows as they are read, with no join. A task holds one index at a
     time, so any further blocks are searched beforehand, and the keys of their leaks are joined to the rows.
@@ -236,21 +282,32 @@ def _blocks(benchmark: DataFrame, settings: LeakSettings) -> list[DataFrame]:
 
 
 def _leaks_of(block: DataFrame, settings: LeakSettings) -> Column:
-    """The best match of each of a block's items that a row's text holds."""
+    """The best match of each of a block's items that has leaked into a row's text."""
     index = BenchmarkIndex(block.collect(), settings)
     return map_chunks(body(), lambda: index.search, _LEAK)
 
 
+def _matches_of(block: DataFrame, settings: LeakSettings) -> Column:
+    """The best match of each of a block's items that a row's text holds, be it a leak or not."""
+    index = BenchmarkIndex(block.collect(), settings)
+    return map_chunks(body(), lambda: index.search_all, _MATCH)
+
+
 def _stored_leaks(documents: DataFrame, blocks: Sequence[DataFrame], settings: LeakSettings) -> DataFrame:
-    """A row for each match, from one scan of the documents per block."""
+    """A row for each leak, from one scan of the documents per block."""
+    return _stored(documents, (_leaks_of(block, settings) for block in blocks))
+
+
+def _stored(documents: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """A row for each match, from one scan of the documents per search."""
 
-    def search(block: DataFrame) -> DataFrame:
-        found = documents.select("doc_id", _row_key(), _leaks_of(block, settings).alias("leaks"))
+    def search(matches: Column) -> DataFrame:
+        found = documents.select("doc_id", _row_key(), matches.alias("leaks"))
         # An outer explode, since Spark would run the search a second time to filter ahead of an inner one.
         leaks = found.select("doc_id", "row_key", F.inline_outer("leaks")).where(F.isnotnull("edits"))
         return materialize(leaks, "leaks")
 
-    return reduce(DataFrame.unionByName, map(search, blocks))
+    return reduce(DataFrame.unionByName, map(search, searches))
 
 
 def _row_key() -> Column:

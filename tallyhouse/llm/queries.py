@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import rotate_perspectives
 from tallyhouse.llm.corpus import Corpus
-from tallyhouse.llm.decontamination import find_leaks
+from tallyhouse.llm.decontamination import find_matches
 from tallyhouse.llm.language import fit_language_model
 from tallyhouse.llm.lexicon import Lexicon
 from tallyhouse.llm.licenses import fit_license_model, scan_licenses
@@ -81,16 +81,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is contaminated, and which benchmark items it holds where."""
+    """Whether each document is contaminated, and which benchmark items it holds where.
+
+    ``leaks`` contaminate it. ``short_hits``, the items of a few words inside a longer text, may be chance and do not.
+    """
+
+    def listed(wanted: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct("item_id", "edits", "first_word", "n_words"))))
+
     corpus = Corpus(spark, folder)
     leaks = (
-        find_leaks(corpus.spread_documents(), corpus.table("benchmark"))
+        find_matches(corpus.spread_documents(), corpus.table("benchmark"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "edits", "first_word", "n_words"))).alias("leaks"))
+        .agg(listed(F.col("is_leak")).alias("leaks"), listed(~F.col("is_leak")).alias("short_hits"))
         .withColumnRenamed("doc_id", "leaked_id")
     )
     marked = corpus.table("documents").join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left")
-    return marked.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
+    lists = (f"coalesce({name}, array()) AS {name}" for name in ("leaks", "short_hits"))
+    return marked.selectExpr("doc_id", "coalesce(size(leaks) > 0, false) AS contaminated", *lists)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,17 @@ from tallyhouse.llm.cgk import best_alignment, embed
 from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.decontamination import BenchmarkIndex, LeakSettings, drop_contaminated, find_leaks, plain_words
 from tests.comparison import plan_of
-from tests.llm.builders import LONG_TEXT, ODD_ROWS, documents, prose, table, tuples, with_clashing_columns, words
+from tests.llm.builders import (
+    LONG_TEXT,
+    ODD_ROWS,
+    documents,
+    prose,
+    table,
+    tuples,
+    with_clashing_columns,
+    words,
+    write_corpus,
+)
 
 
 def least_distance(pattern, text, anywhere=True):
@@ -121,6 +131,27 @@ def test_leaks_of_every_block_are_dropped_and_one_block_needs_no_shuffle(spark,
     assert ("Exchange" in plan_of(kept)) == joined
 
 
+@pytest.mark.parametrize("block_bytes", [10_000, 25])
+def test_a_short_item_drops_only_a_document_that_is_nothing_else(spark, block_bytes):
+    items = [(length, prose(length, length)) for length in range(1, 5)]
+    rows = documents(spark, "", f"so {items[3][1]}", *(f"{text.upper()}!" for _, text in items))
+    kept = drop_contaminated(rows, table(spark, "benchmark", [*items, (5, "?")]), LeakSettings(block_bytes=block_bytes))
+    assert tuples(kept, "doc_id") == [(0,), (1,)]
+
+
+def test_the_query_reports_short_items_inside_longer_texts_apart_from_leaks(spark, tmp_path):
+    short, long = prose(3, "short"), prose(20, "long")
+    rows = list(enumerate([short, f"so {short} and {short}", f"{long} {short}", short.rpartition(" ")[0], None]))
+    folder = write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, short), (2, long)])
+    assert tuples(queries.benchmark_leaks(spark, folder)) == [
+        (0, True, [(1, 0, 0, 3)], []),
+        (1, False, [], [(1, 0, 1, 3)]),
+        (2, True, [(2, 0, 0, 20)], [(1, 0, 20, 3)]),
+        (3, False, [], []),
+        (4, False, [], []),
+    ]
+
+
 def test_the_query_equals_comparing_every_item_with_every_document(spark, medium_dir):
     corpus, expected = Corpus(spark, medium_dir), []
     items = [(item_id, plain_words(text)) for item_id, text in tuples(corpus.table("benchmark"))]
