@@ -26,6 +26,10 @@ _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
+# A Bloom filter has a word of 64 bits for this many keys, until it has the most words that are worth sending round.
+_KEYS_PER_WORD = 6
+_MAX_WORDS = 2**21
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -100,6 +104,19 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, sample)
 
 
+def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``lookup``, and some others, found without shuffling ``rows``.
+
+    Ahead of an exact join, this saves moving rows that have no partner. The keys, which must have the same types
+    on both sides, are broadcast as a Bloom filter of bounded size. The fuller it is, the more other rows pass.
+    """
+    digest, size = _key_hash(keys), min(lookup.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    word = F.expr(f"pmod(shiftright({digest}, 18), {size})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12)))
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+
+
 def on_all_cores(scanned: DataFrame, unique_column: str) -> DataFrame:
     """Spread a scan that has fewer parts than there are cores, ahead of work that costs much per row."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

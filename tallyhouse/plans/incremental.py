@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import DAYS_BACK
 from tallyhouse.functions.instants import Dates, fetch_instant, instant, utc
 from tallyhouse.operators.health import count_fresh, snapshot_from_counters
+from tallyhouse.operators.skew import likely_matches, lookup_join
 from tallyhouse.operators.staging import COPY_KEY, clean, first_copies, stored_copies, with_copy_key
 from tallyhouse.plans import models
 from tallyhouse.sources.changes import POSITION, LogReading
@@ -84,7 +85,7 @@ def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int, dates:
 
     A stored event is replaced only by a copy that arrived before it. Dates that merely gain events
     are appended to, and a date is rewritten only if one of its events is replaced. Rows keep the
-    number of the ``delivery`` that wrote them.
+    number of the ``delivery`` that wrote them. Of the stored rows, only the keys of likely copies are shuffled.
     """
     incoming = dates.select(clean(raw)).withColumn("delivery", F.lit(delivery))
     if not table.exists():
@@ -93,14 +94,14 @@ def merge_into_staging(raw: DataFrame, table: DatedTable, delivery: int, dates:
 
     with Workspace(table.spark) as work:
         delivered = work.materialize(first_copies(incoming))
-        stored = with_copy_key(_stored_around(table, delivered))
-        copies = work.materialize(stored_copies(with_copy_key(delivered), stored))
-        added = delivered.join(copies.where("NOT came_first"), "event_id", "left_anti")
+        keyed = with_copy_key(delivered)
+        stored = likely_matches(with_copy_key(_stored_around(table, delivered)), keyed, list(COPY_KEY))
+        copies = work.materialize(stored_copies(keyed, stored))
         replaced = copies.where("came_first").select(F.col("stored_id").alias("event_id"), "event_date")
         rewritten = [row.event_date for row in replaced.select("event_date").distinct().collect()]
         if rewritten or copies.count() < delivered.count():
-            kept = table.read_dates(rewritten).join(replaced, "event_id", "left_anti")
-            table.replace_dates(rewritten, kept.unionByName(added))
+            kept = _without(table.read_dates(rewritten), replaced) if rewritten else None
+            table.replace_dates(rewritten, _without(delivered, copies.where("NOT came_first")), kept)
 
 
 def append_new_events(events: DataFrame, table: DatedTable) -> None:
@@ -115,6 +116,10 @@ def append_new_events(events: DataFrame, table: DatedTable) -> None:
         table.append(delivered.join(known, list(COPY_KEY), "left_anti").select(events.columns))
 
 
+def _without(events: DataFrame, dropped: DataFrame) -> DataFrame:
+    return lookup_join(events, dropped.select("event_id"), ["event_id"], "anti")
+
+
 def _stored_around(table: DatedTable, delivered: DataFrame) -> DataFrame:
     """The stored rows that may be copies of delivered ones: those of the same dates, within their span of time."""
     time = F.unix_micros("event_time")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write rows to a new folder. It gets no ``_SUCCESS`` file, as nobody learns of it before it is complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
 
 
 class Folder:

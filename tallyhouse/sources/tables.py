@@ -200,10 +200,17 @@ class DatedTable(Table):
         base, wanted = self.current(), set(dates)
         return self._scan(base, [folder for folder in base.folders if _date_of(folder) in wanted])
 
-    def replace_dates(self, dates: Collection[date], rows: DataFrame, **marks) -> Self:
-        """Drop the stored rows of some dates and add the given rows, of any date, in one step."""
+    def replace_dates(self, dates: Collection[date], rows: DataFrame, kept: DataFrame | None = None, **marks) -> Self:
+        """Drop the stored rows of some dates and add the given rows, of any date, in one step.
+
+        ``kept`` are rows read from those dates that are to stay. They lie by date already, so they are not shuffled.
+        """
         base, dropped = self.current(), set(dates)
-        return self._extend(base, [folder for folder in base.folders if _date_of(folder) not in dropped], rows, marks)
+        folders = [folder for folder in base.folders if _date_of(folder) not in dropped]
+        if kept is not None:
+            self._check_columns(base, kept)
+            folders += self._write_as_spread(kept, _WRITTEN)
+        return self._extend(base, folders, rows, marks)
 
     def folders_by_date(self) -> dict[date, list[str]]:
         """The live folders of each date."""
@@ -220,8 +227,11 @@ class DatedTable(Table):
     def _write(self, rows: DataFrame, prefix: str = _WRITTEN) -> list[str]:
         order = ["event_date", *self._cluster_by]
         spread = rows.repartitionByRange(*order) if self._cluster_by else rows.hint("rebalance", "event_date")
+        return self._write_as_spread(spread, prefix)
+
+    def _write_as_spread(self, rows: DataFrame, prefix: str) -> list[str]:
         folder = prefix + uuid4().hex
-        write_parquet(spread.sortWithinPartitions(*order), self._data_path(folder), "event_date")
+        write_parquet(rows.sortWithinPartitions("event_date", *self._cluster_by), self._data_path(folder), "event_date")
         names = self._folder.subfolders(f"data/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith("event_date=")]
 

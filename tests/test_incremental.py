@@ -154,3 +154,19 @@ def test_a_merge_reads_its_delivery_once(spark, warehouse):
     delivery = log_of(spark, event(), event("click"))
     incremental.merge_into_staging(delivery.mapInArrow(counting, delivery.schema), table, 2)
     assert (reads.value, column_of(table.read(), "delivery")) == (2, [2, 2])
+
+
+def test_a_merge_shuffles_neither_kept_rows_nor_all_stored_keys(spark, warehouse, written_plans, monkeypatch):
+    table, compared, find_copies = warehouse.dated_table(STAGED_EVENTS), [], incremental.stored_copies
+
+    def counting(delivered, stored):
+        compared.append(stored.count())
+        return find_copies(delivered, stored)
+
+    monkeypatch.setattr(incremental, "stored_copies", counting)
+    stored = log_of(spark, *(event(user_id=user, ingested_at=LATER) for user in range(500)))
+    incremental.merge_into_staging(stored, table, 1)
+    incremental.merge_into_staging(log_of(spark, *(event(user_id=user) for user in range(490, 510))), table, 2)
+    assert column_of(table.read(), "delivery", "user_id") == [1] * 490 + [2] * 20
+    assert 10 <= compared[0] < 50
+    assert not any("Union" in plan and "REBALANCE" in plan for plan in written_plans)
