@@ -15,7 +15,7 @@ from tallyhouse.functions.instants import fetch_instant, instant, utc_date
 from tallyhouse.functions.json_values import repeated_keys_allowed
 from tallyhouse.operators import event_lines, messages
 from tallyhouse.operators.event_ids import assign_event_ids
-from tallyhouse.operators.skew import on_all_cores
+from tallyhouse.operators.skew import lookup_join, on_all_cores
 from tallyhouse.plans.database_import import IMPORTED_ROWS
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw_log import RawLog
@@ -95,9 +95,7 @@ def replay_lines(lines: DataFrame, warehouse: Warehouse) -> None:
         quarantine.insert_missing(event_lines.quarantined(judged), ["line_id"])
         new = _unseen(judged.where(F.isnull("reason")), "event_id", work, log)
         if not new.isEmpty():
-            place = F.row_number().over(Window.partitionBy("event_id").orderBy("line_id"))
-            unique = new.withColumn("place", place).where("place = 1")
-            log.write(event_lines.as_events(unique, "event_id"), last_event_id=None)
+            log.write(event_lines.as_events(_one_line_per_event(new, work), "event_id"), last_event_id=None)
 
 
 def store_by_date(raw: DataFrame, warehouse: Warehouse) -> None:
@@ -110,6 +108,16 @@ def _judged_lines(lines: DataFrame, exported: bool = False) -> DataFrame:
     return judged.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
+def _one_line_per_event(accepted: DataFrame, work: Workspace) -> DataFrame:
+    """The line with the least ``line_id`` of each ``event_id``. Only lines whose event recurs are shuffled whole."""
+    repeated = work.materialize(accepted.groupBy("event_id").count().where("count > 1").select("event_id"))
+    if repeated.isEmpty():
+        return accepted
+    place = F.row_number().over(Window.partitionBy("event_id").orderBy("line_id"))
+    first = lookup_join(accepted, repeated, ["event_id"], "semi").withColumn("place", place).where("place = 1")
+    return lookup_join(accepted, repeated, ["event_id"], "anti").unionByName(first.drop("place"))
+
+
 def _land_live(judged: DataFrame, warehouse: Warehouse, ingested_at: Column) -> None:
     log, rejects = warehouse.raw_log, warehouse.table(REJECTED_MESSAGES)
     with Workspace(warehouse.spark) as work:

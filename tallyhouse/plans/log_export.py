@@ -7,19 +7,23 @@ from tallyhouse.functions.json_values import repeated_keys_allowed
 from tallyhouse.operators.event_lines import as_json_line
 from tallyhouse.sources.files import Folder
 
+# One task reads a gzip file from end to end, so files are kept short.
+LINES_PER_FILE = 250_000
+
 
 def export_lines(raw: DataFrame, folder: str) -> None:
-    """Add to a folder of text files one JSON line for each row of a log whose ``event_id`` is not there yet."""
+    """Add to a folder of gzip files one JSON line for each row of a log whose ``event_id`` is not there yet."""
     spark = raw.sparkSession
     if Folder(spark, folder).has(""):
         event_id = F.get_json_object("value", "$.event_id").try_cast("bigint").alias("event_id")
         raw = raw.join(spark.read.text(folder).select(event_id), "event_id", "left_anti")
     with repeated_keys_allowed(spark):
-        raw.select(as_json_line()).write.mode("append").text(folder)
+        writer = raw.select(as_json_line()).write.mode("append").option("maxRecordsPerFile", LINES_PER_FILE)
+        writer.text(folder, compression="gzip")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text files of a folder as a table of event lines. A line's id is a hash of its file's name and its text."""
+    """A folder's text files, plain or gzip, as event lines. A line's id is a hash of its file's name and its text."""
     return spark.read.text(folder).select(
         F.xxhash64("_metadata.file_name", "value").alias("line_id"),
         "_metadata.file_name",

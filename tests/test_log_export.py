@@ -1,8 +1,11 @@
 """A log survives the way through JSON lines, payloads included."""
 
+import gzip
 import json
 from pathlib import Path
 
+import pytest
+
 from tallyhouse.plans import landing
 from tallyhouse.plans.log_export import export_lines, read_lines
 from tallyhouse.queries.dataset import Dataset
@@ -52,3 +55,24 @@ def test_a_collectors_lines_keep_their_experiment_and_payload_but_not_their_ids(
     landing.load_lines(frame(spark, "event_lines", [line(1, body), line(2, {})]), warehouse)
     loaded = rows_of(warehouse.raw_log.read().select("event_id", "experiment_id", "payload"), "event_id")
     assert [tuple(row.values()) for row in loaded] == [(1, "cart:b", '{"app":{"build":2.5}}'), (2, None, None)]
+
+
+def test_lines_are_exported_in_short_gzip_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.log_export.LINES_PER_FILE", 2)
+    export_lines(log_of(spark, *(event(event_id=each) for each in range(5))).coalesce(1), str(tmp_path / "lines"))
+    files = [gzip.decompress(path.read_bytes()).splitlines() for path in sorted(tmp_path.glob("lines/part-*"))]
+    assert [[json.loads(body)["event_id"] for body in bodies] for bodies in files] == [[0, 1], [2, 3], [4]]
+
+
+def test_lines_are_not_ranked_if_no_event_recurs(spark, warehouse, tmp_path, written_plans):
+    export_lines(log_of(spark, event(), event()), str(tmp_path / "lines"))
+    landing.replay_lines(read_lines(spark, str(tmp_path / "lines")), warehouse)
+    assert warehouse.raw_log.read().count() == 2
+    assert "Window" not in "".join(written_plans)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_of_the_lines_of_one_event_the_least_is_replayed(spark, warehouse):
+    bodies = [{"event_id": min(user, 1), "user_id": user, "ingested_at": "2024-02-10T12:00:00Z"} for user in range(20)]
+    landing.replay_lines(frame(spark, "event_lines", [line(-body["user_id"], body) for body in bodies]), warehouse)
+    assert column_of(warehouse.raw_log.read(), "user_id", "event_id") == [0, 19]
