@@ -39,6 +39,10 @@ COPY_KEY = {
     "item_key": f"coalesce(item_id, {NO_ITEM})",
 }
 
+# Copies also share their user, session and hour. Rows that are shuffled by these stay next to the rest of their visit,
+# so the long session id compresses away, while a shared account or a stuck session is still spread over the hours.
+_VISIT = ("user_id", COPY_KEY["session_key"], "unix_seconds(event_time) DIV 3600")
+
 # Among copies, the least in this order is kept.
 ARRIVAL_ORDER = ("ingested_at", "event_id")
 
@@ -118,15 +122,25 @@ def stage(raw: DataFrame, *carried: str) -> DataFrame:
     return first_copies(clean(raw, *carried))
 
 
-def staging_view(raw: DataFrame) -> DataFrame:
-    """The staged rows with exactly the columns that analysts see."""
-    return stage(raw).selectExpr(*CLEANED_COLUMNS)
+def staging_view(raw: DataFrame, by_visit: bool = False) -> DataFrame:
+    """The staged rows with exactly the columns that analysts see.
+
+    ``by_visit`` suits a log whose files are ordered by user and time. It keeps that order through the shuffle, which
+    then takes far fewer bytes, and drops copies only after it. The rows are the same.
+    """
+    if not by_visit:
+        return stage(raw).selectExpr(*CLEANED_COLUMNS)
+    visits = clean(raw).repartition(*map(F.expr, _VISIT))
+    numbered = visits.withColumn("copy_no", F.expr(_copy_number(ARRIVAL_ORDER, by_visit)))
+    return numbered.where("copy_no = 1").selectExpr(*CLEANED_COLUMNS)
 
 
-def staging_view_sql(relation: str) -> str:
+def staging_view_sql(relation: str, by_visit: bool = False) -> str:
     """``staging_view`` as a query over a SQL relation."""
     cleaned = f"SELECT event_id, {', '.join(_select_list(CLEANED_COLUMNS))} FROM {relation} WHERE {USABLE}"
-    numbered = f"SELECT *, {_copy_number(ARRIVAL_ORDER)} AS copy_no FROM ({cleaned})"
+    if by_visit:
+        cleaned = f"SELECT * FROM ({cleaned}) DISTRIBUTE BY {', '.join(_VISIT)}"
+    numbered = f"SELECT *, {_copy_number(ARRIVAL_ORDER, by_visit)} AS copy_no FROM ({cleaned})"
     return f"SELECT {', '.join(CLEANED_COLUMNS)} FROM ({numbered}) WHERE copy_no = 1"
 
 
@@ -134,5 +148,6 @@ def _select_list(columns: dict[str, str]) -> list[str]:
     return [f"{sql} AS {name}" for name, sql in columns.items()]
 
 
-def _copy_number(order: Sequence[str]) -> str:
-    return f"row_number() OVER (PARTITION BY {', '.join(COPY_KEY.values())} ORDER BY {', '.join(order)})"
+def _copy_number(order: Sequence[str], by_visit: bool = False) -> str:
+    keys = dict.fromkeys((*COPY_KEY.values(), *(_VISIT if by_visit else ())))
+    return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"

@@ -24,7 +24,7 @@ from tallyhouse.plans.monitoring import check_recent_health
 from tallyhouse.session import run_together
 from tallyhouse.sources.changes import LogReading
 from tallyhouse.sources.inputs import stamped_date
-from tallyhouse.sources.raw_log import Log
+from tallyhouse.sources.raw_log import Log, RawLog
 from tallyhouse.sources.schemas import RAW_EVENTS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -156,7 +156,7 @@ class RefreshCycle:
 
     def _events(self, relation: str, dates: Dates) -> DataFrame:
         raw = dates.select(self._raw).select(*RAW_EVENTS, "event_date")
-        return raw if relation == RAW else staging_view(raw)
+        return raw if relation == RAW else staging_view(raw, by_visit=isinstance(self.log, RawLog))
 
     def _census(self) -> dict[str, DataFrame]:
         return {relation: self.warehouse.read(f"census/{relation}") for relation in (RAW, STAGING)}

@@ -61,7 +61,7 @@ def register_in_catalog(log: Log, warehouse: Warehouse, database: str) -> None:
         log.table.publish(f"{database}.{RAW}")
     else:
         define_view(spark, f"{database}.{RAW}", log.query(warehouse.path("log_schema")))
-    define_view(spark, f"{database}.{STAGING}", staging_view_sql(f"{database}.{RAW}"))
+    define_view(spark, f"{database}.{STAGING}", staging_view_sql(f"{database}.{RAW}", by_visit=isinstance(log, RawLog)))
     for name in (METRICS, FUNNEL, QUALITY, SNAPSHOTS, TEST_RESULTS, RECENT_SNAPSHOTS, ALERT_OUTBOX):
         table = warehouse.table(name)
         if table.exists():

@@ -1,5 +1,6 @@
 """What staging drops, repairs and takes for a copy."""
 
+import re
 from datetime import date, datetime
 from random import Random
 
@@ -10,12 +11,14 @@ import pytest
 from tallyhouse.operators.staging import clean, copy_key, stage, staging_view
 from tallyhouse.plans.landing import land_messages, store_by_date
 from tallyhouse.plans.models import STAGING, publish_staging_view
+from tallyhouse.plans.refresh import RefreshCycle
+from tallyhouse.plans.serving import register_in_catalog
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.inputs import ParquetLog
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward
 from tests.builders import deliver, event, frame, log_of, message
-from tests.comparison import assert_same_rows, column_of, rows_of
+from tests.comparison import assert_same_rows, column_of, plan_of, rows_of
 
 LATER = "2024-02-11"
 
@@ -92,3 +95,16 @@ def test_the_view_sees_what_any_writer_does_to_a_warehouses_log(spark, warehouse
     assert column_of(spark.table(STAGING), "user_id") == [1, 2, 3]
     store_by_date(log_of(spark, event(user_id=4)), warehouse)
     assert column_of(spark.table(STAGING), "user_id") == [4]
+
+
+def test_a_warehouses_log_is_staged_with_its_visits_kept_together(spark, warehouse, written_plans):
+    raw = log_of(spark, *awkward.tables(seed=2)["raw_events"])
+    store_by_date(raw, warehouse)
+    register_in_catalog(warehouse.raw_log, warehouse, "by_visit")
+    for staged in (spark.table(f"by_visit.{STAGING}"), staging_view(warehouse.raw_log.read(), by_visit=True)):
+        shuffles = re.findall(r"hashpartitioning\((\w+)", plan_of(staged))
+        assert shuffles == ["user_id"]
+        assert_same_rows(staged, staging_view(raw))
+
+    RefreshCycle(warehouse.raw_log, warehouse).take_census()
+    assert "hashpartitioning(user_id" in "".join(written_plans)
