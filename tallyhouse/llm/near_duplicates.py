@@ -12,6 +12,7 @@
    candidate pair is given up.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from xxhash import xxh3_128_digest
 from tallyhouse.functions.numbers import sums
 from tallyhouse.llm.columns import body
 from tallyhouse.llm.probminhash import ROUNDING, Overlaps, band_keys, probability_jaccard, shingle_bag
-from tallyhouse.llm.tasks import map_chunks, map_texts
+from tallyhouse.llm.tasks import map_chunks, text_chunks
 from tallyhouse.operators.identity import connected_components
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import Workspace, materialize
@@ -60,10 +61,18 @@ class Similarity:
             for bag, keys in zip(bags, band_keys(bags, self.bands, self.rows_per_band))
         ]
 
-    def shares(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """A text's shingles, and the share of its weight that each has."""
-        bag = shingle_bag(text, self.shingle_words)
-        return bag.shingles.view(np.int64), bag.counts / bag.counts.sum()
+    def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per chunk of texts, each distinct shingle: how many hold it, the first that does, and its share of that."""
+        for batch in batches:
+            doc_ids = iter(batch["doc_id"].to_pylist())
+            for chunk in text_chunks(batch["text"]):
+                bags = [shingle_bag(text, self.shingle_words) for text in chunk]
+                owners = np.repeat(np.fromiter(doc_ids, np.int64, len(bags)), [len(bag.shingles) for bag in bags])
+                shares = np.concatenate([bag.counts / bag.counts.sum() for bag in bags])
+                held = np.concatenate([bag.shingles for bag in bags]).view(np.int64)
+                shingles, first, holders = np.unique(held, return_index=True, return_counts=True)
+                columns = {"shingle": shingles, "holders": holders, "doc_id": owners[first], "share": shares[first]}
+                yield pa.record_batch(columns)
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Pairs of labels that connect all texts of a tile which verified links do. Equal labels count as connected.
@@ -199,13 +208,10 @@ def _with_kind(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     has no partner, and one that exceeds half of it is peripheral: it has no partner that does so too. This keeps
     millions of texts that quote one passage, or fill in one template, from costing quadratic time.
     """
-    bag = map_texts(F.col("text"), similarity.shares, "shingle array<bigint>, share array<double>")
     unique_shares = (
-        texts.join(members, "doc_id", "semi")
-        .select("doc_id", bag.alias("bag"))
-        .select("doc_id", F.inline(F.arrays_zip("bag.shingle", "bag.share")))
+        _shingle_tallies(members, texts, similarity)
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("share").alias("share"))
+        .agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("share").alias("share"))
         .where("holders = 1")
         .groupBy("doc_id")
         .agg(F.sum("share").alias("unique_share"))
@@ -220,6 +226,20 @@ def _with_kind(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return measured.where(~odder_than(allowed)).withColumn("kind", _TIED * tied + _PERIPHERAL * peripheral)
 
 
+def _shingle_tallies(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Partial counts of each shingle's ``holders``, in which a text counts once however many groups it is in.
+
+    The texts of a group are counted together, so what they have in common takes a row per chunk, not per text.
+    """
+    groups = members.groupBy("doc_id").agg(F.min(F.coalesce("home", "anchor")).alias("anchor"))
+    return (
+        texts.join(groups, "doc_id")
+        .repartitionByRange("anchor", "doc_id")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(similarity.tally, "shingle bigint, holders bigint, doc_id bigint, share double")
+    )
+
+
 def _across_blocks(members: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """Tiles in which all members of a group meet whose kinds leave a new link possible.
 

@@ -31,7 +31,7 @@ def map_chunks(text: Column, start: Callable[[], ChunkFunction], result_type: st
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for texts in batches:
-            results = [pa.array(function(chunk), arrow_type) for chunk in _chunks(texts)]
+            results = [pa.array(function(chunk), arrow_type) for chunk in text_chunks(texts)]
             yield pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(per_text, declared)(text)
@@ -42,7 +42,8 @@ def map_texts(text: Column, function: Callable[[str], object], result_type: str)
     return map_chunks(text, lambda: lambda chunk: [function(each) for each in chunk], result_type)
 
 
-def _chunks(texts: pa.Array) -> Iterator[list[str]]:
+def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in their order, in chunks of bounded size."""
     chunk, chars = [], 0
     for text in texts:
         chunk.append(text.as_py())

@@ -134,6 +134,21 @@ def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, t
     assert texts_sent[0] < 1.5 * len(texts) and texts_sent[1] == 0
 
 
+def test_a_passage_that_a_crowd_shares_is_not_listed_for_every_text(spark):
+    texts = [f"{prose(120, 'passage')} {prose(10, seed)}" for seed in range(600)]
+    crowd = documents(spark, *texts).select("doc_id", "text")
+    members = crowd.selectExpr("doc_id", "0L AS home", "explode(array(0L, 1L)) AS anchor")
+    tallies = near_duplicates._shingle_tallies(members, crowd, Similarity()).toPandas()
+
+    bags = [shingles(text) for text in texts]
+    holders = Counter(shingle for bag in bags for shingle in bag)
+    assert len(tallies) < 1.5 * len(holders)
+    assert sorted(tallies.groupby("shingle").holders.sum()) == sorted(holders.values())
+    unique = tallies[tallies.groupby("shingle").holders.transform("sum") == 1]
+    expected = [sum(times for shingle, times in bag.items() if holders[shingle] == 1) / bag.total() for bag in bags]
+    assert list(unique.groupby("doc_id").share.sum()) == pytest.approx(expected)
+
+
 def test_the_query_equals_comparing_all_pairs(spark, small_dir):
     texts = [text for _, text in tuples(Corpus(spark, small_dir).table("documents"), "doc_id", "text")]
     expected = [(doc_id, label, doc_id == label) for doc_id, label in classes_from_all_pairs(texts)]
