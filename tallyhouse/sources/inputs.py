@@ -1,5 +1,6 @@
 """Readers for the Parquet tables that other systems deliver."""
 
+import re
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -27,6 +28,21 @@ NO_DATE = date.min
 # Parquet readers take a data set's schema from a file of this name, if there is one.
 _SCHEMA_FILE = "_common_metadata"
 
+# The session setting for how many bytes of files one task scans at most, and its default.
+MAX_SCAN_BYTES = "spark.tallyhouse.maxScanBytes"
+_DEFAULT_SCAN_BYTES = "32m"
+
+
+def limit_scan_tasks(spark: SparkSession) -> None:
+    """Lower the session's size of file splits to ``MAX_SCAN_BYTES``, so that a larger log gets more tasks.
+
+    Staging sorts all that a task scans, and an event is about ten times as large in that sort as in Parquet.
+    Spark cuts files into tasks only when a query runs, so the setting has to stay with the session.
+    """
+    setting, limit = "spark.sql.files.maxPartitionBytes", spark.conf.get(MAX_SCAN_BYTES, _DEFAULT_SCAN_BYTES)
+    if _byte_count(spark.conf.get(setting)) > _byte_count(limit):
+        spark.conf.set(setting, limit)
+
 
 def read_table(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
     """A Parquet file or folder, read with a declared schema."""
@@ -83,6 +99,7 @@ class ParquetLog:
 
     def read(self) -> DataFrame:
         """The rows of the files that are there now."""
+        limit_scan_tasks(self.spark)
         return read_table(self.spark, self.path, schemas.RAW_EVENTS)
 
     def query(self, schema_folder: str) -> str:
@@ -110,6 +127,12 @@ class ParquetLog:
         return rows.select(_file_stamp(), stamped_date().alias("dt")).distinct()
 
 
+def _byte_count(size: str) -> int:
+    if not (parts := re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower())):
+        raise ValueError(f"{size!r} is no size in bytes")
+    return int(parts[1]) * 1024 ** "bkmgtp".index(parts[2] or "b")
+
+
 def _file_stamp() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("stamp")
 

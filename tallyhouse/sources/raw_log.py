@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import Dates, utc_date
-from tallyhouse.sources.inputs import NO_DATE, ParquetLog, no_rows, parquet_query
+from tallyhouse.sources.inputs import NO_DATE, ParquetLog, limit_scan_tasks, no_rows, parquet_query
 from tallyhouse.sources.schemas import RAW_EVENTS
 from tallyhouse.sources.tables import DatedTable
 
@@ -58,6 +58,7 @@ class RawLog:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows of the log, or those of some dates."""
+        limit_scan_tasks(self.spark)
         rows = self.landed(dates)
         if path := self.table.mark("started_from"):
             earlier = ParquetLog(self.spark, path).read().withColumn("event_date", utc_date("event_time"))
