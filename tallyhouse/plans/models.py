@@ -12,6 +12,7 @@ from tallyhouse.operators.dashboards import side_by_side
 from tallyhouse.operators.quality import daily_counters, daily_quality
 from tallyhouse.operators.staging import ARRIVAL_ORDER, clean, first_copies, staging_view_sql
 from tallyhouse.session import run_together
+from tallyhouse.sources.inputs import limit_scan_tasks
 from tallyhouse.sources.raw_log import Log, RawLog
 from tallyhouse.sources.scratch import Workspace, scratch_root
 from tallyhouse.sources.tables import Table
@@ -38,6 +39,7 @@ Store = Callable[[Table, DataFrame], object]
 
 def publish_staging_view(log: Log, name: str = STAGING) -> DataFrame:
     """Publish the staged rows as a view of the session. Each query of it sees the log as it is then."""
+    limit_scan_tasks(log.spark)
     relation = log.view() if isinstance(log, RawLog) else f"({log.query(scratch_root(log.spark) + '/schema')})"
     log.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {staging_view_sql(relation)}")
     return log.spark.table(name)

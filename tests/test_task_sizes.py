@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.queries import diagnostics
+from tallyhouse.queries import diagnostics, models
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.inputs import MAX_SCAN_BYTES
 from tests.builders import deliver, event
@@ -38,3 +38,8 @@ def scan_tasks(spark, log_dir):
 def test_failing_rows_are_found_in_bounded_tasks(spark, log_dir):
     assert diagnostics.failing_rows_by_rule(spark, log_dir).count() == FILES
     assert scan_tasks(spark, log_dir) == FILES
+
+
+def test_the_staging_view_is_read_in_bounded_tasks(spark, log_dir):
+    assert models.stg_events(spark, log_dir).count() == FILES
+    assert scan_tasks(spark, log_dir) == FILES
