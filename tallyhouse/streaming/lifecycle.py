@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.inputs import limit_scan_tasks
 from tallyhouse.sources.tables import DatedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -15,6 +16,7 @@ REBUILT = "rebuilt_version"
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, every: timedelta | None) -> StreamingQuery:
     """Start or resume a job, with its checkpoint in the warehouse beside the tables that it writes."""
+    limit_scan_tasks(warehouse.spark)
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     return writer.option("checkpointLocation", warehouse.path(f"checkpoints/{job}")).trigger(**trigger).start()
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tallyhouse.queries import diagnostics, models
+from tallyhouse.operators.staging import clean
+from tallyhouse.queries import diagnostics, models, streams
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.inputs import MAX_SCAN_BYTES
 from tests.builders import deliver, event
@@ -43,3 +44,21 @@ def test_failing_rows_are_found_in_bounded_tasks(spark, log_dir):
 def test_the_staging_view_is_read_in_bounded_tasks(spark, log_dir):
     assert models.stg_events(spark, log_dir).count() == FILES
     assert scan_tasks(spark, log_dir) == FILES
+
+
+def batch_tasks(monkeypatch, module):
+    """The number of tasks of each micro-batch that a module cleans from now on."""
+    tasks = []
+
+    def recording(batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        return clean(batch)
+
+    monkeypatch.setattr(f"tallyhouse.{module}.clean", recording)
+    return tasks
+
+
+def test_the_feed_reads_a_backlog_in_bounded_tasks(spark, log_dir, monkeypatch):
+    tasks = batch_tasks(monkeypatch, "streaming.dedup")
+    assert streams.stream_dedup(spark, log_dir).count() == FILES
+    assert tasks == [FILES]
