@@ -62,3 +62,9 @@ def test_the_feed_reads_a_backlog_in_bounded_tasks(spark, log_dir, monkeypatch):
     tasks = batch_tasks(monkeypatch, "streaming.dedup")
     assert streams.stream_dedup(spark, log_dir).count() == FILES
     assert tasks == [FILES]
+
+
+def test_the_expiring_feed_reads_a_backlog_in_bounded_tasks(spark, log_dir, monkeypatch):
+    tasks = batch_tasks(monkeypatch, "streaming.dedup")
+    assert streams.stream_dedup_expiring(spark, log_dir).count() == FILES
+    assert tasks == [FILES]
