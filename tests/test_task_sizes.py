@@ -68,3 +68,9 @@ def test_the_expiring_feed_reads_a_backlog_in_bounded_tasks(spark, log_dir, monk
     tasks = batch_tasks(monkeypatch, "streaming.dedup")
     assert streams.stream_dedup_expiring(spark, log_dir).count() == FILES
     assert tasks == [FILES]
+
+
+def test_the_streamed_marts_read_a_backlog_in_bounded_tasks(spark, log_dir, monkeypatch):
+    tasks = batch_tasks(monkeypatch, "plans.incremental")
+    assert streams.stream_refresh_marts(spark, log_dir).first().rows_total == FILES
+    assert tasks == [FILES]
