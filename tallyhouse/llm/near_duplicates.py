@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.functions.numbers import sums
 from tallyhouse.llm.columns import body
-from tallyhouse.llm.probminhash import ROUNDING, Overlaps, band_keys, probability_jaccard, shingle_bag
+from tallyhouse.llm.probminhash import ROUNDING, Bag, Overlaps, band_keys, probability_jaccard, shingle_bag
 from tallyhouse.llm.tasks import map_chunks, text_chunks
 from tallyhouse.operators.identity import connected_components
 from tallyhouse.operators.skew import lookup_join
@@ -33,6 +34,10 @@ from tallyhouse.sources.scratch import Workspace, materialize
 _TEXT_LOAD = 1000
 # The bits of a member's kind. Two members need no comparison if their kinds share one.
 _TIED, _PERIPHERAL, _KINDS = 1, 2, 4
+# A range of hashes, whose shingles one task counts at a time, holds about as many as this many blocks at most.
+_BLOCKS_PER_RANGE = 4
+# What a tally lists for each of its shingles.
+_TALLY_LISTS = {"shingle": "bigint", "holders": "bigint", "doc_id": "bigint", "share": "double", "claim": "double"}
 
 
 @dataclass(frozen=True)
@@ -61,18 +66,13 @@ class Similarity:
             for bag, keys in zip(bags, band_keys(bags, self.bands, self.rows_per_band))
         ]
 
-    def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per chunk of texts, each distinct shingle: how many hold it, the first that does, and its share of that."""
+    def tally(self, batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+        """The shingles of each chunk of texts, counted, in at most one row for each of ``ranges`` ranges of hashes."""
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for chunk in text_chunks(batch["text"]):
                 bags = [shingle_bag(text, self.shingle_words) for text in chunk]
-                owners = np.repeat(np.fromiter(doc_ids, np.int64, len(bags)), [len(bag.shingles) for bag in bags])
-                shares = np.concatenate([bag.counts / bag.counts.sum() for bag in bags])
-                held = np.concatenate([bag.shingles for bag in bags]).view(np.int64)
-                shingles, first, holders = np.unique(held, return_index=True, return_counts=True)
-                columns = {"shingle": shingles, "holders": holders, "doc_id": owners[first], "share": shares[first]}
-                yield pa.record_batch(columns)
+                yield _tally_chunk(np.fromiter(doc_ids, np.int64, len(bags)), bags, ranges)
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Pairs of labels that connect all texts of a tile which verified links do. Equal labels count as connected.
@@ -208,38 +208,79 @@ def _with_kind(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     has no partner, and one that exceeds half of it is peripheral: it has no partner that does so too. This keeps
     millions of texts that quote one passage, or fill in one template, from costing quadratic time.
     """
-    unique_shares = (
-        _shingle_tallies(members, texts, similarity)
-        .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("share").alias("share"))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.sum("share").alias("unique_share"))
-    )
 
     def odder_than(oddity: float) -> Column:
         return F.zeroifnull("unique_share") > oddity / (1 + oddity) + ROUNDING
 
     allowed = 1 / similarity.threshold - 1
     tied, peripheral = (F.col("label") == F.col("core")).cast("int"), odder_than(allowed / 2).cast("int")
-    measured = members.join(unique_shares, "doc_id", "left")
+    measured = members.join(_unique_shares(members, texts, similarity), "doc_id", "left")
     return measured.where(~odder_than(allowed)).withColumn("kind", _TIED * tied + _PERIPHERAL * peripheral)
 
 
-def _shingle_tallies(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _unique_shares(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``unique_share`` of a text's weight, in shingles that no other member has. One with none may be left out.
+
+    Each text claims what is unique within its chunk, and gives back the shingles that turn up in another chunk. So
+    only those need a row each, and the unique ones, which are most of a crowd's distinct shingles, need none.
+    """
+    shingles = members.dropDuplicates(["doc_id"]).agg(F.sum(F.col("load") - _TEXT_LOAD)).first()[0]
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, shingles // (_BLOCKS_PER_RANGE * similarity.block_load) + 1)
+    return (
+        _shingle_tallies(members, texts, similarity, ranges)
+        .groupBy("range")
+        .applyInArrow(_settle_claims, "doc_id bigint, share double")
+        .groupBy("doc_id")
+        .agg(F.sum("share").alias("unique_share"))
+    )
+
+
+def _shingle_tallies(members: DataFrame, texts: DataFrame, similarity: Similarity, ranges: int = 1) -> DataFrame:
     """Partial counts of each shingle's ``holders``, in which a text counts once however many groups it is in.
 
-    The texts of a group are counted together, so what they have in common takes a row per chunk, not per text.
+    The texts of a group are counted together, so what they have in common is listed per chunk, not per text.
     """
     groups = members.groupBy("doc_id").agg(F.min(F.coalesce("home", "anchor")).alias("anchor"))
+    lists = ", ".join(f"{name} array<{dtype}>" for name, dtype in _TALLY_LISTS.items())
     return (
         texts.join(groups, "doc_id")
         .repartitionByRange("anchor", "doc_id")
         .sortWithinPartitions("anchor")
-        .mapInArrow(similarity.tally, "shingle bigint, holders bigint, doc_id bigint, share double")
+        .mapInArrow(lambda batches: similarity.tally(batches, ranges), f"range bigint, {lists}")
     )
 
 
+def _tally_chunk(doc_ids: np.ndarray, bags: list[Bag], ranges: int) -> pa.RecordBatch:
+    """By ``range``, each distinct shingle: how many texts hold it, the first that does, and its share of that text.
+
+    One shingle of a text also carries its ``claim``: its share in all that no other text of the chunk holds.
+    """
+    held = np.concatenate([bag.shingles for bag in bags])
+    shingles, first, holders = np.unique(held, return_index=True, return_counts=True)
+    owners = np.repeat(doc_ids, [len(bag.shingles) for bag in bags])[first]
+    shares = np.concatenate([bag.counts / bag.counts.sum() for bag in bags])[first]
+    _, carriers, places = np.unique(owners, return_index=True, return_inverse=True)
+    claims = np.zeros(len(shingles))
+    claims[carriers] = np.bincount(places, shares * (holders == 1))
+
+    half = np.uint64(32)
+    numbers, starts = np.unique((shingles >> half) * np.uint64(ranges) >> half, return_index=True)
+    offsets = pa.array(np.append(starts, len(shingles)), pa.int32())
+    columns = shingles.view(np.int64), holders, owners, shares, claims
+    lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+    return pa.record_batch([numbers.view(np.int64), *lists], ["range", *_TALLY_LISTS])
+
+
+def _settle_claims(tallies: pa.Table) -> pa.Table:
+    """Per text, what it claims in the tallies of one range, less its claimed shingles that several chunks list."""
+    shingles, holders, doc_ids, shares, claims = (pc.list_flatten(tallies[name]).to_numpy() for name in _TALLY_LISTS)
+    _, which, chunks = np.unique(shingles, return_inverse=True, return_counts=True)
+    balances = claims - shares * ((holders == 1) & (chunks[which] > 1))
+    owners, places = np.unique(doc_ids[balances != 0], return_inverse=True)
+    return pa.table({"doc_id": owners, "share": np.bincount(places, balances[balances != 0]).astype(float)})
+
+
 def _across_blocks(members: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """Tiles in which all members of a group meet whose kinds leave a new link possible.
 

@@ -138,7 +138,9 @@ def test_a_passage_that_a_crowd_shares_is_not_listed_for_every_text(spark):
     texts = [f"{prose(120, 'passage')} {prose(10, seed)}" for seed in range(600)]
     crowd = documents(spark, *texts).select("doc_id", "text")
     members = crowd.selectExpr("doc_id", "0L AS home", "explode(array(0L, 1L)) AS anchor")
-    tallies = near_duplicates._shingle_tallies(members, crowd, Similarity()).toPandas()
+    listed = near_duplicates._shingle_tallies(members, crowd, Similarity())
+    assert listed.count() < len(texts) / 10
+    tallies = listed.selectExpr("inline(arrays_zip(shingle, holders, doc_id, share))").toPandas()
 
     bags = [shingles(text) for text in texts]
     holders = Counter(shingle for bag in bags for shingle in bag)
@@ -149,6 +151,32 @@ def test_a_passage_that_a_crowd_shares_is_not_listed_for_every_text(spark):
     assert list(unique.groupby("doc_id").share.sum()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_unique_shares_are_exact_across_chunks_without_a_row_per_shingle(spark, configure, monkeypatch, partitions):
+    """Texts 300 apart have a sentence in common, the last has nothing of its own, and a refrain weighs more."""
+    configure("spark.sql.shuffle.partitions", partitions)
+    passage = prose(60, "passage")
+    openings = [prose(9, f"opening{seed % 300}") for seed in range(600)]
+    texts = [f"{opening} {passage}" + f" {prose(90, seed)}" * (1 + seed % 2) for seed, opening in enumerate(openings)]
+    bags = [shingles(text) for text in (*texts, passage)]
+    crowd = documents(spark, *texts, passage).select("doc_id", "text")
+    members = crowd.selectExpr("doc_id", "1160L AS load", "0L AS home", "explode(array(0L, 1L)) AS anchor")
+    rows, tally = [], near_duplicates._shingle_tallies
+
+    def recording(*arguments):
+        rows.extend(tally(*arguments).select("range", "shingle").collect())
+        return tally(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_shingle_tallies", recording)
+    found = dict(near_duplicates._unique_shares(members, crowd, Similarity(block_load=1000)).collect())
+
+    holders = Counter(shingle for bag in bags for shingle in bag)
+    expected = [sum(times for shingle, times in bag.items() if holders[shingle] == 1) / bag.total() for bag in bags]
+    assert [found.get(doc_id, 0) for doc_id in range(len(bags))] == pytest.approx(expected, abs=1e-12)
+    assert len(rows) < len(holders) / 20
+    assert max(Counter(number for number, listed in rows for _ in listed).values()) < 4000
+
+
 def test_the_query_equals_comparing_all_pairs(spark, small_dir):
     texts = [text for _, text in tuples(Corpus(spark, small_dir).table("documents"), "doc_id", "text")]
     expected = [(doc_id, label, doc_id == label) for doc_id, label in classes_from_all_pairs(texts)]
