@@ -18,6 +18,7 @@ from tallyhouse.operators.skew import likely_matches, lookup_join
 from tallyhouse.operators.staging import COPY_KEY, clean, first_copies, stored_copies, with_copy_key
 from tallyhouse.plans import models
 from tallyhouse.sources.changes import POSITION, LogReading
+from tallyhouse.sources.inputs import shuffles_sized_for
 from tallyhouse.sources.raw_log import Log
 from tallyhouse.sources.scratch import Workspace
 from tallyhouse.sources.tables import DatedTable, Table
@@ -111,9 +112,11 @@ def append_new_events(events: DataFrame, table: DatedTable) -> None:
         return
     with Workspace(table.spark) as work:
         delivered = work.materialize(events)
+        stored = _stored_around(table, delivered).select(*COPY_KEY)
         # Asked this way round, Spark can send a small delivery to the stored keys instead of shuffling those.
-        known = _stored_around(table, delivered).select(*COPY_KEY).join(delivered, list(COPY_KEY), "left_semi")
-        table.append(delivered.join(known, list(COPY_KEY), "left_anti").select(events.columns))
+        known = stored.join(delivered, list(COPY_KEY), "left_semi")
+        with shuffles_sized_for(delivered, stored):
+            table.append(delivered.join(known, list(COPY_KEY), "left_anti").select(events.columns))
 
 
 def _without(events: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Readers for the Parquet tables that other systems deliver."""
 
 import re
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
 from io import BytesIO
@@ -44,6 +44,22 @@ def limit_scan_tasks(spark: SparkSession) -> None:
         spark.conf.set(setting, limit)
 
 
+@contextmanager
+def shuffles_sized_for(scan: DataFrame, *others: DataFrame) -> Iterator[None]:
+    """Within the block, the session of ``scan`` shuffles into at least as many partitions as the scans have tasks.
+
+    A task then gets no more rows after a shuffle than before it, however large the input. Spark merges partitions
+    that turn out small, but it never splits those of a window or an aggregate.
+    """
+    conf, setting = scan.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before, tasks = int(conf.get(setting)), sum(rows.rdd.getNumPartitions() for rows in (scan, *others))
+    conf.set(setting, max(before, tasks))
+    try:
+        yield
+    finally:
+        conf.set(setting, before)
+
+
 def read_table(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
     """A Parquet file or folder, read with a declared schema."""
     return spark.read.schema(schemas.ddl(schema)).parquet(path).selectExpr(*schema)

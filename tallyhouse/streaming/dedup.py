@@ -22,7 +22,7 @@ from tallyhouse.plans.incremental import append_new_events
 from tallyhouse.session import run_together
 from tallyhouse.sources.tables import DatedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.lifecycle import start
+from tallyhouse.streaming.lifecycle import each_batch, start
 
 UNIQUE_EVENTS = "unique_events"
 RECENT_UNIQUE_EVENTS = "recent_unique_events"
@@ -38,7 +38,7 @@ EMITTED, TOO_LATE, TOO_EARLY = "emitted", "too_late", "too_early"
 def start_feed(raw: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Append each event once to the table ``unique_events``, however far apart its copies arrive."""
     feed = warehouse.dated_table(UNIQUE_EVENTS)
-    writer = raw.writeStream.foreachBatch(lambda batch, _batch_id: _emit(clean(batch), feed))
+    writer = each_batch(raw, lambda batch, _batch_id: _emit(clean(batch), feed))
     return start(writer, warehouse, UNIQUE_EVENTS, every)
 
 
@@ -65,7 +65,7 @@ def start_expiring_feed(
         in_time, refused = judged.where(F.isnull("outcome")), judged.where(F.isnotnull("outcome"))
         run_together(warehouse.spark, [lambda: _emit(in_time, feed), lambda: _refuse(refused, untimely)])
 
-    return start(raw.writeStream.foreachBatch(sort_out), warehouse, RECENT_UNIQUE_EVENTS, every)
+    return start(each_batch(raw, sort_out), warehouse, RECENT_UNIQUE_EVENTS, every)
 
 
 def expiring_feed_outcomes(warehouse: Warehouse) -> DataFrame:

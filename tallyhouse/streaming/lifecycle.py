@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources.inputs import limit_scan_tasks
+from tallyhouse.sources.inputs import limit_scan_tasks, shuffles_sized_for
 from tallyhouse.sources.tables import DatedTable, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -21,6 +21,20 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, every: timed
     return writer.option("checkpointLocation", warehouse.path(f"checkpoints/{job}")).trigger(**trigger).start()
 
 
+def each_batch(rows: DataFrame, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Hand each micro-batch of a stream without state to ``process``, with shuffles that grow with the micro-batch.
+
+    A stream otherwise keeps the number of partitions that it began with, even for a backlog. Micro-batches belong to
+    the stream's own copy of the session, so no other job is affected.
+    """
+
+    def sized(batch: DataFrame, batch_id: int) -> None:
+        with shuffles_sized_for(batch):
+            process(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(sized)
+
+
 def keep_current(
     totals: DataFrame,
     warehouse: Warehouse,

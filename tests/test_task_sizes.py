@@ -1,14 +1,19 @@
 """A larger log gets more tasks, not larger ones: what one task sorts to drop copies is bounded."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.operators.staging import clean
 from tallyhouse.queries import diagnostics, models, streams
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.inputs import MAX_SCAN_BYTES
+from tallyhouse.streaming import dedup
 from tests.builders import deliver, event
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 FILES = 4
 
 
@@ -74,3 +79,27 @@ def test_the_streamed_marts_read_a_backlog_in_bounded_tasks(spark, log_dir, monk
     tasks = batch_tasks(monkeypatch, "plans.incremental")
     assert streams.stream_refresh_marts(spark, log_dir).first().rows_total == FILES
     assert tasks == [FILES]
+
+
+def fewest_partitions(plans, key):
+    """The width of the narrowest shuffle by a column in some plans."""
+    return min(map(int, re.findall(rf"Exchange hashpartitioning\(.*{key}#.* (\d+)\), ENSURE", "\n".join(plans))))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(dedup.start_feed, dedup.UNIQUE_EVENTS), (dedup.start_expiring_feed, dedup.RECENT_UNIQUE_EVENTS)],
+)
+def test_the_feeds_shuffle_into_bounded_tasks(spark, log_dir, warehouse, configure, written_plans, start, table):
+    configure(SHUFFLE_PARTITIONS, 2)
+    start(Dataset(spark, log_dir).stream("raw_events"), warehouse).awaitTermination()
+    assert fewest_partitions(written_plans, "event_time") == FILES
+
+    written_plans.clear()
+    deliver(Path(log_dir), "raw_events", [event(user_id=0), event(user_id=FILES)])
+    configure(MAX_SCAN_BYTES, 1000)
+    start(Dataset(spark, log_dir).stream("raw_events"), warehouse).awaitTermination()
+    assert fewest_partitions(written_plans, "session_key") > 2
+    assert warehouse.read(table).count() == FILES + 1
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
