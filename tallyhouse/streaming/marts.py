@@ -7,7 +7,7 @@ the batch operators. No row is ever too late.
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.domain import DAYS_BACK
@@ -17,8 +17,10 @@ from tallyhouse.operators.staging import clean
 from tallyhouse.plans import models
 from tallyhouse.plans.incremental import merge_into_staging
 from tallyhouse.plans.landing import load_lines
+from tallyhouse.sources.inputs import shuffles_sized_for
+from tallyhouse.sources.tables import DatedTable
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.lifecycle import REBUILT, catch_up, start
+from tallyhouse.streaming.lifecycle import REBUILT, catch_up, each_batch, start
 
 STREAMED_EVENTS = "streamed_events"
 
@@ -41,15 +43,18 @@ def start_daily_tables(
     """
     staged = warehouse.dated_table(STREAMED_EVENTS)
 
-    def rebuild(touched: set[date]) -> None:
-        facts = models.staged_daily_facts(staged.read_dates(touched))
-        models.store_daily_tables(facts, warehouse, utc(as_of), models.replacing(Dates.of(touched)))
+    def rebuild(stream_session: SparkSession, touched: set[date]) -> None:
+        # Even one late row has its whole date counted again, so the stored rows decide the size of these shuffles.
+        events = DatedTable(stream_session, staged.path).read_dates(touched)
+        with shuffles_sized_for(events):
+            facts = models.staged_daily_facts(events)
+            models.store_daily_tables(facts, warehouse, utc(as_of), models.replacing(Dates.of(touched)))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         merge_into_staging(batch, staged, batch_id, Dates.window(utc(as_of), days_back))
-        catch_up(staged, rebuild)
+        catch_up(staged, lambda touched: rebuild(batch.sparkSession, touched))
 
-    return start(raw.writeStream.foreachBatch(refresh), warehouse, "daily_tables", every)
+    return start(each_batch(raw, refresh), warehouse, "daily_tables", every)
 
 
 def start_lines_to_metrics(

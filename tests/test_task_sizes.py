@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.staging import clean
+from tallyhouse.plans.models import METRICS
 from tallyhouse.queries import diagnostics, models, streams
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.inputs import MAX_SCAN_BYTES
-from tallyhouse.streaming import dedup
-from tests.builders import deliver, event
+from tallyhouse.streaming import dedup, marts
+from tests.builders import NOON, deliver, event
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -103,3 +104,19 @@ def test_the_feeds_shuffle_into_bounded_tasks(spark, log_dir, warehouse, configu
     assert fewest_partitions(written_plans, "session_key") > 2
     assert warehouse.read(table).count() == FILES + 1
     assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
+
+
+def test_the_streamed_marts_shuffle_into_bounded_tasks(spark, log_dir, warehouse, configure, written_plans):
+    def catch_up(*events):
+        deliver(Path(log_dir), "raw_events", events)
+        written_plans.clear()
+        marts.start_daily_tables(Dataset(spark, log_dir).stream("raw_events"), warehouse, NOON).awaitTermination()
+
+    configure(SHUFFLE_PARTITIONS, 2)
+    catch_up(*(event(user_id=user, session_id=str(user**3)) for user in range(5000)))
+    assert fewest_partitions(written_plans, "event_time") > FILES
+
+    catch_up(event(user_id=-1))
+    assert fewest_partitions(written_plans, r"event_date#\d+, session_id") > FILES
+    assert warehouse.read(METRICS).first().dau == 5001
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
