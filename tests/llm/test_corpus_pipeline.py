@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm.corpus import TABLES
 from tallyhouse.sources.scratch import materialize
-from tests.llm.builders import prose, tuples, with_clashing_columns, write_corpus
+from tests.llm.builders import documents, prose, tuples, with_clashing_columns, write_corpus
 
 
 def test_planted_faults_are_gone_from_the_mix_and_all_else_is_whole(spark, tmp_path):
@@ -36,3 +36,12 @@ def test_every_stage_bears_odd_rows_and_empty_tables(spark, request, tmp_path, r
         docs = materialize(stage(spark, with_clashing_columns(docs), folder), name)
         assert (docs.dtypes, docs.count()) == (list(TABLES["documents"].items()), count)
     assert mix(spark, with_clashing_columns(docs), folder).isEmpty() == docs.isEmpty()
+
+
+def test_a_crowd_loses_its_near_copies_without_a_shuffled_row_per_shingle(spark, tmp_path, written_plans):
+    texts = [f"{prose(120, 'passage')} {prose(20, seed)}" for seed in range(600)]
+    crowd = documents(spark, *texts, *(f"{text} more" for text in texts[:20]))
+    kept = corpus_pipeline.remove_near_duplicates(spark, crowd, str(tmp_path))
+    assert tuples(kept, "doc_id") == [(doc_id,) for doc_id in range(600)]
+    [counting] = [plan for plan in written_plans if "unique_share" in plan]
+    assert "hashpartitioning(shingle" not in counting
